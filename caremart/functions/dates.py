@@ -43,8 +43,3 @@ def period_number(instant: Column | str, micros: int) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY_MICROS).cast("int"))
-
-
-def utc_hour(instant: Column | str) -> Column:
-    """The start of the UTC hour that holds the instant."""
-    return F.timestamp_micros(period_number(instant, HOUR_MICROS) * HOUR_MICROS)

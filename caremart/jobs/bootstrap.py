@@ -61,7 +61,8 @@ def load_conformed(tables: Transaction, source: Tables) -> None:
 
     _recreate(tables)
     loads = [partial(load, spec) for spec in OPERATIONAL]
-    concurrently(tables.spark, [lambda: tables.append(NULLED_VALUES, misfit_values(source)), *loads])
+    loads.append(lambda: tables.append(NULLED_VALUES, misfit_values(source)))
+    concurrently(tables.spark, loads)
 
 
 def load_summary(tables: Tables) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from caremart.jobs.steps import logger, step
 from caremart.operators.frames import total, union_all
+from caremart.operators.joins import narrowed
 from caremart.operators.merge import ACTION, collapse_repeats, unseen, upsert
-from caremart.plans.changes import ROW_KEY, apply_latest, latest_changes, of_table, unusable_changes
+from caremart.plans.changes import ROW_KEY, latest_changes, new_rows, of_table, unusable_changes
 from caremart.plans.links import backfill_proposals
 from caremart.schemas import LOGGED, RECORDS, TableSpec
 from caremart.session import concurrently
@@ -64,7 +65,7 @@ def record_fresh_changes(tables: Transaction, log: DataFrame) -> DataFrame:
     """
     latest = latest_changes(log)
     if APPLIED_CHANGES in tables:
-        applied = last_applied(tables[APPLIED_CHANGES])
+        applied = last_applied(narrowed(tables[APPLIED_CHANGES], latest, "tabla", ROW_KEY))
         is_fresh = F.coalesce(F.col("cambio_id") > F.col("last_cambio_id"), F.lit(True))
         compared = latest.join(applied, ["tabla", ROW_KEY], "left")
         latest = compared.where(is_fresh).drop("last_cambio_id")
@@ -81,7 +82,7 @@ def edit_table(tables: Transaction, spec: TableSpec, fresh: DataFrame) -> None:
     """Apply one table's share of the changes from `record_fresh_changes`."""
     latest = of_table(fresh, spec)
     with step(f"edit {spec.name}"):
-        tables.edit(spec.name, latest.select(spec.key), partial(apply_latest, latest=latest, spec=spec))
+        tables.edit(spec.name, latest.select(spec.key), lambda _: new_rows(latest, spec))
 
 
 def upsert_batch(
@@ -152,11 +153,10 @@ def backfill_record_patients(operational: Database) -> DataFrame:
     """
     with operational.transaction() as tables, step("backfill record patients"):
         proposals = tables.replace(BACKFILL_PROPOSALS, backfill_proposals(tables))
-        found = proposals.select(RECORDS.key, F.col("id_paciente").alias("found")).dropna()
-
-        def repaired(records: DataFrame) -> DataFrame:
-            joined = records.join(found, RECORDS.key, "left")
-            return joined.withColumn("id_paciente", F.coalesce("id_paciente", "found")).drop("found")
-
-        tables.edit(RECORDS.name, found.select(RECORDS.key), repaired)
+        found = proposals.select(RECORDS.key, "id_paciente").dropna()
+        tables.edit(
+            RECORDS.name,
+            found.select(RECORDS.key),
+            lambda records: records.drop("id_paciente").join(found, RECORDS.key),
+        )
     return proposals

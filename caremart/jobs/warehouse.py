@@ -15,7 +15,7 @@ from caremart.jobs.views import register_views
 from caremart.operators import constraints
 from caremart.operators.frames import literal_rows, union_all
 from caremart.operators.merge import ACTION, INSERTED, RETAINED, UNCHANGED, UPDATED, upsert
-from caremart.plans.star import REFRESHED_FACT_COLUMNS, Star, initial_facts, mark_dangling
+from caremart.plans.star import REFRESHED_FACT_COLUMNS, Star, mark_dangling, marked_initial_facts
 from caremart.schemas import DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE, Tables, TableSpec
 from caremart.session import concurrently
 from caremart.sources.database import Database, Transaction
@@ -76,7 +76,7 @@ def initial_load(source: Tables, warehouse: Database) -> None:
         tables.create(spec.name, spec.schema)
     concurrently(tables.spark, [partial(load_dimension, spec) for spec in DIMENSIONS])
     with step(f"load {FACTS.name}"):
-        _insert_facts(tables, initial_facts(source))
+        _insert_facts(tables, marked_initial_facts(source, tables))
     _check_and_publish(tables)
 
 
@@ -163,22 +163,24 @@ def _count_actions(merged: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _merge_facts(tables: Transaction, incoming: DataFrame) -> MergeCounts:
-    """Update the stored facts and set the new ones aside; only those need their references
-    looked up, which spares the rest of the table two shuffles."""
+    """Update the stored facts, and insert or quarantine the new ones.
+
+    Those are set aside first, so that only their references have to be looked up.
+    """
     stored = tables[FACTS.name].select(FACTS.columns)
     merged, actions = _count_actions(upsert(stored, incoming, [FACTS.key], REFRESHED_FACT_COLUMNS))
     for name in (FACTS.name, _NEW_FACTS):
         tables.create(name, FACTS.schema)
     tables.append_split(FACTS.name, merged, aside=_NEW_FACTS, when=F.col(ACTION) == INSERTED)
-    quarantined = _insert_facts(tables, tables[_NEW_FACTS])
+    quarantined = _insert_facts(tables, mark_dangling(tables[_NEW_FACTS], tables))
     tables.drop(_NEW_FACTS)
     return MergeCounts.of(FACTS.name, actions.get, quarantined)
 
 
-def _insert_facts(tables: Transaction, facts: DataFrame) -> int:
-    """Append new facts, holding back those that would dangle; returns how many were held."""
+def _insert_facts(tables: Transaction, marked: DataFrame) -> int:
+    """Append new facts, holding back those marked `dangling`; returns how many were held."""
     held = Observation()
-    marked = mark_dangling(facts, tables).observe(held, F.count_if("dangling").alias("facts"))
+    marked = marked.observe(held, F.count_if("dangling").alias("facts"))
     tables.create(QUARANTINE, FACTS.schema)
     tables.append_split(FACTS.name, marked, aside=QUARANTINE, when=F.col("dangling"))
     return held.get["facts"]

@@ -87,7 +87,8 @@ def _fit_and_score(examples: DataFrame, cutoff: date, learner: Predictor) -> Dat
     scratch = Scratch(examples.sparkSession, "model")
     examples = scratch.keep(examples)
     is_past = F.col("day") < F.lit(cutoff)
-    mean, varies = examples.where(is_past).agg(F.avg("label"), F.min("label") < F.max("label")).first()
+    labels = examples.where(is_past).agg(F.avg("label"), F.min("label") < F.max("label"))
+    mean, varies = labels.first()
     margin = F.lit(None).cast("double")
     if varies:
         examples = scratch.keep(_with_histories(examples, is_past, mean))

@@ -16,7 +16,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.plans.visits import dated, with_specialty
+from caremart.operators.joins import lookup
+from caremart.plans.visits import dated, known_doctor
 from caremart.schemas import Tables
 from caremart.sources.scratch import Scratch
 
@@ -87,7 +88,7 @@ def _daily_series(source: Tables, start: date, days: int) -> DataFrame:
     long_ago = -2 * YEAR_DAYS - 1
     offset = F.col("offset")
     counts = (
-        with_specialty(dated(source["cita"]), source)
+        lookup(dated(source["cita"]), known_doctor(source))
         .withColumn("offset", F.greatest(F.datediff("day", F.lit(start)), F.lit(long_ago)))
         .where((F.col("especialidad") != "") & (offset < days))
         .groupBy("especialidad", "offset")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.text import normalize
 from caremart.operators.joins import lookup, required
-from caremart.plans.visits import dated, with_specialty
+from caremart.plans.visits import dated, known_doctor
 from caremart.schemas import Tables
 from caremart.sources.scratch import Scratch
 
@@ -25,7 +25,7 @@ def route_reasons(source: Tables, cutoff: date) -> DataFrame:
     Naive Bayes over words and pairs of words learns from the appointments before `cutoff`.
     Reasons repeat a lot, so each distinct one is learnt from, and scored, only once.
     """
-    appointments = with_specialty(dated(source["cita"]), source).select(
+    appointments = lookup(dated(source["cita"]), known_doctor(source)).select(
         "id_cita", "day", "especialidad", normalize("motivo").alias("reason")
     )
     scratch = Scratch(appointments.sparkSession, "routing")
@@ -41,16 +41,15 @@ def _routes(past: DataFrame, reasons: DataFrame) -> DataFrame:
     """The `predicted` specialty of each reason; null if there is nothing to learn from."""
     if past.isEmpty():
         return reasons.withColumn("predicted", F.lit(None).cast("string"))
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="especialidad", outputCol="label", stringOrderType="alphabetAsc"),
-            RegexTokenizer(inputCol="reason", outputCol="words", pattern=r"\P{L}+"),
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-            NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
-        ]
-    ).fit(past)
+    stages = [
+        StringIndexer(inputCol="especialidad", outputCol="label", stringOrderType="alphabetAsc"),
+        RegexTokenizer(inputCol="reason", outputCol="words", pattern=r"\P{L}+"),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
+    ]
+    model = Pipeline(stages=stages).fit(past)
     specialties = F.lit(list(model.stages[0].labels))
     predicted = F.get(specialties, F.col("prediction").cast("int"))
     return model.transform(reasons).select("reason", predicted.alias("predicted"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.status import CANCELLED, MISSED, status_is
-from caremart.plans.visits import with_patient
+from caremart.operators.joins import lookup
+from caremart.plans.visits import named_patient
 from caremart.schemas import Tables
 from caremart.session import concurrently
 from caremart.sources.scratch import Scratch
@@ -23,7 +24,7 @@ def patient_usage(source: Tables) -> DataFrame:
     """Per patient with appointments: how many, with how many doctors, and how many fell through."""
     appointments = F.count("*")
     usage = (
-        with_patient(source["cita"], source)
+        lookup(source["cita"], named_patient(source))
         .groupBy("id_paciente")
         .agg(
             appointments.alias("appointments"),
@@ -44,14 +45,14 @@ def segment_patients(source: Tables, segments: int = 5) -> DataFrame:
     spark = source["cita"].sparkSession
     scratch = Scratch(spark, "segments")
     usage = scratch.keep(patient_usage(source))
-    if usage.isEmpty():
+    points = scratch.keep(usage.groupBy(*_USAGE).count().orderBy(*_USAGE))
+    # MLlib fails with fewer than k centres. Starting from k of the distinct points rules it out.
+    k = len(points.take(segments))
+    if k < 2:
         return usage.withColumn("segment", F.lit(0))
     point = _standardised_point(usage)
-    points = scratch.keep(usage.groupBy(*_USAGE).count().orderBy(*_USAGE))
-    learners = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
-        for seed in range(_STARTS)
-    ]
+    options = {"initMode": "random", "weightCol": "count", "predictionCol": "segment", "tol": 0.01}
+    learners = [KMeans(k=k, seed=seed, **options) for seed in range(_STARTS)]
     fits = [partial(learner.fit, points.withColumn("features", point)) for learner in learners]
     best = min(concurrently(spark, fits), key=lambda model: round(model.summary.trainingCost, 3))
     return best.transform(usage.withColumn("features", point)).drop("features")

@@ -8,11 +8,14 @@ Nothing here forces a broadcast. Spark broadcasts a side it finds small enough,
 other side is shuffled with the hot keys spread out. Results equal those of a plain join.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.sources.scratch import Scratch
+
 # Hot keys are looked for in a sample of about this much input, but at least this fraction.
 SAMPLE_BYTES = 16 * 2**20
 MIN_SAMPLE_FRACTION = 0.001
@@ -28,23 +31,23 @@ class Link(NamedTuple):
     """A table with at most one row per key, and how to join it."""
 
     table: DataFrame
-    keys: list[str]
+    keys: tuple[str, ...]
     how: str
 
 
 def required(table: DataFrame, *keys: str) -> Link:
     """Rows without a match in `table` are dropped."""
-    return Link(table, list(keys), "inner")
+    return Link(table, keys, "inner")
 
 
 def optional(table: DataFrame, *keys: str) -> Link:
     """Rows without a match in `table` get nulls."""
-    return Link(table, list(keys), "left")
+    return Link(table, keys, "left")
 
 
 def absent(table: DataFrame, *keys: str) -> Link:
     """Only rows without a match in `table` are kept."""
-    return Link(table, list(keys), "left_anti")
+    return Link(table, keys, "left_anti")
 
 
 def flagged(table: DataFrame, key: str, flag: str) -> Link:
@@ -55,33 +58,47 @@ def flagged(table: DataFrame, key: str, flag: str) -> Link:
 def lookup(rows: DataFrame, *links: Link) -> DataFrame:
     """Join each row to its parent in each linked table.
 
-    Every key must be a column of `rows` itself. If a table is too large to broadcast, one
-    short job samples that column to find its hot keys, and the join salts those.
+    Every key must be a column of `rows` itself. Where both sides are too large to broadcast,
+    one job first samples the key columns, and the join salts the hot keys it finds. So it
+    pays to give all of a table's links in one call, and to start from a table, not a join.
     """
+    large = [link for link in links if not is_small(link.table)]
+    hot = {} if not large or is_small(rows) else _hot_keys(rows, large)
     joined = rows
     for link in links:
-        is_hot = None if _is_small(link.table) else _hot_key_test(rows, link)
-        if is_hot is None:
-            joined = joined.join(link.table, link.keys, link.how)
+        if hashes := hot.get(link.keys):
+            joined = _salted_join(joined, link, _key_hash(rows, link).isin(hashes))
         else:
-            joined = _salted_join(joined, link, is_hot)
+            joined = joined.join(narrowed(link.table, rows, *link.keys), list(link.keys), link.how)
     return joined
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """A large table cut down to the keys of a small batch; otherwise the table as it is.
+
+    An outer or anti join cannot broadcast the side it keeps, and would shuffle the whole
+    table for a handful of rows. The semi join here can, so the table is merely scanned.
+    """
+    if is_small(table) or not is_small(batch):
+        return table
+    return table.join(batch.select(*keys), list(keys), "left_semi")
+
+
 def pair_up(left: DataFrame, right: DataFrame, *keys: str, tile: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that may repeat on both sides, where the pairs are the result.
 
     A key with m and n rows becomes a grid of about (m / tile) by (n / tile) tiles that are
     joined independently. Each side needs a column that tells its rows apart.
     """
-    if _is_small(left) and _is_small(right):
+    if is_small(left) and is_small(right):
         return left.join(right, list(keys))
 
     def slices(rows: DataFrame, name: str) -> DataFrame:
         sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile).alias(name))
-        return sizes.where(F.col(name) > 1)
+        return sizes.where(F.col(name) > 1).dropna()
 
     grids = slices(left, "_left").join(slices(right, "_right"), list(keys), "full")
+    grids = Scratch(left.sparkSession, "tiles").keep(grids)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -97,37 +114,54 @@ def pair_up(left: DataFrame, right: DataFrame, *keys: str, tile: int = TILE_ROWS
     return pairs.drop("_left", "_right")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame reads lies within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= limit
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of everything a DataFrame reads. Spark reports an unknown size as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
 
 
-def _is_small(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _input_bytes(table) <= limit
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_test(rows: DataFrame, link: Link) -> Column | None:
-    """A predicate for the keys that would fill half a shuffle partition; None if none would.
+def _key_hash(rows: DataFrame, link: Link) -> Column:
+    """The cast makes equal keys hash alike on both sides, even if their types differ."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in link.keys))
+
 
-    It compares hashes, so that at most 1 / MIN_HOT_SHARE numbers are collected whatever
-    the keys look like. The cast makes equal keys hash alike on both sides of the join.
+def _hot_keys(rows: DataFrame, links: list[Link]) -> dict[tuple[str, ...], list[int]]:
+    """For each link's key columns, the hashes of the keys that would fill half a partition.
+
+    At most 1 / MIN_HOT_SHARE numbers are collected per link, whatever the keys look like.
+    A null key counts as hot only where the join keeps it.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in link.keys))
+
+    def shuffled_hash(link: Link) -> Column:
+        key_hash = _key_hash(rows, link)
+        for key in link.keys if link.how == "inner" else ():
+            key_hash = F.when(F.col(key).isNotNull(), key_hash)
+        return key_hash
+
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    keys = rows.select(*link.keys)
-    sample = (keys.dropna() if link.how == "inner" else keys).sample(fraction, seed=0)
-    counts = sample.select(key_hash.alias("hash")).rollup("hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(int(1 / MIN_HOT_SHARE) + 1))
-    sampled_rows = heaviest.pop(None, 0)
-    threshold = sampled_rows * max(MIN_HOT_SHARE, 0.5 / _shuffle_partitions(rows))
-    hot = [value for value, count in heaviest.items() if count > max(1, threshold)]
-    return key_hash.isin(hot) if hot else None
+    sample = rows.sample(fraction, seed=0)
+    # One more "key" that all rows share comes out on top and tells the size of the sample.
+    hashes = F.array(*map(shuffled_hash, links), F.lit(0))
+    sightings = sample.select(F.posexplode(hashes).alias("link", "hash"))
+    counts = sightings.dropna().groupBy("link", "hash").count()
+    heaviest = counts.orderBy(F.desc("count")).take(int(len(links) / MIN_HOT_SHARE) + 1)
+
+    share = max(MIN_HOT_SHARE, 0.5 / _shuffle_partitions(rows))
+    hot = defaultdict(list)
+    for link, key_hash, count in heaviest:
+        if link < len(links) and count > max(1, share * heaviest[0]["count"]):
+            hot[links[link].keys].append(key_hash)
+    return hot
 
 
 def _salted_join(rows: DataFrame, link: Link, is_hot: Column) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import narrowed
+
 ACTION = "action"
 INSERTED, UPDATED, UNCHANGED, RETAINED = "inserted", "updated", "unchanged", "retained"
 
@@ -60,7 +62,7 @@ def upsert(
 
 def unseen(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key isn't stored: what an insert that ignores clashes adds."""
-    return incoming.join(stored.select(*keys), list(keys), "left_anti")
+    return incoming.join(narrowed(stored.select(*keys), incoming, *keys), list(keys), "left_anti")
 
 
 def collapse_repeats(

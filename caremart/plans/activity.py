@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from caremart.functions.status import ATTENDED, CANCELLED, status_is, warehouse_status
 from caremart.operators.frames import total
 from caremart.operators.joins import lookup, required
-from caremart.plans.visits import attended_visits, dated, record_patients, specialties, with_patient
+from caremart.plans.visits import (
+    attended_visits,
+    dated,
+    named_patient,
+    record_patients,
+    specialties,
+)
 from caremart.schemas import WAREHOUSE_STATUSES, Tables
 
 
@@ -106,7 +112,7 @@ def double_bookings(source: Tables) -> DataFrame:
         F.col("id_doctor").isNotNull() & (F.col("estado").isNull() | ~status_is(CANCELLED))
     )
     return (
-        with_patient(dated(standing), source)
+        lookup(dated(standing), named_patient(source))
         .groupBy("id_paciente", "id_doctor", F.col("day").alias("fecha"))
         .agg(
             F.count("*").alias("appointments"),

@@ -48,15 +48,11 @@ def new_rows(latest: DataFrame, spec: TableSpec) -> DataFrame:
     return latest.where(~operation_is(DELETE)).select(spec.columns)
 
 
-def apply_latest(rows: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's rows after its latest changes: a delete removes, all else replaces or adds."""
-    untouched = rows.join(latest.select(spec.key), spec.key, "left_anti")
-    return untouched.unionByName(new_rows(latest, spec), allowMissingColumns=True)
-
-
 def edited(source: Tables, log: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table as it stands after the whole log."""
-    return apply_latest(source[spec.name], latest_changes(of_table(log, spec)), spec)
+    """One table after the whole log: a delete removes its row, all else replaces or adds it."""
+    latest = latest_changes(of_table(log, spec))
+    untouched = source[spec.name].join(latest.select(spec.key), spec.key, "left_anti")
+    return untouched.unionByName(new_rows(latest, spec))
 
 
 def logged_inserts(log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import from_day_key
 from caremart.functions.text import empty_to_null, normalize
-from caremart.plans.visits import dated, with_patient, with_specialty
+from caremart.operators.joins import lookup
+from caremart.plans.visits import dated, known_doctor, named_patient
 from caremart.schemas import Tables
 
 # 2**14 HyperLogLog registers: 16 kB at most, with a standard error of 0.8%.
@@ -24,7 +25,7 @@ _TASKS_PER_REASON_SKETCH = 256
 
 def monthly_patient_sketches(source: Tables) -> DataFrame:
     """One mergeable `sketch` of the patients, and the appointments, per specialty and month."""
-    visits = with_patient(with_specialty(dated(source["cita"]), source), source)
+    visits = lookup(dated(source["cita"]), named_patient(source), known_doctor(source))
     return visits.groupBy(
         "especialidad", F.year("day").alias("anio"), F.month("day").alias("mes")
     ).agg(
@@ -51,7 +52,7 @@ def invoice_quantiles(source: Tables) -> DataFrame:
     )
     estimates = F.percentile_approx("monto", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_specialty(invoices.dropna(), source)
+        lookup(invoices.dropna(), known_doctor(source))
         .groupBy("especialidad", "anio")
         .agg(
             F.count("*").alias("invoices"),

@@ -14,7 +14,7 @@ from caremart.functions import fields
 from caremart.functions.dates import display_date, to_day_key, utc_date
 from caremart.functions.text import empty_to_null, strip
 from caremart.operators.frames import union_all
-from caremart.operators.joins import flagged, lookup, optional
+from caremart.operators.joins import flagged, lookup, narrowed, optional
 from caremart.operators.sequences import highest_key, number_rows
 from caremart.schemas import APPOINTMENTS, BOOKING_STATUSES, PATIENTS, PERSONS, Tables
 
@@ -100,7 +100,7 @@ def _check_patients(forms: DataFrame, source: Tables) -> tuple[DataFrame, DataFr
     """The cleaned forms with their comma-joined `failures`, and the `seq` of those to accept."""
     failures = F.concat_ws(",", *map(_failure, PATIENT_FIELDS))
     checked = clean_patient_forms(forms).withColumn("failures", failures)
-    taken = source["paciente"].select(F.upper("rut").alias("claim")).distinct()
+    taken = source["paciente"].select(F.upper("rut").alias("claim"))
     return checked, _first_claims(checked, F.upper("rut"), taken)
 
 
@@ -126,6 +126,7 @@ def _first_claims(checked: DataFrame, claim: Column, taken: DataFrame) -> DataFr
     """
     first_sound = F.min(F.when(F.col("failures") == "", F.col("seq")))
     firsts = checked.groupBy(claim.alias("claim")).agg(first_sound.alias("seq"))
+    taken = narrowed(taken, firsts, "claim").distinct()
     return firsts.dropna(subset="seq").join(taken, "claim", "left_anti").select("seq")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.graph import page_rank
+from caremart.operators.joins import lookup
 from caremart.operators.sequences import block_of, with_previous
-from caremart.plans.visits import dated, with_patient, with_specialty
+from caremart.plans.visits import dated, known_doctor, named_patient
 from caremart.schemas import Tables
 from caremart.sources.scratch import Scratch
 
@@ -16,7 +17,7 @@ def moves(source: Tables) -> DataFrame:
     Only dated appointments with known doctors count. No patient's history is sorted in one
     task: neighbours are found within a day's block of keys, then the day, then across days.
     """
-    visits = with_patient(with_specialty(dated(source["cita"]), source), source)
+    visits = lookup(dated(source["cita"]), named_patient(source), known_doctor(source))
     patient_day = ["id_paciente", "fecha"]
     linked = with_previous(
         visits.select(*patient_day, "id_cita", F.col("id_doctor").alias("target")),

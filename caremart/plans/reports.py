@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremart.functions.status import COMPLETED
 from caremart.functions.text import fold, full_name
 from caremart.operators.joins import lookup, required
+from caremart.plans.star import with_calendar
 from caremart.schemas import WAREHOUSE_STATUSES, Tables
 
 DETAIL_PAGE_ROWS = 1000
@@ -45,11 +46,6 @@ def _exact_ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("decimal(20, 0)"), divisor)
 
 
-def _with_month(facts: DataFrame, warehouse: Tables) -> DataFrame:
-    months = warehouse["dim_tiempo"].select("fecha_id", "anio", "mes", "nombre_mes")
-    return lookup(facts, required(months, "fecha_id"))
-
-
 def _folded_doctors(warehouse: Tables) -> DataFrame:
     """Doctors with the keys that group their names, folded once per doctor, not per fact."""
     return warehouse["dim_doctor"].withColumns(
@@ -72,7 +68,7 @@ def monthly_revenue(warehouse: Tables) -> DataFrame:
     """The sum of `costo` per month, in date order; impossible dates form one null month."""
     daily = warehouse["hechos_citas"].groupBy("fecha_id").agg(F.sum("costo").alias("costo"))
     return (
-        daily.join(warehouse["dim_tiempo"], "fecha_id")
+        with_calendar(daily)
         .groupBy("anio", "mes")
         .agg(F.sum("costo").alias("ingresos"))
         .orderBy("anio", "mes")
@@ -85,9 +81,10 @@ def appointment_summary(warehouse: Tables) -> DataFrame:
     Years are merged, and so are texts that differ only in case or accents; each row shows
     the lowest spelling among its facts.
     """
-    counts = _with_month(warehouse["hechos_citas"], warehouse).groupBy("doctor_id", "nombre_mes")
     return (
-        counts.count()
+        with_calendar(warehouse["hechos_citas"])
+        .groupBy("doctor_id", "nombre_mes")
+        .count()
         .join(_folded_doctors(warehouse), "doctor_id")
         .groupBy("nombre_mes", "name_key", "specialty_key")
         .agg(
@@ -109,7 +106,7 @@ def medical_efficiency(warehouse: Tables) -> DataFrame:
     if "duracion_min" not in facts.columns:
         facts = facts.withColumn("duracion_min", F.lit(None).cast("int"))
     per_doctor = (
-        _with_month(facts, warehouse)
+        with_calendar(facts)
         .groupBy("doctor_id", "anio", "mes", "nombre_mes", "estado")
         .agg(
             F.count("*").alias("facts"),
@@ -157,10 +154,9 @@ def appointment_details(
     patients = warehouse["dim_paciente"].select("paciente_id", name.alias("patient"), "rut")
     doctors = warehouse["dim_doctor"].select("doctor_id", name.alias("doctor"), "especialidad")
     described = lookup(
-        warehouse["hechos_citas"],
+        with_calendar(warehouse["hechos_citas"]),
         required(patients, "paciente_id"),
         required(doctors, "doctor_id"),
-        required(warehouse["dim_tiempo"].select("fecha_id", "fecha"), "fecha_id"),
     )
     newest_first = [F.desc("fecha"), F.asc("cita_id")]
     page = described.orderBy(*newest_first).offset(offset).limit(limit)

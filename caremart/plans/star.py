@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import from_day_key, month_name
 from caremart.functions.status import warehouse_status
-from caremart.operators.joins import flagged, lookup, optional, required
+from caremart.operators.joins import Link, flagged, lookup, optional, required
 from caremart.schemas import DIM_DOCTOR, DIM_PATIENT, FACTS, Tables
 
 # The placeholder appointment, which the first load leaves out and a refresh takes in.
@@ -44,9 +44,17 @@ def treatment_dimension(source: Tables) -> DataFrame:
 
 
 def date_dimension(source: Tables) -> DataFrame:
-    """One row per day key that has an appointment. An impossible key has null attributes."""
-    keys = source["cita"].select(F.col("fecha").alias("fecha_id")).dropna().distinct()
-    return keys.withColumn("fecha", from_day_key("fecha_id")).withColumns(
+    """One row per day key that has an appointment."""
+    return with_calendar(source["cita"].select(F.col("fecha").alias("fecha_id")).distinct())
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """The rows that have a `fecha_id`, with its date and parts; null for an impossible key.
+
+    The date dimension holds exactly this for every fact's key, so it can stand in for a join.
+    """
+    keyed = rows.where(F.col("fecha_id").isNotNull())
+    return keyed.withColumn("fecha", from_day_key("fecha_id")).withColumns(
         {
             "anio": F.year("fecha"),
             "mes": F.month("fecha"),
@@ -96,26 +104,31 @@ def initial_charges(source: Tables) -> DataFrame:
     )
 
 
+def _in_warehouse_terms(appointments: DataFrame) -> DataFrame:
+    names = {
+        "id_cita": "cita_id",
+        "id_paciente": "paciente_id",
+        "id_doctor": "doctor_id",
+        "fecha": "fecha_id",
+    }
+    return appointments.withColumnsRenamed(names).withColumn("estado", warehouse_status("estado"))
+
+
 def as_facts(appointments: DataFrame, records: DataFrame, charges: DataFrame) -> DataFrame:
-    """A fact for each appointment that has one of `records`; its other columns are kept."""
+    """A fact for each appointment that has one of `records`; all other columns are kept."""
     joined = lookup(
-        appointments,
-        required(records.select("id_ficha_consulta", "id_paciente"), "id_ficha_consulta"),
-        optional(charges, "id_doctor"),
+        appointments, required(records, "id_ficha_consulta"), optional(charges, "id_doctor")
     )
-    return joined.withColumnsRenamed(
-        {
-            "id_cita": "cita_id",
-            "id_paciente": "paciente_id",
-            "id_doctor": "doctor_id",
-            "fecha": "fecha_id",
-        }
-    ).withColumns(
-        {
-            "ficha_id": F.lit(None).cast("bigint"),
-            "costo": F.coalesce("costo", F.lit(0)),
-            "estado": warehouse_status("estado"),
-        }
+    return _in_warehouse_terms(joined).withColumns(
+        {"ficha_id": F.lit(None).cast("bigint"), "costo": F.zeroifnull("costo")}
+    )
+
+
+def uncharged_facts(source: Tables) -> DataFrame:
+    """`refresh_facts` without cost and treatment, which spares mere counts a shuffle."""
+    joined = lookup(source["cita"], required(source["ficha_consulta"], "id_ficha_consulta"))
+    return _in_warehouse_terms(joined).select(
+        "cita_id", "paciente_id", "doctor_id", "fecha_id", "estado", "motivo"
     )
 
 
@@ -132,11 +145,15 @@ def refresh_facts(source: Tables) -> DataFrame:
 
 def initial_facts(source: Tables) -> DataFrame:
     """The facts of the first load: only appointments whose record names a known patient."""
-    known_patients = source["paciente"].select("id_paciente")
-    records = lookup(source["ficha_consulta"], required(known_patients, "id_paciente"))
+    patients = source["paciente"].select("id_paciente")
+    return _initial_facts(source, patients, initial_charges(source)).select(FACTS.columns)
+
+
+def _initial_facts(source: Tables, patients: DataFrame, charges: DataFrame) -> DataFrame:
+    records = lookup(source["ficha_consulta"], required(patients, "id_paciente"))
     appointments = source["cita"].where(F.col("id_cita") != SENTINEL_APPOINTMENT)
-    facts = as_facts(appointments, records, initial_charges(source))
-    return facts.withColumn("ficha_id", F.col("id_ficha_consulta")).select(FACTS.columns)
+    facts = as_facts(appointments, records, charges)
+    return facts.withColumn("ficha_id", F.col("id_ficha_consulta"))
 
 
 def mark_dangling(facts: DataFrame, warehouse: Tables) -> DataFrame:
@@ -144,14 +161,37 @@ def mark_dangling(facts: DataFrame, warehouse: Tables) -> DataFrame:
 
     Dates and treatments can't dangle, since their dimensions come from the same rows.
     """
-    marked = lookup(
-        facts,
+    return _with_dangling(lookup(facts, *_presence(warehouse)))
+
+
+def marked_initial_facts(source: Tables, warehouse: Tables) -> DataFrame:
+    """`mark_dangling` of `initial_facts`, with half the shuffles of the facts.
+
+    The marks are put on patients and doctors, and reach the facts by joins made anyway.
+    """
+    in_patients, in_doctors = (link.table for link in _presence(warehouse))
+    patients = (
+        source["paciente"]
+        .select("id_paciente")
+        .join(in_patients.withColumnRenamed("paciente_id", "id_paciente"), "id_paciente", "left")
+    )
+    charges = initial_charges(source).join(
+        in_doctors.withColumnRenamed("doctor_id", "id_doctor"), "id_doctor", "full"
+    )
+    return _with_dangling(_initial_facts(source, patients, charges))
+
+
+def _presence(warehouse: Tables) -> tuple[Link, Link]:
+    return (
         flagged(warehouse["dim_paciente"], "paciente_id", "has_patient"),
         flagged(warehouse["dim_doctor"], "doctor_id", "has_doctor"),
     )
+
+
+def _with_dangling(facts: DataFrame) -> DataFrame:
     lacks_patient = F.col("paciente_id").isNotNull() & F.col("has_patient").isNull()
     lacks_doctor = F.col("doctor_id").isNotNull() & F.col("has_doctor").isNull()
-    return marked.select(*facts.columns, (lacks_patient | lacks_doctor).alias("dangling"))
+    return facts.select(*FACTS.columns, (lacks_patient | lacks_doctor).alias("dangling"))
 
 
 class Star(Mapping[str, DataFrame]):

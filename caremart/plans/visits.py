@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from caremart.functions.dates import from_day_key
 from caremart.functions.status import ATTENDED, status_is
 from caremart.functions.text import normalize
-from caremart.operators.joins import lookup, required
+from caremart.operators.joins import Link, lookup, required
 from caremart.schemas import Tables
 
 
@@ -24,17 +24,16 @@ def specialties(source: Tables) -> DataFrame:
     return source["doctores"].select("id_doctor", normalize("especialidad").alias("especialidad"))
 
 
-def with_patient(appointments: DataFrame, source: Tables) -> DataFrame:
-    """The appointments whose record names a patient, known or not, with that `id_paciente`."""
-    linked = record_patients(source).where("id_paciente IS NOT NULL")
-    return lookup(appointments, required(linked, "id_ficha_consulta"))
+def named_patient(source: Tables) -> Link:
+    """Keeps the appointments whose record names a patient, known or not; adds `id_paciente`."""
+    return required(record_patients(source).where("id_paciente IS NOT NULL"), "id_ficha_consulta")
 
 
-def with_specialty(appointments: DataFrame, source: Tables) -> DataFrame:
-    """The appointments whose doctor is known, with that doctor's `especialidad`."""
-    return lookup(appointments, required(specialties(source), "id_doctor"))
+def known_doctor(source: Tables) -> Link:
+    """Keeps the rows whose `id_doctor` is known; adds that doctor's `especialidad`."""
+    return required(specialties(source), "id_doctor")
 
 
 def attended_visits(source: Tables) -> DataFrame:
     """The dated appointments that a patient attended."""
-    return with_patient(dated(source["cita"].where(status_is(ATTENDED))), source)
+    return lookup(dated(source["cita"].where(status_is(ATTENDED))), named_patient(source))

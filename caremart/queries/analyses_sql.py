@@ -28,7 +28,8 @@ GROUP BY ROLLUP (anio, trimestre, mes)
 """
 
 TOP_DOCTORS_BY_SPECIALTY = f"""
-SELECT anio, especialidad, row_number() OVER (league ORDER BY completed DESC, doctor_id)::INT AS place,
+SELECT anio, especialidad,
+       row_number() OVER (league ORDER BY completed DESC, doctor_id)::INT AS place,
        doctor_id, completed, completed / sum(completed) OVER league AS share
 FROM (
     SELECT year(day)::INT AS anio, {normalize("especialidad")} AS especialidad,
@@ -146,7 +147,8 @@ EXPIRED_MEDICATIONS = f"""
 SELECT id_medicamento, nombre_medicamento, id_paciente, id_cita, id_doctor,
        (day - {real_date("fecha_caducidad")})::INT AS days_expired
 FROM (
-    FROM {_DATED} QUALIFY row_number() OVER (PARTITION BY id_ficha_consulta ORDER BY day, id_cita) = 1
+    FROM {_DATED}
+    QUALIFY row_number() OVER (PARTITION BY id_ficha_consulta ORDER BY day, id_cita) = 1
 )
 JOIN ficha_consulta USING (id_ficha_consulta)
 JOIN medicamentos ON ficha_consulta_id_ficha_consulta = id_ficha_consulta

@@ -49,7 +49,9 @@ def _decided(checked: str, claim: str, taken: str, accepted_columns: str) -> str
         END AS reasons
         FROM ({checked})
     ),
-    accepted AS (SELECT *, row_number() OVER (ORDER BY seq) AS place FROM judged WHERE reasons IS NULL)
+    accepted AS (
+        SELECT *, row_number() OVER (ORDER BY seq) AS place FROM judged WHERE reasons IS NULL
+    )
     FROM (SELECT seq, reasons FROM judged)
     LEFT JOIN (SELECT seq, {accepted_columns} FROM accepted) USING (seq)
     """
@@ -136,7 +138,7 @@ WITH judged AS (
 ),
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY form, typed_on) AS all_forms
-    FROM (SELECT form, make_timestamp(epoch_us(ingresado_en))::DATE AS typed_on, reasons FROM judged)
+    FROM (SELECT *, make_timestamp(epoch_us(ingresado_en))::DATE AS typed_on FROM judged)
 )
 SELECT form, typed_on, outcome, count(*) AS forms, count(*) / max(all_forms) AS share
 FROM (SELECT *, unnest(string_split(coalesce(reasons, 'accepted'), ',')) AS outcome FROM sized)

@@ -16,7 +16,8 @@ _DIMENSION_ROWS = {
 
 
 def _holds(stage: str) -> str:
-    return f"""(paciente_id IS NULL OR paciente_id IN (SELECT paciente_id FROM {stage}_dim_paciente))
+    return f"""
+        (paciente_id IS NULL OR paciente_id IN (SELECT paciente_id FROM {stage}_dim_paciente))
         AND (doctor_id IS NULL OR doctor_id IN (SELECT doctor_id FROM {stage}_dim_doctor))"""
 
 
@@ -96,7 +97,8 @@ WAREHOUSE_VIEWS = around_refresh(
 
 
 def _enlarged(table: str, columns: str, decisions: str) -> str:
-    return f"FROM {table} UNION ALL BY NAME SELECT {columns} FROM ({decisions}) WHERE reasons IS NULL"
+    accepted = f"SELECT {columns} FROM ({decisions}) WHERE reasons IS NULL"
+    return f"FROM {table} UNION ALL BY NAME {accepted}"
 
 
 REGISTER_PATIENTS_AND_REFRESH = around_refresh(
@@ -106,7 +108,9 @@ REGISTER_PATIENTS_AND_REFRESH = around_refresh(
         "persona": _enlarged(
             "persona", "id_persona, nombre, apellido, fecha_nacimiento, telefono", INTAKE_PATIENTS
         ),
-        "paciente": _enlarged("paciente", "id_paciente, rut, direccion, id_persona", INTAKE_PATIENTS),
+        "paciente": _enlarged(
+            "paciente", "id_paciente, rut, direccion, id_persona", INTAKE_PATIENTS
+        ),
     },
 )
 
@@ -123,8 +127,8 @@ BOOK_APPOINTMENTS_AND_REFRESH = around_refresh(
 
 _CANDIDATE_FAULTS = [
     *(
-        (spec.name, spec.key, "primary_key", f"count({spec.key}) OVER (PARTITION BY {spec.key}) <> 1")
-        for spec in WAREHOUSE
+        (table, key, "primary_key", f"count({key}) OVER (PARTITION BY {key}) <> 1")
+        for table, key in ((spec.name, spec.key) for spec in WAREHOUSE)
     ),
     *(
         (

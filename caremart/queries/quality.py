@@ -43,7 +43,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that lack a patient, doctor or date."""
-    return quality.missing_required_values(star.refresh_facts(Export(spark, folder)))
+    return quality.missing_required_values(star.uncharged_facts(Export(spark, folder)))
 
 
 def check_status_domain(spark: SparkSession, folder: str) -> DataFrame:

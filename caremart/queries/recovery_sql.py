@@ -5,6 +5,9 @@ from caremart.queries.loads_sql import around_refresh
 from caremart.queries.sql_terms import union_all
 from caremart.schemas import APPOINTMENTS, FACTS, PATIENTS, PERSONS, RECORDS, WAREHOUSE
 
+_STAGE_AT = {"before": "loaded", "stopped": "loaded", "restarted": "refreshed"}
+_TABLES_OF = {"registered": (PERSONS, PATIENTS), "booked": (RECORDS, APPOINTMENTS)}
+
 WAREHOUSE_REFRESH_RESTART = around_refresh(
     union_all(
         f"""
@@ -13,7 +16,7 @@ WAREHOUSE_REFRESH_RESTART = around_refresh(
                    AS changed_rows,
                {"coalesce(sum(costo), 0)" if spec == FACTS else "NULL"}::BIGINT AS total_costo
         FROM {stage}_{spec.name}"""
-        for moment, stage in (("before", "loaded"), ("stopped", "loaded"), ("restarted", "refreshed"))
+        for moment, stage in _STAGE_AT.items()
         for spec in WAREHOUSE
     )
 )
@@ -26,7 +29,7 @@ _INTAKE_MOMENTS = union_all(
           UNION ALL
           SELECT {spec.key} FROM {decisions} WHERE {moment in ("restarted", "resubmitted")})"""
     for moment in ("before", "stopped", "restarted", "resubmitted")
-    for decisions, specs in (("registered", (PERSONS, PATIENTS)), ("booked", (RECORDS, APPOINTMENTS)))
+    for decisions, specs in _TABLES_OF.items()
     for spec in specs
 )
 

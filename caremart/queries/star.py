@@ -7,6 +7,10 @@ from caremart.plans.star import Star
 from caremart.sources.export import Export
 
 
+def _uncharged(spark: SparkSession, folder: str) -> Star:
+    return Star(Export(spark, folder), hechos_citas=star.uncharged_facts)
+
+
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
     """The patient dimension."""
     return star.patient_dimension(Export(spark, folder))
@@ -39,12 +43,12 @@ def fact_initial(spark: SparkSession, folder: str) -> DataFrame:
 
 def appointments_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """The number of facts per status."""
-    return reports.appointments_by_status(Star(Export(spark, folder)))
+    return reports.appointments_by_status(_uncharged(spark, folder))
 
 
 def appointments_by_doctor(spark: SparkSession, folder: str) -> DataFrame:
     """The number of facts per doctor."""
-    return reports.appointments_by_doctor(Star(Export(spark, folder)))
+    return reports.appointments_by_doctor(_uncharged(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +58,7 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def appointment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Facts per month name, doctor's given name and specialty."""
-    return reports.appointment_summary(Star(Export(spark, folder)))
+    return reports.appointment_summary(_uncharged(spark, folder))
 
 
 def medical_efficiency(spark: SparkSession, folder: str) -> DataFrame:

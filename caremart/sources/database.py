@@ -152,10 +152,10 @@ class Transaction(Snapshot):
                 self._tables[name]["paths"].append(part)
 
     def edit(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the files that hold one of `keys`, as `change` of their rows.
+        """Replace the rows that have one of `keys` by `change` of them, which may add rows.
 
-        `change` must pass on the rows with other keys, and may add rows. Finding the files
-        reads just the key columns, so a small batch doesn't cost a rewrite of the table.
+        Only the files that hold such a row are rewritten, and finding them reads just the key
+        columns. While the keys are few enough to broadcast, the other rows aren't shuffled.
         """
         stored = self[table]
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
@@ -165,7 +165,10 @@ class Transaction(Snapshot):
             self._tables[table]["paths"] = [
                 unquote(uri) for uri in stored.inputFiles() if urlsplit(uri).path not in touched
             ]
-        self.append(table, change(self._read(table, list(touched.values()))))
+        rows = self._read(table, list(touched.values()))
+        changed = change(rows.join(keys, keys.columns, "left_semi"))
+        kept = rows.join(keys, keys.columns, "left_anti")
+        self.append(table, kept.unionByName(changed, allowMissingColumns=True))
 
     def commit(self) -> None:
         """Publish all changes at once. Raises `FileExistsError` if another writer was first."""

@@ -15,12 +15,16 @@ class Export(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SPECS[name].schema).parquet(self.path(name))
+        if name not in self._opened:
+            reader = self.spark.read.schema(_SPECS[name].schema)
+            self._opened[name] = reader.parquet(self.path(name))
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(_SPECS)

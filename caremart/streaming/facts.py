@@ -27,7 +27,8 @@ def seed_facts(source: Tables, live: Database) -> None:
         charges = tables.replace(DOCTOR_CHARGES, refresh_charges(source))
         facts = as_facts(source["cita"], source["ficha_consulta"], charges)
         tables.create(FACTS.name, FACTS.schema)
-        tables.append(FACTS.name, facts.select(FACTS.columns))
+        # In files of neighbouring keys, changes to recent appointments rewrite few of them.
+        tables.append(FACTS.name, facts.select(FACTS.columns).repartitionByRange(FACTS.key))
         for column in (FIRST_CHANGE, LAST_CHANGE):
             tables.add_column(FACTS.name, column, LongType())
 
@@ -43,9 +44,8 @@ def start_fact_upserts(
 
     def merge(tables: Transaction, appointments: DataFrame) -> None:
         facts = as_facts(appointments, source["ficha_consulta"], tables[DOCTOR_CHARGES])
-        incoming = collapse_repeats(
-            facts.select(*FACTS.columns, "cambio_id"), FACTS.key, "cambio_id", REFRESHED_FACT_COLUMNS
-        )
+        versions = facts.select(*FACTS.columns, "cambio_id")
+        incoming = collapse_repeats(versions, FACTS.key, "cambio_id", REFRESHED_FACT_COLUMNS)
         tables.edit(
             FACTS.name,
             appointments.select(F.col("id_cita").alias(FACTS.key)).distinct(),

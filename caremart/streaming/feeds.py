@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caremart.schemas import TableSpec
+from caremart.session import overridden
 from caremart.sources.database import Database, Transaction
 from caremart.sources.files import FileSystem
 from caremart.sources.scratch import Scratch
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """Stream the deliveries in `inbox`: folders of Parquet files, each moved in whole."""
@@ -66,16 +69,21 @@ def replay(
     placed = rows.withColumn("_place", order)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     (last_places,) = placed.agg(F.percentile_approx("_place", shares)).first()
-    number = sum((F.col("_place") > last).cast("int") for last in last_places or [0])
+    delivery = sum((F.col("_place") > last).cast("int") for last in last_places or [0])
+    # Spark never coalesces state, and each partition of it costs files in every batch.
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = min(int(spark.conf.get(_STATE_PARTITIONS)), cores)
 
     with Scratch(spark, "replay") as scratch:
         backlog, inbox = scratch.path("backlog"), scratch.path("inbox")
         files = FileSystem(spark, inbox)
-        numbered = placed.select(*spec.columns, number.alias("delivery"))
+        numbered = placed.select(*spec.columns, delivery.alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(backlog)
         folders = [f"{backlog}/delivery={number}" for number in range(deliveries)]
         if not last_places:
             rows.write.parquet(folders[0])
         for number, folder in enumerate(filter(files.exists, folders)):
             files.move(folder, f"{inbox}/{number}")
-            start(read_inbox(spark, inbox, spec)).awaitTermination()
+            with overridden(spark, _STATE_PARTITIONS, str(state_partitions)):
+                query = start(read_inbox(spark, inbox, spec))
+            query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.functions.dates import HOUR_MICROS, MINUTE_MICROS, period_number, utc_hour
+from caremart.functions.dates import HOUR_MICROS, MINUTE_MICROS, period_number
 from caremart.functions.fields import rut_key
 from caremart.functions.status import CANCELLED, status_is, warehouse_status
 from caremart.operators.merge import ACTION, upsert
@@ -39,9 +39,9 @@ def start_hourly_changes(
     keys = ["hour_start", "estado"]
     counts = (
         _once_each(of_table(changes, APPOINTMENTS).where(~operation_is(DELETE)), max_delay)
-        .withColumns({"hour_start": utc_hour("ocurrido_en"), "estado": warehouse_status("estado")})
-        .groupBy(*keys)
+        .groupBy(F.window("ocurrido_en", "1 hour"), warehouse_status("estado").alias("estado"))
         .agg(F.count("*").alias("changes"), F.count_if(operation_is(INSERT)).alias("inserts"))
+        .select(F.col("window.start").alias("hour_start"), "estado", "changes", "inserts")
     )
 
     def store(tables: Transaction, changed: DataFrame) -> None:
