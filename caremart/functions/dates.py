@@ -16,9 +16,11 @@ def from_day_key(key: Column | str) -> Column:
     """The date a day key names; null unless it has eight digits and is a real date."""
     key = F.col(key) if isinstance(key, str) else key
     year, month, day = _quotient(key, 10_000), _quotient(key, 100) % 100, key % 100
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(key.between(10_000_000, 99_999_999), midnight.cast("date"))
+    # `make_date` raises on an impossible date, so it only ever gets the first of a month.
+    first = F.make_date(year, F.pmod(month - 1, F.lit(12)) + 1, F.lit(1))
+    named = F.date_add(first, day - 1)
+    is_in_month = day.between(1, 28) | (F.dayofmonth(named) == day)
+    return F.when(key.between(10_000_000, 99_999_999) & month.between(1, 12) & is_in_month, named)
 
 
 def to_day_key(day: Column | str) -> Column:

@@ -24,12 +24,13 @@ from caremart.sources.scratch import Scratch
 PLAUSIBLE_MINUTES = (1, 240)
 
 # How many average appointments each kind of history is blended with before it is trusted.
-_HISTORY_PRIORS = {"especialidad": 10, "id_doctor": 10, "id_paciente": 10}
+_HISTORY_PRIORS = {"especialidad": 10, "id_doctor": 50, "id_paciente": 10}
+_HISTORY_STEPS = 400
 _FOLDS = 5
 _AGE_DECADES = 10
 _RIDGE = 1e-4
 
-# Coefficients are cut to this many places, so the order of floating-point sums never shows.
+# Residuals and coefficients are cut to this many places, so the order of sums never shows.
 _PLACES = 6
 
 
@@ -85,51 +86,61 @@ def _fit_and_score(examples: DataFrame, cutoff: date, learner: Predictor) -> Dat
     The margin is null if the earlier labels don't vary, and `mean_label` if there are none.
     """
     scratch = Scratch(examples.sparkSession, "model")
-    examples = scratch.keep(examples)
     is_past = F.col("day") < F.lit(cutoff)
-    labels = examples.where(is_past).agg(F.avg("label"), F.min("label") < F.max("label"))
-    mean, varies = labels.first()
+    fold = F.when(is_past, F.pmod(F.hash("id_cita"), F.lit(_FOLDS))).otherwise(_FOLDS)
+    examples = scratch.keep(examples.withColumns({"fold": fold, "history": F.lit(0.0)}))
+    past, later = examples.where(is_past), examples.where(~is_past)
+    mean, spread = past.agg(F.avg("label"), F.max("label") - F.min("label")).first()
+
     margin = F.lit(None).cast("double")
-    if varies:
-        examples = scratch.keep(_with_histories(examples, is_past, mean))
-        features = _features()
-        vector = array_to_vector(F.array(*features)).alias("features")
-        model = learner.fit(examples.where(is_past).select("label", vector))
-        margin = F.lit(round(model.intercept, _PLACES))
-        for feature, weight in zip(features, model.coefficients.toArray(), strict=True):
-            margin += feature * round(float(weight), _PLACES)
-    return examples.where(~is_past).withColumns(
-        {"margin": margin, "mean_label": F.lit(mean).cast("double")}
-    )
+    if spread:
+        for key, prior in _HISTORY_PRIORS.items():
+            effects = scratch.keep(_effects(past, key, prior, mean))
+            past, later = (_add_to_history(rows, effects, key) for rows in (past, later))
+        margin = _fitted_margin(scratch.keep(_patterns(past, spread / _HISTORY_STEPS)), learner)
+    return later.withColumns({"margin": margin, "mean_label": F.lit(mean).cast("double")})
 
 
-def _with_histories(examples: DataFrame, is_past: Column, mean: float) -> DataFrame:
-    """Add how far the past labels of each specialty, doctor and patient lie from expectation.
+def _effects(past: DataFrame, key: str, prior: int, mean: float) -> DataFrame:
+    """How far each key's labels lie from what the mean and the `history` so far explain.
 
-    Each is measured against what the ones before it already explain. A past example sees
-    only the other folds of the past, so its own label never feeds its features.
+    There is one effect per fold, from the other folds only, so that a past example's own
+    label never feeds its features. The last, from all folds, is for the examples to score.
     """
-    fold = F.when(is_past, F.pmod(F.xxhash64("id_cita"), F.lit(_FOLDS))).otherwise(_FOLDS)
-    examples = examples.withColumns({"fold": fold.cast("int"), "residual": F.col("label") - mean})
-    for key, prior in _HISTORY_PRIORS.items():
-        others = [F.when(F.col("fold") != n, F.col("residual")) for n in range(_FOLDS + 1)]
-        # Decimals add up to the same in any order.
-        effects = [F.sum(each.cast("decimal(12, 6)")) / (F.count(each) + prior) for each in others]
-        history = examples.where(is_past).groupBy(key).agg(F.array(*effects).alias("effects"))
-        effect = F.coalesce(F.get("effects", "fold").cast("double"), F.lit(0.0))
-        examples = (
-            lookup(examples, optional(history, key))
-            .withColumns({f"{key}_effect": effect, "residual": F.col("residual") - effect})
-            .drop("effects")
-        )
-    return examples.drop("residual")
-
-
-def _features() -> list[Column]:
+    scale = 10**_PLACES
+    residual = ((F.col("label") - mean - F.col("history")) * scale).cast("bigint")
+    others = [F.when(F.col("fold") != fold, residual) for fold in range(_FOLDS + 1)]
+    effects = [F.sum(each) / scale / (F.count(each) + prior) for each in others]
+    return past.groupBy(key).agg(F.array(*effects).alias("effects"))
+
+
+def _add_to_history(examples: DataFrame, effects: DataFrame, key: str) -> DataFrame:
+    history = F.col("history") + F.zeroifnull(F.get("effects", "fold"))
+    return lookup(examples, optional(effects, key)).withColumn("history", history).drop("effects")
+
+
+def _patterns(past: DataFrame, step: float) -> DataFrame:
+    """The mean label and `weight` of each combination of features, with history in steps.
+
+    Their number is bounded, so the solver's passes cost the same for any size of past.
+    """
+    history = (F.rint(F.col("history") / step) * step).alias("history")
+    return past.groupBy(history, "is_follow_up", "weekday", "decade").agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+
+
+def _fitted_margin(patterns: DataFrame, learner: Predictor) -> Column:
+    """The fitted model as a plain expression, which scores without building vectors."""
     flags = [
         "is_follow_up",
         *(f"weekday = {day}" for day in range(1, 7)),
         *(f"decade = {decade}" for decade in range(_AGE_DECADES)),
     ]
-    effects = [F.col(f"{key}_effect") for key in _HISTORY_PRIORS]
-    return [*effects, *(F.expr(f"if({flag}, 1d, 0d)") for flag in flags)]
+    features = [F.col("history"), *(F.expr(f"if({flag}, 1d, 0d)") for flag in flags)]
+    vector = array_to_vector(F.array(*features))
+    model = learner.fit(patterns.withColumn("features", vector), {learner.weightCol: "weight"})
+    margin = F.lit(round(model.intercept, _PLACES))
+    for feature, coefficient in zip(features, model.coefficients.toArray(), strict=True):
+        margin += feature * round(float(coefficient), _PLACES)
+    return margin

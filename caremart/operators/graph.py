@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from caremart.operators.frames import total
 from caremart.operators.joins import lookup, optional, required
 from caremart.sources.scratch import Scratch
 
@@ -26,11 +27,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.keep(edges.select("a", "b"))
     for iteration in count():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+        # Using each seed twice lets a hub that has just won take in all of its neighbours.
+        seed = F.lit(iteration // 2)
         luckiest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(iteration), end).alias("luck"), F.col(end).alias("id"))
-                for end in ("a", "b")
-            )
+            *(F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("a", "b"))
         )
         merge = scratch.keep(ends.groupBy("node").agg(F.min(luckiest)["id"].alias("component")))
         merges.append(merge)
@@ -70,19 +70,17 @@ def page_rank(
             F.col("source").alias("node"), "target", share.alias("share")
         )
     )
-
-    def with_score(rows: DataFrame, inflows: DataFrame, base: float) -> DataFrame:
-        joined = lookup(rows, optional(inflows, "node"))
-        return joined.withColumn("score", F.coalesce("inflow", F.lit(0.0)) + base)
-
     inflows, base = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / node_count
     for _ in range(iterations):
+        # With the base outside the sums, the code that scans the edges is compiled only once.
+        inflow = total(F.col("inflow") * F.col("share")) + base * F.sum("share")
         flowed = Observation()
         inflows = scratch.keep(
-            with_score(shares, inflows, base)
+            lookup(shares, optional(inflows, "node"))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-            .observe(flowed, F.sum("inflow").alias("total"))
+            .agg(inflow.alias("inflow"))
+            .observe(flowed, total("inflow").alias("total"))
         )
-        base = (1 - (flowed.get["total"] or 0.0)) / node_count
-    return with_score(nodes, inflows, base).select("node", "score")
+        base = (1 - flowed.get["total"]) / node_count
+    scored = nodes.join(inflows, "node", "left")
+    return scored.select("node", (F.zeroifnull("inflow") + base).alias("score"))

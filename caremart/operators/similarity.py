@@ -11,92 +11,103 @@ Two texts are compared only if they share a signature, and close texts always sh
   blocks, where one third, such as a common given name, is shared by too many.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import flagged, lookup
+from caremart.sources.scratch import Scratch
 
 MAX_EDITS = 2
-CROWDED_BLOCK = 200_000
 SHORT_TEXT = 40
 
+# A block is crowded if its texts share each third with this many others, on average.
+CROWDED_THIRD = 100
+
 _PARTS = MAX_EDITS + 1
 
+# Thirds as (part, how much shorter the text they are cut from is, how far they have moved).
+# The edits before an intact third account for its shift, those after it for the rest of the
+# difference in length.
+_OWN_THIRDS = [(part, 0, 0) for part in range(_PARTS)]
+_POSSIBLE_THIRDS = [
+    (part, shorter_by, shift)
+    for shorter_by in range(MAX_EDITS + 1)
+    for part in range(_PARTS)
+    for shift in range(-part, part + 1)
+    if abs(shorter_by - shift) <= MAX_EDITS - part
+]
+
 
-def close_texts(texts: DataFrame, crowded_above: int = CROWDED_BLOCK) -> DataFrame:
+def close_texts(texts: DataFrame, scratch: Scratch, crowded_at: int = CROWDED_THIRD) -> DataFrame:
     """From distinct (`block`, `text`) rows, the pairs within a block at distance 1 or 2.
 
     Each pair comes once, as (`block`, `text_a`, `text_b`, `distance`).
     """
-    crowded = texts.groupBy("block").count().where(F.col("count") > crowded_above)
-    sized = lookup(texts, flagged(crowded, "block", "crowded")).withColumn("size", F.length("text"))
-    # The shorter text of a pair decides which kind of signature finds it.
-    by_deletions = F.col("crowded") & (F.col("size") <= SHORT_TEXT)
-    near_the_limit = F.col("crowded") & (F.col("size") <= SHORT_TEXT + MAX_EDITS)
-    as_shorter = F.when(by_deletions, _deletions()).otherwise(_own_thirds())
-    as_longer = (
-        F.when(by_deletions, _deletions())
-        .when(near_the_limit, F.concat(_deletions(), _possible_thirds()))
-        .otherwise(_possible_thirds())
+    sharers = F.col("count")
+    crowded = scratch.keep(
+        _thirds(texts, _OWN_THIRDS)
+        .groupBy("block", "signature")
+        .count()
+        .groupBy("block")
+        .agg((F.sum(F.pow(sharers, 2)) / F.sum(sharers)).alias("sharers"))
+        .where(F.col("sharers") >= crowded_at)
     )
+    if crowded.isEmpty():
+        return _close_by_thirds(texts).distinct()
+
+    marked = lookup(texts, flagged(crowded, "block", "crowded"))
+    is_crowded, size = F.col("crowded").isNotNull(), F.length("text")
+    # The two sets overlap by MAX_EDITS in length, so every close pair lies within one.
+    short = _deletions(marked.where(is_crowded & (size <= SHORT_TEXT + MAX_EDITS)))
+    others = marked.where(~is_crowded | (size > SHORT_TEXT))
+    return _close_pairs(short, short).union(_close_by_thirds(others)).distinct()
 
-    def signed(signatures: Column, name: str) -> DataFrame:
-        signature = F.explode(F.array_distinct(signatures)).alias("signature")
-        return sized.select("block", F.col("text").alias(name), signature)
 
+def _close_by_thirds(texts: DataFrame) -> DataFrame:
+    return _close_pairs(_thirds(texts, _OWN_THIRDS), _thirds(texts, _POSSIBLE_THIRDS))
+
+
+def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """Measure the texts that share a signature, and keep the close ones."""
     size_a, size_b = F.length("text_a"), F.length("text_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
-    distance = F.when(in_order, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    is_pair = in_order & (F.col("block") == F.col("block_b"))
+    distance = F.when(is_pair, F.levenshtein("text_a", "text_b", MAX_EDITS))
     return (
-        signed(as_shorter, "text_a")
-        .hint("merge")
-        .join(signed(as_longer, "text_b"), ["block", "signature"])
+        # Spark sizes a side as if it had one signature per text, and might broadcast it.
+        shorter.hint("merge")
+        .toDF("block", "text_a", "signature")
+        # A signature covers the block too, and one number alone sorts fastest.
+        .join(longer.toDF("block_b", "text_b", "signature"), "signature")
         .select("block", "text_a", "text_b", distance.alias("distance"))
         .where(F.col("distance") > 0)
-        .distinct()
     )
 
 
-def _third(part: int, shorter_by: int = 0, shift: int = 0) -> str:
-    """SQL for the signature of one third of a shorter text, found `shift` places on in this."""
-    size = f"(size - {shorter_by})"
-    start, end = (f"({size} * {edge} div {_PARTS})" for edge in (part, part + 1))
-    return f"xxhash64({size}, {part}, substr(text, {start} + {shift + 1}, {end} - {start}))"
-
-
-def _own_thirds() -> Column:
-    return F.expr(f"array({', '.join(_third(part) for part in range(_PARTS))})")
+def _thirds(texts: DataFrame, thirds: list[tuple[int, int, int]]) -> DataFrame:
+    def signature(part: int, shorter_by: int, shift: int) -> str:
+        size = f"(size - {shorter_by})"
+        start, end = (f"({size} * {edge} div {_PARTS})" for edge in (part, part + 1))
+        third = f"substr(text, {start} + {shift + 1}, {end} - {start})"
+        return f"xxhash64(block, {size}, {part}, {third})"
 
+    signatures = ", ".join(signature(*third) for third in thirds)
+    return texts.withColumn("size", F.length("text")).selectExpr(
+        "block", "text", f"explode(array({signatures})) AS signature"
+    )
 
-def _possible_thirds() -> Column:
-    """Wherever an intact third of a close text, no longer than this one, can lie in it.
 
-    The edits before that third account for its shift, and those after it for the rest of
-    the difference in length.
-    """
-    thirds = [
-        _third(part, shorter_by, shift)
-        for shorter_by in range(MAX_EDITS + 1)
-        for part in range(_PARTS)
-        for shift in range(-part, part + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - part
-    ]
-    return F.expr(f"array({', '.join(thirds)})")
-
-
-def _deletions() -> Column:
-    """The signatures of the text without two places, either of which may lie past its end."""
-    text, size, one = F.col("text"), F.col("size"), F.lit(1)
-
-    def without(first: Column, second: Column) -> Column:
-        between = F.substr(text, first + 1, second - first - 1)
-        return F.concat(F.substr(text, one, first - 1), between, F.substr(text, second + 1))
-
-    return F.flatten(
-        F.transform(
-            F.sequence(one, size + 1),
-            lambda first: F.transform(
-                F.sequence(first + 1, size + 2), lambda second: F.xxhash64(without(first, second))
-            ),
-        )
+def _deletions(texts: DataFrame) -> DataFrame:
+    """A signature for each way to delete two places, either of which may lie past the end."""
+    text, size, one = F.col("text"), F.length("text"), F.lit(1)
+    first, second = F.col("first"), F.col("second")
+    rest = F.concat(
+        F.substr(text, one, first - 1),
+        F.substr(text, first + 1, second - first - 1),
+        F.substr(text, second + 1),
+    )
+    return (
+        texts.withColumn("first", F.explode(F.sequence(one, size + 1)))
+        .withColumn("second", F.explode(F.sequence(first + 1, size + 2)))
+        .select("block", "text", F.xxhash64("block", rest).alias("signature"))
     )

@@ -29,9 +29,9 @@ def duplicate_candidates(source: Tables) -> DataFrame:
         .select("fecha_nacimiento", full_name(*names), "id_paciente")
         .toDF("block", "text", "patient")
     ).dropna()
-    spellings = patients.groupBy("block", "text").count()
+    spellings = scratch.keep(patients.groupBy("block", "text").count())
     namesakes = spellings.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
-    matches = scratch.keep(close_texts(spellings.drop("count")).union(namesakes))
+    matches = scratch.keep(close_texts(spellings, scratch).union(namesakes))
 
     with_first = pair_up(matches, patients.toDF("block", "text_a", "first"), "block", "text_a")
     pairs = pair_up(with_first, patients.toDF("block", "text_b", "second"), "block", "text_b")

@@ -213,15 +213,21 @@ def stored_patient_problems(source: Tables) -> DataFrame:
     """One row per stored patient and intake check they would fail; loads validate nothing."""
     persons = source["persona"].withColumn("has_person", F.lit(True))
     patients = _clean_patient_text(lookup(source["paciente"], optional(persons, "id_persona")))
-    problems = F.array(
+    failures = F.array(
         _failure("rut"),
         _failure("direccion"),
         *(F.when(F.col("has_person"), _failure(name)) for name in PERSON_FIELDS),
         F.when(F.col("has_person").isNull(), "no_person"),
     )
-    failed = patients.select("id_paciente", F.explode(problems).alias("problem")).dropna()
-
-    holders = _stripped(source["paciente"], "rut").where(fields.valid_rut(F.col("rut")).isNotNull())
-    first_holders = holders.groupBy(F.upper("rut")).agg(F.min("id_paciente").alias("id_paciente"))
-    repeats = holders.join(first_holders, "id_paciente", "left_anti")
-    return failed.unionByName(repeats.select("id_paciente", F.lit(DUPLICATE).alias("problem")))
+    first_holders = (
+        source["paciente"]
+        .groupBy(F.upper(strip("rut")))
+        .agg(F.min("id_paciente").alias("id_paciente"), F.lit(True).alias("is_first"))
+    )
+    repeat = F.when(F.col("rut").isNotNull() & F.col("is_first").isNull(), DUPLICATE)
+    return (
+        patients.select("id_paciente", "rut", failures.alias("failures"))
+        .join(first_holders, "id_paciente", "left")
+        .select("id_paciente", F.explode(F.array_append("failures", repeat)).alias("problem"))
+        .dropna()
+    )

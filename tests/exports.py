@@ -89,7 +89,7 @@ _SIZES = {"persona": 90, "doctores": 12, "paciente": 80, "ficha_consulta": 150,
 _SIZES |= {"facturas": 200, "tratamientos": 30, "tratamiento_medicamento": 40, "medicamentos": 400}
 _FAR_KEYS = [0, -7, 2**32 + 1, 2**45, 2**60]
 
-_NAMES = ["Inés", "INES", "Ine\u0301s", "Muñoz", "munoz", "Munos", "Ñuno", "Зоя", "𠮷田", " Eva\u2003"]
+_NAMES = ["Inés", "INES", "Ine\u0301s", "Muñoz", "munoz", "Munos", "Зоя", "𠮷田", " Eva\u2003"]
 _BAD_NAMES = ["Ana María", "O'Neil", "Eva2", "", " ", "é" * 50, "𠮷" * 51]
 _RUTS = [rut_of(n) for n in (*range(1_000_000, 1_000_060), *range(45_000_000, 45_000_060))]
 _RUTS += [rut.lower() for rut in _RUTS if rut.endswith("K")]

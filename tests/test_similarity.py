@@ -25,8 +25,8 @@ def mistyped(text: str, chance: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("crowded_above", [0, 10**6], ids=["deletions", "thirds"])
-def test_exactly_the_close_pairs_of_each_block_are_found(spark, crowded_above):
+@pytest.mark.parametrize("crowded_at", [0, 10**6], ids=["deletions", "thirds"])
+def test_exactly_the_close_pairs_of_each_block_are_found(spark, scratch, crowded_at):
     chance = random.Random(4)
     sizes = [0, 1, 2, 3, 5, 8, 13, *range(SHORT_TEXT - 1, SHORT_TEXT + 4), 70]
     originals = ["".join(chance.choices("abñ𠮷 ", k=size)) for size in sizes]
@@ -37,6 +37,6 @@ def test_exactly_the_close_pairs_of_each_block_are_found(spark, crowded_above):
         for (block, a), (other_block, b) in combinations(in_order, 2)
         if block == other_block and len(b) - len(a) <= 2 and (distance := edit_distance(a, b)) <= 2
     ]
-    found = close_texts(literal_rows(spark, texts, "block int, text string"), crowded_above)
+    found = close_texts(literal_rows(spark, texts, "block int, text string"), scratch, crowded_at)
     assert len(expected) > 300
     assert sorted_rows(found) == sorted(expected)
