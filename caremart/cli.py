@@ -12,7 +12,7 @@ from caremart import schemas
 from caremart.jobs import bootstrap, edits, transfers, views, warehouse
 from caremart.jobs.intake import BOOKINGS, REGISTRATIONS
 from caremart.jobs.runs import Mode, run
-from caremart.jobs.steps import StepFailed, logger
+from caremart.jobs.steps import StepFailed, logger, step
 from caremart.queries.catalog import QUERIES
 from caremart.session import build_session
 from caremart.sources.database import Database
@@ -89,6 +89,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     edits.backfill_record_patients(Database(spark, args.operational))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of every table in a database."""
+    with Database(spark, args.database).transaction() as tables:
+        for table in tables:
+            with step(f"compact {table}"):
+                tables.compact(table)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that only old versions or failed jobs used. Removes nothing."""
+    for folder in Database(spark, args.database).unused_folders(args.keep):
+        print(folder)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the operational tables out of a relational database."""
     landing = Database(spark, args.operational)
@@ -153,6 +167,9 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="caremart", description="Clinic intake, warehouse and reports.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("queries", help="List the named queries.")
 
@@ -175,6 +192,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--csv", action="store_true", help="the forms are CSV, not Parquet")
     command("apply-changes", _apply_changes, "log", "operational")
     command("backfill", _backfill, "operational")
+    command("compact", _compact, "database")
+    unused = command("unused", _unused, "database")
+    unused.add_argument("--keep", type=int, default=2, help="versions that must stay readable")
 
     for transfer in (
         command("extract", _extract, "url", "operational"),
@@ -209,8 +229,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("the 'facts' job needs --operational")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
-        args.action(build_session(args.master), args)
+        args.action(build_session(args.master, settings), args)
     except StepFailed as failure:
         logger.error("%s", failure)
         return 1

@@ -209,6 +209,22 @@ def daily_outcomes(
     )
 
 
+def unresolved_registrations(rejects: DataFrame, source: Tables) -> DataFrame:
+    """The people whom clerks still have to register: RUTs with rejected forms and no patient.
+
+    RUTs compare by their digits alone, so a form that was typed again correctly closes the
+    case. Each comes with its number of `forms`, and the `seq` and `reasons` of the last.
+    """
+    key = empty_to_null(fields.rut_key("rut")).alias("rut_key")
+    attempts = rejects.groupBy(key).agg(
+        F.count("*").alias("forms"),
+        F.max("seq").alias("seq"),
+        F.max_by("reasons", "seq").alias("reasons"),
+    )
+    registered = source["paciente"].select(key).distinct()
+    return attempts.dropna().join(registered, "rut_key", "left_anti")
+
+
 def stored_patient_problems(source: Tables) -> DataFrame:
     """One row per stored patient and intake check they would fail; loads validate nothing."""
     persons = source["persona"].withColumn("has_person", F.lit(True))

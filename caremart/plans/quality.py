@@ -11,12 +11,18 @@ from caremart.operators.frames import union_all
 from caremart.operators.joins import lookup, optional
 from caremart.operators.merge import unseen
 from caremart.plans.changes import INSERT, operation_is
+from caremart.plans.star import initial_facts, refresh_facts
 from caremart.schemas import (
     BOOKING_STATUSES,
+    DIM_DOCTOR,
+    DIM_PATIENT,
+    DOCTORS,
     OPERATIONAL,
     OPERATIONAL_FACTS,
+    PATIENTS,
     WAREHOUSE_STATUSES,
     Tables,
+    TableSpec,
 )
 
 
@@ -99,6 +105,53 @@ def missing_dates(source: Tables, warehouse: Tables) -> DataFrame:
     return unseen(warehouse["dim_tiempo"], used, ["fecha_id"])
 
 
+def load_differences(source: Tables) -> DataFrame:
+    """Per doctor, how the first refresh will change what the first load stored.
+
+    The two loads disagree even on an unchanged source: the refresh adds appointments without
+    a known patient, counts each invoice once, and names the last treatment, not the first.
+    """
+
+    def per_doctor(facts: DataFrame, load: str) -> DataFrame:
+        # Inside a struct, the null doctor joins like any other.
+        return facts.groupBy(F.struct("doctor_id").alias("doctor")).agg(
+            F.count("*").alias(f"{load}_facts"),
+            F.sum("costo").alias(f"{load}_revenue"),
+            F.max("tratamiento_id").alias(f"{load}_treatment"),
+        )
+
+    initial = per_doctor(initial_facts(source), "initial")
+    compared = initial.join(per_doctor(refresh_facts(source), "refresh"), "doctor", "right")
+    return (
+        compared.select("doctor.doctor_id", *compared.columns[1:])
+        .fillna(0, ["initial_facts", "initial_revenue"])
+        .where(
+            "initial_facts <> refresh_facts OR initial_revenue <> refresh_revenue"
+            " OR initial_treatment <> refresh_treatment"
+        )
+    )
+
+
+def quarantine_causes(quarantined: DataFrame, source: Tables, warehouse: Tables) -> DataFrame:
+    """Which missing patients and doctors hold facts in quarantine, how many, and why.
+
+    The `cause` is 'no_person' if the source has the row but not its person, else 'unknown'.
+    """
+
+    def causes(dimension: TableSpec, origin: TableSpec) -> DataFrame:
+        held = quarantined.groupBy(dimension.key).agg(F.count("*").alias("facts")).dropna()
+        missing = unseen(warehouse[dimension.name], held, [dimension.key])
+        in_source = F.col(dimension.key) == F.col(origin.key)
+        return missing.join(source[origin.name], in_source, "left").select(
+            F.lit(dimension.key).alias("column_name"),
+            F.col(dimension.key).alias("missing_key"),
+            F.when(in_source, "no_person").otherwise("unknown").alias("cause"),
+            "facts",
+        )
+
+    return causes(DIM_PATIENT, PATIENTS).union(causes(DIM_DOCTOR, DOCTORS))
+
+
 def fact_drift(source: Tables, warehouse: Tables) -> DataFrame:
     """Where stored facts differ from the source in ways that no refresh will correct.
 

@@ -43,6 +43,15 @@ def intake_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return intake.daily_outcomes(export["raw_patients"], export["raw_appointments"], export)
 
 
+def unresolved_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the registration forms, and list the rejected RUTs that never got registered."""
+    sandbox = Sandbox(spark, folder)
+    operational = sandbox.operational()
+    take_in(operational, REGISTRATIONS, sandbox.export["raw_patients"])
+    tables = operational.snapshot()
+    return intake.unresolved_registrations(tables[REGISTRATIONS.rejects], tables)
+
+
 def stored_patient_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The intake checks that stored patients would fail."""
     return intake.stored_patient_problems(Export(spark, folder))

@@ -145,6 +145,16 @@ FROM (SELECT *, unnest(string_split(coalesce(reasons, 'accepted'), ',')) AS outc
 GROUP BY form, typed_on, outcome
 """
 
+_RUT_KEY = "upper(regexp_replace(rut, '[^0-9Kk]', '', 'g')) AS rut_key"
+
+UNRESOLVED_REGISTRATIONS = f"""
+SELECT rut_key, count(*) AS forms, max(seq) AS seq, arg_max(reasons, form.seq) AS reasons
+FROM (SELECT seq, {_RUT_KEY} FROM raw_patients) form
+JOIN ({INTAKE_PATIENTS}) decision USING (seq)
+ANTI JOIN (SELECT {_RUT_KEY} FROM paciente) USING (rut_key)
+WHERE rut_key <> '' GROUP BY rut_key HAVING count(decision.reasons) = count(*)
+"""
+
 STORED_PATIENT_AUDIT = f"""
 WITH patients AS (
     SELECT * REPLACE ({_rut("rut")} AS rut), persona.id_persona IS NOT NULL AS has_person

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.jobs.bootstrap import NULLED_VALUES, bootstrap, load_conformed, load_summary
+from caremart.jobs.warehouse import QUARANTINE
 from caremart.plans import changes, links, quality, star
 from caremart.queries.sandbox import Sandbox
 from caremart.schemas import APPOINTMENTS, Tables
@@ -74,6 +75,18 @@ def fact_source_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fact_drift(_edited_appointments(export), loaded)
 
 
+def fact_load_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The doctors whose facts a refresh changes although the source is the same."""
+    return quality.load_differences(Export(spark, folder))
+
+
+def quarantine_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, and list the missing patients and doctors that hold facts back."""
+    sandbox = Sandbox(spark, folder)
+    warehouse = sandbox.warehouse().snapshot()
+    return quality.quarantine_causes(warehouse[QUARANTINE], sandbox.export, warehouse)
+
+
 def patient_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each patient's two links to appointments agree."""
     return links.link_audit(Export(spark, folder))

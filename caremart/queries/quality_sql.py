@@ -1,7 +1,7 @@
 """The data-quality reports, stated in DuckDB SQL."""
 
 from caremart.queries.sql_terms import edited, fold, real_date, union_all, warehouse_status
-from caremart.queries.star_sql import DIM_DATE, FACT_INITIAL, FACT_REFRESH
+from caremart.queries.star_sql import DIM_DATE, DIM_DOCTOR, DIM_PATIENT, FACT_INITIAL, FACT_REFRESH
 from caremart.schemas import APPOINTMENTS, CHANGES, OPERATIONAL
 
 _KEYS = {spec.name: spec.key for spec in OPERATIONAL}
@@ -107,6 +107,31 @@ UNION ALL
 SELECT cita_id, 'deleted', NULL, NULL FROM compared WHERE id_cita IS NULL
 """
 
+FACT_LOAD_DIFFERENCES = f"""
+SELECT later.doctor_id, count(earlier.cita_id) AS initial_facts,
+       coalesce(sum(earlier.costo), 0)::BIGINT AS initial_revenue,
+       any_value(earlier.tratamiento_id) AS initial_treatment, count(*) AS refresh_facts,
+       sum(later.costo)::BIGINT AS refresh_revenue,
+       any_value(later.tratamiento_id) AS refresh_treatment
+FROM ({FACT_REFRESH}) later LEFT JOIN ({FACT_INITIAL}) earlier USING (cita_id)
+GROUP BY later.doctor_id
+HAVING bool_or(earlier.costo IS DISTINCT FROM later.costo
+               OR earlier.tratamiento_id IS DISTINCT FROM later.tratamiento_id)
+"""
+
+QUARANTINE_CAUSES = union_all(
+    f"""SELECT '{column}' AS column_name, {column} AS missing_key,
+               if({column} IN (SELECT {_KEYS[origin]} FROM {origin}), 'no_person', 'unknown')
+                   AS cause,
+               count(*) AS facts
+        FROM ({FACT_INITIAL}) ANTI JOIN ({dimension}) USING ({column})
+        WHERE {column} IS NOT NULL GROUP BY {column}"""
+    for column, origin, dimension in (
+        ("paciente_id", "paciente", DIM_PATIENT),
+        ("doctor_id", "doctores", DIM_DOCTOR),
+    )
+)
+
 PATIENT_LINK_AUDIT = """
 SELECT patient.id_paciente,
        CASE WHEN patient.id_cita IS NULL THEN 'no_appointment'

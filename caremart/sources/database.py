@@ -16,6 +16,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from posixpath import basename
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -26,6 +27,10 @@ from pyspark.sql.types import DataType, StructType
 from caremart.operators.frames import align
 from caremart.sources.files import FileSystem
 
+SMALL_FILE_BYTES = 16 * 2**20
+
+_FILE_PATH = "_metadata.file_path"
+
 
 class Database:
     """The tables published under `root`, which need not exist yet."""
@@ -50,6 +55,18 @@ class Database:
         yield transaction
         transaction.commit()
 
+    def unused_folders(self, versions: int = 1) -> list[str]:
+        """The data folders that none of the newest `versions` reads, for an operator to reclaim.
+
+        Ask while no job is writing, as its unpublished folders would be listed too.
+        """
+        latest = self._latest_version()
+        kept = (Snapshot(self, version) for version in range(latest, 0, -1)[:versions])
+        names = {name for snapshot in kept for path in snapshot.paths() for name in path.split("/")}
+        tables = self.files.children(f"{self.root}/data")
+        folders = (folder for table in tables for folder in self.files.children(table))
+        return sorted(folder for folder in folders if basename(folder) not in names)
+
     def new_folder(self, table: str) -> str:
         return f"{self.root}/data/{table}/{uuid4().hex}"
 
@@ -79,10 +96,14 @@ class Snapshot(Mapping[str, DataFrame]):
         manifest = json.loads(database.files.read_text(path)) if version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.counters: dict[str, int] = manifest.get("counters", {})
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
+    def paths(self) -> list[str]:
+        return [path for table in self._tables.values() for path in table["paths"]]
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table, self._tables[table]["paths"])
 
@@ -96,8 +117,13 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema(table))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        """Opening lists the files, which is slow on a large table, so it is done only once."""
+        schema = self.schema(table)
+        key = (table, schema.json(), *paths)
+        if key not in self._opened:
+            reader = self.spark.read.schema(schema)
+            self._opened[key] = reader.parquet(*paths, recursiveFileLookup=True)
+        return self._opened[key]
 
 
 class Transaction(Snapshot):
@@ -157,21 +183,29 @@ class Transaction(Snapshot):
         Only the files that hold such a row are rewritten, and finding them reads just the key
         columns. While the keys are few enough to broadcast, the other rows aren't shuffled.
         """
-        stored = self[table]
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {urlsplit(uri).path: unquote(uri) for (uri,) in hits.collect()}
-        if touched:
-            self._tables[table]["paths"] = [
-                unquote(uri) for uri in stored.inputFiles() if urlsplit(uri).path not in touched
-            ]
-        rows = self._read(table, list(touched.values()))
+        located = self[table].select(*keys.columns, _FILE_PATH)
+        rows = self._take_out_files(table, located.join(keys, keys.columns, "left_semi"))
         changed = change(rows.join(keys, keys.columns, "left_semi"))
         kept = rows.join(keys, keys.columns, "left_anti")
         self.append(table, kept.unionByName(changed, allowMissingColumns=True))
 
+    def compact(self, table: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that many appends and edits leave behind."""
+        small = self[table].where(F.col("_metadata.file_size") < small_bytes).select(_FILE_PATH)
+        self.append(table, self._take_out_files(table, small).hint("rebalance"))
+
     def commit(self) -> None:
         """Publish all changes at once. Raises `FileExistsError` if another writer was first."""
         manifest = json.dumps({"tables": self._tables, "counters": self.counters})
         self.database.files.create_text(self.database.manifest_path(self.version + 1), manifest)
         self.version += 1
+
+    def _take_out_files(self, table: str, located: DataFrame) -> DataFrame:
+        """Leave the files that `located` names out of the table, and return their rows."""
+        uris = located.select("file_path").distinct().collect()
+        taken = {urlsplit(uri).path: unquote(uri) for (uri,) in uris}
+        if taken:
+            self._tables[table]["paths"] = [
+                unquote(uri) for uri in self[table].inputFiles() if urlsplit(uri).path not in taken
+            ]
+        return self._read(table, list(taken.values()))

@@ -26,6 +26,8 @@ def read_delimited(
         enforceSchema=False,
         multiLine=True,
         escape='"',
+        # Left unset, this is NUL, which the parser then drops from fields with a quote.
+        charToEscapeQuoteEscaping='"',
         # Naming the line end stops the parser from rewriting carriage returns inside fields.
         lineSep=line_end,
         # By default "" is read as null too. No field can equal this marker.

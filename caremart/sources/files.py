@@ -23,6 +23,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def children(self, folder: str) -> list[str]:
+        """What lies directly in a folder; nothing if there is no such folder."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -20,6 +20,8 @@ def test_from_export_to_sql_and_on_to_a_relational_database(spark, tmp_path, cap
         ["load", operational, warehouse],
         ["apply-changes", f"{export}/cambios.parquet", operational],
         ["refresh", operational, warehouse, "--patients", forms, "--csv"],
+        ["compact", warehouse],
+        ["unused", warehouse],
         ["sql", warehouse, "SELECT rut FROM dim_paciente WHERE paciente_id = 8"],
         ["sql", warehouse, "SELECT sum(ingresos_generados) FROM resumen_eficiencia_medica"],
     ):

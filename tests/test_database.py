@@ -76,6 +76,22 @@ def test_an_edit_rewrites_only_the_files_that_hold_its_keys(spark, database):
     assert len(set(old_files) & set(stored.inputFiles())) == 3
 
 
+def test_compaction_merges_small_files_and_their_folders_fall_out_of_use(spark, database):
+    with database.transaction() as tables:
+        (large,) = tables.append("t", spark.range(100, 9000, numPartitions=1)).inputFiles()
+        for start in (0, 50):
+            tables.append("t", spark.range(start, start + 50, numPartitions=3))
+    with database.transaction() as tables:
+        tables.compact("t", small_bytes=5000)
+    assert sorted_rows(tables["t"]) == [(key,) for key in range(9000)]
+    assert len(tables["t"].inputFiles()) == 2 and large in tables["t"].inputFiles()
+
+    assert database.unused_folders(versions=2) == []
+    unused = [Path(folder).name for folder in database.unused_folders()]
+    assert len(unused) == 2
+    assert not any(name in file for name in unused for file in tables["t"].inputFiles())
+
+
 def test_rows_are_split_between_two_tables(spark, database):
     with database.transaction() as tables:
         for name in ("kept", "aside"):
