@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caremart.jobs.steps import logger, step
 from caremart.operators.frames import total, union_all
@@ -85,6 +86,21 @@ def edit_table(tables: Transaction, spec: TableSpec, fresh: DataFrame) -> None:
         tables.edit(spec.name, latest.select(spec.key), lambda _: new_rows(latest, spec))
 
 
+def append_delivery(operational: Database, spec: TableSpec, rows: DataFrame) -> None:
+    """Append rows that have any of a table's declared columns, in any order.
+
+    The stored table gains the columns it still lacks. Its files aren't rewritten: they read
+    a new column as null, just as the delivery reads the columns it leaves out.
+    """
+    delivered = StructType([field for field in spec.schema if field.name in rows.columns])
+    with operational.transaction() as tables, step(f"append to {spec.name}"):
+        tables.ensure(spec.name, delivered)
+        for field in delivered:
+            if field.name not in tables.schema(spec.name).names:
+                tables.add_column(spec.name, field.name, field.dataType)
+        tables.append(spec.name, rows)
+
+
 def upsert_batch(
     operational: Database, spec: TableSpec, batch: DataFrame, order_by: str, update: Collection[str]
 ) -> None:

@@ -14,8 +14,8 @@ from caremart.plans.visits import dated, known_doctor
 from caremart.schemas import Tables
 from caremart.sources.scratch import Scratch
 
-# Hashing fixes the model's size, however many different words the reasons hold.
-_HASHED_TERMS = 2**16
+# Terms are hashed, so that all specialties together have about this many weights (8 MB).
+_MODEL_WEIGHTS = 2**20
 _SMOOTHING = 0.01
 
 
@@ -39,14 +39,16 @@ def route_reasons(source: Tables, cutoff: date) -> DataFrame:
 
 def _routes(past: DataFrame, reasons: DataFrame) -> DataFrame:
     """The `predicted` specialty of each reason; null if there is nothing to learn from."""
-    if past.isEmpty():
+    classes = past.select("especialidad").distinct().count()
+    if not classes:
         return reasons.withColumn("predicted", F.lit(None).cast("string"))
+    width = max(1, _MODEL_WEIGHTS // classes)
     stages = [
         StringIndexer(inputCol="especialidad", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="reason", outputCol="words", pattern=r"\P{L}+"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True),
         NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
     ]
     model = Pipeline(stages=stages).fit(past)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caremart.sources.scratch import Scratch
 
 # Hot keys are looked for in a sample of about this much input, but at least this fraction.
-SAMPLE_BYTES = 16 * 2**20
+SAMPLE_BYTES = 4 * 2**20
 MIN_SAMPLE_FRACTION = 0.001
 
 # Keys with less than this share of the rows are left to adaptive execution.
@@ -28,7 +28,7 @@ TILE_ROWS = 1_000
 
 
 class Link(NamedTuple):
-    """A table with at most one row per key, and how to join it."""
+    """A table with one row per key, or at most a few, and how to join it."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -114,6 +114,11 @@ def pair_up(left: DataFrame, right: DataFrame, *keys: str, tile: int = TILE_ROWS
     return pairs.drop("_left", "_right")
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that several steps will read: written once if large, else cheap to compute again."""
+    return rows if is_small(rows) else Scratch(rows.sparkSession, "reused").keep(rows)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a DataFrame reads lies within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -165,7 +170,7 @@ def _hot_keys(rows: DataFrame, links: list[Link]) -> dict[tuple[str, ...], list[
 
 
 def _salted_join(rows: DataFrame, link: Link, is_hot: Column) -> DataFrame:
-    """Spread each hot key over all partitions, with a copy of its one parent row in each.
+    """Spread each hot key over all partitions, with a copy of its parent row in each.
 
     The salt is the number of the task that read the row. It is the same when a lost task
     is run again, and unlike a hash of the row it also spreads identical rows.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.status import ATTENDED, CANCELLED, status_is, warehouse_status
 from caremart.operators.frames import total
-from caremart.operators.joins import lookup, required
+from caremart.operators.joins import lookup, required, reusable
 from caremart.plans.visits import (
     attended_visits,
     dated,
@@ -125,12 +125,12 @@ def double_bookings(source: Tables) -> DataFrame:
 
 def care_episodes(source: Tables, max_break_days: int = 30) -> DataFrame:
     """Each patient's attended visits, split into numbered episodes at every longer break."""
-    seen_by = attended_visits(source).groupBy("id_paciente", "day", "id_doctor").count()
+    seen_by = reusable(attended_visits(source).groupBy("id_paciente", "day", "id_doctor").count())
     by_day = Window.partitionBy("id_paciente").orderBy("day")
     continues = F.datediff("day", F.lag("day").over(by_day)) <= max_break_days
     days = (
-        seen_by.groupBy("id_paciente", "day")
-        .agg(F.sum("count").alias("visits"))
+        seen_by.select("id_paciente", "day")
+        .distinct()
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .select("id_paciente", "day", F.sum("starts").over(by_day).cast("int").alias("episode"))
     )

@@ -6,18 +6,20 @@ Values are shown as stored and equal rows stay. A null or dangling reference dro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.joins import lookup, pair_up, required
+from caremart.operators.joins import lookup, pair_up, required, reusable
 from caremart.plans.star import SENTINEL_APPOINTMENT, with_person
 from caremart.schemas import Tables
 
 
-def _named_patients(source: Tables) -> DataFrame:
-    return with_person(source["paciente"], source).select(
-        "id_paciente",
-        "id_cita",
-        F.col("nombre").alias("nombre_paciente"),
-        F.col("apellido").alias("apellido_paciente"),
+def _booked_patients(source: Tables) -> DataFrame:
+    """Each patient with their name and the appointment on their registration."""
+    patients = lookup(
+        source["paciente"],
+        required(source["persona"], "id_persona"),
+        required(source["cita"], "id_cita"),
     )
+    names = {"nombre": "nombre_paciente", "apellido": "apellido_paciente"}
+    return patients.withColumnsRenamed(names)
 
 
 def _named_doctors(source: Tables) -> DataFrame:
@@ -56,8 +58,7 @@ def patient_appointments(source: Tables) -> DataFrame:
 
     Intake never fills `paciente.id_cita`, so patients registered by form don't appear.
     """
-    booked = lookup(_named_patients(source), required(source["cita"], "id_cita"))
-    return lookup(booked, required(_named_doctors(source), "id_doctor")).select(
+    return lookup(_booked_patients(source), required(_named_doctors(source), "id_doctor")).select(
         "nombre_paciente",
         "apellido_paciente",
         F.col("fecha").alias("fecha_cita"),
@@ -100,8 +101,7 @@ def patient_treatments(source: Tables) -> DataFrame:
     Both ends are resolved to the consultation record first, so the one join that can
     multiply rows comes last.
     """
-    appointments = source["cita"].select("id_cita", "id_ficha_consulta")
-    patients = lookup(_named_patients(source), required(appointments, "id_cita")).select(
+    patients = _booked_patients(source).select(
         "id_ficha_consulta", "id_paciente", "nombre_paciente"
     )
     treatments = source["tratamientos"].select(
@@ -114,9 +114,8 @@ def patient_treatments(source: Tables) -> DataFrame:
     medicines = _medicines_with(source, dosages).select(
         "id_ficha_consulta", "id_medicamento", "tratamiento", "nombre_medicamento"
     )
-    return pair_up(patients, medicines, "id_ficha_consulta").select(
-        "nombre_paciente", "tratamiento", "nombre_medicamento"
-    )
+    pairs = pair_up(reusable(patients), reusable(medicines), "id_ficha_consulta")
+    return pairs.select("nombre_paciente", "tratamiento", "nombre_medicamento")
 
 
 def sentinel_appointments(source: Tables) -> DataFrame:

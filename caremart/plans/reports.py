@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from caremart.functions.status import COMPLETED
 from caremart.functions.text import fold, full_name
-from caremart.operators.joins import lookup, required
+from caremart.operators.joins import is_small, lookup, optional, required
 from caremart.plans.star import with_calendar
 from caremart.schemas import WAREHOUSE_STATUSES, Tables
+from caremart.sources.scratch import Scratch
 
 DETAIL_PAGE_ROWS = 1000
 
+# How many facts are tried first for each row of a page.
+_PAGE_MARGIN = 4
+
 # The headings under which staff see the patient dimension, in display order.
 PATIENT_HEADINGS = {
     "paciente_id": "ID Paciente",
@@ -148,23 +152,31 @@ def appointment_details(
 ) -> DataFrame:
     """One page of appointments, newest first and then by key, under their display headings.
 
-    Each task keeps only its own best rows, and treatments are joined to the page alone.
+    On a large warehouse the newest facts are picked in one scan and joined alone. Only if
+    too few of them have both a patient and a doctor are all facts joined.
     """
+    newest_first = [F.desc("fecha"), F.asc("cita_id")]
+    facts = with_calendar(warehouse["hechos_citas"]).dropna(subset=["paciente_id", "doctor_id"])
+    described = None
+    if not is_small(facts):
+        scratch = Scratch(facts.sparkSession, "details")
+        newest = scratch.keep(facts.orderBy(*newest_first).limit(_PAGE_MARGIN * (offset + limit)))
+        described = scratch.keep(_with_names(newest, warehouse))
+    if described is None or described.count() < offset + limit:
+        described = _with_names(facts, warehouse)
+    page = described.orderBy(*newest_first).offset(offset).limit(limit)
+    return page.select(*DETAIL_HEADINGS).toDF(*DETAIL_HEADINGS.values())
+
+
+def _with_names(facts: DataFrame, warehouse: Tables) -> DataFrame:
     name = full_name("nombre", "apellido")
     patients = warehouse["dim_paciente"].select("paciente_id", name.alias("patient"), "rut")
     doctors = warehouse["dim_doctor"].select("doctor_id", name.alias("doctor"), "especialidad")
-    described = lookup(
-        with_calendar(warehouse["hechos_citas"]),
+    return lookup(
+        facts,
         required(patients, "paciente_id"),
         required(doctors, "doctor_id"),
-    )
-    newest_first = [F.desc("fecha"), F.asc("cita_id")]
-    page = described.orderBy(*newest_first).offset(offset).limit(limit)
-    return (
-        page.join(warehouse["dim_tratamiento"], "tratamiento_id", "left")
-        .orderBy(*newest_first)
-        .select(*DETAIL_HEADINGS)
-        .toDF(*DETAIL_HEADINGS.values())
+        optional(warehouse["dim_tratamiento"], "tratamiento_id"),
     )
 
 

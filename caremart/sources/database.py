@@ -60,6 +60,8 @@ class Database:
 
         Ask while no job is writing, as its unpublished folders would be listed too.
         """
+        if versions < 1:
+            raise ValueError("at least the newest version must be kept")
         latest = self._latest_version()
         kept = (Snapshot(self, version) for version in range(latest, 0, -1)[:versions])
         names = {name for snapshot in kept for path in snapshot.paths() for name in path.split("/")}
@@ -105,6 +107,8 @@ class Snapshot(Mapping[str, DataFrame]):
         return [path for table in self._tables.values() for path in table["paths"]]
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self:
+            raise KeyError(f"{self.database.root} has no table {table}")
         return self._read(table, self._tables[table]["paths"])
 
     def __contains__(self, table: object) -> bool:

@@ -38,8 +38,8 @@ def start_fact_upserts(
 ) -> StreamingQuery:
     """Merge appointment changes into the facts of `seed_facts`, by the rules of a refresh.
 
-    Deletes are ignored. Each fact remembers its first and last change, so late and repeated
-    deliveries come out as if all had arrived in order.
+    Deletes are ignored, and the doctors' charges stay as seeded. Each fact remembers its first
+    and last change, so late and repeated deliveries come out as if all had arrived in order.
     """
 
     def merge(tables: Transaction, appointments: DataFrame) -> None:

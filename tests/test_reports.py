@@ -126,6 +126,14 @@ def test_details_are_paged_from_the_newest(source):
     assert (third["Fecha Cita"], third["Tratamiento"]) == (date(2024, 5, 4), "Pauta 5")
 
 
+@pytest.mark.parametrize("nameless", [0, 20], ids=["newest suffice", "newest lack a doctor"])
+def test_a_page_of_a_large_warehouse_is_still_exact(export, no_broadcast, nameless):
+    clinic = small_clinic()
+    clinic["cita"] += [(100 + n, 20250101, None, None, 99, 1) for n in range(nameless)]
+    page = reports.appointment_details(Star(export(**clinic)), offset=1, limit=2)
+    assert [row[0] for row in rows_of(page)] == [6, 4]
+
+
 def test_listings_follow_their_links(source):
     assert sorted_rows(listings.patient_appointments(source))[0] == (
         ("Abel", "Quilodrán", 20240501, "Tos", "Geriatría", "Irma")
