@@ -114,9 +114,9 @@ def pair_up(left: DataFrame, right: DataFrame, *keys: str, tile: int = TILE_ROWS
     return pairs.drop("_left", "_right")
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Rows that several steps will read: written once if large, else cheap to compute again."""
-    return rows if is_small(rows) else Scratch(rows.sparkSession, "reused").keep(rows)
+    return rows if is_small(rows) else (scratch or Scratch(rows.sparkSession, "reused")).keep(rows)
 
 
 def is_small(rows: DataFrame) -> bool:

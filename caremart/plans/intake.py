@@ -14,9 +14,10 @@ from caremart.functions import fields
 from caremart.functions.dates import display_date, to_day_key, utc_date
 from caremart.functions.text import empty_to_null, strip
 from caremart.operators.frames import union_all
-from caremart.operators.joins import flagged, lookup, narrowed, optional
+from caremart.operators.joins import flagged, lookup, narrowed, optional, reusable
 from caremart.operators.sequences import highest_key, number_rows
 from caremart.schemas import APPOINTMENTS, BOOKING_STATUSES, PATIENTS, PERSONS, Tables
+from caremart.sources.scratch import Scratch
 
 DUPLICATE = "duplicate"
 ACCEPTED = "accepted"
@@ -141,8 +142,10 @@ def _as_typed(forms: DataFrame) -> DataFrame:
     return forms.withColumn("typed", F.struct(*forms.columns))
 
 
-def _decisions(checked: DataFrame, accepted: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    judged = _with_reasons(checked, number_rows(accepted, "seq", "place"))
+def _decisions(
+    checked: DataFrame, accepted: DataFrame, values: Mapping[str, Column], scratch: Scratch
+) -> DataFrame:
+    judged = _with_reasons(checked, number_rows(reusable(accepted, scratch), "seq", "place"))
     is_accepted = F.col("reasons").isNull()
     return judged.select(
         "seq",
@@ -152,7 +155,7 @@ def _decisions(checked: DataFrame, accepted: DataFrame, values: Mapping[str, Col
     )
 
 
-def judge_patients(forms: DataFrame, source: Tables) -> DataFrame:
+def judge_patients(forms: DataFrame, source: Tables, scratch: Scratch) -> DataFrame:
     """One decision per registration form.
 
     An accepted form has its new keys and cleaned values; a rejected one has its `reasons`
@@ -163,10 +166,10 @@ def judge_patients(forms: DataFrame, source: Tables) -> DataFrame:
         "id_paciente": highest_key(source["paciente"], "id_paciente") + F.col("place"),
         **{name: F.col(name) for name in PATIENT_FIELDS},
     }
-    return _decisions(*_check_patients(_as_typed(forms), source), values)
+    return _decisions(*_check_patients(_as_typed(forms), source), values, scratch)
 
 
-def judge_appointments(forms: DataFrame, source: Tables) -> DataFrame:
+def judge_appointments(forms: DataFrame, source: Tables, scratch: Scratch) -> DataFrame:
     """One decision per booking form, laid out as in `judge_patients`.
 
     The form chooses the appointment's key; its consultation record gets a new one.
@@ -177,7 +180,7 @@ def judge_appointments(forms: DataFrame, source: Tables) -> DataFrame:
         "id_ficha_consulta": new_record,
         **{name: F.col(name) for name in APPOINTMENT_FIELDS},
     }
-    return _decisions(*_check_appointments(_as_typed(forms), source), values)
+    return _decisions(*_check_appointments(_as_typed(forms), source), values, scratch)
 
 
 def daily_outcomes(

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from caremart.operators.frames import align
+from caremart.operators.frames import align, literal_rows
+from caremart.operators.joins import is_small
 from caremart.sources.files import FileSystem
 
 SMALL_FILE_BYTES = 16 * 2**20
@@ -123,6 +124,8 @@ class Snapshot(Mapping[str, DataFrame]):
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         """Opening lists the files, which is slow on a large table, so it is done only once."""
         schema = self.schema(table)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
         key = (table, schema.json(), *paths)
         if key not in self._opened:
             reader = self.spark.read.schema(schema)
@@ -184,19 +187,25 @@ class Transaction(Snapshot):
     def edit(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows that have one of `keys` by `change` of them, which may add rows.
 
-        Only the files that hold such a row are rewritten, and finding them reads just the key
-        columns. While the keys are few enough to broadcast, the other rows aren't shuffled.
+        Of a large table only the files that hold such a row are rewritten, and finding them
+        reads just the key columns. While the keys are few enough to broadcast, the other rows
+        aren't shuffled.
         """
-        located = self[table].select(*keys.columns, _FILE_PATH)
-        rows = self._take_out_files(table, located.join(keys, keys.columns, "left_semi"))
+        rows = self[table]
+        if is_small(rows) or not self._tables[table]["paths"]:
+            self.create(table, self.schema(table))
+        else:
+            located = rows.select(*keys.columns, _FILE_PATH)
+            rows = self._take_out_files(table, located.join(keys, keys.columns, "left_semi"))
         changed = change(rows.join(keys, keys.columns, "left_semi"))
         kept = rows.join(keys, keys.columns, "left_anti")
         self.append(table, kept.unionByName(changed, allowMissingColumns=True))
 
     def compact(self, table: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many appends and edits leave behind."""
-        small = self[table].where(F.col("_metadata.file_size") < small_bytes).select(_FILE_PATH)
-        self.append(table, self._take_out_files(table, small).hint("rebalance"))
+        if self._tables[table]["paths"]:
+            small = self[table].where(F.col("_metadata.file_size") < small_bytes).select(_FILE_PATH)
+            self.append(table, self._take_out_files(table, small).hint("rebalance"))
 
     def commit(self) -> None:
         """Publish all changes at once. Raises `FileExistsError` if another writer was first."""

@@ -64,7 +64,7 @@ def test_a_new_column_reads_as_null_in_files_that_are_left_as_written(spark, dat
     assert set(old_files) < set(stored.inputFiles())
 
 
-def test_an_edit_rewrites_only_the_files_that_hold_its_keys(spark, database):
+def test_an_edit_of_a_large_table_rewrites_only_the_files_it_hits(spark, database, no_broadcast):
     with database.transaction() as tables:
         rows = spark.range(40, numPartitions=4).withColumn("value", F.lit(0))
         old_files = tables.append("t", rows).inputFiles()

@@ -6,7 +6,7 @@ from caremart.jobs import warehouse
 from caremart.jobs.steps import StepFailed
 from caremart.operators.constraints import IntegrityError
 from caremart.plans.star import Star
-from caremart.schemas import WAREHOUSE
+from caremart.schemas import OPERATIONAL, WAREHOUSE
 from tests.compare import rows_of, sorted_rows
 from tests.exports import small_clinic
 
@@ -51,6 +51,13 @@ def test_a_fact_waits_in_quarantine_until_its_doctor_is_known(export, database):
     assert database.snapshot()["hechos_citas"].count() == 7
 
 
+def test_a_refresh_from_tables_that_were_never_written_counts_nothing(database):
+    source = database.begin()
+    for spec in OPERATIONAL:
+        source.create(spec.name, spec.schema)
+    assert warehouse.refresh(source, database) == [(spec.name, *[0] * 6) for spec in WAREHOUSE]
+
+
 def test_a_repeated_key_fails_the_load_and_keeps_what_was_published(spark, export, database):
     with database.transaction() as tables:
         tables.append("earlier", spark.range(1))
