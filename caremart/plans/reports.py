@@ -7,6 +7,7 @@ doctor or day reaches a join as a handful of rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions.dates import from_day_key
 from caremart.functions.status import COMPLETED
 from caremart.functions.text import fold, full_name
 from caremart.operators.joins import is_small, lookup, optional, required
@@ -50,10 +51,25 @@ def _exact_ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("decimal(20, 0)"), divisor)
 
 
-def _folded_doctors(warehouse: Tables) -> DataFrame:
-    """Doctors with the keys that group their names, folded once per doctor, not per fact."""
-    return warehouse["dim_doctor"].withColumns(
-        {"name_key": fold("nombre"), "specialty_key": fold("especialidad")}
+def _monthly_sums(
+    warehouse: Tables, of_fact: list[str], of_doctor: list[str], **measures: Column
+) -> DataFrame:
+    """Additive measures of the dated facts with a known doctor, per month and given columns.
+
+    Texts are still grouped as spelt. Choosing among spellings makes Spark sort its input, so
+    callers do that on this small result.
+    """
+    # A month is keyed by its first day. All impossible dates share 0, itself impossible.
+    key = F.col("fecha_id")
+    month = F.when(from_day_key(key).isNotNull(), key - key % 100 + 1).otherwise(0)
+    return with_calendar(
+        warehouse["hechos_citas"]
+        .where(key.isNotNull())
+        .groupBy("doctor_id", month.alias("fecha_id"), *of_fact)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(warehouse["dim_doctor"], "doctor_id")
+        .groupBy("fecha_id", *of_fact, *of_doctor)
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
@@ -86,15 +102,13 @@ def appointment_summary(warehouse: Tables) -> DataFrame:
     the lowest spelling among its facts.
     """
     return (
-        with_calendar(warehouse["hechos_citas"])
-        .groupBy("doctor_id", "nombre_mes")
-        .count()
-        .join(_folded_doctors(warehouse), "doctor_id")
+        _monthly_sums(warehouse, [], ["nombre", "especialidad"], facts=F.count("*"))
+        .withColumns({"name_key": fold("nombre"), "specialty_key": fold("especialidad")})
         .groupBy("nombre_mes", "name_key", "specialty_key")
         .agg(
             F.min("nombre").alias("doctor"),
             F.min("especialidad").alias("especialidad"),
-            F.sum("count").alias("total_citas"),
+            F.sum("facts").alias("total_citas"),
         )
         .drop("name_key", "specialty_key")
     )
@@ -106,25 +120,23 @@ def medical_efficiency(warehouse: Tables) -> DataFrame:
     As status is part of the group, the share is 100, 0, or null without revenue. The mean
     is null for facts that come without `duracion_min`, as stored ones do.
     """
-    facts = warehouse["hechos_citas"]
-    if "duracion_min" not in facts.columns:
-        facts = facts.withColumn("duracion_min", F.lit(None).cast("int"))
-    per_doctor = (
-        with_calendar(facts)
-        .groupBy("doctor_id", "anio", "mes", "nombre_mes", "estado")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("costo").alias("costo"),
-            F.sum("duracion_min").alias("minutes"),
-            F.count("duracion_min").alias("timed"),
-        )
+    is_timed = "duracion_min" in warehouse["hechos_citas"].columns
+    minutes = F.col("duracion_min") if is_timed else F.lit(None).cast("int")
+    sums = _monthly_sums(
+        warehouse,
+        ["estado"],
+        ["especialidad"],
+        facts=F.count("*"),
+        costo=F.sum("costo"),
+        minutes=F.sum(minutes),
+        timed=F.count(minutes),
     )
     completed = F.sum(F.when(F.col("estado") == COMPLETED, F.col("costo")).otherwise(0))
     percentage = F.round(_exact_ratio(completed, F.sum("costo")) * 100, 2)
     mean_duration = F.round(_exact_ratio(F.sum("minutes"), F.sum("timed")), 4)
     status_order = F.array_position(F.lit(list(WAREHOUSE_STATUSES)), F.col("estado"))
     return (
-        per_doctor.join(_folded_doctors(warehouse), "doctor_id")
+        sums.withColumn("specialty_key", fold("especialidad"))
         .groupBy("anio", "mes", "nombre_mes", "specialty_key", "estado")
         .agg(
             F.min("especialidad").alias("especialidad"),

@@ -209,9 +209,12 @@ class Star(Mapping[str, DataFrame]):
         """`plans` replace the usual plan of the tables they name."""
         self._source = source
         self._plans = {**self._PLANS, **plans}
+        self._built: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._plans[table](self._source)
+        if table not in self._built:
+            self._built[table] = self._plans[table](self._source)
+        return self._built[table]
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._plans)

@@ -13,7 +13,6 @@ published first fails and changes nothing.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename
@@ -77,15 +76,8 @@ class Database:
         return f"{self.root}/versions/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-
-        def is_free(version: int) -> bool:
-            return not self.files.exists(self.manifest_path(version))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        newest = self.files.last_match(f"{self.root}/versions/[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
 
 class Snapshot(Mapping[str, DataFrame]):

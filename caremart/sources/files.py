@@ -28,6 +28,11 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return [entry.getPath().toString() for entry in entries]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the files that match a glob."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

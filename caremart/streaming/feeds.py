@@ -67,9 +67,10 @@ def replay(
     """
     spark = rows.sparkSession
     placed = rows.withColumn("_place", order)
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    (last_places,) = placed.agg(F.percentile_approx("_place", shares)).first()
-    delivery = sum((F.col("_place") > last).cast("int") for last in last_places or [0])
+    shares = [number / deliveries for number in range(deliveries)]
+    cuts = placed.agg(F.percentile_approx("_place", shares)).first()[0] or []
+    # The cuts are only estimates, so the first and last delivery are open-ended.
+    delivery = sum(((F.col("_place") > cut).cast("int") for cut in cuts[1:]), F.lit(0))
     # Spark never coalesces state, and each partition of it costs files in every batch.
     cores = spark.sparkContext.defaultParallelism
     state_partitions = min(int(spark.conf.get(_STATE_PARTITIONS)), cores)
@@ -80,7 +81,7 @@ def replay(
         numbered = placed.select(*spec.columns, delivery.alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(backlog)
         folders = [f"{backlog}/delivery={number}" for number in range(deliveries)]
-        if not last_places:
+        if not cuts:
             rows.write.parquet(folders[0])
         for number, folder in enumerate(filter(files.exists, folders)):
             files.move(folder, f"{inbox}/{number}")

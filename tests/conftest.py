@@ -20,7 +20,6 @@ def spark():
         # Lets the sessions that tests and streams start share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "8g",
-        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -87,7 +87,7 @@ def small_clinic(linked: bool = True) -> dict[str, list]:
 
 _SIZES = {"persona": 90, "doctores": 12, "paciente": 80, "ficha_consulta": 150, "cita": 600}
 _SIZES |= {"facturas": 200, "tratamientos": 30, "tratamiento_medicamento": 40, "medicamentos": 400}
-_FAR_KEYS = [0, -7, 2**32 + 1, 2**45, 2**60]
+_FAR_KEYS = [0, -7, 2**32 + 1, 2**45, 2**60 + 1]
 
 _NAMES = ["Inés", "INES", "Ine\u0301s", "Muñoz", "munoz", "Munos", "Зоя", "𠮷田", " Eva\u2003"]
 _BAD_NAMES = ["Ana María", "O'Neil", "Eva2", "", " ", "é" * 50, "𠮷" * 51]

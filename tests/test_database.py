@@ -43,10 +43,12 @@ def test_the_second_of_two_writers_is_refused(database):
     assert database.snapshot().counters == {"writer": 1}
 
 
-def test_the_newest_version_is_always_found(database):
-    for version in range(20):
+def test_the_newest_version_is_found_even_if_old_manifests_are_gone(database):
+    for version in range(12):
         assert database.snapshot().version == version
         database.begin().commit()
+    Path(urlsplit(database.manifest_path(1)).path).unlink()
+    assert database.snapshot().version == 12
 
 
 def test_a_new_column_reads_as_null_in_files_that_are_left_as_written(spark, database):

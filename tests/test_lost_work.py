@@ -20,15 +20,18 @@ def test_keys_counts_and_salted_joins_survive_lost_shuffles(spark, awkward, no_b
         context.setJobGroup(name, "losing shuffle output")
         assert_matches_sql(QUERIES[name](spark, awkward), statement_of(name), awkward)
 
-    def failed_stages() -> int:
-        jobs = filter(None, map(status.getJobInfo, status.getJobIdsForGroup(name)))
-        stages = map(status.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-        return sum(stage.numFailedTasks + stage.currentAttemptId > 0 for stage in stages if stage)
+    def stages_run(job) -> int:
+        stages = filter(None, map(status.getStageInfo, job.stageIds))
+        return sum(stage.numCompletedTasks > 0 for stage in stages)
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(compare)
-        while wait([running], timeout=0.5).not_done and failed_stages() < LOSSES:
-            # Spark forgets where the output is, just as it does when an executor is lost.
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        while wait([running], timeout=0.05).not_done:
+            # Between jobs, Spark forgets where the output is, as when an executor is lost.
+            if not status.getActiveJobsIds():
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         running.result()
-    assert failed_stages() >= LOSSES
+
+    # Adaptive execution runs one stage per job, unless it has to make up for lost ones.
+    jobs = filter(None, map(status.getJobInfo, status.getJobIdsForGroup(name)))
+    assert sum(stages_run(job) > 1 for job in jobs) >= LOSSES

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from caremart.schemas import CHANGES, PATIENT_FORMS
 from caremart.sources.database import Transaction
 from caremart.streaming import facts, monitors
-from caremart.streaming.feeds import read_inbox
+from caremart.streaming.feeds import maintain, read_inbox, replay
 from tests.compare import sorted_rows
 from tests.exports import small_clinic, write_rows
 
@@ -73,6 +73,20 @@ def test_a_late_older_change_neither_revives_nor_moves_an_invoice(deliver, opera
     ]
 
 
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_replay_delivers_every_row_once_and_in_order(export, database, deliveries):
+    # The two ends are too large for a double to hold exactly.
+    arrivals = [-(2**60) - 1, *range(10), 2**60 + 1]
+    forms, batches = export(raw_patients=[(seq,) for seq in arrivals[::-1]])["raw_patients"], []
+
+    def note(tables, rows):
+        batches.append([row[0] for row in sorted_rows(rows)])
+
+    start = partial(maintain, database=database, name="noting", apply_batch=note)
+    replay(forms, PATIENT_FORMS, start, forms.seq, deliveries)
+    assert len(batches) == deliveries and sum(batches, []) == arrivals
+
+
 def test_a_late_form_joins_two_bursts(deliver, database):
     def form(rut, minutes):
         return {"seq": minutes, "rut": rut, "ingresado_en": NOON + timedelta(minutes=minutes)}
