@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
-import tempfile
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +9,23 @@ from caremart.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`, which a session with executors must have.
+
+    A session that is one single process may leave it unset, and then uses its SQL warehouse.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 class Scratch:
     """A private folder inside the shared one.
 
-    As a context manager it is removed at the end of the block. Otherwise it stays until
-    Spark exits, because lazy results may still read from it.
+    It is removed by `close`, or as a context manager at the end of the block. Otherwise it
+    stays until Spark exits, because lazy results may still read from it.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -42,8 +44,11 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def close(self) -> None:
+        self._folder.close()
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.close()
+        self.close()
