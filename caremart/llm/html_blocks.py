@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from caremart.llm.crf import EDGE
@@ -19,12 +19,28 @@ BLOCK_TAGS = _names("""
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
     ol p pre search section summary table tbody td tfoot th thead tr ul""")
 VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
-UNREAD_TAGS = _names("""
-    audio button canvas iframe noframes noscript object script select style svg template textarea
-    title video""")
+UNREAD_TAGS = _names("audio button canvas object select svg template video")
+
+# Elements whose content is not markup and is never shown as text, with what ends them.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in _names("iframe noembed noframes noscript script style textarea title")
+}
+
+# A comment, a tag or a declaration. One left open runs to the end, so nothing is read twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)
+        (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+)>?
+      | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*|'[^']*|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 # The open elements that a start tag closes, and those that shield outer ones from it.
 IMPLIED_ENDS = {
+    "p": (_names("p"), BLOCK_TAGS),
     "li": (_names("li"), _names("ul ol menu")),
     "dd": (_names("dd dt"), _names("dl")),
     "dt": (_names("dd dt"), _names("dl")),
@@ -88,49 +104,64 @@ class Block(NamedTuple):
 def parse(html: str) -> tuple[list[Block], list[list[str]]]:
     """A page's visible blocks in order, and the features of each."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser.read(html)
     return parser.blocks, _features(parser.blocks, parser.elements)
 
 
-class _BlockParser(HTMLParser):
-    """Follows the usual recovery rules: omitted end tags are implied and stray ones ignored."""
+class _BlockParser:
+    """Follows the usual recovery rules: omitted end tags are implied and stray ones ignored.
+
+    The standard library's parser will not do: depending on the Python version it raises on
+    some broken markup, or takes quadratic time over it.
+    """
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("root")]
         self._open, self._open_tags = [*self.elements], Counter()
         self._pieces: list[tuple[str, Element]] = []
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        html, position = _ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")), 0
+        while markup := _MARKUP.search(html, position):
+            self._text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS and not markup["attributes"].endswith("/"):
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag:
+                self._start_tag(tag, markup["attributes"])
+        self._text(html[position:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self._end_block() if self._after_break else self.handle_data(" ")
+            if self._after_break:
+                self._end_block()
+            self._text(" ")
             self._after_break = True
         elif tag in BLOCK_TAGS:
-            self._imply_end(("p",), BLOCK_TAGS)
+            self._imply_end(*IMPLIED_ENDS["p"])
             if not self._open[-1].unread:
                 self._end_block()
         if tag in IMPLIED_ENDS:
             self._imply_end(*IMPLIED_ENDS[tag])
-        if tag not in VOID_TAGS:
-            self._open_element(tag, {name: value or "" for name, value in attrs})
+        if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
+            named = _ATTRIBUTE.findall(attributes)
+            self._open_element(tag, {name.lower(): value for name, value in named})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag] and tag not in ("body", "html"):
             while self._close_element() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
-            self._pieces.append((data, self._open[-1]))
+    def _text(self, data: str) -> None:
+        if data and not self._open[-1].unread:
+            self._pieces.append((unescape(data), self._open[-1]))
             self._after_break = self._after_break and data.isspace()
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         hidden = "hidden" in attributes or ("style" in attributes and _INVISIBLE.search(attributes["style"]))
@@ -159,7 +190,7 @@ class _BlockParser(HTMLParser):
     def _imply_end(self, closed: frozenset[str], shields: frozenset[str]) -> None:
         for element in self._open[:-_SCOPE:-1]:
             if element.tag in closed:
-                self.handle_endtag(element.tag)
+                self._end_tag(element.tag)
             if element.tag in closed or element.tag in shields or element.tag in UNREAD_TAGS:
                 break
 

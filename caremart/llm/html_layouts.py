@@ -5,6 +5,7 @@ pages and on sites unlike those it has labels for. Sites come in four styles: se
 telling class names, meaningless class names, and layout tables.
 """
 
+from collections.abc import Callable
 from random import Random
 
 STYLES = ("semantic", "semantic", "named", "named", "opaque", "table")
@@ -34,6 +35,7 @@ def starter_page(seed: int) -> tuple[str, str]:
 class _Page:
     def __init__(self, random: Random):
         self._random, self._style = random, random.choice(STYLES)
+        self._clutter = random.choice((0.05, 0.5, 0.5, 0.7))
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
@@ -53,7 +55,7 @@ class _Page:
         if self._style != "opaque" and self._chance(0.3):
             headline = self._part("header", headline + self._some(self._byline))
         blocks = (self._passage() for _ in range(self._random.choice((1, 2, 4, 8, 14))))
-        body = self._main("p", 90) + "".join(blocks)
+        body = self._main("span" if self._chance(0.15) else "p", 90) + "".join(blocks)
         body = f"<div>{body}</div>" if self._chance(0.3) else body
         marked = self._style in ("semantic", "named")
         tail = self._some(self._byline, self._footer, self._comments) if marked and self._chance(0.4) else ""
@@ -137,8 +139,8 @@ class _Page:
         name = self._random.choice(names.split()) if telling else f"x{self._random.randrange(99)}"
         return f'<div class="{name}">{content}</div>'
 
-    def _some(self, *makers) -> str:
-        return "".join(make() for make in makers if self._chance(0.5))
+    def _some(self, *makers: Callable[[], str]) -> str:
+        return "".join(make() for make in makers if self._chance(self._clutter))
 
     def _text(self, most_words: int) -> str:
         count = 1 + int(most_words * self._random.random() ** 1.5)
