@@ -71,7 +71,8 @@ class AllowList:
         # UUIDs, also at the end of a path.
         r"(?:.*[/_-])?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}/?",
         # Words, numbers, identifiers and paths.
-        r"(?>[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[0-9]+(?![0-9a-z])|[/_+-](?:\w\b)?)+",
+        r"(?>(?:(?>[A-Z]?[a-z]{2,}(?:[0-9]+(?=[A-Z]))?|[A-Z]{2,}(?![a-z]))*+[0-9]*+|[^\W_]{1,4})"
+        r"(?:[/_+-]|\Z))+",
         # Subresource checksums.
         r"sha(?:1|256|384|512)-.*",
         # Placeholders and alphabets.
