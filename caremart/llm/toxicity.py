@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from caremart.llm.batches import bounded_sample, chunks, strings, utf8_of, with_results
 from caremart.llm.boosting import BoostedTrees, Isotonic
-from caremart.llm.toxic_features import FEATURES, STEM_LETTERS, Lexicon, features, read_words, terms_of
+from caremart.llm.toxic_features import (
+    FEATURES,
+    STEM_LETTERS,
+    Lexicon,
+    features,
+    read_words,
+    terms_of,
+)
 from caremart.llm.words import Characters
 from caremart.sources.scratch import Scratch
 
@@ -24,12 +31,12 @@ THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
 
-# A term's support is the toxic rows that hold it, less a penalty for each harmless one.
+# A term's support counts its distinct words in each toxic row, less a penalty for harmless rows.
 MIN_SUPPORT, HARMLESS_PENALTY = 3, 2
 # The lexicon is chosen among this many such terms, from this many of their best words per row.
 MAX_CANDIDATES, MAX_CLUES_PER_ROW = 20_000, 64
 # A toxic row is explained once the lexicon holds this many of its words.
-EXPLAINING_WORDS = 2
+EXPLAINING_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     for fold in range(FOLDS):
         trees = BoostedTrees.fit(rows[folds != fold], toxic[folds != fold])
         margins[folds == fold] = trees.margins(rows[folds == fold])
-    return ToxicityModel(listed, learned, BoostedTrees.fit(rows, toxic), Isotonic.fit(margins, toxic))
+    return ToxicityModel(
+        listed, learned, BoostedTrees.fit(rows, toxic), Isotonic.fit(margins, toxic)
+    )
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,12 +113,14 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     def find_clues(texts: pa.Array) -> dict[str, list]:
         words = read_words(Characters(strings(texts)))
         clues = np.array([numbers.look_up(each) for each in terms_of(words)], np.int32).T
-        rows = (np.unique(row[row.any(axis=1)], axis=0) for row in np.split(clues, words.bounds[1:-1]))
+        rows = (
+            np.unique(row[row.any(axis=1)], axis=0) for row in np.split(clues, words.bounds[1:-1])
+        )
         best = (row[np.argsort(-support[row].max(axis=(1, 2)), kind="stable")] for row in rows)
         return {"clues": [row[:MAX_CLUES_PER_ROW].ravel() for row in best]}
 
     toxic = with_results(sample.where("toxic"), F.col("text"), find_clues, "clues array<int>")
-    toxic = toxic.select("fold", "clues").toArrow()
+    toxic = toxic.select("doc_id", "fold", "clues").toArrow().sort_by("doc_id")
     lists, width = toxic["clues"].combine_chunks(), 1 + len(STEM_LETTERS)
     clues = lists.flatten().to_numpy().reshape(-1, width)
     owners = lists.value_parent_indices().to_numpy()[::width]
@@ -129,11 +140,13 @@ def _candidate_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, batch["text"])):
             words = read_words(Characters(strings(chunk["text"])))
-            terms = terms_of(words).view(np.int64)
-            held = pa.table({"term": terms.ravel(), "row": np.tile(words.owners, len(terms))})
-            held = held.group_by(["term", "row"], use_threads=False).aggregate([])
-            rows = chunk.select(["fold", "toxic"]).take(held["row"].combine_chunks())
-            rows = pa.table(rows).append_column("term", held["term"])
+            places = {"word": words.hashes, "row": words.owners, "at": np.arange(len(words.owners))}
+            firsts = pa.table(places).group_by(["word", "row"], use_threads=False)
+            firsts = firsts.aggregate([("at", "min")])["at_min"].to_numpy()
+            terms = terms_of(words)[:, firsts].view(np.int64)
+            kinds, held = np.nonzero(np.vstack((np.ones(len(firsts), bool), terms[1:] != terms[0])))
+            rows = pa.table(chunk.select(["fold", "toxic"]).take(words.owners[firsts[held]]))
+            rows = rows.append_column("term", pa.array(terms[kinds, held]))
             counts = rows.group_by(rows.column_names, use_threads=False)
             yield from counts.aggregate([([], "count_all")]).to_batches()
 
@@ -162,11 +175,14 @@ def _explain(clues: np.ndarray, owners: np.ndarray) -> Iterator[int]:
     """
     needed = np.full(owners.max(initial=0) + 1, EXPLAINING_WORDS)
     while len(clues):
-        gains = np.bincount(clues.ravel())
+        # A short word stands in for its own stems, and counts once.
+        gains = np.bincount(np.append(clues[:, 0], clues[clues != clues[:, :1]]))
         gains[0] = 0
         if gains.max() < MIN_SUPPORT:
             break
-        yield (term := gains.argmax())
+        # Among equals take a whole word, or else the longest stem.
+        by_length = clues[:, [0, *range(len(STEM_LETTERS), 0, -1)]].ravel("F")
+        yield (term := by_length[gains[by_length].argmax()])
         explained = (clues == term).any(axis=1)
         np.subtract.at(needed, owners[explained], 1)
         left = ~explained & (needed[owners] > 0)

@@ -111,9 +111,9 @@ class Words:
         self.hashes = self._hashes_up_to(self._end)
 
     def stems(self, letters: int) -> np.ndarray:
-        """A hash of each word's first letters, unlike any word's; a shorter word keeps its own."""
+        """A hash of the first `letters` of each longer word; other words keep their own hash."""
         ends = np.minimum(self._end, self._first + letters)
-        return self._hashes_up_to(ends) + (ends - self._first == letters)
+        return self._hashes_up_to(ends) + (ends < self._end)
 
     def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[self._first]) * self._scales)
