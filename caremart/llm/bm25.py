@@ -30,12 +30,16 @@ class Bm25Index:
         holders = np.bincount(numbers)
         rarity = np.log1p((np.count_nonzero(lengths) - holders + 0.5) / (holders + 0.5))
         relative_length = lengths[self._entries] * np.count_nonzero(lengths) / max(1, len(terms))
-        weights = rarity[numbers] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
+        weights = rarity[numbers] * counts * (K1 + 1) / (
+            counts + K1 * (1 - B + B * relative_length)
+        )
         self._weights = weights / np.bincount(self._entries, weights)[self._entries]
 
         self._list_bounds = np.concatenate(([0], np.cumsum(holders)))
         self._list_maxima = np.maximum.reduceat(self._weights, self._list_bounds[:-1])
-        blocks = np.flatnonzero((np.arange(len(postings)) - self._list_bounds[numbers]) % block == 0)
+        blocks = np.flatnonzero(
+            (np.arange(len(postings)) - self._list_bounds[numbers]) % block == 0
+        )
         self._block_maxima = np.maximum.reduceat(self._weights, blocks)
         self._block_lasts = np.maximum.reduceat(self._entries, blocks)
         self._list_blocks = np.searchsorted(blocks, self._list_bounds)
@@ -71,7 +75,9 @@ class Bm25Index:
     def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every (entry, score) that reaches a positive threshold for some distinct term numbers."""
         entries, weights, lists = self._entries.data, self._weights.data, self._list_bounds.data
-        lasts, maxima, blocks = self._block_lasts.data, self._block_maxima.data, self._list_blocks.data
+        lasts, maxima, blocks = (
+            self._block_lasts.data, self._block_maxima.data, self._list_blocks.data
+        )
         threshold -= _SLACK
         cursors = sorted((entries[lists[term]], lists[term], term) for term in terms)
         while (pivot := self._pivot(cursors, threshold)) is not None:

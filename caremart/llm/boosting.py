@@ -9,7 +9,7 @@ BINS = 32
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Full binary trees in heap order: per tree its nodes' `features` and `thresholds`, and `leaves`."""
+    """Full binary trees, one per row: `features` and `thresholds` in heap order, and `leaves`."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -51,7 +51,9 @@ class BoostedTrees:
                     for each in (slopes, curves)
                 )
                 whole = slope[..., -1:], curve[..., -1:]
-                gains = _worth(slope, curve) + _worth(whole[0] - slope, whole[1] - curve) - _worth(*whole)
+                gains = _worth(slope, curve) + _worth(
+                    whole[0] - slope, whole[1] - curve
+                ) - _worth(*whole)
                 # A split after the last bin sends every row left, and so leaves the node whole.
                 gains[..., -1] = min_gain
                 feature, last_bin = np.divmod(gains.reshape(size, -1).argmax(axis=1), BINS)

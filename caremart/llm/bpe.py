@@ -56,7 +56,9 @@ class Vocabulary:
         Only the submitting machine needs the file. Truncation and padding are not applied;
         any other setting that would change the ids is refused.
         """
-        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+        spec = json.loads(
+            Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
+        )
         _require_plain_byte_level(spec)
         ids = spec["model"]["vocab"]
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -67,9 +69,13 @@ class Vocabulary:
         tokens = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for token, number in (ids | added).items():
             plain = token in added
-            tokens[number] = token.encode() if plain else token.translate(spelling).encode("latin-1")
+            tokens[number] = (
+                token.encode() if plain else token.translate(spelling).encode("latin-1")
+            )
 
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (
+            pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]
+        )
         return cls(tokens, [(ids[a], ids[b], ids[a + b]) for a, b in pairs], added)
 
 
@@ -120,24 +126,36 @@ class Encoder:
 
         self._automaton = ahocorasick.Automaton()
         for token in self._origins:
-            self._automaton.add_word(tokens[token].decode("latin-1"), (token, len(tokens[token]) - 1))
+            self._automaton.add_word(
+                tokens[token].decode("latin-1"), (token, len(tokens[token]) - 1)
+            )
         self._automaton.make_automaton()
 
         self._compatible = _Memo(self._stay_apart)
         self._encoded = _Memo(self._encode_piece)
         self._added = {text: pack("<I", token) for text, token in vocabulary.added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._around_added = regex.compile(
+            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
+        )
         self._pieces = regex.compile(PIECES)
         newer = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
         self._maybe_newer = re.compile(f"[{newer[0]}-{newer[-1]}]")
-        self._older_pieces = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", PIECES), regex.V1)
+        self._older_pieces = regex.compile(
+            regex.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", PIECES), regex.V1
+        )
 
     def encode(self, text: str) -> bytes:
         # The two patterns agree on most alphabets, where the plain one is the faster.
-        pieces = self._older_pieces if not text.isascii() and self._maybe_newer.search(text) else self._pieces
+        pieces = (
+            self._older_pieces
+            if not text.isascii() and self._maybe_newer.search(text)
+            else self._pieces
+        )
         return b"".join(
-            self._added.get(part) or b"".join(map(self._encoded.__getitem__, pieces.findall(part, concurrent=False)))
+            self._added.get(part) or b"".join(
+                map(self._encoded.__getitem__, pieces.findall(part, concurrent=False))
+            )
             for part in self._around_added.split(text)
         )
 

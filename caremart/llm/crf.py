@@ -25,7 +25,9 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, chains: Sequence[Chain], labels: Sequence[Sequence[int]], steps: int = 60, ridge: float = 1.0
+        cls, chains: Sequence[Chain], labels: Sequence[
+            Sequence[int]
+        ], steps: int = 60, ridge: float = 1.0
     ) -> "ChainModel":
         """Maximise the conditional likelihood with an L2 penalty, by full-batch Adam."""
         names = sorted({name for chain in chains for position in chain for name in position})

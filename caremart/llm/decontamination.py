@@ -83,16 +83,22 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
     indexes = (size or 0) // index_bytes + 1
 
-    rows = docs.select(F.struct("*").alias("row"), utf8_of().alias("text"), F.array().alias("found"))
+    rows = docs.select(
+        F.struct("*").alias("row"), utf8_of().alias("text"), F.array().alias("found")
+    )
     for number in range(indexes):
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
         finder = LeakFinder(share.collect(), rules)
         rows = with_results(rows, F.col("text"), finder.measure, _LEAKS)
         rows = rows.withColumn("found", F.concat("found", "leaks"))
-    return rows.select(F.col("row").withField("leaks", F.sort_array("found")).alias("row")).select("row.*")
+    return rows.select(
+        F.col("row").withField("leaks", F.sort_array("found")).alias("row")
+    ).select("row.*")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
     rows = find_leaks(docs.select(F.struct("*").alias("document"), "text"), items, rules)
     return rows.where(F.size("leaks") == 0).select("document.*")
@@ -132,7 +138,12 @@ class LeakFinder:
             if verified := self._verify(item, words.hashes[first:end]):
                 shared, overlaps, (opening, closing) = verified
                 span = words.starts[first + opening], words.ends[first + closing]
-                leak = Leak(self._ids[item], min(1.0, round(score, 6)), *overlaps, *span - characters.bounds[row])
+                leak = Leak(
+                    self._ids[item],
+                    min(1.0, round(score, 6)),
+                    *overlaps,
+                    *span - characters.bounds[row],
+                )
                 if (shared, leak.score) > best[row].get(item, (0, 0))[:2]:
                     best[row][item] = shared, leak.score, leak
         return {"leaks": [[leak for _, _, leak in found.values()] for found in best]}
@@ -147,11 +158,13 @@ class LeakFinder:
         text_start = words.bounds[words.owners[places]]
         own = places - (places - text_start) % rules.piece_terms
         passages = np.concatenate((own, np.maximum(own - rules.piece_terms, text_start)))
-        for start, piece, score in self._index.search_all(passages, np.tile(terms, 2), rules.min_score):
+        for start, piece, score in self._index.search_all(
+            passages, np.tile(terms, 2), rules.min_score
+        ):
             yield words.owners[start], start, self._item_of_piece[piece], score
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple | None:
-        """If the item has leaked: its covered words, both overlaps, and the first and last match."""
+        """If the item has leaked: its covered words, both overlaps, its first and last match."""
         rules, width = self._rules, self._rules.term_words
         start, middle, end = self._bounds[2 * item : 2 * item + 3]
         own = self._words[start:end]
@@ -163,7 +176,9 @@ class LeakFinder:
             return part.sum() >= max(rules.min_covered_words, rules.min_overlap * len(part))
 
         def copied() -> bool:
-            return np.isin(*(window_hashes(each, rules.verbatim_words) for each in (own, passage))).any()
+            return np.isin(
+                *(window_hashes(each, rules.verbatim_words) for each in (own, passage))
+            ).any()
 
         if not (shared.all() or any(map(leaked, (shared, *parts))) or copied()):
             return None

@@ -26,7 +26,7 @@ def train(
 ) -> ChainModel:
     """Fit a model on pages whose `html` comes with its main `text`, and on starter pages.
 
-    A block counts as article if it is one of the blocks that blank lines separate in `text`. At most
+    A block counts as article if it stands between blank lines in `text`. At most
     `max_pages` pages are used, drawn by hash from those with a label and of at most 512 KiB.
     Without any, the starter pages alone give a general model.
     """
@@ -57,7 +57,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Da
     def measure(pages: pa.Array) -> dict[str, list]:
         return {"text": [marked_text(html) for html in strings(pages)]}
 
-    sample = bounded_sample(pages.select("page_id", text_of("html").alias("html")), "page_id", max_pages)
+    sample = bounded_sample(
+        pages.select("page_id", text_of("html").alias("html")), "page_id", max_pages
+    )
     labelled = with_results(sample.select("html"), utf8_of("html"), measure, "text string")
     return Scratch(pages.sparkSession, "labelled-pages").keep(labelled)
 
@@ -79,7 +81,11 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
         return text, len(text), len(blocks), len(kept)
 
     def measure(pages: pa.Array) -> dict[str, tuple]:
-        return dict(zip(("text", "n_chars", "n_blocks", "n_kept_blocks"), zip(*map(extract, strings(pages)))))
+        return dict(
+            zip(
+                ("text", "n_chars", "n_blocks", "n_kept_blocks"), zip(*map(extract, strings(pages)))
+            )
+        )
 
     columns = "text string, n_chars long, n_blocks long, n_kept_blocks long"
     return with_results(pages, utf8_of("html"), measure, columns)

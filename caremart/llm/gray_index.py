@@ -32,7 +32,9 @@ class Level(NamedTuple):
 
     def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """In how many bits every fingerprint under `a` differs from every one under `b`."""
-        return np.bitwise_count((self.patterns[a] ^ self.patterns[b]) & self.masks[a] & self.masks[b])
+        return np.bitwise_count(
+            (self.patterns[a] ^ self.patterns[b]) & self.masks[a] & self.masks[b]
+        )
 
 
 class GrayIndex:

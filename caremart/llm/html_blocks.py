@@ -164,7 +164,10 @@ class _BlockParser:
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        hidden = "hidden" in attributes or ("style" in attributes and _INVISIBLE.search(attributes["style"]))
+        hidden = (
+            "hidden" in attributes
+            or ("style" in attributes and _INVISIBLE.search(attributes["style"]))
+        )
         element = Element(
             tag,
             parent.container or parent,
@@ -249,7 +252,7 @@ def _features(blocks: list[Block], elements: list[Element]) -> list[list[str]]:
                 f"tag:{element.tag}",
                 f"parent:{element.parent and element.parent.tag}",
                 f"nearest:{nearest}",
-                f"side:{side}:{'marked' if marked else 'unmarked'}:{'outside' if outside else 'inside'}",
+                f"side:{side}:{marked=}:{outside=}",
                 f"headline:{nearest}:{outside}" if element.tag == "h1" else "body_text",
                 f"words:{min(7, text.count(' ').bit_length())}",
                 f"links:{round(3 * block.link_share)}",
@@ -275,9 +278,13 @@ def _ancestries(blocks: list[Block], elements: list[Element]) -> dict[Element, _
     densest = max(elements, key=lambda element: element.own_prose)
 
     # The headline's section is the smallest element that holds other text along with it.
-    headline = next((each for each in reversed(elements) if each.tag == "h1" and each.has_headline), None)
+    headline = next(
+        (each for each in reversed(elements) if each.tag == "h1" and each.has_headline), None
+    )
     section = headline
-    while section and section.parent and (section.prose <= headline.prose or section.region == "header"):
+    while section and section.parent and (
+        section.prose <= headline.prose or section.region == "header"
+    ):
         section = section.parent
 
     ancestries = {root: _Ancestry()}

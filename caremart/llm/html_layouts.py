@@ -46,9 +46,11 @@ class _Page:
         columns = [self._some(self._sidebar), middle, self._some(self._sidebar)]
         if self._style == "table":
             columns = ["<table><tr>", *(f"<td>{each}</td>" for each in columns), "</tr></table>"]
-        body = top + "".join(columns) + self._some(self._teaser, self._footer, self._footer, self._notice)
+        body = top + "".join(columns) + self._some(
+            self._teaser, self._footer, self._footer, self._notice
+        )
         wrapper = self._random.choice(("{}", "{}", '<div id="page">{}</div>', "<form>{}</form>"))
-        return f"<html><head><title>{self._text(6)}</title></head><body>{wrapper.format(body)}</body>"
+        return f"<html><title>{self._text(6)}</title><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
         headline = self._main("h1", 12) if self._chance(0.9) else ""
@@ -58,23 +60,36 @@ class _Page:
         body = self._main("span" if self._chance(0.15) else "p", 90) + "".join(blocks)
         body = f"<div>{body}</div>" if self._chance(0.3) else body
         marked = self._style in ("semantic", "named")
-        tail = self._some(self._byline, self._footer, self._comments) if marked and self._chance(0.4) else ""
+        tail = (
+            self._some(self._byline, self._footer, self._comments)
+            if marked and self._chance(0.4)
+            else ""
+        )
         if marked and self._chance(0.15):
             return headline + self._part("article", body + tail)
-        return self._part(self._random.choice(("article", "article", "main")), headline + body + tail)
+        return self._part(
+            self._random.choice(("article", "article", "main")), headline + body + tail
+        )
 
     def _passage(self) -> str:
         draw = self._random.random()
         if draw < 0.1 and self._style in ("semantic", "named"):
-            return self._random.choice((self._advert, self._sidebar, self._form, self._menu, self._notice))()
+            return self._random.choice(
+                (self._advert, self._sidebar, self._form, self._menu, self._notice)
+            )()
         if draw < 0.14:
             return self._links()
         if draw < 0.2:
-            return f"<section>{self._main(self._random.choice(('h2', 'h3')), 8)}{self._main('p', 90)}</section>"
+            heading = self._main(self._random.choice(("h2", "h3")), 8)
+            return f"<section>{heading}{self._main('p', 90)}</section>"
         if draw < 0.3:
-            outer, inner = self._random.choice((("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("blockquote", "p")))
+            outer, inner = self._random.choice(
+                (("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("blockquote", "p"))
+            )
             return f"<{outer}>{self._main(inner, 20)}{self._main(inner, 20)}</{outer}>"
-        return self._main(self._random.choice(("h2", "pre", "blockquote", "div")) if draw < 0.42 else "p", 90)
+        return self._main(
+            self._random.choice(("h2", "pre", "blockquote", "div")) if draw < 0.42 else "p", 90
+        )
 
     def _main(self, tag: str, most_words: int) -> str:
         self.main_blocks.append(text := self._text(most_words))
@@ -84,16 +99,24 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
-        name = self._random.choice(('<h1><a href="/">{}</a></h1>', "<div>{}</div>", '<a href="/">{}</a>'))
+        name = self._random.choice(
+            ('<h1><a href="/">{}</a></h1>', "<div>{}</div>", '<a href="/">{}</a>')
+        )
         name = "<h1>{}</h1>" if self._style == "semantic" and self._chance(0.3) else name
-        return self._part("header", name.format(self._text(3)) + self._some(self._teaser, self._menu))
+        return self._part(
+            "header", name.format(self._text(3)) + self._some(self._teaser, self._menu)
+        )
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
     def _sidebar(self) -> str:
-        preview = self._part("article", f'<h3><a href="/next">{self._text(8)}</a></h3>{self._aside(30)}')
-        content = self._random.choice((self._links(), self._links() + self._aside(50), self._aside(60), preview))
+        preview = self._part(
+            "article", f'<h3><a href="/next">{self._text(8)}</a></h3>{self._aside(30)}'
+        )
+        content = self._random.choice(
+            (self._links(), self._links() + self._aside(50), self._aside(60), preview)
+        )
         return self._part("sidebar", f"<h3>{self._text(3)}</h3>" * self._chance(0.6) + content)
 
     def _comments(self) -> str:
@@ -102,10 +125,14 @@ class _Page:
             f"<{tag}>{f'<b>{self._text(2)}</b>' * self._chance(0.8)}<p>{self._text(70)}</p></{tag}>"
             for _ in range(self._random.randint(1, 5))
         )
-        return self._part("comments", f"<h2>{self._text(2)}</h2>" * self._chance(0.6) + "".join(comments))
+        return self._part(
+            "comments", f"<h2>{self._text(2)}</h2>" * self._chance(0.6) + "".join(comments)
+        )
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(self._links) + self._aside(30, "&copy; " * self._chance(0.6)))
+        return self._part(
+            "footer", self._some(self._links) + self._aside(30, "&copy; " * self._chance(0.6))
+        )
 
     def _form(self) -> str:
         return self._part("form", f"{self._aside(15)}<label>{self._text(2)}</label><input>")

@@ -14,7 +14,9 @@ _GNU_LICENCES = (
     ("AGPL", "GNU Affero General Public License", "3.0"),
 )
 
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_TERMS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
+}
 _COMMONS_LICENCES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are
@@ -64,7 +66,9 @@ _NAMES = {
     "BSD-3-Clause": "BSD 3-Clause License",
     "MPL-2.0": "Mozilla Public License, Version 2.0",
     "CC0-1.0": "Creative Commons CC0 1.0 Universal public domain dedication",
-    **{f"{short}-{version}": f"{name}, version {version}" for short, name, version in _GNU_LICENCES},
+    **{
+        f"{short}-{version}": f"{name}, version {version}" for short, name, version in _GNU_LICENCES
+    },
     **{
         f"CC-{terms}-4.0": f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))}"
         " 4.0 International License"

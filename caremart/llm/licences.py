@@ -21,14 +21,20 @@ MAX_TEMPLATE_CHARACTERS = 2**23
 # The licence of a directory whose licence file matches no template.
 UNRECOGNISED = "NOASSERTION"
 
-LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?\z"
+LICENCE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?\z"
+)
 
 # A line or paragraph is read as a licence header if it holds one of these.
-HEADER_CUES = "(?i)licen[cs]|rights reserved|public domain|permission (?:is|to)|redistribut|creative commons"
+HEADER_CUES = (
+    "(?i)licen[cs]|rights reserved|public domain|permission (?:is|to)|redistribut|creative commons"
+)
 
 
 def scan_licences(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
+    files: DataFrame, templates: Sequence[
+        tuple[str, str]
+    ] = TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
     """The `licence` of each row of (`doc_id`, `path`, `text`), by (licence, text) `templates`.
 
@@ -56,8 +62,12 @@ def scan_licences(
         .when(F.col("own").isNotNull(), "header")
         .when(F.col("inherited").isNotNull(), "inherited")
     )
-    rows = rows.select("file.*", F.coalesce("own", "inherited").alias("found"), origin.alias("origin"))
-    return rows.select("doc_id", "path", "found.licence", "found.cosine", "origin", "found.licence_path")
+    rows = rows.select(
+        "file.*", F.coalesce("own", "inherited").alias("found"), origin.alias("origin")
+    )
+    return rows.select(
+        "doc_id", "path", "found.licence", "found.cosine", "origin", "found.licence_path"
+    )
 
 
 def _is_licence_file() -> Column:
@@ -80,7 +90,9 @@ def _term_counts(rows: DataFrame, text: str) -> DataFrame:
     spelled = F.regexp_replace(F.lower(text), r"(licen)[cs](?:e[ds]?|ing)\b|(?<=\d)\.0\b", "$1")
     terms = F.sort_array(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
     rows = rows.withColumn("terms", terms).drop(text)
-    firsts = F.transform("terms", lambda term, at: F.when(~term.eqNullSafe(F.get("terms", at - 1)), at))
+    firsts = F.transform(
+        "terms", lambda term, at: F.when(~term.eqNullSafe(F.get("terms", at - 1)), at)
+    )
     rows = rows.withColumn("starts", F.array_compact(firsts))
 
     def entry(start: Column, at: Column) -> Column:
@@ -98,12 +110,16 @@ def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may hold at most {MAX_TEMPLATE_CHARACTERS} characters")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    terms = _term_counts(literal_rows(spark, numbered, "template int, licence string, text string"), "text")
+    terms = _term_counts(
+        literal_rows(spark, numbered, "template int, licence string, text string"), "text"
+    )
     holders = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     licences = len({licence for licence, _ in templates})
     terms = terms.dropna().withColumn("rarity", 1 + F.log((1 + licences) / (1 + holders)))
     weight = F.col("frequency") * F.col("rarity")
-    terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
+    terms = terms.withColumn(
+        "weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
+    )
     postings = F.collect_list(F.struct("template", "licence", "weight"))
     return terms.groupBy("term", "rarity").agg(postings.alias("postings"))
 
@@ -114,7 +130,9 @@ def _own_licences(files: DataFrame, postings: DataFrame, min_cosine: float) -> D
     def with_cue(separator: str) -> Column:
         return F.filter(F.split("text", separator), lambda passage: passage.rlike(HEADER_CUES))
 
-    headers = F.when(F.col("text").rlike(HEADER_CUES), F.concat(with_cue("\n"), with_cue(r"\n[ \t\r]*\n")))
+    headers = F.when(
+        F.col("text").rlike(HEADER_CUES), F.concat(with_cue("\n"), with_cue(r"\n[ \t\r]*\n"))
+    )
     whole = F.when(_is_licence_file(), F.array("text"))
     passages = F.array_distinct(F.flatten(F.array_compact(F.array(headers, whole))))
     passages = files.select("file", F.explode_outer(passages).alias("text")).dropna(subset="text")
@@ -132,9 +150,15 @@ def _own_licences(files: DataFrame, postings: DataFrame, min_cosine: float) -> D
         .agg(F.sum(weight * F.col("posting.weight")).alias("product"), F.sum(extra).alias("extra"))
     )
     length = F.sqrt(F.col("squares") + F.sum("extra").over(Window.partitionBy("file", "passage")))
-    matches = products.select("file", "licence", F.round(F.col("product") / length, 6).alias("cosine"))
-    unrecognised = files.where(_is_licence_file()).select("file", F.lit(UNRECOGNISED).alias("licence"))
-    findings = matches.where(F.col("cosine") >= min_cosine).unionByName(unrecognised, allowMissingColumns=True)
+    matches = products.select(
+        "file", "licence", F.round(F.col("product") / length, 6).alias("cosine")
+    )
+    unrecognised = files.where(_is_licence_file()).select(
+        "file", F.lit(UNRECOGNISED).alias("licence")
+    )
+    findings = matches.where(F.col("cosine") >= min_cosine).unionByName(
+        unrecognised, allowMissingColumns=True
+    )
     finding = F.struct("licence", "cosine", F.col("file.path").alias("licence_path"))
     return findings.groupBy("file").agg(_best(finding).alias("own"))
 
@@ -150,11 +174,15 @@ def _best(finding: Column) -> Column:
 
 
 def _inherited_licences(directories: DataFrame, own: DataFrame) -> DataFrame:
-    """Per `directory` with a licence file in or above it, the nearest one's finding as `inherited`."""
+    """Per `directory` with a licence file in or above it, the nearest finding as `inherited`."""
     declared = own.where(_is_licence_file()).groupBy(_directory().alias("ancestor"))
     declared = declared.agg(_best(F.col("own")).alias("declared"))
     depth = F.when(F.col("directory") == "", 0).otherwise(F.size(F.split("directory", "/")))
     lineage = directories.dropna().withColumn("depth", F.explode(F.sequence(F.lit(0), depth)))
     lineage = lineage.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     nearest = F.max(F.struct("depth", "declared"))["declared"]
-    return lookup(lineage, required(declared, "ancestor")).groupBy("directory").agg(nearest.alias("inherited"))
+    return (
+        lookup(lineage, required(declared, "ancestor"))
+        .groupBy("directory")
+        .agg(nearest.alias("inherited"))
+    )

@@ -84,7 +84,9 @@ def judge_quality(
             "word_distance": distance("words", "n_words", rules.min_words_compared),
         }
     )
-    odd_characters = too_far("character_distance", "characters", "n_chars", rules.max_character_distance)
+    odd_characters = too_far(
+        "character_distance", "characters", "n_chars", rules.max_character_distance
+    )
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
         .when(F.col("base_failed"), "repetitive")
@@ -138,7 +140,9 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")),
         }
     )
-    rows = rows.withColumns({"n_words": F.size("tokens").cast("long"), "rest": F.concat_ws("", "tokens")})
+    rows = rows.withColumns(
+        {"n_words": F.size("tokens").cast("long"), "rest": F.concat_ws("", "tokens")}
+    )
     rows = rows.withColumn("word_chars", F.length("rest").cast("long"))
     # Each class is counted by removing it, so only the first pattern reads the whole text.
     counts, before = {}, F.col("word_chars")
@@ -152,7 +156,9 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     rows = rows.withColumns(
         {
             "n_repeat_words": _repeated_words(F.col("tokens")).cast("long"),
-            "hits": F.transform("common", lambda word: n_words - F.size(F.array_remove("tokens", word))),
+            "hits": F.transform(
+                "common", lambda word: n_words - F.size(F.array_remove("tokens", word))
+            ),
         }
     )
     words = F.array_append("hits", F.aggregate("hits", n_words, lambda rest, hits: rest - hits))
@@ -207,7 +213,9 @@ def _repeated_words(words: Column) -> Column:
         return F.when(a["hash"] == b["hash"], F.array(a["start"], b["start"]))
 
     def count_covered(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
+        placed = F.transform(
+            hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start"))
+        )
         twins = F.array_compact(_with_following(F.sort_array(placed), 1, both_if_equal))
         starts = F.sort_array(F.flatten(twins))
         steps = _with_following(starts, 1, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))

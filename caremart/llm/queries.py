@@ -38,7 +38,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     def joined(spans: Column) -> Column:
         fields = secret_scan.Span._fields
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields))), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields))), ","
+        )
 
     return found.select(
         "doc_id",

@@ -141,7 +141,7 @@ def find_secrets(
 
 
 def redact_secrets(docs: DataFrame, allowed: AllowList = AllowList()) -> DataFrame:
-    """The same rows and columns with every secret in `text` masked; other texts stay as they are."""
+    """The same rows and columns, with every secret in `text` masked."""
     found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), allowed)
     masked = F.col("row").withField("text", F.coalesce("redacted", "text"))
     return found.select(masked.alias("row")).select("row.*")

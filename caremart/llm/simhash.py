@@ -63,7 +63,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, with all of its columns.
 
-    The smallest id stays, nulls last. Ties are settled by the rows' contents, so alike in every run.
+    The smallest id stays, nulls last. The rows' contents settle ties, alike in every run.
     """
     rows = _with_leaders(docs, shingle_words, max_bits, GROUP_SIZE)
     leaders = rows.where(F.col("row") == F.col("leader")).select("row")
@@ -114,7 +114,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int, group_size
         links = spanning_links(distinct, spent, max_bits, group_size).distinct()
         labels = connected_components(links, spent).toDF("fingerprint", "component")
         labelled = distinct.join(labels, "fingerprint", "left")
-        labelled = spent.keep(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+        labelled = spent.keep(
+            labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+        )
         leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup(labelled, optional(leaders, "component")).select("fingerprint", "leader")
         return lookup(rows, optional(scratch.keep(led), "fingerprint"))

@@ -66,7 +66,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2**23)
     hits = probes.groupBy("target").applyInArrow(lambda bucket: steps.look_up(bucket), _PARCELS)
     answered = shards.cogroup(hits.groupBy("target"))
     extended = answered.applyInArrow(lambda shard, replies: steps.extend(shard, replies), _PARCELS)
-    repeats = extended.groupBy("target").applyInArrow(lambda bucket: steps.compare(bucket), _PARCELS)
+    repeats = extended.groupBy("target").applyInArrow(
+        lambda bucket: steps.compare(bucket), _PARCELS
+    )
     answered = shards.cogroup(repeats.groupBy("target"))
     return answered.applyInArrow(lambda shard, replies: steps.cut(shard, replies), _RESULT)
 
@@ -137,7 +139,9 @@ class _Steps:
             first, last = starts.searchsorted((position, position + len(words)))
             if first < last:
                 removed = covered(starts[first:last] - position, self.window, len(words))
-                kept, repeats = list(compress(words, (~removed).tolist())), list(zip(*runs(removed)))
+                kept, repeats = (
+                    list(compress(words, (~removed).tolist())), list(zip(*runs(removed)))
+                )
             text = b" ".join(kept).decode(errors="replace")
             yield text, len(words), len(words) - len(kept), repeats
             position += len(words)

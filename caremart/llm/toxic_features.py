@@ -112,7 +112,9 @@ def features(texts: list[str], listed: Lexicon, learned: Lexicon) -> np.ndarray:
 
     # Texts are moved apart, so that the last words of one are not near the first of the next.
     places = np.arange(len(abusive)) + NEAR_WORDS * words.owners
-    near = covered(places[lists["second_person"]] - NEAR_WORDS, 2 * NEAR_WORDS + 1, places.max(initial=0) + 1)
+    near = covered(
+        places[lists["second_person"]] - NEAR_WORDS, 2 * NEAR_WORDS + 1, places.max(initial=0) + 1
+    )
     n_abusive, n_aimed = in_words(abusive), in_words(abusive & near[places])
 
     letter, codes = kinds >= _LOWER, characters.codes
@@ -128,12 +130,18 @@ def features(texts: list[str], listed: Lexicon, learned: Lexicon) -> np.ndarray:
         **{f"{name}_density": in_words(flags) * per_word for name, flags in lists.items()},
         "aimed_words": n_aimed,
         "aimed_share": n_aimed / np.maximum(n_abusive, 1),
-        "capital_share": in_characters(kinds == _UPPER) / np.maximum(n_chars - in_characters(~letter), 1),
+        "capital_share": in_characters(kinds == _UPPER) / np.maximum(
+            n_chars - in_characters(~letter), 1
+        ),
         "exclamation_rate": in_characters(kinds == _EXCLAMATION) / n_chars,
         "punctuation_rate": in_characters(kinds == _PUNCTUATION) / n_chars,
-        "look_alike_rate": in_characters(letter[:-2] & (kinds[1:-1] == _LOOK_ALIKE) & letter[2:]) * per_word,
+        "look_alike_rate": in_characters(
+            letter[:-2] & (kinds[1:-1] == _LOOK_ALIKE) & letter[2:]
+        ) * per_word,
         "masked_rate": in_characters(letter[:-1] & (kinds[1:] == _MASK)) * per_word,
-        "stretched_rate": in_characters(letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])) * per_word,
+        "stretched_rate": in_characters(
+            letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
+        ) * per_word,
         "spelled_out_rate": in_words(spelled_out) * per_word,
         "log_words": np.log1p(n_words),
     }

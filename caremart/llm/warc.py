@@ -110,7 +110,9 @@ def read_archives(
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return splits.repartitionByRange(max(1, splits.count()), "path", "start").mapInArrow(read, schema)
+    return splits.repartitionByRange(
+        max(1, splits.count()), "path", "start"
+    ).mapInArrow(read, schema)
 
 
 def page_id_of(record_id: str) -> Column:
@@ -242,7 +244,9 @@ def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Record
             yield pa.record_batch({"member": members})
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str) -> bytes:
+def _record(
+    page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str
+) -> bytes:
     digest = _digest(payload)
     revisit = original is not None and original["page_id"] != page_id
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
