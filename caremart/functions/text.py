@@ -11,6 +11,13 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _LAST_DECOMPOSABLE = 0x2FA1D
 
+# Hangul syllables decompose by arithmetic into a leading, a vowel and maybe a trailing letter.
+_SYLLABLES = "[가-힣]"
+_LEADS, _VOWELS, _TAILS = (
+    "".join(map(chr, range(first, first + count)))
+    for first, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27))
+)
+
 
 def strip(text: Column | str) -> Column:
     """Remove white space of every kind from both ends; `trim` only removes plain spaces."""
@@ -36,8 +43,36 @@ def fold(text: Column | str) -> Column:
     for edit distance. ASCII text skips the look-up per character.
     """
     lowered = F.lower(text)
-    unaccented = F.regexp_replace(F.translate(lowered, *_base_letters()), r"\p{M}+", "")
-    return F.when(F.length(text) == F.octet_length(text), lowered).otherwise(unaccented)
+    bare = F.regexp_replace(F.translate(lowered, *_base_letters()), r"\p{M}+", "")
+    letters = F.array_join(F.transform(F.split(bare, ""), _letters_of), "")
+    return (
+        F.when(F.length(text) == F.octet_length(text), lowered)
+        .when(F.regexp_like(text, F.lit(_SYLLABLES)), letters)
+        .otherwise(bare)
+    )
+
+
+def _letters_of(char: Column) -> Column:
+    number = F.ascii(char) - ord("가")
+    places = (
+        (_LEADS, number / 588 + 1),
+        (_VOWELS, number % 588 / 28 + 1),
+        (_TAILS, (number + 27) % 28 + 1),
+    )
+    letters = (F.substr(F.lit(letters), place.cast("int"), F.lit(1)) for letters, place in places)
+    return F.when(char.rlike(_SYLLABLES), F.concat(*letters)).otherwise(char)
+
+
+def fold_in_sql(column: str) -> str:
+    """`fold` as Spark SQL, for the text of a catalog view."""
+    accented, bases = _base_letters()
+    bare = rf"regexp_replace(translate(lower({column}), '{accented}', '{bases}'), r'\p{{M}}+', '')"
+    number = "(ascii(c) - ascii('가'))"
+    letters = f"""substr('{_LEADS}', int({number} / 588) + 1, 1)
+        || substr('{_VOWELS}', int({number} % 588 / 28) + 1, 1)
+        || substr('{_TAILS}', ({number} + 27) % 28 + 1, 1)"""
+    decomposed = f"if(c RLIKE '{_SYLLABLES}', {letters}, c)"
+    return f"array_join(transform(split({bare}, ''), c -> {decomposed}), '')"
 
 
 def normalize(text: Column | str) -> Column:

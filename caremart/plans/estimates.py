@@ -14,8 +14,9 @@ from caremart.schemas import Tables
 # 2**14 HyperLogLog registers: 16 kB at most, with a standard error of 0.8%.
 PATIENT_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a rank by less than 0.04% of the rows, 99 times in 100. Unlike
+# `percentile_approx` it holds whole numbers, so amounts beyond 2**53 keep their last digits.
+QUANTILE_SKETCH_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With this many counters, no reason's count is off by more than 0.025% of all rows.
@@ -50,13 +51,16 @@ def invoice_quantiles(source: Tables) -> DataFrame:
         F.col("doctores_id_doctor").alias("id_doctor"),
         F.year(from_day_key("fecha_emision")).alias("anio"),
     )
-    estimates = F.percentile_approx("monto", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("monto", QUANTILE_SKETCH_SIZE)
     return (
         lookup(invoices.dropna(), known_doctor(source))
         .groupBy("especialidad", "anio")
         .agg(
             F.count("*").alias("invoices"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+            *(
+                F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+                for name, share in QUANTILES.items()
+            ),
         )
     )
 

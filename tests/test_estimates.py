@@ -57,6 +57,11 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
             assert bisect_right(amounts, value) >= (share - 0.002) * invoices - 1
 
 
+def test_quantiles_keep_the_last_digit_of_huge_amounts(export):
+    source = export(doctores=[(1, "x")], facturas=[(1, 2**53 + 1, 20240101, None, 1)])
+    assert rows_of(estimates.invoice_quantiles(source)) == [("x", 2024, 1, *[2**53 + 1] * 3)]
+
+
 def assert_frequent(reported: list[tuple], exact: dict[str, int]):
     given, counts = sum(exact.values()), dict(reported)
     assert len(counts) == len(reported)

@@ -77,6 +77,12 @@ def test_strip_removes_all_white_space_and_nothing_else(spark, texts):
 
 def test_fold_equals_lower_case_without_the_marks_of_the_canonical_decomposition(spark):
     chars = [chr(code) for code in (*range(0x20, 0x530), *range(0x1E00, 0x2200))]
+    chars += [
+        char
+        for char in map(chr, range(0x2200, 0x30000))
+        if not unicodedata.is_normalized("NFD", char)
+    ]
+    chars.append("Á한🤒글")
     decomposed = (unicodedata.normalize("NFD", char.lower()) for char in chars)
     expected = [
         "".join(part for part in parts if unicodedata.category(part)[0] != "M")
