@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each iteration is written to the shared scratch folder. That keeps plans short, and a lost
-executor costs at most the iteration it was working on.
+executor costs at most the iteration it was working on. Spent iterations are removed at once.
 """
 
 from itertools import count
@@ -37,19 +37,23 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         moved = lookup(
             edges, required(merge.toDF("a", "new_a"), "a"), required(merge.toDF("b", "new_b"), "b")
         )
-        edges = scratch.keep(
+        contracted = scratch.keep(
             moved.where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
+        scratch.release(edges)
+        edges = contracted
         if edges.isEmpty():
             break
 
     # Going from the last and smallest merge to the first joins the largest only once.
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         followed = lookup(merge, optional(labels.toDF("component", "final"), "component"))
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+    labels = scratch.keep(labels)
+    scratch.release(edges, *merges)
     return labels
 
 
@@ -74,13 +78,14 @@ def page_rank(
     for _ in range(iterations):
         # With the base outside the sums, the code that scans the edges is compiled only once.
         inflow = total(F.col("inflow") * F.col("share")) + base * F.sum("share")
-        flowed = Observation()
+        flowed, previous = Observation(), inflows
         inflows = scratch.keep(
             lookup(shares, optional(inflows, "node"))
             .groupBy(F.col("target").alias("node"))
             .agg(inflow.alias("inflow"))
             .observe(flowed, total("inflow").alias("total"))
         )
+        scratch.release(previous)
         base = (1 - flowed.get["total"]) / node_count
     scored = nodes.join(inflows, "node", "left")
     return scored.select("node", (F.zeroifnull("inflow") + base).alias("score"))

@@ -9,6 +9,7 @@ other side is shuffled with the hot keys spread out. Results equal those of a pl
 """
 
 from collections import defaultdict
+from math import ceil, log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ from caremart.sources.scratch import Scratch
 SAMPLE_BYTES = 4 * 2**20
 MIN_SAMPLE_FRACTION = 0.001
 
-# Keys with less than this share of the rows are left to adaptive execution.
-MIN_HOT_SHARE = 0.001
+# A hot key is cut into pieces that each fill at most this part of an average partition.
+PIECE_OF_PARTITION = 0.25
 
 # A group of a many-to-many join is cut into tiles with about this many rows per side.
 TILE_ROWS = 1_000
@@ -67,7 +68,9 @@ def lookup(rows: DataFrame, *links: Link) -> DataFrame:
     joined = rows
     for link in links:
         if hashes := hot.get(link.keys):
-            joined = _salted_join(joined, link, _key_hash(rows, link).isin(hashes))
+            key_hash = _key_hash(rows, link)
+            salts = (F.when(key_hash.isin(keys), count) for count, keys in hashes.items())
+            joined = _salted_join(joined, link, F.coalesce(*salts, F.lit(1)))
         else:
             joined = joined.join(narrowed(link.table, rows, *link.keys), list(link.keys), link.how)
     return joined
@@ -84,32 +87,46 @@ def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return table.join(batch.select(*keys), list(keys), "left_semi")
 
 
-def pair_up(left: DataFrame, right: DataFrame, *keys: str, tile: int = TILE_ROWS) -> DataFrame:
+def pair_up(
+    left: DataFrame,
+    right: DataFrame,
+    *keys: str,
+    tile: int = TILE_ROWS,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Inner join for keys that may repeat on both sides, where the pairs are the result.
 
     A key with m and n rows becomes a grid of about (m / tile) by (n / tile) tiles that are
-    joined independently. Each side needs a column that tells its rows apart.
+    joined independently. Each side needs a column that tells its rows apart. The work lies in
+    the output, so the tiles are dealt to all shuffle partitions however small the inputs are;
+    neither a broadcast nor adaptive coalescing can gather them again.
     """
-    if is_small(left) and is_small(right):
-        return left.join(right, list(keys))
-
-    def slices(rows: DataFrame, name: str) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile).alias(name))
-        return sizes.where(F.col(name) > 1).dropna()
-
-    grids = slices(left, "_left").join(slices(right, "_right"), list(keys), "full")
-    grids = Scratch(left.sparkSession, "tiles").keep(grids)
+    tiles = [*keys, "_left", "_right"]
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    grids = (scratch or Scratch(left.sparkSession, "tiles")).keep(
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("is_left") / tile).alias("_left"),
+            F.ceil(F.count_if(~F.col("is_left")) / tile).alias("_right"),
+        )
+        .where(F.greatest("_left", "_right") > 1)
+    )
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            lookup(rows, optional(grids, *keys))
+            lookup(rows.dropna(subset=list(keys)), optional(grids, *keys))
             .fillna(1, [own, other])
+            .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(_shuffle_partitions(rows), *tiles)
         )
 
-    pairs = tiled(left, "_left", "_right").join(
-        tiled(right, "_right", "_left"), [*keys, "_left", "_right"]
+    pairs = (
+        tiled(left, "_left", "_right").hint("merge").join(tiled(right, "_right", "_left"), tiles)
     )
     return pairs.drop("_left", "_right")
 
@@ -140,10 +157,10 @@ def _key_hash(rows: DataFrame, link: Link) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in link.keys))
 
 
-def _hot_keys(rows: DataFrame, links: list[Link]) -> dict[tuple[str, ...], list[int]]:
-    """For each link's key columns, the hashes of the keys that would fill half a partition.
+def _hot_keys(rows: DataFrame, links: list[Link]) -> dict[tuple[str, ...], dict[int, list[int]]]:
+    """Per link, the hashes of the keys that would fill half a partition, by their number of salts.
 
-    At most 1 / MIN_HOT_SHARE numbers are collected per link, whatever the keys look like.
+    At most two numbers per partition are collected for a link, whatever the keys look like.
     A null key counts as hot only where the join keeps it.
     """
 
@@ -159,24 +176,23 @@ def _hot_keys(rows: DataFrame, links: list[Link]) -> dict[tuple[str, ...], list[
     hashes = F.array(*map(shuffled_hash, links), F.lit(0))
     sightings = sample.select(F.posexplode(hashes).alias("link", "hash"))
     counts = sightings.dropna().groupBy("link", "hash").count()
-    heaviest = counts.orderBy(F.desc("count")).take(int(len(links) / MIN_HOT_SHARE) + 1)
+    partitions = _shuffle_partitions(rows)
+    heaviest = counts.orderBy(F.desc("count")).take(2 * partitions * len(links) + 1)
 
-    share = max(MIN_HOT_SHARE, 0.5 / _shuffle_partitions(rows))
-    hot = defaultdict(list)
+    hot = defaultdict(lambda: defaultdict(list))
     for link, key_hash, count in heaviest:
-        if link < len(links) and count > max(1, share * heaviest[0]["count"]):
-            hot[links[link].keys].append(key_hash)
+        filled = partitions * count / heaviest[0]["count"]
+        if link < len(links) and count > 1 and filled > 0.5:
+            hot[links[link].keys][2 ** ceil(log2(filled / PIECE_OF_PARTITION))].append(key_hash)
     return hot
 
 
-def _salted_join(rows: DataFrame, link: Link, is_hot: Column) -> DataFrame:
-    """Spread each hot key over all partitions, with a copy of its parent row in each.
+def _salted_join(rows: DataFrame, link: Link, salts: Column) -> DataFrame:
+    """Spread each key over its number of `salts`, with a copy of its parent row for each.
 
     The salt is the number of the task that read the row. It is the same when a lost task
     is run again, and unlike a hash of the row it also spreads identical rows.
     """
-    salts = _shuffle_partitions(rows)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = link.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = link.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*link.keys, "_salt"], link.how).drop("_salt")

@@ -14,7 +14,7 @@ Two texts are compared only if they share a signature, and close texts always sh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.joins import flagged, lookup
+from caremart.operators.joins import flagged, lookup, pair_up
 from caremart.sources.scratch import Scratch
 
 MAX_EDITS = 2
@@ -73,15 +73,14 @@ def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
     is_pair = in_order & (F.col("block") == F.col("block_b"))
     distance = F.when(is_pair, F.levenshtein("text_a", "text_b", MAX_EDITS))
-    return (
-        # Spark sizes a side as if it had one signature per text, and might broadcast it.
-        shorter.hint("merge")
-        .toDF("block", "text_a", "signature")
-        # A signature covers the block too, and one number alone sorts fastest.
-        .join(longer.toDF("block_b", "text_b", "signature"), "signature")
-        .select("block", "text_a", "text_b", distance.alias("distance"))
-        .where(F.col("distance") > 0)
+    # A signature covers the block too, and one number alone sorts fastest.
+    pairs = pair_up(
+        shorter.toDF("block", "text_a", "signature"),
+        longer.toDF("block_b", "text_b", "signature"),
+        "signature",
     )
+    measured = pairs.select("block", "text_a", "text_b", distance.alias("distance"))
+    return measured.where(F.col("distance") > 0)
 
 
 def _thirds(texts: DataFrame, thirds: list[tuple[int, int, int]]) -> DataFrame:

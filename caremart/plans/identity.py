@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caremart.functions.fields import UNKNOWN_BIRTH_DATE, phone_key, rut_key
 from caremart.functions.text import empty_to_null, full_name, normalize
 from caremart.operators.graph import connected_components
-from caremart.operators.joins import lookup, optional, pair_up, required
+from caremart.operators.joins import flagged, lookup, optional, pair_up, required, reusable
 from caremart.operators.similarity import close_texts
 from caremart.plans.star import with_person
 from caremart.schemas import Tables
@@ -28,10 +28,12 @@ def duplicate_candidates(source: Tables) -> DataFrame:
         .where(F.col("fecha_nacimiento") != UNKNOWN_BIRTH_DATE)
         .select("fecha_nacimiento", full_name(*names), "id_paciente")
         .toDF("block", "text", "patient")
-    ).dropna()
+        .dropna()
+    )
     spellings = scratch.keep(patients.groupBy("block", "text").count())
     namesakes = spellings.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
     matches = scratch.keep(close_texts(spellings, scratch).union(namesakes))
+    scratch.release_all_but(patients, matches)
 
     with_first = pair_up(matches, patients.toDF("block", "text_a", "first"), "block", "text_a")
     pairs = pair_up(with_first, patients.toDF("block", "text_b", "second"), "block", "text_b")
@@ -69,7 +71,8 @@ def master_patient_index(source: Tables) -> DataFrame:
     )
     edges = lookup(holders, required(shared, "kind", "trait")).where(F.col("a") != F.col("b"))
 
-    labels = scratch.keep(connected_components(edges, scratch))
+    labels = connected_components(edges, scratch)
+    scratch.release(holders)
     clusters = labels.groupBy("component").agg(
         F.min("node").alias("master_id"), F.count("*").alias("cluster_size")
     )
@@ -79,3 +82,20 @@ def master_patient_index(source: Tables) -> DataFrame:
         F.coalesce("master_id", "id_paciente").alias("master_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def merged_patients(source: Tables) -> DataFrame:
+    """Each repeat registration (`id_paciente`) with the `survivor_id` of its cluster.
+
+    The survivor is the cluster's lowest key whose person is stored, or else its lowest.
+    """
+    repeated = master_patient_index(source).where(F.col("cluster_size") > 1)
+    members = reusable(repeated.join(source["paciente"], "id_paciente"))
+    rank = F.struct(F.col("has_person").isNull(), "id_paciente")
+    survivors = (
+        lookup(members, flagged(source["persona"], "id_persona", "has_person"))
+        .groupBy("master_id")
+        .agg(F.min_by("id_paciente", rank).alias("survivor_id"))
+    )
+    merged = lookup(members, required(survivors, "master_id")).select("id_paciente", "survivor_id")
+    return merged.where(F.col("id_paciente") != F.col("survivor_id"))

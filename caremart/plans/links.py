@@ -7,7 +7,7 @@ uses, goes through the appointment's consultation record and its `id_paciente`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.joins import lookup, optional
+from caremart.operators.joins import lookup, optional, reusable
 from caremart.plans.visits import record_patients
 from caremart.schemas import Tables
 
@@ -22,7 +22,8 @@ def link_audit(source: Tables) -> DataFrame:
     )
     named = records.toDF("id_ficha_consulta", "record_patient")
     followed = lookup(
-        followed, optional(named.withColumn("has_record", F.lit(True)), "id_ficha_consulta")
+        reusable(followed),
+        optional(named.withColumn("has_record", F.lit(True)), "id_ficha_consulta"),
     )
     counts = (
         appointments.groupBy("id_ficha_consulta")

@@ -58,7 +58,9 @@ def patient_appointments(source: Tables) -> DataFrame:
 
     Intake never fills `paciente.id_cita`, so patients registered by form don't appear.
     """
-    return lookup(_booked_patients(source), required(_named_doctors(source), "id_doctor")).select(
+    columns = ("nombre_paciente", "apellido_paciente", "fecha", "motivo", "id_doctor")
+    booked = reusable(_booked_patients(source).select(*columns))
+    return lookup(booked, required(_named_doctors(source), "id_doctor")).select(
         "nombre_paciente",
         "apellido_paciente",
         F.col("fecha").alias("fecha_cita"),

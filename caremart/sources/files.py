@@ -6,6 +6,7 @@ They go through the session's Hadoop client, so any path that Spark can read wor
 from posixpath import dirname
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -67,6 +68,20 @@ class TemporaryFolder(FileSystem):
         self._fs.mkdirs(self._own)
         self._fs.deleteOnExit(self._own)
 
+    def new_child(self) -> "TemporaryChild":
+        return TemporaryChild(self._fs, self._path(self._own, uuid4().hex))
+
     def close(self) -> None:
         self._fs.cancelDeleteOnExit(self._own)
         self._fs.delete(self._own, True)
+
+
+class TemporaryChild:
+    """A path in a `TemporaryFolder` that is still free, and can be given up before the folder."""
+
+    def __init__(self, file_system: JavaObject, path: JavaObject):
+        self._fs, self._own = file_system, path
+        self.path = path.toString()
+
+    def close(self) -> None:
+        self._fs.delete(self._own, True)

@@ -1,11 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import re
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.sources.files import TemporaryFolder
+from caremart.sources.files import TemporaryChild, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +30,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark), label)
+        self._kept: dict[DataFrame, TemporaryChild] = {}
 
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
@@ -40,9 +40,20 @@ class Scratch:
 
         Unlike a checkpoint, Parquet has a known size and lets later steps skip columns.
         """
-        path = self.path(uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        place = self._folder.new_child()
+        rows.write.parquet(place.path)
+        kept = self._spark.read.schema(rows.schema).parquet(place.path)
+        self._kept[kept] = place
+        return kept
+
+    def release(self, *spent: DataFrame) -> None:
+        """Remove the files of results of `keep` that nothing will read again; ignores others."""
+        for rows in spent:
+            if place := self._kept.pop(rows, None):
+                place.close()
+
+    def release_all_but(self, *needed: DataFrame) -> None:
+        self.release(*(self._kept.keys() - needed))
 
     def close(self) -> None:
         self._folder.close()

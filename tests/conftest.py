@@ -12,7 +12,7 @@ from tests.exports import awkward_clinic, write_export
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, and with clock changes: no result may depend on it.
@@ -20,6 +20,8 @@ def spark():
         # Lets the sessions that tests and streams start share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -29,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample exports", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

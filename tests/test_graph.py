@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -37,3 +39,8 @@ def test_page_rank_equals_power_iteration_on_the_dense_matrix(spark, scratch):
     edges = literal_rows(spark, edges, "source bigint, target bigint, weight bigint")
     ranks = sorted_rows(page_rank(spark.range(size).toDF("node"), edges, scratch, iterations))
     assert [score for _, score in ranks] == pytest.approx(expected, rel=1e-12)
+
+
+def test_spent_iterations_are_removed(spark, scratch):
+    connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"), scratch)
+    assert len(list(Path(urlsplit(scratch.path("")).path).iterdir())) == 1

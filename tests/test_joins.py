@@ -68,3 +68,9 @@ def test_pair_up_gives_every_pair_once_and_spreads_a_large_group(spark, no_broad
     pairs = pair_up(left, right, "key", tile=20)
     assert sorted_rows(pairs) == sorted_rows(left.join(right, "key"))
     assert largest_share(pairs) < 0.3
+
+
+def test_small_inputs_with_many_pairs_are_spread_under_default_settings(spark):
+    left = spark.range(20_000, numPartitions=1).selectExpr("id", "id div 20000 AS key")
+    right = spark.range(3_000, numPartitions=1).selectExpr("id AS other", "id div 3000 AS key")
+    assert largest_share(pair_up(left, right, "key")) < 0.3
