@@ -1,14 +1,15 @@
 """Forecasting each specialty's daily appointments.
 
-A forecast is the product of three estimates, all from the two years before it starts:
+A forecast is the product of three estimates:
 
 * the specialty's mean per day over the last year;
-* its weekday's part of a week;
-* how the same weeks a year earlier compared with the year before them, which carries both
-  the season and the growth.
+* its weekday's part of a week, over all of its history;
+* how the same weeks of every earlier year compared with the year before them, which carries
+  both the season and the growth.
 
-The last two lean on all specialties together where one has few appointments of its own.
-Years are 364 days long, so that weekdays line up.
+Each year counts half as much as the next. The last two estimates lean on all specialties
+together where one has few appointments of its own. Years are 364 days long, so that weekdays
+line up, and are counted back from the start of the forecast.
 """
 
 from datetime import date
@@ -26,6 +27,8 @@ YEAR_DAYS = 364
 # The season of a day is read from five whole weeks around it.
 _SEASON_REACH_DAYS = 17
 
+_YEARLY_DECAY = 0.5
+
 # With this many appointments, a specialty's own pattern counts as much as the common one.
 _PRIOR_APPOINTMENTS = 100
 
@@ -37,25 +40,27 @@ def forecast_demand(source: Tables, start: date, days: int) -> DataFrame:
     """
     if not 0 < days <= YEAR_DAYS:
         raise ValueError(f"can forecast 1 to {YEAR_DAYS} days")
-    series = _daily_series(source, start, days)
     offset, count = F.col("offset"), F.col("count")
-    past = F.when(offset < 0, count)
-    specialty = Window.partitionBy("especialidad")
-    a_year_ago = specialty.orderBy("offset").rangeBetween(
-        -YEAR_DAYS - _SEASON_REACH_DAYS, -YEAR_DAYS + _SEASON_REACH_DAYS
+    counts = (
+        lookup(dated(source["cita"]), known_doctor(source))
+        .withColumn("offset", F.datediff("day", F.lit(start)))
+        .where((F.col("especialidad") != "") & (offset < days))
+        .groupBy("especialidad", "offset")
+        .count()
     )
-    same_weekday = Window.partitionBy("especialidad", F.pmod(offset, F.lit(7)))
-    earlier_level = F.avg(F.when(offset < -YEAR_DAYS, count)).over(specialty)
-    evidence = series.withColumns(
-        {
-            "level": F.avg(F.when(offset >= -YEAR_DAYS, past)).over(specialty),
-            "weekday_seen": F.sum(past).over(same_weekday),
-            "weekday_expected": F.avg(past).over(specialty) * F.count(past).over(same_weekday),
-            "season_seen": F.when(earlier_level > 0, F.sum(past).over(a_year_ago)),
-            "season_expected": earlier_level * F.count(past).over(a_year_ago),
-        }
-    ).where(offset >= 0)
+    scratch = Scratch(counts.sparkSession, "demand")
+    counts = scratch.keep(counts)
 
+    specialty = Window.partitionBy("especialidad")
+    same_weekday = Window.partitionBy("especialidad", offset % 7)
+    evidence = scratch.keep(
+        _by_day_of_year(counts.where(offset < 0))
+        .withColumn("level", F.max("level").over(specialty))
+        .withColumns(
+            {name: F.sum(name).over(same_weekday) for name in ("weekday_seen", "weekday_expected")}
+        )
+        .where(offset < days)
+    )
     common = evidence.groupBy("offset").agg(
         *(
             F.try_divide(F.sum(f"{name}_seen"), F.sum(f"{name}_expected")).alias(f"{name}_common")
@@ -63,10 +68,11 @@ def forecast_demand(source: Tables, start: date, days: int) -> DataFrame:
         )
     )
     forecast = F.coalesce("level", F.lit(0.0)) * _factor("weekday") * _factor("season")
-    return evidence.join(common, "offset").select(
+    compared = evidence.join(common, "offset").join(counts, ["especialidad", "offset"], "left")
+    return compared.select(
         "especialidad",
         F.date_add(F.lit(start), "offset").alias("fecha"),
-        count.alias("actual"),
+        F.zeroifnull(count).alias("actual"),
         forecast.alias("forecast"),
     )
 
@@ -78,27 +84,49 @@ def _factor(name: str) -> Column:
     return (seen + _PRIOR_APPOINTMENTS * common) / (expected + _PRIOR_APPOINTMENTS)
 
 
-def _daily_series(source: Tables, start: date, days: int) -> DataFrame:
-    """Each specialty's `count` per day, by `offset` from the start, with zeros filled in.
+def _years(history: DataFrame) -> DataFrame:
+    """Per specialty and `year` with appointments: its `first` day, its `level` and the one before.
 
-    A series begins with the specialty's first appointment of the last two years, so one
-    that opened lately isn't taken for idle before that. It has three years' rows at most.
+    A year after an idle one begins with its first appointment, so a specialty that opened
+    lately isn't taken for idle before that.
     """
-    # All days before those two years only prove that the specialty has a history.
-    long_ago = -2 * YEAR_DAYS - 1
-    offset = F.col("offset")
-    counts = (
-        lookup(dated(source["cita"]), known_doctor(source))
-        .withColumn("offset", F.greatest(F.datediff("day", F.lit(start)), F.lit(long_ago)))
-        .where((F.col("especialidad") != "") & (offset < days))
-        .groupBy("especialidad", "offset")
-        .count()
+    year = F.col("year")
+    year_before = Window.partitionBy("especialidad").orderBy("year").rangeBetween(-1, -1)
+    opened = F.when(F.count("*").over(year_before) > 0, year * YEAR_DAYS).otherwise(F.col("first"))
+    return (
+        history.groupBy(
+            "especialidad", F.floor(F.col("offset") / YEAR_DAYS).cast("int").alias("year")
+        )
+        .agg(F.min("offset").alias("first"), F.sum("count").alias("total"))
+        .withColumn("first", opened)
+        .withColumn("level", F.col("total") / ((year + 1) * YEAR_DAYS - F.col("first")))
+        .withColumn("level_before", F.max("level").over(year_before))
     )
-    counts = Scratch(counts.sparkSession, "demand").keep(counts)
-    first = F.coalesce(F.min(F.when(offset > long_ago, offset)), F.lit(0))
-    calendar = (
-        counts.where(offset < 0)
-        .groupBy("especialidad")
-        .agg(F.explode(F.sequence(first, F.lit(days - 1))).alias("offset"))
+
+
+def _by_day_of_year(history: DataFrame) -> DataFrame:
+    """All of the daily counts, folded onto the `offset`s of one year as weighted evidence."""
+    year, level, before = F.col("year"), F.col("level"), F.col("level_before")
+    weeks = Window.partitionBy("especialidad").orderBy("offset")
+    weeks = weeks.rangeBetween(-_SEASON_REACH_DAYS, _SEASON_REACH_DAYS)
+    weight = F.pow(F.lit(_YEARLY_DECAY), -1 - year)
+    # A few stray dates in the year before say little about growth.
+    season_weight = weight * F.when(before < level, before / level).when(before >= level, 1)
+    folded = (
+        _years(history)
+        .withColumn("offset", F.explode(F.sequence("first", (year + 1) * YEAR_DAYS - 1)))
+        .join(history, ["especialidad", "offset"], "left")
+        .fillna({"count": 0})
+        .withColumns({"around": F.sum("count").over(weeks), "days": F.count("*").over(weeks)})
+        .groupBy("especialidad", F.pmod("offset", F.lit(YEAR_DAYS)).alias("offset"))
+        .agg(
+            F.max(F.when(year == -1, level)).alias("level"),
+            F.sum(weight * F.col("count")).alias("weekday_seen"),
+            F.sum(weight * level).alias("weekday_expected"),
+            F.sum(season_weight * F.col("around")).alias("season_seen"),
+            F.sum(season_weight * before * F.col("days")).alias("season_expected"),
+        )
     )
-    return calendar.join(counts, ["especialidad", "offset"], "left").fillna({"count": 0})
+    every_day = F.explode(F.sequence(F.lit(0), F.lit(YEAR_DAYS - 1)))
+    calendar = history.select("especialidad").distinct().withColumn("offset", every_day)
+    return calendar.join(folded, ["especialidad", "offset"], "left")

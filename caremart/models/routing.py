@@ -2,10 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.text import normalize
@@ -14,8 +11,6 @@ from caremart.plans.visits import dated, known_doctor
 from caremart.schemas import Tables
 from caremart.sources.scratch import Scratch
 
-# Terms are hashed, so that all specialties together have about this many weights (8 MB).
-_MODEL_WEIGHTS = 2**20
 _SMOOTHING = 0.01
 
 
@@ -23,35 +18,73 @@ def route_reasons(source: Tables, cutoff: date) -> DataFrame:
     """The true and `predicted` specialty of each appointment with a reason from `cutoff` on.
 
     Naive Bayes over words and pairs of words learns from the appointments before `cutoff`.
-    Reasons repeat a lot, so each distinct one is learnt from, and scored, only once.
+    Reasons repeat a lot, so each distinct one is learnt from, and scored, only once. The model
+    is a table of counts per term and specialty, so neither of them has a limit and no two
+    terms ever share a weight.
     """
     appointments = lookup(dated(source["cita"]), known_doctor(source)).select(
         "id_cita", "day", "especialidad", normalize("motivo").alias("reason")
     )
     scratch = Scratch(appointments.sparkSession, "routing")
-    examples = scratch.keep(appointments).where("reason <> '' AND especialidad <> ''")
+    stored = scratch.keep(appointments)
+    examples = stored.where("reason <> '' AND especialidad <> ''")
     is_past = F.col("day") < F.lit(cutoff)
     past = scratch.keep(examples.where(is_past).groupBy("reason", "especialidad").count())
     later = examples.where(~is_past)
-    routes = scratch.keep(_routes(past, later.select("reason").distinct()))
+    routes = scratch.keep(_routes(past, later.select("reason").distinct(), scratch))
+    scratch.release_all_but(stored, routes)
     return lookup(later, required(routes, "reason")).select("id_cita", "especialidad", "predicted")
 
 
-def _routes(past: DataFrame, reasons: DataFrame) -> DataFrame:
-    """The `predicted` specialty of each reason; null if there is nothing to learn from."""
-    classes = past.select("especialidad").distinct().count()
-    if not classes:
-        return reasons.withColumn("predicted", F.lit(None).cast("string"))
-    width = max(1, _MODEL_WEIGHTS // classes)
-    stages = [
-        StringIndexer(inputCol="especialidad", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="reason", outputCol="words", pattern=r"\P{L}+"),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True),
-        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(past)
-    specialties = F.lit(list(model.stages[0].labels))
-    predicted = F.get(specialties, F.col("prediction").cast("int"))
-    return model.transform(reasons).select("reason", predicted.alias("predicted"))
+def _terms() -> Column:
+    """A reason's distinct words and pairs of neighbouring words, one per row."""
+    words = F.regexp_extract_all("reason", F.lit(r"\p{L}+"), 0)
+    pairs = F.zip_with(
+        words, F.array_prepend(words, None), lambda word, before: F.concat(before, F.lit(" "), word)
+    )
+    return F.explode(F.array_union(words, F.array_compact(pairs))).alias("term")
+
+
+def _routes(past: DataFrame, reasons: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `predicted` specialty of each reason; null if there is nothing to learn from.
+
+    The specialties that have seen one of its terms compete for a reason, and ties go to the
+    first name. A reason without any known term goes to the busiest specialty.
+    """
+    sightings = past.select("especialidad", "count", _terms())
+    counts = scratch.keep(
+        sightings.groupBy("term", "especialidad").agg(F.sum("count").alias("count"))
+    )
+    vocabulary = counts.agg(F.count_distinct("term")).scalar()
+    visits = past.groupBy("especialidad").agg(F.sum("count").alias("visits"))
+    specialties = scratch.keep(
+        counts.groupBy("especialidad")
+        .agg(F.sum("count").alias("terms"))
+        .join(visits, "especialidad")
+        .select(
+            "especialidad",
+            F.log("visits").alias("prior"),
+            F.log(_SMOOTHING / (F.col("terms") + _SMOOTHING * vocabulary)).alias("unseen"),
+        )
+    )
+    # Every known term costs a specialty `unseen`, and one that it has seen earns `gain` back.
+    gain = F.log1p(F.col("count") / _SMOOTHING).alias("gain")
+    model = (
+        lookup(counts, required(specialties, "especialidad"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct(*specialties.columns, gain)).alias("weights"))
+    )
+    known_terms = F.sum("firsts").over(Window.partitionBy("reason"))
+    score = F.col("prior") + F.col("unseen") * known_terms + F.col("gain")
+    best = (
+        lookup(scratch.keep(reasons.select("reason", _terms())), required(model, "term"))
+        .select("reason", F.posexplode("weights").alias("place", "weight"))
+        .groupBy("reason", "weight.especialidad", "weight.prior", "weight.unseen")
+        .agg(F.sum("weight.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("firsts"))
+        .withColumn("cost", -F.round(score, 6))
+        .groupBy("reason")
+        .agg(F.min(F.struct("cost", "especialidad"))["especialidad"].alias("predicted"))
+    )
+    busiest = visits.orderBy(F.desc("visits"), "especialidad").limit(1).select("especialidad")
+    routes = reasons.join(best, "reason", "left")
+    return routes.withColumn("predicted", F.coalesce("predicted", busiest.scalar()))
