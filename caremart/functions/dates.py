@@ -23,6 +23,12 @@ def from_day_key(key: Column | str) -> Column:
     return F.when(key.between(10_000_000, 99_999_999) & month.between(1, 12) & is_in_month, named)
 
 
+def month_key(key: Column | str) -> Column:
+    """The day key of the first of the month. All impossible keys share 0, itself impossible."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.when(from_day_key(key).isNotNull(), key - key % 100 + 1).when(key.isNotNull(), 0)
+
+
 def to_day_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 

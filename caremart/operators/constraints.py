@@ -82,50 +82,47 @@ def violating_rows(tables: Tables, constraint: Constraint) -> DataFrame:
 
 
 def check(tables: Tables, constraints: Sequence[Constraint]) -> list[Finding]:
-    """Count the violations of every constraint with one scan per table and one aggregation.
+    """Count the violations of every constraint in one job that reads each of its columns once.
 
-    A key and all references to it fall into one group, which counts how often each
-    constraint met that value. The counts are combined before the shuffle, so a hot key
-    costs one row per task, and no join is needed to tell that a parent is missing. With a
-    foreign key, `constraints` must therefore hold its parent's primary key.
+    A key and all references to it are counted per distinct value before the shuffle, so a hot
+    key costs one row per task, and no join is needed to tell that a parent is missing. With a
+    foreign key, `constraints` must therefore hold its parent's primary key. Required values
+    and domains are checked without a shuffle.
     """
-    number = {constraint: n for n, constraint in enumerate(constraints)}
 
-    def sighting(constraint: Constraint) -> Column:
-        is_key = constraint.kind in (PRIMARY_KEY, FOREIGN_KEY)
-        value = F.col(constraint.field.name) if is_key else _is_bad_value(constraint)
-        owner = primary_key(constraint.parent) if constraint.parent else constraint
+    def finding(constraint: Constraint, rows: Column, is_broken: Column) -> Column:
         return F.struct(
-            F.lit(number[constraint]).alias("seen_by"),
-            F.lit(number[owner]).alias("owner"),
-            value.cast("bigint").alias("value"),
+            F.lit(constraints.index(constraint)).alias("number"),
+            total(rows).alias("checked"),
+            total(F.when(is_broken, rows)).alias("broken"),
         )
 
-    def seen(constraint: Constraint) -> Column:
-        return F.col(f"seen_{number[constraint]}")
+    def of_values(constraint: Constraint) -> DataFrame:
+        counted = finding(constraint, F.lit(1), _is_bad_value(constraint))
+        return tables[constraint.table.name].agg(F.array(counted).alias("findings"))
 
-    def is_broken(constraint: Constraint) -> Column:
-        value = F.col("value")
-        if constraint.kind == PRIMARY_KEY:
-            return value.isNull() | (seen(constraint) > 1)
-        if constraint.kind == FOREIGN_KEY:
-            return value.isNotNull() & (seen(primary_key(constraint.parent)) == 0)
-        return value == 1
-
-    sightings = union_all(
-        tables[spec.name].select(
-            F.inline(F.array(*(sighting(each) for each in constraints if each.table == spec)))
+    def of_key(key: Constraint) -> DataFrame:
+        users = [key, *(each for each in constraints if each.parent == key.table)]
+        sightings = union_all(
+            tables[each.table.name].selectExpr(f"{each.field.name} AS value", f"{n} AS user")
+            for n, each in enumerate(users)
         )
-        for spec in dict.fromkeys(constraint.table for constraint in constraints)
-    )
-    per_value = sightings.groupBy("owner", "value").agg(
-        *(F.count_if(F.col("seen_by") == n).alias(f"seen_{n}") for n in number.values())
+        counts = F.array(*(F.count_if(F.col("user") == n) for n in range(len(users))))
+        value, seen = F.col("value"), F.col("seen")
+        repeated, dangling = value.isNull() | (seen[0] > 1), value.isNotNull() & (seen[0] == 0)
+        findings = (
+            finding(each, seen[n], dangling if n else repeated) for n, each in enumerate(users)
+        )
+        per_value = sightings.groupBy("value").agg(counts.alias("seen"))
+        return per_value.agg(F.array(*findings).alias("findings"))
+
+    checks = union_all(
+        of_key(each) if each.kind == PRIMARY_KEY else of_values(each)
+        for each in constraints
+        if each.kind != FOREIGN_KEY
     )
-    checked, broken = per_value.agg(
-        F.array(*(total(seen(each)) for each in constraints)).alias("checked"),
-        F.array(*(total(F.when(is_broken(each), seen(each))) for each in constraints)).alias("bad"),
-    ).first()
-    return [Finding(*finding) for finding in zip(constraints, checked, broken, strict=True)]
+    counted = sorted(checks.select(F.inline("findings")).collect())
+    return [Finding(each, *row[1:]) for each, row in zip(constraints, counted, strict=True)]
 
 
 def enforce(tables: Tables, constraints: Sequence[Constraint]) -> None:

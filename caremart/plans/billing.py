@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import from_day_key
+from caremart.functions.dates import from_day_key, month_key
 from caremart.functions.status import ATTENDED, status_is
 from caremart.functions.text import strip
-from caremart.operators.frames import total, union_all
+from caremart.operators.frames import total
 from caremart.operators.joins import lookup, optional
-from caremart.plans.star import initial_facts, refresh_facts
+from caremart.plans.star import both_loads
 from caremart.plans.visits import dated
 from caremart.schemas import Tables
 
@@ -22,25 +22,17 @@ def revenue_reconciliation(source: Tables) -> DataFrame:
 
     Null and impossible dates form one null month, so every column adds up to its total.
     """
-    amounts = {
-        "invoiced": source["facturas"].select("fecha_emision", "monto"),
-        "refresh_revenue": refresh_facts(source).select("fecha_id", "costo"),
-        "initial_revenue": initial_facts(source).select("fecha_id", "costo"),
-    }
-    daily = (
-        union_all(
-            rows.toDF("day_key", "amount").withColumn("measure", F.lit(measure))
-            for measure, rows in amounts.items()
-        )
-        .groupBy("measure", "day_key")
-        .agg(F.sum("amount").alias("amount"))
+    invoices = source["facturas"].select(
+        F.col("fecha_emision").alias("day_key"), F.col("monto").alias("invoiced")
+    )
+    revenues = both_loads(source, month_key("fecha").alias("day_key"))
+    sums = (total(name).alias(name) for name in ("invoiced", "refresh_revenue", "initial_revenue"))
+    monthly = (
+        revenues.unionByName(invoices, allowMissingColumns=True)
         .withColumn("day", from_day_key("day_key"))
+        .groupBy(F.year("day").alias("anio"), F.month("day").alias("mes"))
+        .agg(*sums)
     )
-    sums = [
-        total(F.when(F.col("measure") == measure, F.col("amount"))).alias(measure)
-        for measure in amounts
-    ]
-    monthly = daily.groupBy(F.year("day").alias("anio"), F.month("day").alias("mes")).agg(*sums)
     return monthly.withColumn("overstatement", F.try_divide("refresh_revenue", "invoiced"))
 
 

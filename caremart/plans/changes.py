@@ -50,9 +50,13 @@ def new_rows(latest: DataFrame, spec: TableSpec) -> DataFrame:
 
 def edited(source: Tables, log: DataFrame, spec: TableSpec) -> DataFrame:
     """One table after the whole log: a delete removes its row, all else replaces or adds it."""
-    latest = latest_changes(of_table(log, spec))
-    untouched = source[spec.name].join(latest.select(spec.key), spec.key, "left_anti")
-    return untouched.unionByName(new_rows(latest, spec))
+    return with_changes(source[spec.name], latest_changes(of_table(log, spec)), spec)
+
+
+def with_changes(rows: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's rows after its share of `latest_changes`."""
+    own = of_table(latest, spec)
+    return rows.join(own.select(spec.key), spec.key, "left_anti").unionByName(new_rows(own, spec))
 
 
 def logged_inserts(log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,5 +1,7 @@
 """Data-quality reports on the operational tables, and on their agreement with the warehouse."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,23 @@ from caremart.functions.text import fold
 from caremart.operators import constraints
 from caremart.operators.conform import misfits
 from caremart.operators.frames import union_all
-from caremart.operators.joins import lookup, optional
+from caremart.operators.joins import lookup, optional, required, reusable
 from caremart.operators.merge import unseen
-from caremart.plans.changes import INSERT, operation_is
-from caremart.plans.star import initial_facts, refresh_facts
+from caremart.plans.changes import (
+    DELETE,
+    INSERT,
+    ROW_KEY,
+    latest_changes,
+    operation_is,
+    with_changes,
+)
+from caremart.plans.star import both_loads
 from caremart.schemas import (
     BOOKING_STATUSES,
     DIM_DOCTOR,
     DIM_PATIENT,
     DOCTORS,
+    LOGGED,
     OPERATIONAL,
     OPERATIONAL_FACTS,
     PATIENTS,
@@ -24,6 +34,7 @@ from caremart.schemas import (
     Tables,
     TableSpec,
 )
+from caremart.sources.scratch import Scratch
 
 
 def key_clashes(source: Tables, log: DataFrame) -> DataFrame:
@@ -47,17 +58,71 @@ def key_clashes(source: Tables, log: DataFrame) -> DataFrame:
 
 
 def dangling_references(source: Tables) -> DataFrame:
-    """One row per non-null reference between operational tables that points to no row."""
-    return union_all(
-        constraints.violating_rows(source, constraint).select(
-            F.lit(constraint.table.name).alias("table_name"),
-            F.lit(constraint.field.name).alias("column_name"),
-            F.col(constraint.table.key).alias("row_id"),
-            F.lit(constraint.parent.name).alias("parent_table"),
-            F.col(constraint.field.name).alias("missing_key"),
+    """One row per non-null reference between operational tables that points to no row.
+
+    One aggregation of all keys and references finds the missing keys. Only then are the rows
+    that name them fetched, which needs no shuffle while such keys are few.
+    """
+    names = [spec.name for spec in OPERATIONAL]
+
+    def references(spec: TableSpec) -> DataFrame:
+        cells = (
+            f"'{field.name}', {names.index(field.parent)}, {field.name}"
+            for field in spec.references
         )
-        for constraint in constraints.declared(OPERATIONAL)
-        if constraint.kind == constraints.FOREIGN_KEY
+        return source[spec.name].selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"{spec.key} AS row_id",
+            f"stack({len(spec.references)}, {', '.join(cells)}) AS (column_name, parent, key)",
+        )
+
+    made = union_all(
+        references(spec) for spec in OPERATIONAL if spec.references
+    ).dropna(subset="key")
+    parents = {field.parent for spec in OPERATIONAL for field in spec.references}
+    stored = (
+        source[spec.name].selectExpr(f"{number} AS parent", f"{spec.key} AS key", "true AS stored")
+        for number, spec in enumerate(OPERATIONAL)
+        if spec.name in parents
+    )
+    missing = Scratch(made.sparkSession, "references").keep(
+        union_all([*stored, made.selectExpr("parent", "key", "false AS stored")])
+        .groupBy("parent", "key")
+        .agg(F.max("stored").alias("stored"))
+        .where(~F.col("stored"))
+    )
+    return lookup(made, required(missing, "parent", "key")).select(
+        "table_name",
+        "column_name",
+        "row_id",
+        F.get(F.lit(names), "parent").alias("parent_table"),
+        F.col("key").alias("missing_key"),
+    )
+
+
+def broken_references(source: Tables, log: DataFrame) -> DataFrame:
+    """The `dangling_references` that applying a log would add, each with the change to blame.
+
+    The `cause` is 'parent_deleted' if the missing key's last change is a delete, and `cambio_id`
+    is then that delete. Otherwise it is 'parent_unknown', and the child's last change is named.
+    """
+    latest = Scratch(log.sparkSession, "impact").keep(latest_changes(log))
+    edited = {spec.name: with_changes(source[spec.name], latest, spec) for spec in LOGGED}
+    after = dangling_references(ChainMap(edited, source))
+    broken = reusable(after.join(dangling_references(source), after.columns, "left_anti"))
+
+    deletes = latest.where(operation_is(DELETE)).select("tabla", ROW_KEY, "cambio_id")
+    changes = latest.select("tabla", ROW_KEY, "cambio_id")
+    return lookup(
+        broken,
+        optional(
+            deletes.toDF("parent_table", "missing_key", "delete"), "parent_table", "missing_key"
+        ),
+        optional(changes.toDF("table_name", "row_id", "change"), "table_name", "row_id"),
+    ).select(
+        *after.columns,
+        F.nvl2("delete", F.lit("parent_deleted"), F.lit("parent_unknown")).alias("cause"),
+        F.coalesce("delete", "change").alias("cambio_id"),
     )
 
 
@@ -68,8 +133,8 @@ def misfit_values(source: Tables) -> DataFrame:
 
 def missing_required_values(facts: DataFrame) -> DataFrame:
     """One row per fact and null column that the operational fact table declares required."""
-    required = [field.name for field in OPERATIONAL_FACTS.fields if field.required]
-    missing = F.array(*(F.when(F.col(name).isNull(), name) for name in required))
+    names = [field.name for field in OPERATIONAL_FACTS.fields if field.required]
+    missing = F.array(*(F.when(F.col(name).isNull(), name) for name in names))
     return facts.select("cita_id", F.explode(missing).alias("column_name")).dropna()
 
 
@@ -111,23 +176,12 @@ def load_differences(source: Tables) -> DataFrame:
     The two loads disagree even on an unchanged source: the refresh adds appointments without
     a known patient, counts each invoice once, and names the last treatment, not the first.
     """
-
-    def per_doctor(facts: DataFrame, load: str) -> DataFrame:
-        # Inside a struct, the null doctor joins like any other.
-        return facts.groupBy(F.struct("doctor_id").alias("doctor")).agg(
-            F.count("*").alias(f"{load}_facts"),
-            F.sum("costo").alias(f"{load}_revenue"),
-            F.max("tratamiento_id").alias(f"{load}_treatment"),
-        )
-
-    initial = per_doctor(initial_facts(source), "initial")
-    compared = initial.join(per_doctor(refresh_facts(source), "refresh"), "doctor", "right")
+    measures = ("facts", "revenue", "treatment")
     return (
-        compared.select("doctor.doctor_id", *compared.columns[1:])
-        .fillna(0, ["initial_facts", "initial_revenue"])
-        .where(
-            "initial_facts <> refresh_facts OR initial_revenue <> refresh_revenue"
-            " OR initial_treatment <> refresh_treatment"
+        both_loads(source)
+        .where(" OR ".join(f"initial_{name} <> refresh_{name}" for name in measures))
+        .select(
+            "doctor_id", *(f"{load}_{name}" for load in ("initial", "refresh") for name in measures)
         )
     )
 

@@ -4,10 +4,12 @@ Facts are summed by their integer keys before any dimension is joined, so the bu
 doctor or day reaches a join as a handful of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import from_day_key
+from caremart.functions.dates import month_key
 from caremart.functions.status import COMPLETED
 from caremart.functions.text import fold, full_name
 from caremart.operators.joins import is_small, lookup, optional, required
@@ -51,24 +53,22 @@ def _exact_ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("decimal(20, 0)"), divisor)
 
 
-def _monthly_sums(
-    warehouse: Tables, of_fact: list[str], of_doctor: list[str], **measures: Column
+def _monthly_sums(facts: DataFrame, /, *by: str, **measures: Column) -> DataFrame:
+    per_month = facts.groupBy("doctor_id", month_key("fecha_id").alias("fecha_id"), *by)
+    return per_month.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def _by_doctor_columns(
+    monthly: DataFrame, warehouse: Tables, columns: list[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Additive measures of the dated facts with a known doctor, per month and given columns.
+    """The dated monthly sums of known doctors, added up per month and `columns`.
 
     Texts are still grouped as spelt. Choosing among spellings makes Spark sort its input, so
     callers do that on this small result.
     """
-    # A month is keyed by its first day. All impossible dates share 0, itself impossible.
-    key = F.col("fecha_id")
-    month = F.when(from_day_key(key).isNotNull(), key - key % 100 + 1).otherwise(0)
     return with_calendar(
-        warehouse["hechos_citas"]
-        .where(key.isNotNull())
-        .groupBy("doctor_id", month.alias("fecha_id"), *of_fact)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(warehouse["dim_doctor"], "doctor_id")
-        .groupBy("fecha_id", *of_fact, *of_doctor)
+        monthly.join(warehouse["dim_doctor"], "doctor_id")
+        .groupBy("fecha_id", *columns)
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
@@ -101,8 +101,9 @@ def appointment_summary(warehouse: Tables) -> DataFrame:
     Years are merged, and so are texts that differ only in case or accents; each row shows
     the lowest spelling among its facts.
     """
+    monthly = _monthly_sums(warehouse["hechos_citas"], facts=F.count("*"))
     return (
-        _monthly_sums(warehouse, [], ["nombre", "especialidad"], facts=F.count("*"))
+        _by_doctor_columns(monthly, warehouse, ["nombre", "especialidad"], ["facts"])
         .withColumns({"name_key": fold("nombre"), "specialty_key": fold("especialidad")})
         .groupBy("nombre_mes", "name_key", "specialty_key")
         .agg(
@@ -118,19 +119,14 @@ def medical_efficiency(warehouse: Tables) -> DataFrame:
     """Facts, revenue, its completed share and mean duration per month, specialty and status.
 
     As status is part of the group, the share is 100, 0, or null without revenue. The mean
-    is null for facts that come without `duracion_min`, as stored ones do.
+    needs the durations of `star.summed_facts`; for single facts, which have none, it is null.
     """
-    is_timed = "duracion_min" in warehouse["hechos_citas"].columns
-    minutes = F.col("duracion_min") if is_timed else F.lit(None).cast("int")
-    sums = _monthly_sums(
-        warehouse,
-        ["estado"],
-        ["especialidad"],
-        facts=F.count("*"),
-        costo=F.sum("costo"),
-        minutes=F.sum(minutes),
-        timed=F.count(minutes),
-    )
+    measures = ("facts", "costo", "minutes", "timed")
+    facts = warehouse["hechos_citas"]
+    if "facts" not in facts.columns:
+        sums = _monthly_sums(facts, "estado", facts=F.count("*"), costo=F.sum("costo"))
+        facts = sums.withColumns({"minutes": F.lit(0), "timed": F.lit(0)})
+    sums = _by_doctor_columns(facts, warehouse, ["estado", "especialidad"], measures)
     completed = F.sum(F.when(F.col("estado") == COMPLETED, F.col("costo")).otherwise(0))
     percentage = F.round(_exact_ratio(completed, F.sum("costo")) * 100, 2)
     mean_duration = F.round(_exact_ratio(F.sum("minutes"), F.sum("timed")), 4)

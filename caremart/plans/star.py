@@ -5,12 +5,12 @@ therefore its doctor's whole invoice total, and sums of it are not true revenue;
 `plans.billing.revenue_reconciliation` for how far they overstate it.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import from_day_key, month_name
+from caremart.functions.dates import from_day_key, month_key, month_name
 from caremart.functions.status import warehouse_status
 from caremart.operators.joins import Link, flagged, lookup, optional, required
 from caremart.schemas import DIM_DOCTOR, DIM_PATIENT, FACTS, Tables
@@ -132,15 +132,62 @@ def uncharged_facts(source: Tables) -> DataFrame:
     )
 
 
-def timed_facts(source: Tables) -> DataFrame:
-    """`refresh_facts` with each visit's `duracion_min`, which the warehouse doesn't store."""
+def refresh_facts(source: Tables) -> DataFrame:
+    """The facts of a refresh: every appointment with a record, though `ficha_id` stays null."""
     facts = as_facts(source["cita"], source["ficha_consulta"], refresh_charges(source))
-    return facts.select(*FACTS.columns, "duracion_min")
+    return facts.select(FACTS.columns)
 
 
-def refresh_facts(source: Tables) -> DataFrame:
-    """The facts of a refresh: every appointment with a record, though `ficha_id` stays null."""
-    return timed_facts(source).drop("duracion_min")
+def summed_facts(source: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """`refresh_facts` summed per doctor, month and the columns `by`, without building them.
+
+    A row has its number of `facts`, their `costo`, and the `minutes` of the `timed` visits.
+    Appointments are counted first and the counts multiplied by the doctor's invoice total, so
+    the busiest doctor reaches that join as a few rows per month.
+    """
+    joined = lookup(source["cita"], required(source["ficha_consulta"], "id_ficha_consulta"))
+    counts = (
+        _in_warehouse_terms(joined)
+        .groupBy("doctor_id", month_key("fecha_id").alias("fecha_id"), *by)
+        .agg(
+            F.count("*").alias("facts"),
+            F.sum("duracion_min").alias("minutes"),
+            F.count("duracion_min").alias("timed"),
+        )
+    )
+    invoices = source["facturas"].groupBy(F.col("doctores_id_doctor").alias("doctor_id"))
+    charged = counts.join(invoices.agg(F.sum("monto").alias("costo")), "doctor_id", "left")
+    return charged.withColumn("costo", F.col("facts") * F.zeroifnull("costo"))
+
+
+def both_loads(source: Tables, *by: Column) -> DataFrame:
+    """What the first load and a refresh make of each doctor's appointments, from one pass.
+
+    Per `doctor_id` and the groups `by` it has, for `initial` and for `refresh`, the number of
+    `_facts`, their `_revenue` and their `_treatment`.
+    """
+    known = flagged(source["paciente"], "id_paciente", "has_patient")
+    records = lookup(source["ficha_consulta"], known)
+    is_initial = F.col("has_patient") & (F.col("id_cita") != SENTINEL_APPOINTMENT)
+    initial, refresh, invoiced = (
+        F.col("initial_facts"), F.col("refresh_facts"), F.zeroifnull("invoiced")
+    )
+    return (
+        lookup(source["cita"], required(records, "id_ficha_consulta"))
+        .groupBy("id_doctor", *by)
+        .agg(F.count_if(is_initial).alias("initial_facts"), F.count("*").alias("refresh_facts"))
+        .join(_doctor_totals(source), "id_doctor", "left")
+        .withColumnRenamed("id_doctor", "doctor_id")
+        .withColumns(
+            {
+                "initial_revenue": initial * invoiced * F.greatest("treatments", F.lit(1)),
+                "initial_treatment": F.when(initial > 0, F.col("first_treatment")),
+                "refresh_revenue": refresh * invoiced,
+                "refresh_treatment": F.col("last_treatment"),
+            }
+        )
+        .drop("invoiced", "treatments", "first_treatment", "last_treatment")
+    )
 
 
 def initial_facts(source: Tables) -> DataFrame:
@@ -161,7 +208,7 @@ def mark_dangling(facts: DataFrame, warehouse: Tables) -> DataFrame:
 
     Dates and treatments can't dangle, since their dimensions come from the same rows.
     """
-    return _with_dangling(lookup(facts, *_presence(warehouse)))
+    return _with_dangling(lookup(facts, *_presence(warehouse)), facts.columns)
 
 
 def marked_initial_facts(source: Tables, warehouse: Tables) -> DataFrame:
@@ -178,7 +225,7 @@ def marked_initial_facts(source: Tables, warehouse: Tables) -> DataFrame:
     charges = initial_charges(source).join(
         in_doctors.withColumnRenamed("doctor_id", "id_doctor"), "id_doctor", "full"
     )
-    return _with_dangling(_initial_facts(source, patients, charges))
+    return _with_dangling(_initial_facts(source, patients, charges), FACTS.columns)
 
 
 def _presence(warehouse: Tables) -> tuple[Link, Link]:
@@ -188,10 +235,10 @@ def _presence(warehouse: Tables) -> tuple[Link, Link]:
     )
 
 
-def _with_dangling(facts: DataFrame) -> DataFrame:
+def _with_dangling(facts: DataFrame, columns: list[str]) -> DataFrame:
     lacks_patient = F.col("paciente_id").isNotNull() & F.col("has_patient").isNull()
     lacks_doctor = F.col("doctor_id").isNotNull() & F.col("has_doctor").isNull()
-    return facts.select(*FACTS.columns, (lacks_patient | lacks_doctor).alias("dangling"))
+    return facts.select(*columns, (lacks_patient | lacks_doctor).alias("dangling"))
 
 
 class Star(Mapping[str, DataFrame]):

@@ -42,6 +42,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dangling_references(Export(spark, folder))
 
 
+def change_reference_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The references that the change log would leave dangling, with the change to blame."""
+    export = Export(spark, folder)
+    return quality.broken_references(export, export["cambios"])
+
+
 def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that lack a patient, doctor or date."""
     return quality.missing_required_values(star.uncharged_facts(Export(spark, folder)))

@@ -1,8 +1,16 @@
 """The data-quality reports, stated in DuckDB SQL."""
 
-from caremart.queries.sql_terms import edited, fold, real_date, union_all, warehouse_status
+from caremart.queries.sql_terms import (
+    edited,
+    fold,
+    last_changes,
+    real_date,
+    union_all,
+    warehouse_status,
+    with_tables,
+)
 from caremart.queries.star_sql import DIM_DATE, DIM_DOCTOR, DIM_PATIENT, FACT_INITIAL, FACT_REFRESH
-from caremart.schemas import APPOINTMENTS, CHANGES, OPERATIONAL
+from caremart.schemas import APPOINTMENTS, CHANGES, LOGGED, OPERATIONAL
 
 _KEYS = {spec.name: spec.key for spec in OPERATIONAL}
 _FIELDS = [(spec, field) for spec in OPERATIONAL for field in spec.fields]
@@ -147,3 +155,21 @@ FROM paciente patient
 LEFT JOIN cita ON cita.id_cita = patient.id_cita
 LEFT JOIN ficha_consulta record ON record.id_ficha_consulta = cita.id_ficha_consulta
 """
+
+_WINNING_CHANGES = union_all(
+    f"SELECT tabla, {spec.key} AS key, operacion, cambio_id FROM ({last_changes(spec)})"
+    for spec in LOGGED
+)
+
+CHANGE_REFERENCE_IMPACT = f"""
+WITH winning AS ({_WINNING_CHANGES})
+SELECT broken.*, if(parent.cambio_id IS NULL, 'parent_unknown', 'parent_deleted') AS cause,
+       coalesce(parent.cambio_id, child.cambio_id) AS cambio_id
+FROM (
+    FROM ({with_tables(CHECK_FOREIGN_KEYS, **{spec.name: edited(spec) for spec in LOGGED})})
+    EXCEPT FROM ({CHECK_FOREIGN_KEYS})
+) broken
+LEFT JOIN winning parent
+    ON (parent.tabla, parent.key, parent.operacion) = (parent_table, missing_key, 'D')
+LEFT JOIN winning child ON (child.tabla, child.key) = (table_name, row_id)
+"""

@@ -1,5 +1,7 @@
 """The warehouse's tables and reports, derived straight from an export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.plans import reports, star
@@ -53,7 +55,7 @@ def appointments_by_doctor(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The facts' cost per calendar month."""
-    return reports.monthly_revenue(Star(Export(spark, folder)))
+    return reports.monthly_revenue(Star(Export(spark, folder), hechos_citas=star.summed_facts))
 
 
 def appointment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +65,8 @@ def appointment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def medical_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Facts, revenue and mean duration per month, specialty and status."""
-    return reports.medical_efficiency(Star(Export(spark, folder), hechos_citas=star.timed_facts))
+    facts = partial(star.summed_facts, by=["estado"])
+    return reports.medical_efficiency(Star(Export(spark, folder), hechos_citas=facts))
 
 
 def appointment_details(spark: SparkSession, folder: str) -> DataFrame:

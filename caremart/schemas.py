@@ -45,6 +45,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def references(self) -> list[Field]:
+        return [field for field in self.fields if field.parent]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])

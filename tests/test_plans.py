@@ -38,10 +38,49 @@ def test_monthly_revenue_reads_only_keys_dates_and_amounts(plan_of):
         {"fecha", "id_doctor", "id_ficha_consulta"},
         {"id_ficha_consulta"},
         {"monto", "doctores_id_doctor"},
-        {"doctores_id_doctor"},
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("monthly_revenue", 3, 8),
+        ("medical_efficiency", 5, 11),
+        ("revenue_reconciliation", 6, 8),
+        ("fact_load_differences", 5, 6),
+        ("check_foreign_keys", 9, 2),
+    ],
+)
+def test_large_tables_are_scanned_and_shuffled_no_more_than_needed(
+    plan_of, no_broadcast, name, scans, shuffles
+):
+    plan = plan_of(name)
+    assert len(columns_read(plan)) <= scans and plan.count("/cita.parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= shuffles
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue", "medical_efficiency"])
+def test_appointments_are_counted_before_they_meet_the_invoices(plan_of, no_broadcast, name):
+    plan = plan_of(name)
+    assert plan.index("partial_count(1)") < plan.index("Join type: LeftOuter")
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("monthly_revenue", "cita ficha_consulta facturas"),
+        ("medical_efficiency", "cita ficha_consulta facturas doctores persona"),
+        ("appointment_summary", "cita ficha_consulta doctores persona"),
+        ("appointments_by_doctor", "cita ficha_consulta doctores persona"),
+        ("revenue_reconciliation", "cita ficha_consulta facturas tratamientos paciente"),
+    ],
+)
+def test_a_report_runs_on_just_the_tables_it_needs(spark, samples, tmp_path, name, tables):
+    for table in tables.split():
+        (tmp_path / f"{table}.parquet").symlink_to(samples / "sf0.001" / f"{table}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).collect()
+
+
 def test_counting_facts_reads_neither_invoices_nor_treatments(plan_of, no_broadcast):
     assert not re.search("facturas|tratamientos", plan_of("appointments_by_status"))
 
