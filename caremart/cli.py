@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caremart import schemas
-from caremart.jobs import bootstrap, edits, transfers, views, warehouse
+from caremart.jobs import bootstrap, edits, inserts, merges, transfers, views, warehouse
 from caremart.jobs.intake import BOOKINGS, REGISTRATIONS
 from caremart.jobs.runs import Mode, run
-from caremart.jobs.steps import StepFailed, logger, step
+from caremart.jobs.steps import StepFailed, logger
 from caremart.queries.catalog import QUERIES
 from caremart.session import build_session
-from caremart.sources.database import Database
+from caremart.sources.database import Database, Snapshot
 from caremart.sources.export import Export
 from caremart.sources.jdbc import JdbcDatabase
 from caremart.streaming import facts, monitors
@@ -63,7 +63,7 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from nothing."""
     source = Database(spark, args.operational).snapshot()
-    warehouse.initial_load(source, Database(spark, args.warehouse))
+    warehouse.initial_load(source, Database(spark, args.warehouse), args.namespace)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -89,18 +89,23 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     edits.backfill_record_patients(Database(spark, args.operational))
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of every table in a database."""
-    with Database(spark, args.database).transaction() as tables:
-        for table in tables:
-            with step(f"compact {table}"):
-                tables.compact(table)
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Apply a log's inserts, refusing each that repeats a key or lacks a parent."""
+    log = spark.read.schema(schemas.CHANGES.schema).parquet(args.log)
+    decisions = inserts.insert_checked(Database(spark, args.operational), log)
+    decisions.groupBy(
+        "table_name", "reasons"
+    ).count().orderBy("table_name", "reasons").show(100, False)
+
+
+def _merge_patients(spark: SparkSession, args: Namespace) -> None:
+    """Fold repeat registrations into one patient, in both databases."""
+    merges.merge_patients(Database(spark, args.operational), Database(spark, args.warehouse))
 
 
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that only old versions or failed jobs used. Removes nothing."""
-    for folder in Database(spark, args.database).unused_folders(args.keep):
-        print(folder)
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Write the edited tables of a database out whole, which makes them faster to read."""
+    edits.fold_edits(Database(spark, args.database))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -123,10 +128,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a database's tables and, in a warehouse, its report views."""
-    tables = Database(spark, args.database).snapshot()
-    is_warehouse = all(spec.name in tables for spec in schemas.WAREHOUSE)
-    (views.register_views if is_warehouse else views.register_tables)(tables)
-    _deliver(spark.sql(args.statement), args)
+    session = spark.newSession()
+    tables = Database(session, args.database).snapshot()
+    views.register_tables(tables)
+    if tables.namespace:
+        views.update_catalog(tables)
+        session.catalog.setCurrentDatabase(tables.namespace)
+    _deliver(session.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -138,9 +146,10 @@ def _start_stream(rows: DataFrame, database: Database, args: Namespace) -> Strea
     if args.job in _MONITORS:
         return _MONITORS[args.job](rows, database, args.every)
     if args.job == "facts":
-        source = Database(database.spark, args.operational).snapshot()
-        if facts.DOCTOR_CHARGES not in database.snapshot():
-            facts.seed_facts(source, database)
+        operational = Database(database.spark, args.operational)
+        version = database.snapshot().counters.get(warehouse.SOURCE_VERSION)
+        source = Snapshot(operational, version) if version else operational.snapshot()
+        facts.seed_facts(source, database)
         return facts.start_fact_upserts(rows, source, database, args.every)
     if args.job == "invoice-totals":
         if facts.INVOICE_TOTALS not in database.snapshot():
@@ -184,7 +193,8 @@ def _parser() -> ArgumentParser:
 
     setup = command("bootstrap", _bootstrap, "export", "operational")
     setup.add_argument("--in-place", action="store_true", help="use the files as they are")
-    command("load", _load, "operational", "warehouse")
+    load = command("load", _load, "operational", "warehouse")
+    load.add_argument("--namespace", help="catalog namespace for the tables and report views")
     refresh = command("refresh", _refresh, "operational", "warehouse")
     forms = refresh.add_mutually_exclusive_group()
     forms.add_argument("--patients", metavar="PATH", help="registration forms to take in")
@@ -192,9 +202,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--csv", action="store_true", help="the forms are CSV, not Parquet")
     command("apply-changes", _apply_changes, "log", "operational")
     command("backfill", _backfill, "operational")
-    command("compact", _compact, "database")
-    unused = command("unused", _unused, "database")
-    unused.add_argument("--keep", type=int, default=2, help="versions that must stay readable")
+    command("insert", _insert, "log", "operational")
+    command("merge-patients", _merge_patients, "operational", "warehouse")
+    command("fold", _fold, "database")
 
     for transfer in (
         command("extract", _extract, "url", "operational"),

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caremart.jobs.steps import logger, step
+from caremart.jobs.views import update_catalog
 from caremart.operators.frames import total, union_all
 from caremart.operators.joins import narrowed
 from caremart.operators.merge import ACTION, collapse_repeats, unseen, upsert
-from caremart.plans.changes import ROW_KEY, latest_changes, new_rows, of_table, unusable_changes
+from caremart.plans.changes import (
+    DELETE,
+    ROW_KEY,
+    latest_changes,
+    new_rows,
+    of_table,
+    operation_is,
+    unusable_changes,
+)
 from caremart.plans.links import backfill_proposals
 from caremart.schemas import LOGGED, RECORDS, TableSpec
 from caremart.session import concurrently
@@ -83,7 +92,23 @@ def edit_table(tables: Transaction, spec: TableSpec, fresh: DataFrame) -> None:
     """Apply one table's share of the changes from `record_fresh_changes`."""
     latest = of_table(fresh, spec)
     with step(f"edit {spec.name}"):
-        tables.edit(spec.name, latest.select(spec.key), lambda _: new_rows(latest, spec))
+        deleted = latest.where(operation_is(DELETE))
+        tables.put(spec.name, new_rows(latest, spec), [spec.key], removed=deleted)
+
+
+def fold_edits(database: Database) -> None:
+    """Write every edited table out whole, which makes reading it a plain scan again."""
+
+    def fold(table: str) -> None:
+        with step(f"fold {table}"):
+            tables.fold(table)
+
+    with database.transaction() as tables:
+        concurrently(
+            tables.spark, [partial(fold, name) for name in tables if tables.is_edited(name)]
+        )
+    if tables.namespace:
+        update_catalog(tables)
 
 
 def append_delivery(operational: Database, spec: TableSpec, rows: DataFrame) -> None:

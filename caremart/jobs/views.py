@@ -1,24 +1,94 @@
-"""Making the warehouse available to SQL users."""
+"""Making a warehouse available to SQL users, in a catalog namespace of its own.
 
-from caremart.plans import reports
-from caremart.schemas import Tables
+The five tables and the two reports are permanent views that store no results. Every session that
+shares the catalog can query them by name, and sees a publication as soon as it is made.
+"""
+
+import re
+from functools import partial
+from posixpath import basename
+from zlib import crc32
+
+from caremart.functions.status import COMPLETED
+from caremart.functions.text import fold_in_sql
+from caremart.schemas import DIMENSIONS, FACTS, WAREHOUSE_STATUSES, Tables
+from caremart.session import concurrently
+from caremart.sources.database import Database, Snapshot
+
+# Facts are summed before each join, and texts are grouped as spelt before they are folded.
+_MONTHLY_FACTS = """
+    WITH daily AS (
+        SELECT doctor_id, fecha_id, estado, count(*) AS facts, sum(costo) AS costo
+        FROM {namespace}.hechos_citas GROUP BY ALL
+    ),
+    monthly AS (
+        SELECT doctor_id, anio, mes, nombre_mes, estado, sum(facts) AS facts, sum(costo) AS costo
+        FROM daily JOIN {namespace}.dim_tiempo USING (fecha_id) GROUP BY ALL
+    ),
+    described AS (SELECT * FROM monthly JOIN {namespace}.dim_doctor USING (doctor_id))"""
 
 REPORT_VIEWS = {
-    "resumen_citas": reports.appointment_summary,
-    "resumen_eficiencia_medica": reports.medical_efficiency,
+    "resumen_citas": f"""
+        SELECT nombre_mes, min(nombre) AS doctor, min(especialidad) AS especialidad,
+               sum(facts) AS total_citas
+        FROM (
+            SELECT nombre_mes, nombre, especialidad, sum(facts) AS facts,
+                   {fold_in_sql("nombre")} AS name_key,
+                   {fold_in_sql("especialidad")} AS specialty_key
+            FROM described GROUP BY nombre_mes, nombre, especialidad
+        )
+        GROUP BY nombre_mes, name_key, specialty_key""",
+    "resumen_eficiencia_medica": f"""
+        SELECT anio, nombre_mes, min(especialidad) AS especialidad, estado,
+               sum(facts) AS total_citas, sum(costo) AS ingresos_generados,
+               CASE WHEN sum(costo) <> 0 THEN if(estado = '{COMPLETED}', 100D, 0D) END
+                   AS porcentaje_efectividad,
+               double(NULL) AS duracion_promedio_min
+        FROM (
+            SELECT anio, mes, nombre_mes, especialidad, estado, sum(facts) AS facts,
+                   sum(costo) AS costo, {fold_in_sql("especialidad")} AS specialty_key
+            FROM described GROUP BY anio, mes, nombre_mes, especialidad, estado
+        )
+        GROUP BY anio, mes, nombre_mes, specialty_key, estado
+        ORDER BY anio, mes, specialty_key, array_position(array{WAREHOUSE_STATUSES}, estado)""",
 }
 
 
-def register_tables(tables: Tables) -> None:
-    """Let `spark.sql` see each table under its name."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+def namespace_for(warehouse: Database, wanted: str | None = None) -> str:
+    """`wanted` if it is a plain name; without one, a name made from the warehouse's path."""
+    if wanted is None:
+        name = re.sub("[^a-z0-9]+", "_", basename(warehouse.root).lower())
+        return f"{name}_{crc32(warehouse.root.encode()):08x}"
+    if not re.fullmatch(r"\w*[A-Za-z_]\w*", wanted, re.ASCII):
+        raise ValueError("a namespace is made of letters, digits and underscores")
+    return wanted
 
 
-def register_views(warehouse: Tables) -> None:
-    """Register the warehouse's tables and the two report views, which store no results.
+def update_catalog(warehouse: Snapshot) -> None:
+    """Point the views in the warehouse's namespace at this version. Doing so twice is harmless.
 
-    Every load calls this once it has published, so the names follow the newest version.
+    The dimensions move first, so a query in between never meets a fact without its rows.
     """
-    register_tables(warehouse)
-    register_tables({name: report(warehouse) for name, report in REPORT_VIEWS.items()})
+    spark, namespace = warehouse.spark, f"`{warehouse.namespace}`"
+
+    def point(table: str) -> None:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {namespace}.{table} AS {warehouse.select_statement(table)}"
+        )
+
+    def define(view: str) -> None:
+        if not spark.catalog.tableExists(f"{namespace}.{view}"):
+            report = _MONTHLY_FACTS.format(namespace=namespace) + REPORT_VIEWS[view]
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {report}")
+
+    location = re.sub(r"['\\]", r"\\\g<0>", f"{warehouse.database.root}/catalog")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    concurrently(spark, [partial(point, spec.name) for spec in DIMENSIONS])
+    point(FACTS.name)
+    concurrently(spark, [partial(define, view) for view in REPORT_VIEWS])
+
+
+def register_tables(tables: Tables) -> None:
+    """Let this session's SQL see one version of any database's tables under their bare names."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)

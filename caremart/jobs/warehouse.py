@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caremart.jobs.steps import logger, step
-from caremart.jobs.views import register_views
+from caremart.jobs.views import namespace_for, update_catalog
 from caremart.operators import constraints
 from caremart.operators.frames import literal_rows, union_all
 from caremart.operators.merge import ACTION, INSERTED, RETAINED, UNCHANGED, UPDATED, upsert
 from caremart.plans.star import REFRESHED_FACT_COLUMNS, Star, mark_dangling, marked_initial_facts
 from caremart.schemas import DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE, Tables, TableSpec
 from caremart.session import concurrently
-from caremart.sources.database import Database, Transaction
+from caremart.sources.database import Database, Snapshot, Transaction
 
 # Facts whose patient or doctor has no dimension row. Each refresh offers them again.
 QUARANTINE = "quarantined_facts"
 REFRESH_LOG = "refresh_log"
 VIOLATIONS = "constraint_violations"
 
-_CONSTRAINTS = constraints.declared(WAREHOUSE)
+# What the fact stream keeps between two refreshes: the doctors' charges, the changes it has
+# applied, and those it held back. A refresh supersedes all three.
+STREAM_TABLES = ("doctor_charges", "streamed_changes", "quarantined_fact_changes")
+
+# The counter with the version of the operational database that was last loaded or refreshed from.
+SOURCE_VERSION = "source_version"
+
+CONSTRAINTS = constraints.declared(WAREHOUSE)
 _NEW_FACTS = "new_facts"
 _REFRESH_LOG_SCHEMA = (
     "run int, table_name string, incoming bigint, inserted bigint, updated bigint,"
@@ -62,8 +69,12 @@ class MergeCounts(NamedTuple):
         )
 
 
-def initial_load(source: Tables, warehouse: Database) -> None:
-    """Build the warehouse from nothing, in place of whatever it held."""
+def initial_load(source: Tables, warehouse: Database, namespace: str | None = None) -> None:
+    """Build the warehouse from nothing, in place of whatever it held.
+
+    Its tables and report views appear in the catalog under `namespace`, and every later
+    publication keeps them current. By default it keeps its namespace, or gets a unique one.
+    """
     derived = Star(source)
 
     def load_dimension(spec: TableSpec) -> None:
@@ -71,13 +82,14 @@ def initial_load(source: Tables, warehouse: Database) -> None:
             tables.append(spec.name, derived[spec.name])
 
     tables = warehouse.begin()
+    tables.namespace = namespace_for(warehouse, namespace or tables.namespace)
     tables.drop_all()
     for spec in WAREHOUSE:
         tables.create(spec.name, spec.schema)
     concurrently(tables.spark, [partial(load_dimension, spec) for spec in DIMENSIONS])
     with step(f"load {FACTS.name}"):
         _insert_facts(tables, marked_initial_facts(source, tables))
-    _check_and_publish(tables)
+    _check_and_publish(tables, source)
 
 
 def refresh(source: Tables, warehouse: Database) -> list[MergeCounts]:
@@ -101,21 +113,24 @@ def refresh(source: Tables, warehouse: Database) -> list[MergeCounts]:
     run = tables.counters[REFRESH_LOG] = tables.counters.get(REFRESH_LOG, 0) + 1
     log_rows = [(run, *counts) for counts in merges]
     tables.append(REFRESH_LOG, literal_rows(tables.spark, log_rows, _REFRESH_LOG_SCHEMA))
-    _check_and_publish(tables)
+    _check_and_publish(tables, source)
     for counts in merges:
         logger.info("refresh %d: %s", run, counts)
     return merges
 
 
 def merge_dimension(tables: Transaction, spec: TableSpec, incoming: DataFrame) -> MergeCounts:
-    """Overwrite a dimension's attributes and add its new keys. Stored dates never change."""
-    stored = tables[spec.name]
+    """Overwrite a dimension's attributes and add its new keys, writing only those rows.
+
+    Stored dates never change.
+    """
+    update = () if spec == DIM_DATE else None
+    merged, actions = _count_actions(upsert(tables[spec.name], incoming, [spec.key], update))
+    changed = merged.where(F.col(ACTION).isin(INSERTED, UPDATED)).drop(ACTION)
     if spec == DIM_DATE:
-        merged, actions = _count_actions(upsert(stored, incoming, [spec.key], update=()))
-        tables.append(spec.name, merged.where(F.col(ACTION) == INSERTED).drop(ACTION))
+        tables.append(spec.name, changed)
     else:
-        merged, actions = _count_actions(upsert(stored, incoming, [spec.key]))
-        tables.replace(spec.name, merged.drop(ACTION))
+        tables.put(spec.name, changed, [spec.key])
     return MergeCounts.of(spec.name, actions.get)
 
 
@@ -131,13 +146,14 @@ def publish_if_sound(candidate: Tables, warehouse: Database) -> DataFrame:
     writes = [partial(staged.append, spec.name, candidate[spec.name]) for spec in WAREHOUSE]
     concurrently(staged.spark, writes)
 
-    findings = constraints.check(staged, _CONSTRAINTS)
+    findings = constraints.check(staged, CONSTRAINTS)
     if broken := [finding.constraint for finding in findings if finding.violations]:
         with warehouse.transaction() as tables:
             tables.replace(VIOLATIONS, union_all(_offenders(staged, each) for each in broken))
     else:
         staged.drop(VIOLATIONS)
-        _publish(staged)
+        _supersede_stream(staged)
+        publish(staged)
     verdicts = [
         (constraint.table.name, constraint.field.name, constraint.kind, checked, count, not broken)
         for constraint, checked, count in findings
@@ -145,6 +161,14 @@ def publish_if_sound(candidate: Tables, warehouse: Database) -> DataFrame:
     return literal_rows(staged.spark, verdicts, _VERDICT_SCHEMA)
 
 
+def publish(tables: Transaction) -> None:
+    """Commit a warehouse's tables, and have its catalog namespace follow."""
+    with step("publish warehouse"):
+        tables.namespace = namespace_for(tables.database, tables.namespace)
+        tables.commit()
+    update_catalog(tables)
+
+
 def _offenders(tables: Tables, constraint: constraints.Constraint) -> DataFrame:
     return constraints.violating_rows(tables, constraint).select(
         F.lit(constraint.table.name).alias("table_name"),
@@ -186,13 +210,15 @@ def _insert_facts(tables: Transaction, marked: DataFrame) -> int:
     return held.get["facts"]
 
 
-def _check_and_publish(tables: Transaction) -> None:
-    with step("check constraints"):
-        constraints.enforce(tables, _CONSTRAINTS)
-    _publish(tables)
+def _supersede_stream(tables: Transaction) -> None:
+    for table in STREAM_TABLES:
+        tables.drop(table)
 
 
-def _publish(tables: Transaction) -> None:
-    with step("publish warehouse"):
-        tables.commit()
-    register_views(tables)
+def _check_and_publish(tables: Transaction, source: Tables) -> None:
+    with step("check constraints"):
+        constraints.enforce(tables, CONSTRAINTS)
+    _supersede_stream(tables)
+    if isinstance(source, Snapshot):
+        tables.counters[SOURCE_VERSION] = source.version
+    publish(tables)

@@ -14,9 +14,6 @@ from caremart.operators.joins import narrowed
 ACTION = "action"
 INSERTED, UPDATED, UNCHANGED, RETAINED = "inserted", "updated", "unchanged", "retained"
 
-# The earliest and latest change that went into a row; null for a row loaded by other means.
-FIRST_CHANGE, LAST_CHANGE = "first_change", "last_change"
-
 
 def _attributes(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column not in keys]
@@ -71,30 +68,12 @@ def collapse_repeats(
     """Reduce a batch to one row per key that has the effect of all its rows, taken in order.
 
     The first row inserts and later rows update, so the `update` columns come from the last
-    row and the others from the first. `first_change` and `last_change` name those two rows.
+    row and the others from the first.
     """
     attributes = _attributes(batch, [key, order_by])
     kept = [column for column in attributes if column not in update]
     ends = batch.groupBy(key).agg(
-        F.min_by(F.struct(F.col(order_by).alias(FIRST_CHANGE), *kept), order_by).alias("first"),
-        F.max_by(F.struct(F.col(order_by).alias(LAST_CHANGE), *update), order_by).alias("last"),
+        F.min_by(F.struct(*kept), order_by).alias("first"),
+        F.max_by(F.struct(*update), order_by).alias("last"),
     )
-    return ends.select(key, "first.*", "last.*").select(key, *attributes, FIRST_CHANGE, LAST_CHANGE)
-
-
-def upsert_in_order(
-    stored: DataFrame, incoming: DataFrame, key: str, update: Collection[str]
-) -> DataFrame:
-    """Upsert rows from `collapse_repeats`, when batches may come late or more than once.
-
-    The stored rows keep `first_change` and `last_change`. A later change replaces the
-    `update` columns, and an earlier one replaces the others, as it would have inserted the row.
-    """
-    old, new = F.col("old"), F.col("new")
-    earliest = F.when(new[FIRST_CHANGE] < old[FIRST_CHANGE], new).otherwise(F.coalesce(old, new))
-    latest = F.when(old[LAST_CHANGE] > new[LAST_CHANGE], old).otherwise(F.coalesce(new, old))
-    merged = [
-        (latest if column in (*update, LAST_CHANGE) else earliest)[column].alias(column)
-        for column in _attributes(stored, [key])
-    ]
-    return _side_by_side(stored, incoming, [key]).select(key, *merged)
+    return ends.select(key, "first.*", "last.*").select(key, *attributes)

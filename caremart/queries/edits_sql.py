@@ -1,7 +1,20 @@
 """The edits of the operational tables, stated in DuckDB SQL."""
 
+from caremart.queries.analyses_sql import PATIENT_IDENTITY_CLUSTERS
+from caremart.queries.loads_sql import around_refresh
 from caremart.queries.sql_terms import edited, last_changes, union_all
-from caremart.schemas import APPOINTMENTS, LOGGED
+from caremart.schemas import (
+    APPOINTMENTS,
+    DOCTORS,
+    INVOICES,
+    LOGGED,
+    OPERATIONAL,
+    PATIENTS,
+    PERSONS,
+    TREATMENTS,
+    Field,
+    TableSpec,
+)
 
 SOURCE_CHANGES_APPLY = f"""
 FROM ({edited(APPOINTMENTS)})
@@ -51,3 +64,61 @@ FROM ficha_consulta LEFT JOIN cita USING (id_ficha_consulta) LEFT JOIN paciente
 WHERE ficha_consulta.id_paciente IS NULL
 GROUP BY id_ficha_consulta
 """
+
+
+def _judged_inserts(spec: TableSpec) -> str:
+    """One table's inserts with their reasons, after the `judged_*` inserts of its parents."""
+    parents = {each.name: each for each in OPERATIONAL}
+
+    def lacks(field: Field) -> str:
+        parent = parents[field.parent]
+        present = f"new.{field.name} IN (SELECT {parent.key} FROM {parent.name})"
+        if parent in LOGGED:
+            present += f""" OR EXISTS (
+                FROM judged_{parent.name} parent WHERE parent.reasons IS NULL
+                AND parent.key_value = new.{field.name} AND parent.cambio_id < new.cambio_id)"""
+        return f"if(new.{field.name} IS NULL OR {present}, NULL, '{field.name}')"
+
+    faults = ", ".join(["NULL", *map(lacks, spec.references)])
+    return f"""judged_{spec.name} AS MATERIALIZED (
+        WITH checked AS (
+            SELECT DISTINCT cambio_id, {spec.key} AS key_value,
+                   nullif(concat_ws(',', {faults}), '') AS lacking
+            FROM cambios new WHERE tabla = '{spec.name}' AND operacion = 'I'
+        )
+        SELECT cambio_id, '{spec.name}' AS table_name, key_value, nullif(concat_ws(',',
+            if(key_value IS NULL, 'null_key', NULL),
+            if(key_value IN (SELECT {spec.key} FROM {spec.name}) OR EXISTS (
+                FROM checked other WHERE other.lacking IS NULL
+                AND other.key_value = own.key_value AND other.cambio_id < own.cambio_id
+            ), 'duplicate', NULL),
+            lacking), '') AS reasons
+        FROM checked own
+    )"""
+
+
+_PARENTS_FIRST = (PERSONS, DOCTORS, APPOINTMENTS, PATIENTS, INVOICES, TREATMENTS)
+
+REFERENCE_CHECKED_INSERT = f"""
+WITH {", ".join(map(_judged_inserts, _PARENTS_FIRST))}
+{union_all(f"FROM judged_{spec.name}" for spec in LOGGED)}
+"""
+
+PATIENT_MERGE = around_refresh(f"""
+FROM (
+    WITH merged AS (
+        SELECT id_paciente, first(id_paciente) OVER (
+            PARTITION BY master_id ORDER BY persona.id_persona IS NULL, id_paciente) AS survivor_id
+        FROM ({PATIENT_IDENTITY_CLUSTERS}) JOIN paciente USING (id_paciente)
+        LEFT JOIN persona ON persona.id_persona = paciente.id_persona
+    )
+    SELECT id_paciente, survivor_id, id_paciente = survivor_id AS in_source,
+           in_source AND id_paciente IN (SELECT paciente_id FROM loaded_dim_paciente)
+               AS in_warehouse,
+           (SELECT count(*) FROM ficha_consulta JOIN merged moved USING (id_paciente)
+            WHERE moved.survivor_id = own.id_paciente) AS records,
+           (SELECT count(*) FROM loaded_hechos_citas JOIN merged moved
+            ON paciente_id = moved.id_paciente WHERE moved.survivor_id = own.id_paciente) AS facts
+    FROM merged own
+)
+""")

@@ -3,7 +3,16 @@
 from caremart.queries import star_sql
 from caremart.queries.intake_sql import INTAKE_APPOINTMENTS, INTAKE_PATIENTS
 from caremart.queries.sql_terms import edited, fold, union_all, upserted, with_tables
-from caremart.schemas import DIMENSIONS, LOGGED, WAREHOUSE, WAREHOUSE_STATUSES
+from caremart.schemas import (
+    DIM_PATIENT,
+    DIMENSIONS,
+    LOGGED,
+    PATIENTS,
+    PERSONS,
+    WAREHOUSE,
+    WAREHOUSE_STATUSES,
+    TableSpec,
+)
 
 _EDITED = {spec.name: edited(spec) for spec in LOGGED}
 
@@ -15,7 +24,7 @@ _DIMENSION_ROWS = {
 }
 
 
-def _holds(stage: str) -> str:
+def references_hold(stage: str) -> str:
     return f"""
         (paciente_id IS NULL OR paciente_id IN (SELECT paciente_id FROM {stage}_dim_paciente))
         AND (doctor_id IS NULL OR doctor_id IN (SELECT doctor_id FROM {stage}_dim_doctor))"""
@@ -34,7 +43,9 @@ def around_refresh(query: str, source: dict[str, str] = _EDITED) -> str:
         tables[f"refreshed_{spec.name}"] = upserted(
             f"FROM loaded_{spec.name}", f"FROM incoming_{spec.name}", spec.key
         )
-    tables["loaded_hechos_citas"] = f"FROM ({star_sql.FACT_INITIAL}) WHERE {_holds('loaded')}"
+    tables[
+        "loaded_hechos_citas"
+    ] = f"FROM ({star_sql.FACT_INITIAL}) WHERE {references_hold('loaded')}"
     tables["incoming_hechos_citas"] = with_tables(star_sql.FACT_REFRESH, **source)
     tables["refreshed_hechos_citas"] = f"""
         FROM loaded_hechos_citas ANTI JOIN incoming_hechos_citas USING (cita_id)
@@ -44,7 +55,7 @@ def around_refresh(query: str, source: dict[str, str] = _EDITED) -> str:
             USING (cita_id)
         UNION ALL BY NAME
         FROM incoming_hechos_citas ANTI JOIN loaded_hechos_citas USING (cita_id)
-        WHERE {_holds("refreshed")}"""
+        WHERE {references_hold("refreshed")}"""
     return f"WITH {', '.join(f'{name} AS ({rows})' for name, rows in tables.items())} {query}"
 
 
@@ -172,3 +183,68 @@ FROM refreshed_dim_tiempo
 """)
 
 DATABASE_PUBLISH = around_refresh("FROM refreshed_dim_paciente")
+
+
+def _view_rows(warehouse: str, stage: str) -> str:
+    facts = f"""{stage}_hechos_citas fact JOIN {stage}_dim_doctor dim USING (doctor_id)
+        JOIN {stage}_dim_tiempo USING (fecha_id)"""
+    return f"""
+        SELECT '{warehouse}' AS warehouse, 'resumen_citas' AS view_name, NULL::INT AS anio,
+               nombre_mes, min(nombre) AS doctor, min(especialidad) AS especialidad,
+               NULL::VARCHAR AS estado, count(*) AS total_citas, NULL::BIGINT AS ingresos_generados,
+               NULL::DOUBLE AS porcentaje_efectividad, NULL::DOUBLE AS duracion_promedio_min
+        FROM {facts} GROUP BY nombre_mes, {fold("nombre")}, {fold("dim.especialidad")}
+        UNION ALL
+        SELECT '{warehouse}', 'resumen_eficiencia_medica', anio, nombre_mes, NULL,
+               min(especialidad), estado, count(*), sum(costo)::BIGINT,
+               CASE WHEN sum(costo) <> 0 THEN if(estado = 'completada', 100, 0) END, NULL
+        FROM {facts} GROUP BY anio, nombre_mes, {fold("dim.especialidad")}, estado"""
+
+
+WAREHOUSE_CATALOG_PUBLISH = around_refresh(
+    union_all([_view_rows("live", "refreshed"), _view_rows("archive", "loaded")])
+)
+
+
+def _row_at_moment(spec: TableSpec, key: str) -> str:
+    """The last version, stored or logged, of one row up to the change `moment.cambio_id`."""
+    columns = ", ".join(spec.columns)
+    return f"""LATERAL (
+        FROM (
+            SELECT {columns}, NULL::BIGINT AS cambio_id, 'I' AS operacion FROM {spec.name}
+            UNION SELECT {columns}, cambio_id, operacion FROM cambios WHERE tabla = '{spec.name}'
+        ) version
+        WHERE version.{spec.key} = {key}
+          AND (version.cambio_id IS NULL OR version.cambio_id <= moment.cambio_id)
+        ORDER BY version.cambio_id DESC NULLS LAST LIMIT 1
+    )"""
+
+
+DIM_PATIENT_HISTORY = f"""
+WITH links AS (
+    SELECT id_paciente, id_persona FROM paciente
+    UNION SELECT id_paciente, id_persona FROM cambios WHERE tabla = 'paciente'
+),
+moments AS (
+    SELECT id_paciente, NULL::BIGINT AS cambio_id, NULL AS ocurrido_en FROM paciente
+    UNION SELECT id_paciente, cambio_id, ocurrido_en FROM cambios WHERE tabla = 'paciente'
+    UNION SELECT links.id_paciente, cambio_id, ocurrido_en
+    FROM cambios JOIN links USING (id_persona) WHERE tabla = 'persona'
+),
+states AS (
+    SELECT moment.*, if(patient.operacion <> 'D' AND person.operacion <> 'D',
+        struct_pack({", ".join(DIM_PATIENT.columns[1:])}), NULL) AS state
+    FROM moments moment
+    LEFT JOIN {_row_at_moment(PATIENTS, "moment.id_paciente")} patient ON true
+    LEFT JOIN {_row_at_moment(PERSONS, "patient.id_persona")} person ON true
+),
+turns AS (
+    FROM states QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY id_paciente ORDER BY cambio_id NULLS FIRST)
+)
+SELECT id_paciente AS paciente_id, (count(state) OVER in_order)::INT AS version, state.*,
+       cambio_id AS from_cambio, lead(cambio_id) OVER in_order AS to_cambio,
+       ocurrido_en AS valid_from, lead(ocurrido_en) OVER in_order AS valid_to
+FROM turns WINDOW in_order AS (PARTITION BY id_paciente ORDER BY cambio_id NULLS FIRST)
+QUALIFY state IS NOT NULL
+"""

@@ -37,3 +37,16 @@ INTAKE_RESTART = f"""
 WITH registered AS ({INTAKE_PATIENTS}), booked AS ({INTAKE_APPOINTMENTS})
 {_INTAKE_MOMENTS}
 """
+
+WAREHOUSE_DATABASE_PUBLISH = around_refresh(
+    " UNION ALL BY NAME ".join(
+        f"""
+        SELECT '{spec.name}' AS table_name, {spec.key}::BIGINT AS row_id,
+               CASE WHEN earlier.{spec.key} IS NULL THEN 'inserted'
+                    WHEN earlier IS DISTINCT FROM later THEN 'updated'
+                    ELSE 'unchanged' END AS action,
+               later.* EXCLUDE ({spec.key})
+        FROM refreshed_{spec.name} later LEFT JOIN loaded_{spec.name} earlier USING ({spec.key})"""
+        for spec in WAREHOUSE
+    )
+)

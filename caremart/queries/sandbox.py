@@ -1,5 +1,7 @@
 """Throwaway databases for running jobs on an export."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from caremart.jobs.bootstrap import adopt
@@ -34,10 +36,10 @@ class Sandbox:
         apply_changes(database, self.export["cambios"])
         return database
 
-    def warehouse(self) -> Database:
-        """The warehouse after its first load from the export."""
-        database = self.empty("warehouse")
-        initial_load(self.export, database)
+    def warehouse(self, name: str = "warehouse") -> Database:
+        """A warehouse after its first load from the export, in a new catalog namespace."""
+        database = self.empty(name)
+        initial_load(self.export, database, namespace=f"{name}_{uuid4().hex[:12]}")
         return database
 
     def due_for_refresh(self) -> tuple[Database, Database]:

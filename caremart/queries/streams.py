@@ -1,13 +1,17 @@
 """The streaming jobs, run on the export's queues and log with a restart after each delivery."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caremart.jobs.edits import apply_changes
 from caremart.jobs.intake import BOOKINGS, REGISTRATIONS, FormKind
+from caremart.jobs.warehouse import refresh
+from caremart.operators.joins import lookup, optional
 from caremart.queries.sandbox import Sandbox
 from caremart.schemas import CHANGES, FACTS, PATIENT_FORMS, TableSpec
 from caremart.sources.database import Database
@@ -15,6 +19,8 @@ from caremart.streaming import facts, monitors
 from caremart.streaming.feeds import replay
 from caremart.streaming.intake import start_intake
 
+REFRESH_TIME = datetime(2025, 3, 1, tzinfo=UTC)
+
 
 def _replay_as_stored(
     sandbox: Sandbox, spec: TableSpec, start: Callable[[DataFrame], StreamingQuery]
@@ -61,6 +67,29 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return live.snapshot()[FACTS.name].select(FACTS.columns)
 
 
+def stream_warehouse_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """One warehouse's facts after a load, streaming, a refresh in March, and more streaming."""
+    sandbox = Sandbox(spark, folder)
+    operational, warehouse, log = (
+        sandbox.operational(), sandbox.warehouse(), sandbox.export["cambios"]
+    )
+    (last_early,) = log.where(F.col("ocurrido_en") < REFRESH_TIME).agg(F.max("cambio_id")).first()
+    is_early = F.coalesce(F.col("cambio_id") <= last_early, F.lit(False))
+
+    def stream(changes: DataFrame) -> None:
+        start = partial(facts.start_fact_upserts, source=operational.snapshot(), live=warehouse)
+        inbox = sandbox.scratch.path("inbox")
+        replay(changes, CHANGES, start, F.monotonically_increasing_id(), deliveries=2, inbox=inbox)
+
+    stream(log.where(is_early))
+    apply_changes(operational, log.where(is_early))
+    refresh(operational.snapshot(), warehouse)
+    stream(log.where(~is_early))
+    tables = warehouse.snapshot()
+    dated = lookup(tables[FACTS.name], optional(tables["dim_tiempo"], "fecha_id"))
+    return dated.select(*FACTS.columns, "fecha")
+
+
 def stream_doctor_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each doctor's invoice total, kept current from the stream of invoice changes."""
     sandbox = Sandbox(spark, folder)

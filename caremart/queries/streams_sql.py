@@ -1,9 +1,10 @@
 """Where the streams must end up, stated in DuckDB SQL."""
 
 from caremart.queries import intake_sql
-from caremart.queries.sql_terms import edited, warehouse_status, with_tables
+from caremart.queries.loads_sql import around_refresh, references_hold
+from caremart.queries.sql_terms import edited, real_date, warehouse_status, with_tables
 from caremart.queries.star_sql import FACT_REFRESH
-from caremart.schemas import APPOINTMENTS, INVOICES
+from caremart.schemas import APPOINTMENTS, INVOICES, LOGGED
 
 STREAM_INTAKE_PATIENTS = intake_sql.INTAKE_PATIENTS
 
@@ -73,3 +74,53 @@ SELECT rut_key, min(ingresado_en) AS first_at, max(ingresado_en) AS last_at,
        sum(forms)::BIGINT AS attempts
 FROM numbered GROUP BY rut_key, burst HAVING attempts > 1
 """
+
+_IS_EARLY = """coalesce(cambio_id <= (
+    SELECT max(cambio_id) FROM cambios WHERE epoch(ocurrido_en) < epoch(DATE '2025-03-01')
+), false)"""
+
+_EDITED_EARLY = {
+    spec.name: with_tables(edited(spec), cambios=f"FROM cambios WHERE {_IS_EARLY}")
+    for spec in LOGGED
+}
+
+
+def _changed_facts(changes: str) -> str:
+    """Each appointment change that meets a condition as a fact, with its `cambio_id`."""
+    numbered = f"""
+        SELECT DISTINCT cambio_id AS id_cita, {", ".join(APPOINTMENTS.columns[1:])} FROM cambios
+        WHERE tabla = 'cita' AND operacion <> 'D' AND cambios.id_cita IS NOT NULL AND {changes}"""
+    return f"""
+        SELECT DISTINCT fact.* REPLACE (id_cita AS cita_id), cambio_id
+        FROM ({with_tables(FACT_REFRESH, cita=numbered)}) fact
+        JOIN cambios ON cambio_id = fact.cita_id"""
+
+
+def _applied(stored: str, versions: str, dimensions: str) -> str:
+    """The `stored` facts after taking in `versions` one by one."""
+    return f"""
+        WITH versions AS MATERIALIZED (
+            SELECT *, true AS holds FROM ({stored})
+            UNION ALL BY NAME SELECT *, {references_hold(dimensions)} AS holds FROM ({versions})
+        )
+        SELECT cita_id, oldest.paciente_id, oldest.doctor_id, oldest.ficha_id, oldest.fecha_id,
+               newest.tratamiento_id, newest.costo, newest.estado, newest.motivo
+        FROM (
+            SELECT DISTINCT ON (cita_id) * FROM versions WHERE holds ORDER BY cambio_id NULLS FIRST
+        ) oldest
+        JOIN (
+            SELECT DISTINCT ON (cita_id) * FROM versions ORDER BY cambio_id DESC NULLS LAST
+        ) newest USING (cita_id)"""
+
+
+_STREAMED_EARLY = _applied("FROM loaded_hechos_citas", _changed_facts(_IS_EARLY), "loaded")
+_REFRESHED = _applied(
+    _STREAMED_EARLY, "SELECT *, 0 AS cambio_id FROM incoming_hechos_citas", "refreshed"
+)
+_STREAMED_LATE = _applied(
+    _REFRESHED, with_tables(_changed_facts(f"NOT {_IS_EARLY}"), **_EDITED_EARLY), "refreshed"
+)
+
+STREAM_WAREHOUSE_UPKEEP = around_refresh(
+    f"SELECT *, {real_date('fecha_id')} AS fecha FROM ({_STREAMED_LATE})", _EDITED_EARLY
+)

@@ -18,11 +18,6 @@ RECOMMENDED_SETTINGS = {
     # Let adaptive execution see and split the mild skew that is not worth salting.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Keep streaming state off the heap, and upload only what each batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh runs several hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes plans six times slower to build.

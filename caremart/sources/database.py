@@ -10,13 +10,15 @@ numbered manifest then names the paths that make up each table:
 Readers follow the newest manifest and never see a job that stopped halfway. Nothing is
 overwritten or removed. One writer at a time is assumed; a writer that finds another has
 published first fails and changes nothing.
+
+An edit appends the new rows of the keys it touches, under a rising number. Readers take each
+key from its highest number with one anti join, until `fold` writes the table out whole.
 """
 
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from posixpath import basename
-from urllib.parse import unquote, urlsplit
+from os.path import commonprefix
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from caremart.operators.frames import align, literal_rows
-from caremart.operators.joins import is_small
 from caremart.sources.files import FileSystem
 
-SMALL_FILE_BYTES = 16 * 2**20
-
-_FILE_PATH = "_metadata.file_path"
+# What the rows of an edit carry besides their table's columns: its number, and whether the row
+# only names a key whose earlier rows are gone.
+_EDIT, _KEY_ONLY = "_edit", "_key_only"
 
 
 class Database:
@@ -55,20 +56,6 @@ class Database:
         yield transaction
         transaction.commit()
 
-    def unused_folders(self, versions: int = 1) -> list[str]:
-        """The data folders that none of the newest `versions` reads, for an operator to reclaim.
-
-        Ask while no job is writing, as its unpublished folders would be listed too.
-        """
-        if versions < 1:
-            raise ValueError("at least the newest version must be kept")
-        latest = self._latest_version()
-        kept = (Snapshot(self, version) for version in range(latest, 0, -1)[:versions])
-        names = {name for snapshot in kept for path in snapshot.paths() for name in path.split("/")}
-        tables = self.files.children(f"{self.root}/data")
-        folders = (folder for table in tables for folder in self.files.children(table))
-        return sorted(folder for folder in folders if basename(folder) not in names)
-
     def new_folder(self, table: str) -> str:
         return f"{self.root}/data/{table}/{uuid4().hex}"
 
@@ -81,7 +68,7 @@ class Database:
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of one version by name, and the `counters` that jobs stored with them."""
+    """The tables of one version by name, the `counters` of jobs, and any catalog `namespace`."""
 
     def __init__(self, database: Database, version: int):
         self.database = database
@@ -91,18 +78,49 @@ class Snapshot(Mapping[str, DataFrame]):
         manifest = json.loads(database.files.read_text(path)) if version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.counters: dict[str, int] = manifest.get("counters", {})
+        self.namespace: str | None = manifest.get("namespace")
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def paths(self) -> list[str]:
-        return [path for table in self._tables.values() for path in table["paths"]]
+    def is_edited(self, table: str) -> bool:
+        """Whether the table has edits that are not folded in yet."""
+        return "edits" in self._tables[table]
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"{self.database.root} has no table {table}")
-        return self._read(table, self._tables[table]["paths"])
+        entry = self._tables[table]
+        rows = self._read(self.schema(table), entry["paths"])
+        if not self.is_edited(table):
+            return rows
+        edits = self._read(self._edit_schema(table), entry["edits"])
+        versions = rows.withColumn(_EDIT, F.lit(0)).union(
+            edits.where(~F.col(_KEY_ONLY)).drop(_KEY_ONLY)
+        )
+        current = versions.alias("own").join(
+            edits.alias("later"), F.expr(self._superseded(table)), "left_anti"
+        )
+        return current.drop(_EDIT)
+
+    def select_statement(self, table: str) -> str:
+        """Spark SQL that reads this version of a table straight from its folders."""
+        entry, schema = self._tables[table], self.schema(table)
+        columns = ", ".join(schema.names)
+        if entry["paths"]:
+            stored = f"SELECT {columns} FROM {_parquet(entry['paths'])}"
+        else:
+            nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in schema)
+            stored = f"SELECT {', '.join(nulls)} WHERE false"
+        if not self.is_edited(table):
+            return stored
+        return f"""
+            WITH edits AS (SELECT * FROM {_parquet(entry["edits"])})
+            SELECT {columns} FROM (
+                SELECT *, 0 AS {_EDIT} FROM ({stored})
+                UNION ALL SELECT {columns}, {_EDIT} FROM edits WHERE NOT {_KEY_ONLY}
+            ) own ANTI JOIN edits later ON {self._superseded(table)}"""
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
@@ -113,12 +131,18 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def _read(self, table: str, paths: list[str]) -> DataFrame:
+    def _edit_schema(self, table: str) -> StructType:
+        return self.schema(table).add(_EDIT, "integer").add(_KEY_ONLY, "boolean")
+
+    def _superseded(self, table: str) -> str:
+        same_key = (f"own.{key} = later.{key}" for key in self._tables[table]["key"])
+        return " AND ".join([*same_key, f"own.{_EDIT} < later.{_EDIT}"])
+
+    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
         """Opening lists the files, which is slow on a large table, so it is done only once."""
-        schema = self.schema(table)
         if not paths:
             return literal_rows(self.spark, [], schema)
-        key = (table, schema.json(), *paths)
+        key = (schema.json(), *paths)
         if key not in self._opened:
             reader = self.spark.read.schema(schema)
             self._opened[key] = reader.parquet(*paths, recursiveFileLookup=True)
@@ -157,10 +181,12 @@ class Transaction(Snapshot):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows by column name, creating the table if need be; returns them as written."""
         self.ensure(table, rows.schema)
+        if self.is_edited(table):
+            return self.put(table, rows, self._tables[table]["key"])
         folder = self.database.new_folder(table)
         align(rows, self.schema(table)).write.parquet(folder)
         self._tables[table]["paths"].append(folder)
-        return self._read(table, [folder])
+        return self._read(self.schema(table), [folder])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be derived from the table, its whole content."""
@@ -169,6 +195,8 @@ class Transaction(Snapshot):
 
     def append_split(self, table: str, rows: DataFrame, aside: str, when: Column) -> None:
         """In one pass, append rows to `aside` if they meet `when`, and else to `table`."""
+        if self.is_edited(table) or self.is_edited(aside):
+            raise ValueError(f"fold the edits of {table} and {aside} first")
         folder = self.database.new_folder(table)
         labelled = rows.select(*self.schema(table).names, when.eqNullSafe(True).alias("aside"))
         labelled.write.partitionBy("aside").parquet(folder)
@@ -176,41 +204,46 @@ class Transaction(Snapshot):
             if self.database.files.exists(part):
                 self._tables[name]["paths"].append(part)
 
-    def edit(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows that have one of `keys` by `change` of them, which may add rows.
+    def put(
+        self, table: str, rows: DataFrame, key: list[str], removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Store `rows` in place of those with their `key` or one in `removed`; returns them.
 
-        Of a large table only the files that hold such a row are rewritten, and finding them
-        reads just the key columns. While the keys are few enough to broadcast, the other rows
-        aren't shuffled.
+        Only these rows and keys are written, and the stored table is not even read.
         """
-        rows = self[table]
-        if is_small(rows) or not self._tables[table]["paths"]:
-            self.create(table, self.schema(table))
-        else:
-            located = rows.select(*keys.columns, _FILE_PATH)
-            rows = self._take_out_files(table, located.join(keys, keys.columns, "left_semi"))
-        changed = change(rows.join(keys, keys.columns, "left_semi"))
-        kept = rows.join(keys, keys.columns, "left_anti")
-        self.append(table, kept.unionByName(changed, allowMissingColumns=True))
-
-    def compact(self, table: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that many appends and edits leave behind."""
-        if self._tables[table]["paths"]:
-            small = self[table].where(F.col("_metadata.file_size") < small_bytes).select(_FILE_PATH)
-            self.append(table, self._take_out_files(table, small).hint("rebalance"))
+        entry, schema = self._tables[table], self._edit_schema(table)
+        if entry.get("key", key) != key:
+            raise ValueError(f"{table} is being edited by the key {', '.join(entry['key'])}")
+        edits = [*entry.get("edits", []), self.database.new_folder(table)]
+        rows = rows.withColumn(_KEY_ONLY, F.lit(False))
+        if removed is not None:
+            gone = removed.select(*key, F.lit(True).alias(_KEY_ONLY))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        align(rows.withColumn(_EDIT, F.lit(len(edits))), schema).write.parquet(edits[-1])
+        entry.update(key=key, edits=edits)
+        return self._read(schema, edits[-1:]).where(~F.col(_KEY_ONLY)).drop(_EDIT, _KEY_ONLY)
+
+    def edit(
+        self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """`put` the `change` of the rows that have one of `keys`, which may add and drop rows."""
+        changed = change(self[table].join(keys, keys.columns, "left_semi"))
+        return self.put(table, changed, keys.columns, removed=keys)
+
+    def fold(self, table: str) -> None:
+        """Write a table out whole, so that readers no longer resolve its edits."""
+        self.replace(table, self[table])
 
     def commit(self) -> None:
         """Publish all changes at once. Raises `FileExistsError` if another writer was first."""
-        manifest = json.dumps({"tables": self._tables, "counters": self.counters})
-        self.database.files.create_text(self.database.manifest_path(self.version + 1), manifest)
+        manifest = {"tables": self._tables, "counters": self.counters, "namespace": self.namespace}
+        path = self.database.manifest_path(self.version + 1)
+        self.database.files.create_text(path, json.dumps(manifest))
         self.version += 1
 
-    def _take_out_files(self, table: str, located: DataFrame) -> DataFrame:
-        """Leave the files that `located` names out of the table, and return their rows."""
-        uris = located.select("file_path").distinct().collect()
-        taken = {urlsplit(uri).path: unquote(uri) for (uri,) in uris}
-        if taken:
-            self._tables[table]["paths"] = [
-                unquote(uri) for uri in self[table].inputFiles() if urlsplit(uri).path not in taken
-            ]
-        return self._read(table, list(taken.values()))
+
+def _parquet(paths: list[str]) -> str:
+    """Several folders as one table of a FROM clause."""
+    parent = commonprefix(paths).rpartition("/")[0]
+    pattern = f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in paths)}}}"
+    return f"parquet.`{pattern.replace('`', '``')}`"

@@ -5,56 +5,140 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
 
-from caremart.jobs.edits import edit_table, record_fresh_changes
+from caremart.jobs.edits import APPLIED_CHANGES, edit_table, last_applied, record_fresh_changes
+from caremart.jobs.steps import step
+from caremart.jobs.warehouse import CONSTRAINTS, STREAM_TABLES
+from caremart.operators import constraints
 from caremart.operators.frames import total, union_all
-from caremart.operators.merge import FIRST_CHANGE, LAST_CHANGE, collapse_repeats, upsert_in_order
-from caremart.plans.changes import logged_upserts, new_rows, of_table
-from caremart.plans.star import REFRESHED_FACT_COLUMNS, as_facts, refresh_charges
-from caremart.schemas import APPOINTMENTS, FACTS, INVOICES, Tables
+from caremart.operators.joins import flagged, lookup, narrowed, optional, required
+from caremart.operators.merge import unseen
+from caremart.plans.changes import ROW_KEY, logged_upserts, new_rows, of_table
+from caremart.plans.star import (
+    REFRESHED_FACT_COLUMNS,
+    as_facts,
+    mark_dangling,
+    refresh_charges,
+    refresh_facts,
+    with_calendar,
+)
+from caremart.schemas import APPOINTMENTS, DIM_DATE, DIMENSIONS, FACTS, INVOICES, Tables
 from caremart.session import concurrently
 from caremart.sources.database import Database, Transaction
+from caremart.sources.scratch import Scratch
 from caremart.streaming.feeds import maintain
 
-DOCTOR_CHARGES = "doctor_charges"
+DOCTOR_CHARGES, STREAMED_CHANGES, QUARANTINED_CHANGES = STREAM_TABLES
 INVOICE_TOTALS = "doctor_invoice_totals"
 
+_FROZEN_COLUMNS = [name for name in FACTS.columns[1:] if name not in REFRESHED_FACT_COLUMNS]
+
 
 def seed_facts(source: Tables, live: Database) -> None:
-    """Store the facts of a refresh, and each doctor's charges, for the stream to start from."""
-    with live.transaction() as tables:
-        charges = tables.replace(DOCTOR_CHARGES, refresh_charges(source))
-        facts = as_facts(source["cita"], source["ficha_consulta"], charges)
-        tables.create(FACTS.name, FACTS.schema)
-        # In files of neighbouring keys, changes to recent appointments rewrite few of them.
-        tables.append(FACTS.name, facts.select(FACTS.columns).repartitionByRange(FACTS.key))
-        for column in (FIRST_CHANGE, LAST_CHANGE):
-            tables.add_column(FACTS.name, column, LongType())
+    """Give a database without facts those of a refresh. One that has facts is left alone."""
+    if FACTS.name not in live.snapshot():
+        with live.transaction() as tables:
+            tables.append(FACTS.name, refresh_facts(source))
 
 
 def start_fact_upserts(
     changes: DataFrame, source: Tables, live: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Merge appointment changes into the facts of `seed_facts`, by the rules of a refresh.
+    """Merge appointment changes into a warehouse, or into `seed_facts`, by the rules of a refresh.
+
+    `source` must be the tables that `live` was last loaded or refreshed from. A stored fact
+    takes only the columns that a refresh changes, and deletes are ignored. In a warehouse a new
+    fact brings its date along, or is held in `quarantined_fact_changes` if its patient or doctor
+    is missing, and each batch's references are checked before it is published.
 
-    Deletes are ignored, and the doctors' charges stay as seeded. Each fact remembers its first
-    and last change, so late and repeated deliveries come out as if all had arrived in order.
+    Late and repeated deliveries come out as if all had arrived once and in order. Stop the
+    stream for a refresh, and start it again with the refreshed source.
     """
 
     def merge(tables: Transaction, appointments: DataFrame) -> None:
-        facts = as_facts(appointments, source["ficha_consulta"], tables[DOCTOR_CHARGES])
-        versions = facts.select(*FACTS.columns, "cambio_id")
-        incoming = collapse_repeats(versions, FACTS.key, "cambio_id", REFRESHED_FACT_COLUMNS)
-        tables.edit(
-            FACTS.name,
-            appointments.select(F.col("id_cita").alias(FACTS.key)).distinct(),
-            lambda stored: upsert_in_order(stored, incoming, FACTS.key, REFRESHED_FACT_COLUMNS),
-        )
+        with Scratch(tables.spark, "facts") as scratch, step("merge streamed facts"):
+            batch = _record_versions(tables, _newer_than(source, appointments), source, scratch)
+            keys = batch.select(FACTS.key).distinct()
+            history = tables[STREAMED_CHANGES].join(keys, FACTS.key, "left_semi")
+            outcomes = scratch.keep(_outcomes(history))
+            written = tables.put(FACTS.name, _merged(tables[FACTS.name], outcomes), [FACTS.key])
+            if _is_warehouse(tables):
+                _quarantine(tables, history, outcomes)
+                _add_dates_and_check(tables, written)
 
     return maintain(logged_upserts(changes, APPOINTMENTS), live, "fact_upserts", merge, every)
 
 
+def _is_warehouse(tables: Tables) -> bool:
+    return all(spec.name in tables for spec in DIMENSIONS)
+
+
+def _newer_than(source: Tables, appointments: DataFrame) -> DataFrame:
+    """Leave out the changes that the source, and so the last refresh, is already past."""
+    if APPLIED_CHANGES not in source:
+        return appointments
+    applied = last_applied(of_table(source[APPLIED_CHANGES], APPOINTMENTS))
+    applied = applied.select(F.col(ROW_KEY).alias(APPOINTMENTS.key), "last_cambio_id")
+    is_newer = F.coalesce(F.col("cambio_id") > F.col("last_cambio_id"), F.lit(True))
+    return lookup(appointments, optional(applied, APPOINTMENTS.key)).where(is_newer)
+
+
+def _record_versions(
+    tables: Transaction, appointments: DataFrame, source: Tables, scratch: Scratch
+) -> DataFrame:
+    """Append each change as a fact, noting if it is `dangling` and if its key `was_stored`."""
+    if DOCTOR_CHARGES not in tables:
+        tables.append(DOCTOR_CHARGES, refresh_charges(source))
+    facts = as_facts(appointments, source["ficha_consulta"], tables[DOCTOR_CHARGES])
+    facts = scratch.keep(facts.select(*FACTS.columns, "cambio_id"))
+    stored = narrowed(tables[FACTS.name].select(FACTS.key), facts, FACTS.key)
+    if _is_warehouse(tables):
+        facts = mark_dangling(facts, tables)
+    else:
+        facts = facts.withColumn("dangling", F.lit(False))
+    return tables.append(STREAMED_CHANGES, lookup(facts, flagged(stored, FACTS.key, "was_stored")))
+
+
+def _outcomes(history: DataFrame) -> DataFrame:
+    """Per key its `latest` values and, if the stream brought it, the change that `inserted` it."""
+    is_own = F.bool_or(F.col("was_stored").isNull())
+    first_sound = F.min(F.when(~F.col("dangling"), F.struct("cambio_id", *_FROZEN_COLUMNS)))
+    return history.groupBy(FACTS.key).agg(
+        is_own.alias("is_own"),
+        F.when(is_own, first_sound).alias("inserted"),
+        F.max_by(F.struct(*REFRESHED_FACT_COLUMNS), "cambio_id").alias("latest"),
+    )
+
+
+def _merged(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    stored = facts.select(FACTS.key, F.struct(*_FROZEN_COLUMNS).alias("stored"))
+    frozen = F.coalesce(F.col("inserted").dropFields("cambio_id"), "stored")
+    merged = outcomes.join(narrowed(stored, outcomes, FACTS.key), FACTS.key, "left")
+    return (
+        merged.withColumn("frozen", frozen)
+        .dropna(subset="frozen")
+        .select(FACTS.key, "frozen.*", "latest.*")
+    )
+
+
+def _quarantine(tables: Transaction, history: DataFrame, outcomes: DataFrame) -> None:
+    """Hold the changes that came before any could insert their key; a late one may free them."""
+    own = outcomes.where("is_own")
+    is_early = F.coalesce(F.col("cambio_id") < F.col("inserted.cambio_id"), F.lit(True))
+    held = lookup(history.where("dangling"), required(own, FACTS.key)).where(is_early)
+    held = held.select(*FACTS.columns, "cambio_id").distinct()
+    tables.ensure(QUARANTINED_CHANGES, held.schema)
+    tables.put(QUARANTINED_CHANGES, held, [FACTS.key], removed=own)
+
+
+def _add_dates_and_check(tables: Transaction, written: DataFrame) -> None:
+    """All other facts were checked when they were published, and no dimension row has gone."""
+    days = unseen(tables[DIM_DATE.name], written.select(DIM_DATE.key).distinct(), [DIM_DATE.key])
+    tables.append(DIM_DATE.name, with_calendar(days))
+    used = {spec.name: narrowed(tables[spec.name], written, spec.key) for spec in DIMENSIONS}
+    constraints.enforce({**used, FACTS.name: written}, CONSTRAINTS)
+
+
 def seed_invoice_totals(operational: Database) -> None:
     """Store each doctor's number of invoices and their sum, for the stream to start from."""
     with operational.transaction() as tables:

@@ -1,19 +1,18 @@
 """Reading an inbox as a stream, and committing each batch to a database exactly once."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caremart.jobs.views import update_catalog
 from caremart.schemas import TableSpec
-from caremart.session import overridden
 from caremart.sources.database import Database, Transaction
 from caremart.sources.files import FileSystem
 from caremart.sources.scratch import Scratch
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """Stream the deliveries in `inbox`: folders of Parquet files, each moved in whole."""
@@ -32,18 +31,19 @@ def maintain(
 
     It polls at the interval `every`, or without one stops when it has caught up. Started
     again under the same `name`, it resumes. The batch's number is published with its
-    changes, so a batch that Spark repeats after a crash isn't applied twice.
+    changes, so a batch that Spark repeats after a crash isn't applied twice. If the database
+    has a catalog namespace, that follows each batch.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(database.spark, name) as scratch:
-            # Stateful operators must run exactly once per batch, even for one that is skipped.
-            rows = scratch.keep(batch)
-            tables = database.begin()
-            if number > tables.counters.get(name, -1):
-                apply_batch(tables, rows)
-                tables.counters[name] = number
-                tables.commit()
+        tables = database.begin()
+        if number > tables.counters.get(name, -1):
+            with Scratch(database.spark, name) as scratch:
+                apply_batch(tables, scratch.keep(batch))
+            tables.counters[name] = number
+            tables.commit()
+        if tables.namespace:
+            update_catalog(tables)
 
     return (
         stream.writeStream.foreachBatch(on_batch)
@@ -59,11 +59,13 @@ def replay(
     start: Callable[[DataFrame], StreamingQuery],
     order: Column,
     deliveries: int = 3,
+    inbox: str | None = None,
 ) -> None:
     """Feed a stored backlog to a streaming job in about equal deliveries, in ascending `order`.
 
     `start` must give a query that stops when it has caught up. It is started anew for each
-    delivery, and so resumes from its checkpoint every time.
+    delivery, and so resumes from its checkpoint every time. To go on with another backlog
+    later, give both the same `inbox`; by default a temporary one is used.
     """
     spark = rows.sparkSession
     placed = rows.withColumn("_place", order)
@@ -71,20 +73,15 @@ def replay(
     cuts = placed.agg(F.percentile_approx("_place", shares)).first()[0] or []
     # The cuts are only estimates, so the first and last delivery are open-ended.
     delivery = sum(((F.col("_place") > cut).cast("int") for cut in cuts[1:]), F.lit(0))
-    # Spark never coalesces state, and each partition of it costs files in every batch.
-    cores = spark.sparkContext.defaultParallelism
-    state_partitions = min(int(spark.conf.get(_STATE_PARTITIONS)), cores)
 
     with Scratch(spark, "replay") as scratch:
-        backlog, inbox = scratch.path("backlog"), scratch.path("inbox")
+        backlog, inbox = scratch.path("backlog"), inbox or scratch.path("inbox")
         files = FileSystem(spark, inbox)
         numbered = placed.select(*spec.columns, delivery.alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(backlog)
         folders = [f"{backlog}/delivery={number}" for number in range(deliveries)]
         if not cuts:
             rows.write.parquet(folders[0])
-        for number, folder in enumerate(filter(files.exists, folders)):
-            files.move(folder, f"{inbox}/{number}")
-            with overridden(spark, _STATE_PARTITIONS, str(state_partitions)):
-                query = start(read_inbox(spark, inbox, spec))
-            query.awaitTermination()
+        for folder in filter(files.exists, folders):
+            files.move(folder, f"{inbox}/{uuid4().hex}")
+            start(read_inbox(spark, inbox, spec)).awaitTermination()

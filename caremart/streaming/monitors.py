@@ -1,8 +1,7 @@
 """Live monitors of the change log and the registration queue.
 
-By default no row is too late, so state is kept for ever; the recommended RocksDB store
-keeps it off the heap. Where deliveries are known to come within some time, `max_delay`
-lets Spark forget older state.
+No row is ever too late. What a monitor must remember lies in stored tables that are published
+with its results, so the streams themselves keep no state that could grow.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,89 +11,121 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.functions.dates import HOUR_MICROS, MINUTE_MICROS, period_number
 from caremart.functions.fields import rut_key
 from caremart.functions.status import CANCELLED, status_is, warehouse_status
-from caremart.operators.merge import ACTION, upsert
+from caremart.operators.joins import pair_up
+from caremart.operators.merge import unseen
 from caremart.plans.changes import DELETE, INSERT, UPDATE, of_table, operation_is
 from caremart.schemas import APPOINTMENTS
 from caremart.sources.database import Database, Transaction
+from caremart.sources.scratch import Scratch
 from caremart.streaming.feeds import maintain
 
 HOURLY_CHANGES = "hourly_status_changes"
 QUICK_CANCELLATIONS = "quick_cancellations"
 REGISTRATION_BURSTS = "registration_bursts"
 
+# The changes that the first two monitors have already taken in.
+COUNTED_CHANGES = "counted_changes"
+WATCHED_CHANGES = "watched_changes"
+
 CANCELLATION_HOURS = 48
 BURST_GAP_MICROS = 30 * MINUTE_MICROS
 
 
-def _once_each(changes: DataFrame, max_delay: str | None) -> DataFrame:
-    """Drop repeated deliveries. Copies share their time, which lets a watermark expire them."""
-    timed = changes.withWatermark("ocurrido_en", max_delay) if max_delay else changes
-    return timed.dropDuplicates(["cambio_id", "ocurrido_en"])
+def _take_in_once(tables: Transaction, table: str, changes: DataFrame) -> DataFrame:
+    """Append to `table`, and return, the changes that it does not hold yet.
+
+    Changes are stored nearly in order, so the batch's range of numbers skips most of the files.
+    """
+    tables.ensure(table, changes.schema)
+    low, high = changes.agg(F.min("cambio_id"), F.max("cambio_id")).first()
+    near = tables[table].where(F.col("cambio_id").between(low, high))
+    return tables.append(table, unseen(near, changes.distinct(), ["cambio_id"]))
 
 
 def start_hourly_changes(
-    changes: DataFrame, database: Database, every: str | None = None, max_delay: str | None = None
+    changes: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Count appointment inserts and updates per UTC hour and resulting warehouse status."""
     keys = ["hour_start", "estado"]
-    counts = (
-        _once_each(of_table(changes, APPOINTMENTS).where(~operation_is(DELETE)), max_delay)
-        .groupBy(F.window("ocurrido_en", "1 hour"), warehouse_status("estado").alias("estado"))
-        .agg(F.count("*").alias("changes"), F.count_if(operation_is(INSERT)).alias("inserts"))
-        .select(F.col("window.start").alias("hour_start"), "estado", "changes", "inserts")
+    hour = F.timestamp_micros(period_number("ocurrido_en", HOUR_MICROS) * HOUR_MICROS)
+    counted = of_table(changes, APPOINTMENTS).where(~operation_is(DELETE)).select(
+        "cambio_id",
+        hour.alias("hour_start"),
+        warehouse_status("estado").alias("estado"),
+        operation_is(INSERT).cast("bigint").alias("inserts"),
     )
 
-    def store(tables: Transaction, changed: DataFrame) -> None:
-        tables.ensure(HOURLY_CHANGES, changed.schema)
+    def store(tables: Transaction, batch: DataFrame) -> None:
+        fresh = _take_in_once(tables, COUNTED_CHANGES, batch)
+        fresh = fresh.select(*keys, F.lit(1).cast("bigint").alias("changes"), "inserts")
+        sums = [F.sum(name).alias(name) for name in ("changes", "inserts")]
+        tables.ensure(HOURLY_CHANGES, fresh.schema)
         tables.edit(
             HOURLY_CHANGES,
-            changed.select(keys),
-            lambda stored: upsert(stored, changed, keys).drop(ACTION),
+            fresh.select(keys).distinct(),
+            lambda stored: stored.unionByName(fresh).groupBy(keys).agg(*sums),
         )
 
-    return maintain(counts, database, HOURLY_CHANGES, store, every, output_mode="update")
+    return maintain(counted, database, HOURLY_CHANGES, store, every)
 
 
 def start_quick_cancellations(
-    changes: DataFrame, database: Database, every: str | None = None, max_delay: str | None = None
+    changes: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Pair each booking with the cancellations that follow it within 48 hours.
 
-    Either may be delivered first. The streams meet on the appointment and a 48-hour slot,
-    so a much-changed appointment is spread over slots and only near changes are compared.
+    Either may be delivered first: a pair is written by the batch that completes it.
+    """
+    is_watched = operation_is(INSERT) | (operation_is(UPDATE) & status_is(CANCELLED))
+    keyed = of_table(changes, APPOINTMENTS).dropna(subset="id_cita")
+    watched = keyed.where(is_watched).select(
+        "cambio_id", "id_cita", "id_doctor", "ocurrido_en", operation_is(INSERT).alias("is_booking")
+    )
+
+    def store(tables: Transaction, batch: DataFrame) -> None:
+        tables.ensure(WATCHED_CHANGES, batch.schema)
+        earlier = tables[WATCHED_CHANGES]
+        fresh = _take_in_once(tables, WATCHED_CHANGES, batch)
+        earlier = earlier.join(fresh.select("id_cita").distinct(), "id_cita", "left_semi")
+        involved = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
+            earlier.withColumn("is_fresh", F.lit(False))
+        )
+        with Scratch(tables.spark, "cancellations") as scratch:
+            tables.append(QUICK_CANCELLATIONS, _new_pairs(scratch.keep(involved), scratch))
+
+    return maintain(watched, database, QUICK_CANCELLATIONS, store, every)
+
+
+def _new_pairs(changes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The quick cancellations of which at least one side `is_fresh`.
+
+    The sides meet on the appointment and a 48-hour slot, so only near changes are compared,
+    and a crowded slot is cut into tiles. An earlier booking only meets fresh cancellations.
     """
     span = CANCELLATION_HOURS * HOUR_MICROS
     slot = period_number("ocurrido_en", span)
-    keyed = of_table(changes, APPOINTMENTS).where(F.col("id_cita").isNotNull())
-    bookings = _once_each(keyed.where(operation_is(INSERT)), max_delay).select(
-        F.col("cambio_id").alias("booking_id"),
-        "id_cita",
-        "id_doctor",
-        F.col("ocurrido_en").alias("booked_at"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    partners = F.when(F.col("is_fresh"), F.lit([True, False])).otherwise(F.lit([True]))
+    bookings = (
+        changes.where("is_booking")
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .withColumn("is_fresh", F.explode(partners))
+        .withColumnsRenamed({"cambio_id": "booking_id", "ocurrido_en": "booked_at"})
     )
-    cancelling = keyed.where(operation_is(UPDATE) & status_is(CANCELLED))
-    cancellations = _once_each(cancelling, max_delay).select(
+    cancellations = changes.where(~F.col("is_booking")).select(
         F.col("cambio_id").alias("cancellation_id"),
-        F.col("id_cita").alias("cancelled_cita"),
         F.col("ocurrido_en").alias("cancelled_at"),
-        slot.alias("cancelled_slot"),
-    )
-    soon_after = F.expr(
-        "id_cita = cancelled_cita AND slot = cancelled_slot AND cancelled_at >= booked_at"
-        f" AND cancelled_at <= booked_at + INTERVAL {CANCELLATION_HOURS + 1} HOURS"
-        # The interval lets Spark expire state, but can be an hour off where clocks change.
-        f" AND unix_micros(cancelled_at) - unix_micros(booked_at) <= {span}"
+        "id_cita",
+        slot.alias("slot"),
+        "is_fresh",
     )
-    pairs = bookings.join(cancellations, soon_after).select(
-        "booking_id", "cancellation_id", "id_cita", "id_doctor", "booked_at", "cancelled_at"
+    return (
+        pair_up(bookings, cancellations, "id_cita", "slot", "is_fresh", scratch=scratch)
+        .where((F.unix_micros("cancelled_at") - F.unix_micros("booked_at")).between(0, span))
+        .select(
+            "booking_id", "cancellation_id", "id_cita", "id_doctor", "booked_at", "cancelled_at"
+        )
     )
 
-    def store(tables: Transaction, found: DataFrame) -> None:
-        tables.append(QUICK_CANCELLATIONS, found)
-
-    return maintain(pairs, database, QUICK_CANCELLATIONS, store, every)
-
 
 def start_registration_bursts(
     forms: DataFrame, database: Database, every: str | None = None

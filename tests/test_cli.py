@@ -17,12 +17,13 @@ def test_from_export_to_sql_and_on_to_a_relational_database(spark, tmp_path, cap
 
     for command in (
         ["bootstrap", export, operational],
-        ["load", operational, warehouse],
+        ["load", operational, warehouse, "--namespace", "clinic"],
         ["apply-changes", f"{export}/cambios.parquet", operational],
         ["refresh", operational, warehouse, "--patients", forms, "--csv"],
-        ["compact", warehouse],
-        ["unused", warehouse],
-        ["sql", warehouse, "SELECT rut FROM dim_paciente WHERE paciente_id = 8"],
+        ["insert", f"{export}/cambios.parquet", operational],
+        ["merge-patients", operational, warehouse],
+        ["fold", warehouse],
+        ["sql", warehouse, "SELECT rut FROM clinic.dim_paciente WHERE paciente_id = 8"],
         ["sql", warehouse, "SELECT sum(ingresos_generados) FROM resumen_eficiencia_medica"],
     ):
         assert main(command) == 0

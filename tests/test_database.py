@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from caremart.jobs.edits import fold_edits
 from caremart.operators.frames import literal_rows
 from caremart.sources.database import Database
 from caremart.sources.scratch import Scratch, shared_folder
@@ -66,32 +67,39 @@ def test_a_new_column_reads_as_null_in_files_that_are_left_as_written(spark, dat
     assert set(old_files) < set(stored.inputFiles())
 
 
-def test_an_edit_of_a_large_table_rewrites_only_the_files_it_hits(spark, database, no_broadcast):
+def test_an_edit_writes_only_its_own_rows_however_their_keys_are_scattered(spark, database):
     with database.transaction() as tables:
-        rows = spark.range(40, numPartitions=4).withColumn("value", F.lit(0))
-        old_files = tables.append("t", rows).inputFiles()
+        rows = spark.range(4000, numPartitions=4).withColumn("value", F.lit(0))
+        old_files = set(tables.append("t", rows).inputFiles())
     for _ in range(2):
         with database.transaction() as tables:
-            tables.edit("t", spark.range(3), lambda hit: hit.withColumn("value", hit.value + 1))
+            keys = spark.range(0, 4000, 1000)
+            tables.edit("t", keys, lambda hit: hit.withColumn("value", hit.value + 1))
     stored = database.snapshot()["t"]
-    assert sorted_rows(stored) == [(key, 2 if key < 3 else 0) for key in range(40)]
-    assert len(set(old_files) & set(stored.inputFiles())) == 3
+    assert sorted_rows(stored) == [(key, 0 if key % 1000 else 2) for key in range(4000)]
+    assert old_files < set(stored.inputFiles())
+    written = spark.read.parquet(f"{database.root}/data/t", recursiveFileLookup=True)
+    assert written.count() <= 4000 + 2 * 8
 
 
-def test_compaction_merges_small_files_and_their_folders_fall_out_of_use(spark, database):
-    with database.transaction() as tables:
-        (large,) = tables.append("t", spark.range(100, 9000, numPartitions=1)).inputFiles()
-        for start in (0, 50):
-            tables.append("t", spark.range(start, start + 50, numPartitions=3))
+def test_removed_keys_can_return_and_folding_changes_no_row(spark, database):
+    def rows(*pairs):
+        return literal_rows(spark, pairs, "id int, name string")
+
     with database.transaction() as tables:
-        tables.compact("t", small_bytes=5000)
-    assert sorted_rows(tables["t"]) == [(key,) for key in range(9000)]
-    assert len(tables["t"].inputFiles()) == 2 and large in tables["t"].inputFiles()
+        tables.append("t", rows((1, "old"), (2, "old"), (3, "old"), (4, "old")))
+        tables.put("t", rows((1, None)), ["id"], removed=rows((2, None), (3, None)))
+        tables.append("t", rows((2, "back")))
+        with pytest.raises(ValueError, match="by the key id"):
+            tables.put("t", rows(), ["name"])
+    expected = [(1, None), (2, "back"), (4, "old")]
+    assert sorted_rows(tables["t"]) == sorted_rows(
+        spark.sql(tables.select_statement("t"))
+    ) == expected
 
-    assert database.unused_folders(versions=2) == []
-    unused = [Path(folder).name for folder in database.unused_folders()]
-    assert len(unused) == 2
-    assert not any(name in file for name in unused for file in tables["t"].inputFiles())
+    fold_edits(database)
+    assert not database.snapshot().is_edited("t")
+    assert sorted_rows(database.snapshot()["t"]) == expected
 
 
 def test_rows_are_split_between_two_tables(spark, database):
@@ -107,14 +115,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(urlsplit(shared_folder(spark)).path)
     with Scratch(spark, "test") as scratch:
         own = Path(urlsplit(scratch.path("")).path)
-        assert scratch.keep(spark.range(3)).count() == 3
-        assert own.parent == shared and own.is_dir()
+        spent, needed = scratch.keep(spark.range(2)), scratch.keep(spark.range(3))
+        scratch.release(spent)
+        assert own.parent == shared and len(list(own.iterdir())) == 1 and needed.count() == 3
     assert shared.is_dir() and not own.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"

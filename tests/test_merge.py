@@ -3,7 +3,7 @@ import random
 import pytest
 
 from caremart.operators.frames import literal_rows
-from caremart.operators.merge import collapse_repeats, unseen, upsert, upsert_in_order
+from caremart.operators.merge import collapse_repeats, unseen, upsert
 from tests.compare import sorted_rows
 
 SCHEMA = "key bigint, kept string, moving string"
@@ -41,7 +41,7 @@ def test_insert_ignore_leaves_stored_rows_alone(stored, incoming):
     assert sorted_rows(unseen(stored, incoming, ["key"])) == [(4, None, None)]
 
 
-def test_shuffled_and_repeated_batches_equal_applying_the_rows_one_by_one(spark):
+def test_a_shuffled_and_repeated_batch_equals_applying_its_rows_one_by_one(spark):
     chance = random.Random(2)
     start = {key: ("stored", "stored") for key in range(10)}
     log = [(chance.randrange(5, 25), f"k{n}", chance.choice([f"m{n}", None]), n) for n in range(80)]
@@ -49,11 +49,7 @@ def test_shuffled_and_repeated_batches_equal_applying_the_rows_one_by_one(spark)
     for key, kept, moving, _ in log:
         expected[key] = (expected.get(key, [kept])[0], moving)
 
-    deliveries = chance.sample(log * 2, len(log) * 2)
-    table = [(key, *row, None, None) for key, row in start.items()]
-    for part in range(4):
-        batch = literal_rows(spark, deliveries[part::4], f"{SCHEMA}, change bigint")
-        rows = literal_rows(spark, table, f"{SCHEMA}, first_change bigint, last_change bigint")
-        collapsed = collapse_repeats(batch, "key", "change", ["moving"])
-        table = sorted_rows(upsert_in_order(rows, collapsed, "key", ["moving"]))
-    assert {key: (kept, moving) for key, kept, moving, *_ in table} == expected
+    batch = literal_rows(spark, chance.sample(log * 2, len(log) * 2), f"{SCHEMA}, change bigint")
+    rows = literal_rows(spark, [(key, *row) for key, row in start.items()], SCHEMA)
+    merged = upsert(rows, collapse_repeats(batch, "key", "change", ["moving"]), ["key"], ["moving"])
+    assert {key: (kept, moving) for key, kept, moving, _ in sorted_rows(merged)} == expected

@@ -7,6 +7,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caremart.jobs import warehouse
+from caremart.jobs.edits import apply_changes
+from caremart.operators import constraints
 from caremart.schemas import CHANGES, PATIENT_FORMS
 from caremart.sources.database import Transaction
 from caremart.streaming import facts, monitors
@@ -102,13 +105,49 @@ def test_a_late_form_joins_two_bursts(deliver, database):
 
 
 @pytest.mark.parametrize(
-    "start", [monitors.start_hourly_changes, monitors.start_quick_cancellations]
+    ("start", "table", "rows"),
+    [
+        (monitors.start_hourly_changes, monitors.HOURLY_CHANGES, 3),
+        (monitors.start_quick_cancellations, monitors.QUICK_CANCELLATIONS, 1),
+    ],
 )
-def test_a_known_delay_lets_every_operator_forget_old_state(deliver, database, start):
-    hours = [*range(20), 1000, 1001]
-    rows = [change(n, "IU"[n % 2], hours=n, id_cita=n // 2, estado="cancelada") for n in hours]
-    query = deliver(partial(start, database=database, max_delay="1 day"), rows)
-    # Only the last two changes may be left; the join holds a booking in two slots.
-    assert all(operator.numRowsTotal <= 3 for operator in query.lastProgress.stateOperators)
-    (stored,) = database.snapshot().values()
-    assert stored.count() == (22 if start is monitors.start_hourly_changes else 11)
+def test_a_change_months_late_counts_though_no_state_is_kept(deliver, database, start, table, rows):
+    start = partial(start, database=database)
+    deliver(start, [change(1, "I", id_cita=5), change(9, "I", hours=5000, id_cita=6)])
+    query = deliver(start, [change(2, "U", hours=1, id_cita=5, estado="cancelada")])
+    assert database.snapshot()[table].count() == rows
+    assert not query.lastProgress.stateOperators
+
+
+def test_streaming_keeps_a_loaded_warehouse_whole_across_a_refresh(
+    spark, deliver, operational, database
+):
+    source = operational(**small_clinic())
+    warehouse.initial_load(source.snapshot(), database)
+
+    def visit(number, key, doctor):
+        columns = {"id_cita": key, "id_doctor": doctor, "id_ficha_consulta": 2}
+        return change(number, "U", fecha=20250100 + number, motivo=f"change {number}", **columns)
+
+    def stream(*changes):
+        facts.seed_facts(source.snapshot(), database)
+        deliver(partial(facts.start_fact_upserts, source=source.snapshot(), live=database), changes)
+        tables = database.snapshot()
+        published = spark.table(f"{tables.namespace}.hechos_citas").where("cita_id IN (1, 8)")
+        held = [row.cambio_id for row in tables[facts.QUARANTINED_CHANGES].collect()]
+        return (
+            sorted_rows(published.select("cita_id", "doctor_id", "ficha_id", "fecha_id", "motivo")),
+            held,
+        )
+
+    stored = (1, 1, 1, 20240501, "change 3")
+    assert stream(visit(3, 1, doctor=99), visit(5, 8, doctor=99)) == ([stored], [5])
+    # The late change inserts the fact, and so turns the one that was held into an update.
+    inserted = (8, 2, None, 20250104, "change 5")
+    assert stream(visit(4, 8, doctor=2)) == ([stored, inserted], [])
+
+    log = [visit(3, 1, doctor=99), change(6, "D", id_cita=8)]
+    apply_changes(source, spark.createDataFrame(log, CHANGES.schema))
+    warehouse.refresh(source.snapshot(), database)
+    assert stream(visit(2, 1, doctor=3), visit(4, 8, doctor=2)) == ([stored, inserted], [])
+    constraints.enforce(database.snapshot(), warehouse.CONSTRAINTS)

@@ -1,10 +1,15 @@
 import json
+import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from caremart.jobs import warehouse
+from caremart.jobs.merges import MERGED_PATIENTS, merge_patients
 from caremart.jobs.steps import StepFailed
+from caremart.jobs.views import REPORT_VIEWS
 from caremart.operators.constraints import IntegrityError
+from caremart.plans import reports
 from caremart.plans.star import Star
 from caremart.schemas import OPERATIONAL, WAREHOUSE
 from tests.compare import rows_of, sorted_rows
@@ -36,8 +41,37 @@ def test_a_refresh_moves_four_columns_of_a_fact_and_deletes_nothing(spark, expor
         ("dim_tiempo", 2, 2, 0, 0, 0, 9),
         ("hechos_citas", 2, 1, 1, 0, 0, 8),
     ]
-    cancelled = "SELECT sum(total_citas) FROM resumen_eficiencia_medica WHERE estado = 'cancelada'"
-    assert rows_of(spark.sql(cancelled)) == [(2,)]
+    view = spark.newSession().table(f"{tables.namespace}.resumen_eficiencia_medica")
+    assert rows_of(view.where("estado = 'cancelada'").selectExpr("sum(total_citas)")) == [(2,)]
+
+
+def test_the_views_are_the_reports_over_the_stored_dates(spark, export, database):
+    clinic = small_clinic()
+    spellings = ["한의학", unicodedata.normalize("NFD", "한의학"), "Urología", "UROLOGIA"]
+    clinic["doctores"] = [
+        (key, spellings[key - 1], person) for key, _, person in clinic["doctores"]
+    ]
+    warehouse.initial_load(export(**clinic), database, namespace="spellings")
+    tables, reader = database.begin(), spark.newSession()
+    summary, efficiency = (f"spellings.{view}" for view in REPORT_VIEWS)
+    assert sorted_rows(reader.table(summary)) == sorted_rows(reports.appointment_summary(tables))
+    assert rows_of(reader.table(efficiency)) == rows_of(reports.medical_efficiency(tables))
+
+    tables.replace("dim_tiempo", tables["dim_tiempo"].withColumn("nombre_mes", F.lit("Mayo")))
+    warehouse.publish(tables)
+    assert {row.nombre_mes for row in reader.table(summary).collect()} == {"Mayo"}
+
+
+def test_merging_patients_twice_changes_nothing_more(operational, database):
+    clinic = small_clinic()
+    clinic["paciente"][4] = (5, clinic["paciente"][1][1], None, None, 10)
+    source = operational(**clinic)
+    warehouse.initial_load(source.snapshot(), database)
+    for _ in range(2):
+        merge_patients(source, database)
+        assert rows_of(source.snapshot()[MERGED_PATIENTS]) == [(5, 2)]
+        facts = database.snapshot()["hechos_citas"].select("paciente_id")
+        assert [key for (key,) in sorted_rows(facts)] == [1, 2, 2, 3, 4, 6, 7]
 
 
 def test_a_fact_waits_in_quarantine_until_its_doctor_is_known(export, database):
