@@ -6,11 +6,14 @@ words, and an empty table passes through as an empty one. The folder supplies th
 and the benchmark.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import bpe, decontamination, secret_scan, simhash, toxicity
 from caremart.llm.corpus import Corpus
+from caremart.session import build_session
 from caremart.sources.scratch import Scratch
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.close()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and tokenize a corpus.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the kept documents and their tokens")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
