@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caremart.llm.batches import strings, text_of, utf8_of, with_results
 from caremart.llm.bm25 import Bm25Index
 from caremart.llm.words import Characters, Words, covered, whole_windows, window_hashes
+from caremart.sources.scratch import Scratch
 
 _LEAKS = (
     "leaks array<struct<item_id: long, score: double, question_overlap: double, "
@@ -72,7 +73,7 @@ def find_leaks(
     id, and of equally good passages the first is reported.
 
     One index holds about `index_bytes` of items. A larger benchmark is spread over several
-    indexes, each with its own term statistics, and documents pass them all in one scan.
+    indexes, each with its own term statistics, which the documents pass one after another.
 
     Null and empty texts, and all texts against an empty benchmark, have no leaks. Null parts
     of an item are empty, and a repeated item counts once. Repeated documents get equal results.
@@ -86,7 +87,14 @@ def find_leaks(
     rows = docs.select(
         F.struct("*").alias("row"), utf8_of().alias("text"), F.array().alias("found")
     )
+    kept = None
     for number in range(indexes):
+        if number:
+            # Finishing each pass before the next keeps just one index in memory at a time.
+            spent, kept = kept, Scratch(docs.sparkSession, "leaks")
+            rows = kept.keep(rows)
+            if spent:
+                spent.close()
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
         finder = LeakFinder(share.collect(), rules)
         rows = with_results(rows, F.col("text"), finder.measure, _LEAKS)
