@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from caremart.llm.batches import bounded_sample, strings, text_of, utf8_of, with_results
 from caremart.llm.crf import ChainModel
-from caremart.llm.html_blocks import parse
+from caremart.llm.html_features import describe
 from caremart.llm.html_layouts import starter_page
 from caremart.sources.scratch import Scratch
 
 MAX_TRAINING_PAGES, MAX_TRAINING_PAGE_BYTES = 200, 2**19
-STARTER_PAGES = 400
+STARTER_PAGES = 800
 
 # Training cuts longer pages into chains of this many blocks; decoding never does.
 TRAINING_CHAIN = 100
 
 BLOCK_SEPARATOR = "\n\n"
 
+_DOUBTFUL = ("in:box_led_by", "odd:div")
+
 
 def train(
     labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, starter_pages: int = STARTER_PAGES
@@ -35,8 +37,8 @@ def train(
     examples = bounded_sample(usable, "html", max_pages).collect()
     chains, labels = [], []
     for html, text in [*examples, *map(starter_page, range(starter_pages))]:
-        blocks, features = parse(html)
-        marks = _align([block.text for block in blocks], features, text)
+        blocks, features = describe(html)
+        marks = _align(blocks, features, text)
         for start in range(0, len(blocks), TRAINING_CHAIN):
             chains.append(features[start : start + TRAINING_CHAIN])
             labels.append(marks[start : start + TRAINING_CHAIN])
@@ -46,13 +48,16 @@ def train(
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
     """Labelled pages (`html`, `text`) for a crawl that has none, from up to `max_pages` of its own.
 
-    A page labels itself if it has an <article> or <main> element: its text is what lies in there
-    outside menus, adverts, comments and the like. Any other page gets a null `text`.
+    A page labels itself if one <article> holds its headline or is its only one: its text is what
+    lies in there outside menus, adverts, comments and the like. Any other page, and one with an
+    unnamed box in its article that may be a comment or an advert, gets a null `text`.
     """
 
     def marked_text(html: str) -> str | None:
-        kept = [block.text for block, names in zip(*parse(html)) if _is_marked(names)]
-        return BLOCK_SEPARATOR.join(kept) or None
+        marked = [(block, names) for block, names in zip(*describe(html)) if _is_marked(names)]
+        if marked and not any(name.startswith(_DOUBTFUL) for _, names in marked for name in names):
+            return BLOCK_SEPARATOR.join(block for block, _ in marked)
+        return None
 
     def measure(pages: pa.Array) -> dict[str, list]:
         return {"text": [marked_text(html) for html in strings(pages)]}
@@ -75,8 +80,8 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """
 
     def extract(html: str) -> tuple[str, int, int, int]:
-        blocks, features = parse(html)
-        kept = [block.text for block, label in zip(blocks, model.viterbi(features)) if label]
+        blocks, features = describe(html)
+        kept = [block for block, label in zip(blocks, model.viterbi(features)) if label]
         text = BLOCK_SEPARATOR.join(kept)
         return text, len(text), len(blocks), len(kept)
 
@@ -92,8 +97,8 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def _is_marked(names: list[str]) -> bool:
-    inside = "under:article" in names or "under:main" in names
-    return inside and "nearest:article" in names and not {"in:boilerplate", "links:3"} & set(names)
+    excluded = {"in:boilerplate", "in:other_article", "links:3"}
+    return {"in:lead_article", "nearest:article"}.issubset(names) and excluded.isdisjoint(names)
 
 
 def _align(blocks: list[str], features: list[list[str]], text: str) -> list[int]:

@@ -1,4 +1,4 @@
-"""Cutting a page into the leaf blocks of its DOM, and describing each block by named features."""
+"""Cutting a page into the leaf blocks of its DOM."""
 
 import re
 from collections import Counter
@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from caremart.llm.crf import EDGE
-
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -76,19 +74,15 @@ _SCOPE = 32
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A DOM element, with totals over the blocks below it."""
+    """A DOM element. `parent` is the nearest block-level element above it."""
 
     tag: str
     parent: "Element | None" = None
     region: str | None = None
+    classes: str = ""
     unread: bool = False
     linked: bool = False
-    # The nearest block-level element above an inline one.
-    container: "Element | None" = None
-    # Characters outside links: in all blocks below, and in those of the element and its children.
-    prose: int = 0
-    own_prose: int = 0
-    has_headline: bool = False
+    inline: bool = False
 
 
 class Block(NamedTuple):
@@ -101,11 +95,11 @@ class Block(NamedTuple):
     region: str | None
 
 
-def parse(html: str) -> tuple[list[Block], list[list[str]]]:
-    """A page's visible blocks in order, and the features of each."""
+def parse(html: str) -> tuple[list[Block], list[Element]]:
+    """A page's visible blocks, and its block-level elements from the root on, in page order."""
     parser = _BlockParser()
     parser.read(html)
-    return parser.blocks, _features(parser.blocks, parser.elements)
+    return parser.blocks, parser.elements
 
 
 class _BlockParser:
@@ -163,30 +157,28 @@ class _BlockParser:
             self._after_break = self._after_break and data.isspace()
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        hidden = (
-            "hidden" in attributes
-            or ("style" in attributes and _INVISIBLE.search(attributes["style"]))
-        )
+        above, inline = self._open[-1], tag not in BLOCK_TAGS
+        # Attributes of the whole page say nothing about its parts, and scripts undo any hiding.
+        attributes = {} if tag in ("html", "body") else attributes
+        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         element = Element(
             tag,
-            parent.container or parent,
-            None if tag in ("html", "body") else _region(tag, attributes),
-            parent.unread or tag in UNREAD_TAGS or (bool(hidden) and tag not in ("html", "body")),
-            parent.linked or (tag == "a" and "href" in attributes),
+            parent=above.parent if above.inline else above,
+            region=_region(tag, attributes) or (above.region if inline and above.inline else None),
+            classes=attributes.get("class", ""),
+            unread=above.unread or hidden or tag in UNREAD_TAGS,
+            linked=above.linked or (tag == "a" and "href" in attributes),
+            inline=inline,
         )
-        if tag in BLOCK_TAGS:
+        if not inline:
             self.elements.append(element)
-        else:
-            element.container = element.parent
-            element.region = element.region or (parent.region if parent.container else None)
         self._open.append(element)
         self._open_tags[tag] += 1
 
     def _close_element(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        if not element.container and not element.unread:
+        if not element.inline and not element.unread:
             self._end_block()
         return element.tag
 
@@ -203,11 +195,11 @@ class _BlockParser:
             return
         sizes = [(size, element) for data, element in pieces if (size := len(data.strip()))]
         linked = sum([size for size, element in sizes if element.linked])
-        regions = {element.region if element.container else None for _, element in sizes}
+        regions = {element.region if element.inline else None for _, element in sizes}
         first = sizes[0][1]
         share = linked / sum([size for size, _ in sizes])
         region = regions.pop() if len(regions) == 1 else None
-        self.blocks.append(Block(text, first.container or first, share, region))
+        self.blocks.append(Block(text, first.parent if first.inline else first, share, region))
 
 
 def _region(tag: str, attributes: dict[str, str]) -> str | None:
@@ -217,88 +209,3 @@ def _region(tag: str, attributes: dict[str, str]) -> str | None:
     words = [tag, *_CLASS_WORDS.findall(_MODIFIERS.sub("", " ".join(names)[:200]))]
     found = {_REGION_OF.get(word.lower()) for word in words}
     return next((region for region in REGION_WORDS if region in found), None)
-
-
-class _Ancestry(NamedTuple):
-    """What the elements from the root down to one element say about it."""
-
-    names: frozenset[str] = frozenset()
-    nearest: str | None = None
-    depth: int = 0
-
-
-def _features(blocks: list[Block], elements: list[Element]) -> list[list[str]]:
-    ancestries = _ancestries(blocks, elements)
-    marked = any("in:article" in ancestries[block.element].names for block in blocks)
-    described, previous, place = [], None, "before_headline"
-    for block in blocks:
-        text, element = block.text, block.element
-        names, nearest, depth = ancestries[element]
-        nearest = block.region or nearest
-        place = "after_headline" if element.tag == "h1" else place
-        if previous is None:
-            edge = "first"
-        elif element.parent is previous.parent:
-            edge = "twin" if element.tag == previous.tag else "sibling"
-        else:
-            edge = f"step:{max(-2, min(2, depth - ancestries[previous].depth))}"
-        outside = "in:article" not in names
-        side = "boilerplate" if nearest not in ("article", None) else nearest
-        described.append(
-            [
-                *sorted(names),
-                "bias",
-                place,
-                f"tag:{element.tag}",
-                f"parent:{element.parent and element.parent.tag}",
-                f"nearest:{nearest}",
-                f"side:{side}:{marked=}:{outside=}",
-                f"headline:{nearest}:{outside}" if element.tag == "h1" else "body_text",
-                f"words:{min(7, text.count(' ').bit_length())}",
-                f"links:{round(3 * block.link_share)}",
-                f"ending:{'stop' if text[-1] in '.!?…。' else 'open'}",
-                f"sign:{'©' in text}",
-                EDGE + edge,
-            ]
-        )
-        previous = element
-    return described
-
-
-def _ancestries(blocks: list[Block], elements: list[Element]) -> dict[Element, _Ancestry]:
-    root = elements[0]
-    for block in blocks:
-        prose = round(len(block.text) * (1 - block.link_share))
-        block.element.prose += prose
-        (block.element.parent or root).own_prose += prose
-        block.element.has_headline |= block.element.tag == "h1" and block.link_share < 0.5
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.has_headline |= element.has_headline
-    densest = max(elements, key=lambda element: element.own_prose)
-
-    # The headline's section is the smallest element that holds other text along with it.
-    headline = next(
-        (each for each in reversed(elements) if each.tag == "h1" and each.has_headline), None
-    )
-    section = headline
-    while section and section.parent and (
-        section.prose <= headline.prose or section.region == "header"
-    ):
-        section = section.parent
-
-    ancestries = {root: _Ancestry()}
-    for element in elements[1:]:
-        names, nearest, depth = ancestries[element.parent]
-        # A form or a "sidebar" layout around the headline and most text is only a wrapper.
-        wrapper = element.has_headline and element.prose > 0.8 * root.prose
-        region = None if wrapper and element.region != "article" else element.region
-        added = [f"under:{element.tag}"] if element.tag not in ("html", "body") else []
-        if region:
-            added += [f"in:{region}"] if region == "article" else [f"in:{region}", "in:boilerplate"]
-        if element is densest and element.tag != "body":
-            added.append("in:densest")
-        if element is section and element.tag != "body":
-            added.append("in:headline_section")
-        ancestries[element] = _Ancestry(names.union(added), region or nearest, depth + 1)
-    return ancestries

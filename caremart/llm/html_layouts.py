@@ -8,7 +8,8 @@ telling class names, meaningless class names, and layout tables.
 from collections.abc import Callable
 from random import Random
 
-STYLES = ("semantic", "semantic", "named", "named", "opaque", "table")
+STYLES = ("semantic", "semantic", "named", "named", "opaque", "opaque", "table")
+PARAGRAPH_FORMS = (*["<p>{}</p>"] * 5, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
 
 # For each part of a page, its semantic tag and the class names that sites give it.
 PARTS = {
@@ -36,15 +37,20 @@ class _Page:
     def __init__(self, random: Random):
         self._random, self._style = random, random.choice(STYLES)
         self._clutter = random.choice((0.05, 0.5, 0.5, 0.7))
+        self._plainness = random.choice((0, 0, 1))
+        self._paragraph_form = random.choice(PARAGRAPH_FORMS)
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
         top = self._some(self._header, self._menu, self._notice, self._advert)
-        middle = self._article() + self._some(self._advert, self._comments, self._form)
+        middle = self._article() + self._some(
+            self._advert, self._previews, self._comments, self._form
+        )
         if self._chance(0.4):
             middle = self._part("main", middle + self._some(self._sidebar, self._teaser))
         columns = [self._some(self._sidebar), middle, self._some(self._sidebar)]
         if self._style == "table":
+            columns = [self._aside(6), *columns, self._aside(30)]
             columns = ["<table><tr>", *(f"<td>{each}</td>" for each in columns), "</tr></table>"]
         body = top + "".join(columns) + self._some(
             self._teaser, self._footer, self._footer, self._notice
@@ -53,32 +59,37 @@ class _Page:
         return f"<html><title>{self._text(6)}</title><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
-        headline = self._main("h1", 12) if self._chance(0.9) else ""
-        if self._style != "opaque" and self._chance(0.3):
-            headline = self._part("header", headline + self._some(self._byline))
-        blocks = (self._passage() for _ in range(self._random.choice((1, 2, 4, 8, 14))))
-        body = self._main("span" if self._chance(0.15) else "p", 90) + "".join(blocks)
-        body = f"<div>{body}</div>" if self._chance(0.3) else body
-        marked = self._style in ("semantic", "named")
-        tail = (
-            self._some(self._byline, self._footer, self._comments)
-            if marked and self._chance(0.4)
-            else ""
-        )
-        if marked and self._chance(0.15):
-            return headline + self._part("article", body + tail)
-        return self._part(
-            self._random.choice(("article", "article", "main")), headline + body + tail
+        headline = (
+            self._main("h1" if self._chance(0.85) else "h2", 12) if self._chance(0.92) else ""
         )
+        if self._style != "opaque" and self._chance(0.25):
+            headline = self._part("header", headline + self._some(self._byline))
+        body = self._stretch()
+        if self._chance(0.15):
+            body = f"<div>{body}</div>{self._some(self._plug)}<div>{self._stretch()}</div>"
+        elif self._chance(0.25):
+            body = f"<div>{body}</div>"
+        if self._chance(0.4):
+            named = (self._byline, self._footer) if self._style in ("semantic", "named") else ()
+            body += self._some(*named, self._previews, self._comments)
+        if self._chance(0.12):
+            return f"<div>{headline}</div>{self._part('article', body)}"
+        return self._part(self._random.choice(("article", "article", "main")), headline + body)
+
+    def _stretch(self) -> str:
+        more = range(self._random.choice((0, 1, 2, 4, 8, 14)))
+        return self._paragraph() + "".join(self._passage() for _ in more)
+
+    def _paragraph(self) -> str:
+        return self._paragraph_form.format(self._main("span", 90))
 
     def _passage(self) -> str:
-        draw = self._random.random()
+        draw = self._random.random() + self._plainness
         if draw < 0.1 and self._style in ("semantic", "named"):
-            return self._random.choice(
-                (self._advert, self._sidebar, self._form, self._menu, self._notice)
-            )()
+            parts = self._advert, self._sidebar, self._form, self._menu, self._notice
+            return self._random.choice(parts)()
         if draw < 0.14:
-            return self._links()
+            return self._links() if self._chance(0.4) else self._plug()
         if draw < 0.2:
             heading = self._main(self._random.choice(("h2", "h3")), 8)
             return f"<section>{heading}{self._main('p', 90)}</section>"
@@ -87,9 +98,10 @@ class _Page:
                 (("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("blockquote", "p"))
             )
             return f"<{outer}>{self._main(inner, 20)}{self._main(inner, 20)}</{outer}>"
-        return self._main(
-            self._random.choice(("h2", "pre", "blockquote", "div")) if draw < 0.42 else "p", 90
-        )
+        if draw < 0.42:
+            tag = self._random.choice(("h2", "h3", "pre", "blockquote"))
+            return self._main(tag, 8 if tag.startswith("h") else 90)
+        return self._paragraph()
 
     def _main(self, tag: str, most_words: int) -> str:
         self.main_blocks.append(text := self._text(most_words))
@@ -111,23 +123,29 @@ class _Page:
         return self._part("menu", self._links())
 
     def _sidebar(self) -> str:
-        preview = self._part(
-            "article", f'<h3><a href="/next">{self._text(8)}</a></h3>{self._aside(30)}'
+        contents = self._links(), self._links() + self._aside(50), self._aside(60), self._previews()
+        heading = f"<h3>{self._text(3)}</h3>" * self._chance(0.6)
+        return self._part("sidebar", heading + self._random.choice(contents))
+
+    def _previews(self) -> str:
+        tag = "article" if self._style == "semantic" else "div"
+        previews = (
+            f'<{tag}><h3><a href="/next">{self._text(8)}</a></h3>{self._aside(30)}</{tag}>'
+            for _ in range(self._random.randint(1, 3))
         )
-        content = self._random.choice(
-            (self._links(), self._links() + self._aside(50), self._aside(60), preview)
-        )
-        return self._part("sidebar", f"<h3>{self._text(3)}</h3>" * self._chance(0.6) + content)
+        return f"<div>{''.join(previews)}</div>"
 
     def _comments(self) -> str:
         tag = self._random.choice(("div", "li", "article" if self._style == "semantic" else "div"))
-        comments = (
-            f"<{tag}>{f'<b>{self._text(2)}</b>' * self._chance(0.8)}<p>{self._text(70)}</p></{tag}>"
-            for _ in range(self._random.randint(1, 5))
-        )
-        return self._part(
-            "comments", f"<h2>{self._text(2)}</h2>" * self._chance(0.6) + "".join(comments)
-        )
+        author = self._random.choice(("<b>{0}</b>", "<div>{0}</div>", "<h4>{0}</h4>"))
+        form = f"<{tag}>{author}<p>{{1}}</p></{tag}>" if self._chance(0.75) else "<p>{1}</p>"
+        count = self._random.randint(1, 5)
+        comments = "".join(form.format(self._text(3), self._text(70)) for _ in range(count))
+        return self._part("comments", f"<h3>{self._text(3)}</h3>" * self._chance(0.6) + comments)
+
+    def _plug(self) -> str:
+        lead = self._text(12) * self._chance(0.5)
+        return f'<div class="x">{lead} <a href="/offer">{self._text(6)}</a></div>'
 
     def _footer(self) -> str:
         return self._part(
@@ -162,7 +180,7 @@ class _Page:
         tag, names = PARTS[part]
         if self._style == "semantic" and tag:
             return f"<{tag}>{content}</{tag}>"
-        telling = self._style in ("semantic", "named") or self._chance(0.2)
+        telling = self._chance(0.85 if self._style in ("semantic", "named") else 0.1)
         name = self._random.choice(names.split()) if telling else f"x{self._random.randrange(99)}"
         return f'<div class="{name}">{content}</div>'
 

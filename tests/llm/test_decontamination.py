@@ -97,10 +97,8 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, items, op
         planted("Is it so? Yes"): [],
         prose(5000, "clean"): [],
     }
-    found = find_leaks(documents(spark, cases).coalesce(2), items, **options).select(
-        "leaks.item_id"
-    )
-    assert [ids for (ids,) in rows_of(found)] == list(cases.values())
+    found = find_leaks(documents(spark, cases).coalesce(2), items, **options)
+    assert dict(rows_of(found.select("doc_id", "leaks.item_id"))) == dict(enumerate(cases.values()))
 
 
 def test_a_leak_tells_question_from_answer_and_where_it_stands(spark, items):

@@ -33,6 +33,10 @@ LAYOUTS = {
         <div class=d4><div><b>Ada</b><p>{OTHER}</p></div></div><div>&copy; 2031 Site</div>""",
     "table in a form": f"""<form><table><tr><td colspan=2>Site name<tr><td>{LINKS}<td>{STORY}
         <tr><td>&copy; 2031 Site</table></form>""",
+    "unnamed comments": f"""<nav>{LINKS}</nav><main><article>{STORY}</article>
+        <section><article><h4>Ada</h4><p>{OTHER}</p></article></section></main>""",
+    "previews": f"""<article>{STORY}</article>
+        <div><article><h3><a href=/next>Next</a></h3><p>{OTHER}</p></article></div>""",
     "bare": STORY,
 }
 
