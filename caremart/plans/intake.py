@@ -97,15 +97,19 @@ def _failure(name: str) -> Column:
     return F.when(fails, name)
 
 
-def _check_patients(forms: DataFrame, source: Tables) -> tuple[DataFrame, DataFrame]:
+def _check_patients(
+    forms: DataFrame, source: Tables, scratch: Scratch | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The cleaned forms with their comma-joined `failures`, and the `seq` of those to accept."""
     failures = F.concat_ws(",", *map(_failure, PATIENT_FIELDS))
-    checked = clean_patient_forms(forms).withColumn("failures", failures)
+    checked = reusable(clean_patient_forms(forms).withColumn("failures", failures), scratch)
     taken = source["paciente"].select(F.upper("rut").alias("claim"))
     return checked, _first_claims(checked, F.upper("rut"), taken)
 
 
-def _check_appointments(forms: DataFrame, source: Tables) -> tuple[DataFrame, DataFrame]:
+def _check_appointments(
+    forms: DataFrame, source: Tables, scratch: Scratch | None = None
+) -> tuple[DataFrame, DataFrame]:
     """As `_check_patients`. An unknown patient or doctor is listed in that field's place."""
     failures = {name: _failure(name) for name in APPOINTMENT_FIELDS}
     for name, whom in (("id_paciente", "patient"), ("id_doctor", "doctor")):
@@ -115,6 +119,7 @@ def _check_appointments(forms: DataFrame, source: Tables) -> tuple[DataFrame, Da
         flagged(source["paciente"], "id_paciente", "has_patient"),
         flagged(source["doctores"], "id_doctor", "has_doctor"),
     ).withColumn("failures", F.concat_ws(",", *failures.values()))
+    checked = reusable(checked, scratch)
     taken = source["cita"].select(F.col("id_cita").alias("claim"))
     return checked, _first_claims(checked, F.col("id_cita"), taken)
 
@@ -166,7 +171,7 @@ def judge_patients(forms: DataFrame, source: Tables, scratch: Scratch) -> DataFr
         "id_paciente": highest_key(source["paciente"], "id_paciente") + F.col("place"),
         **{name: F.col(name) for name in PATIENT_FIELDS},
     }
-    return _decisions(*_check_patients(_as_typed(forms), source), values, scratch)
+    return _decisions(*_check_patients(_as_typed(forms), source, scratch), values, scratch)
 
 
 def judge_appointments(forms: DataFrame, source: Tables, scratch: Scratch) -> DataFrame:
@@ -180,7 +185,7 @@ def judge_appointments(forms: DataFrame, source: Tables, scratch: Scratch) -> Da
         "id_ficha_consulta": new_record,
         **{name: F.col(name) for name in APPOINTMENT_FIELDS},
     }
-    return _decisions(*_check_appointments(_as_typed(forms), source), values, scratch)
+    return _decisions(*_check_appointments(_as_typed(forms), source, scratch), values, scratch)
 
 
 def daily_outcomes(

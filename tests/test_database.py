@@ -93,9 +93,8 @@ def test_removed_keys_can_return_and_folding_changes_no_row(spark, database):
         with pytest.raises(ValueError, match="by the key id"):
             tables.put("t", rows(), ["name"])
     expected = [(1, None), (2, "back"), (4, "old")]
-    assert sorted_rows(tables["t"]) == sorted_rows(
-        spark.sql(tables.select_statement("t"))
-    ) == expected
+    assert sorted_rows(tables["t"]) == expected
+    assert sorted_rows(spark.sql(tables.select_statement("t"))) == expected
 
     fold_edits(database)
     assert not database.snapshot().is_edited("t")
