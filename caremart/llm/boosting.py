@@ -51,9 +51,8 @@ class BoostedTrees:
                     for each in (slopes, curves)
                 )
                 whole = slope[..., -1:], curve[..., -1:]
-                gains = _worth(slope, curve) + _worth(
-                    whole[0] - slope, whole[1] - curve
-                ) - _worth(*whole)
+                right = _worth(whole[0] - slope, whole[1] - curve)
+                gains = _worth(slope, curve) + right - _worth(*whole)
                 # A split after the last bin sends every row left, and so leaves the node whole.
                 gains[..., -1] = min_gain
                 feature, last_bin = np.divmod(gains.reshape(size, -1).argmax(axis=1), BINS)

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two labels and named binary features.
 
-Every feature of a position has a weight for each pair (previous label, label), so a feature can
-speak for a label or, like "same parent as the block before", for staying with one.
+A state feature speaks for a position's own label. An edge feature, such as "same parent as the
+block before", has a weight for each pair (previous label, label).
 """
 
 from collections.abc import Sequence
@@ -25,9 +25,11 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, chains: Sequence[Chain], labels: Sequence[
-            Sequence[int]
-        ], steps: int = 60, ridge: float = 1.0
+        cls,
+        chains: Sequence[Chain],
+        labels: Sequence[Sequence[int]],
+        steps: int = 60,
+        ridge: float = 1.0,
     ) -> "ChainModel":
         """Maximise the conditional likelihood with an L2 penalty, by full-batch Adam."""
         names = sorted({name for chain in chains for position in chain for name in position})

@@ -99,9 +99,8 @@ def find_leaks(
         finder = LeakFinder(share.collect(), rules)
         rows = with_results(rows, F.col("text"), finder.measure, _LEAKS)
         rows = rows.withColumn("found", F.concat("found", "leaks"))
-    return rows.select(
-        F.col("row").withField("leaks", F.sort_array("found")).alias("row")
-    ).select("row.*")
+    with_leaks = F.col("row").withField("leaks", F.sort_array("found"))
+    return rows.select(with_leaks.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -166,9 +165,8 @@ class LeakFinder:
         text_start = words.bounds[words.owners[places]]
         own = places - (places - text_start) % rules.piece_terms
         passages = np.concatenate((own, np.maximum(own - rules.piece_terms, text_start)))
-        for start, piece, score in self._index.search_all(
-            passages, np.tile(terms, 2), rules.min_score
-        ):
+        hits = self._index.search_all(passages, np.tile(terms, 2), rules.min_score)
+        for start, piece, score in hits:
             yield words.owners[start], start, self._item_of_piece[piece], score
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple | None:
@@ -184,9 +182,8 @@ class LeakFinder:
             return part.sum() >= max(rules.min_covered_words, rules.min_overlap * len(part))
 
         def copied() -> bool:
-            return np.isin(
-                *(window_hashes(each, rules.verbatim_words) for each in (own, passage))
-            ).any()
+            own_runs, runs = (window_hashes(each, rules.verbatim_words) for each in (own, passage))
+            return np.isin(own_runs, runs).any()
 
         if not (shared.all() or any(map(leaked, (shared, *parts))) or copied()):
             return None

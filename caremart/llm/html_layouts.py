@@ -43,18 +43,16 @@ class _Page:
 
     def html(self) -> str:
         top = self._some(self._header, self._menu, self._notice, self._advert)
-        middle = self._article() + self._some(
-            self._advert, self._previews, self._comments, self._form
-        )
+        middle = self._article()
+        middle += self._some(self._advert, self._previews, self._comments, self._form)
         if self._chance(0.4):
             middle = self._part("main", middle + self._some(self._sidebar, self._teaser))
         columns = [self._some(self._sidebar), middle, self._some(self._sidebar)]
         if self._style == "table":
             columns = [self._aside(6), *columns, self._aside(30)]
             columns = ["<table><tr>", *(f"<td>{each}</td>" for each in columns), "</tr></table>"]
-        body = top + "".join(columns) + self._some(
-            self._teaser, self._footer, self._footer, self._notice
-        )
+        bottom = self._some(self._teaser, self._footer, self._footer, self._notice)
+        body = top + "".join(columns) + bottom
         wrapper = self._random.choice(("{}", "{}", '<div id="page">{}</div>', "<form>{}</form>"))
         return f"<html><title>{self._text(6)}</title><body>{wrapper.format(body)}</body></html>"
 

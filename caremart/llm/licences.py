@@ -32,9 +32,9 @@ HEADER_CUES = (
 
 
 def scan_licences(
-    files: DataFrame, templates: Sequence[
-        tuple[str, str]
-    ] = TEMPLATES, min_cosine: float = MIN_COSINE
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = MIN_COSINE,
 ) -> DataFrame:
     """The `licence` of each row of (`doc_id`, `path`, `text`), by (licence, text) `templates`.
 

@@ -118,6 +118,9 @@ def features(texts: list[str], listed: Lexicon, learned: Lexicon) -> np.ndarray:
     n_abusive, n_aimed = in_words(abusive), in_words(abusive & near[places])
 
     letter, codes = kinds >= _LOWER, characters.codes
+    n_letters = n_chars - in_characters(~letter)
+    look_alike = letter[:-2] & (kinds[1:-1] == _LOOK_ALIKE) & letter[2:]
+    stretched = letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
     single = words.ends - words.starts == 1
     spelled_out = single[2:] & single[1:-1] & single[:-2] & (words.owners[2:] == words.owners[:-2])
     per_word = 1 / np.maximum(n_words, 1)
@@ -130,18 +133,12 @@ def features(texts: list[str], listed: Lexicon, learned: Lexicon) -> np.ndarray:
         **{f"{name}_density": in_words(flags) * per_word for name, flags in lists.items()},
         "aimed_words": n_aimed,
         "aimed_share": n_aimed / np.maximum(n_abusive, 1),
-        "capital_share": in_characters(kinds == _UPPER) / np.maximum(
-            n_chars - in_characters(~letter), 1
-        ),
+        "capital_share": in_characters(kinds == _UPPER) / np.maximum(n_letters, 1),
         "exclamation_rate": in_characters(kinds == _EXCLAMATION) / n_chars,
         "punctuation_rate": in_characters(kinds == _PUNCTUATION) / n_chars,
-        "look_alike_rate": in_characters(
-            letter[:-2] & (kinds[1:-1] == _LOOK_ALIKE) & letter[2:]
-        ) * per_word,
+        "look_alike_rate": in_characters(look_alike) * per_word,
         "masked_rate": in_characters(letter[:-1] & (kinds[1:] == _MASK)) * per_word,
-        "stretched_rate": in_characters(
-            letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
-        ) * per_word,
+        "stretched_rate": in_characters(stretched) * per_word,
         "spelled_out_rate": in_words(spelled_out) * per_word,
         "log_words": np.log1p(n_words),
     }

@@ -25,15 +25,11 @@ QUESTION, ANSWER = prose(30, "question"), prose(12, "answer")
 
 def plain_scores(entries, query):
     holders = Counter(term for entry in entries for term in set(entry))
+    rarity = {term: log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
     mean = sum(map(len, entries)) / len(entries)
     for entry in entries:
         damping = K1 * (1 - B + B * len(entry) / mean)
-        weights = {
-            term: log(
-                1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5)
-            ) * n / (n + damping)
-            for term, n in Counter(entry).items()
-        }
+        weights = {term: rarity[term] * n / (n + damping) for term, n in Counter(entry).items()}
         yield sum(weights.get(term, 0) for term in query) / sum(weights.values())
 
 

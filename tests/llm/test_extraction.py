@@ -129,9 +129,8 @@ def test_own_labels_teach_what_the_starter_pages_do_not(spark):
     labelled = literal_rows(
         spark, [*map(page, range(40)), (None, "x"), ("x", None)], "html string, text string"
     )
-    assert extracted(
-        spark, extraction.train(labelled, starter_pages=20), [page(99)[0]]
-    ) == ["Text 99"]
+    model = extraction.train(labelled, starter_pages=20)
+    assert extracted(spark, model, [page(99)[0]]) == ["Text 99"]
 
 
 def test_pages_are_labelled_by_their_markup_only_where_it_is_explicit(spark):

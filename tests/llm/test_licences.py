@@ -54,9 +54,8 @@ def test_cosines_equal_those_of_dense_vectors(spark):
 
 def test_headers_are_recognised_anywhere_and_mere_mentions_are_not(spark):
     def commented(text):
-        return "".join(
-            f"# {line}\n" for line in f"Copyright 2031 Ada Quill\n{text}".split("\n")
-        ) + "\nx = 1"
+        lines = f"Copyright 2031 Ada Quill\n{text}".split("\n")
+        return "".join(f"# {line}\n" for line in lines) + "\nx = 1"
 
     cases = {commented(text): licence for licence, text in LONGEST.items()} | {
         f"{prose(100_000)}\nReleased under the MIT Licence.\n{prose(50)}": "MIT",
