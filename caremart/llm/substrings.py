@@ -31,7 +31,7 @@ from caremart.llm.words import covered, group_starts, runs, scramble, whole_wind
 
 _PARCELS = "target long, sender long, parcel binary"
 _RESULT = (
-    "doc_id long, text string, n_words long, n_removed long, "
+    "identity long, doc_id long, text string, n_words long, n_removed long, "
     "repeats array<struct<start: long, end: long>>"
 )
 
@@ -57,11 +57,23 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2**23)
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), utf8_of().alias("text"))
-    size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 1
-    steps = _Steps(window, ceil(size / shard_bytes))
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.buckets))
-    shards = texts.withColumn("shard", shard).groupBy("shard")
-
+    texts = texts.withColumn("identity", F.xxhash64("doc_id", "text"))
+    sizes = texts.groupBy("identity").agg(F.sum(F.length("text") + 16).alias("size"))
+    # At most one identity per shard can fill a shard by itself.
+    filling = F.collect_list(F.when(F.col("size") > shard_bytes, F.col("identity")))
+    size, crowded = sizes.agg(F.sum("size"), filling).first()
+
+    # Rows that are equal in id and text would all land in one shard, so one stands in for a crowd.
+    is_crowded = F.col("identity").isin(crowded)
+    crowds = texts.where(is_crowded)
+    steps = _Steps(window, ceil((size or 1) / shard_bytes))
+    cut = _cut_shards(texts.where(~is_crowded).union(crowds.distinct()), steps)
+    copies = crowds.select("identity").join(cut.where(is_crowded), "identity")
+    return cut.where(~is_crowded).unionByName(copies).drop("identity")
+
+
+def _cut_shards(texts: DataFrame, steps: "_Steps") -> DataFrame:
+    shards = texts.withColumn("shard", F.pmod("identity", F.lit(steps.buckets))).groupBy("shard")
     probes = shards.applyInArrow(lambda shard: steps.probe(shard), _PARCELS)
     hits = probes.groupBy("target").applyInArrow(lambda bucket: steps.look_up(bucket), _PARCELS)
     answered = shards.cogroup(hits.groupBy("target"))
@@ -125,11 +137,11 @@ class _Steps:
         shard = _in_order(shard)
         _, (starts,) = _open(replies, 1)
         results = self._cut_texts(shard["text"].to_pylist(), np.sort(starts.view(np.int64)))
-        text, n_words, n_removed, repeats = zip(*results)
+        *columns, repeats = zip(*results)
         spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
         return pa.table(
-            [shard["doc_id"], text, n_words, n_removed, pa.array(repeats, spans)],
-            ["doc_id", "text", "n_words", "n_removed", "repeats"],
+            [shard["identity"], shard["doc_id"], *columns, pa.array(repeats, spans)],
+            ["identity", "doc_id", "text", "n_words", "n_removed", "repeats"],
         )
 
     def _cut_texts(self, texts: list[bytes], starts: np.ndarray) -> Iterator[tuple]:

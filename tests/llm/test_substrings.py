@@ -52,6 +52,12 @@ def test_odd_long_and_repeated_rows_and_ids(spark):
     assert_exact(spark, rows, shard_bytes=300_000)
 
 
+def test_a_crowd_of_identical_rows_is_cut_once_and_returned_in_full(spark):
+    shared = prose(20, 1)
+    rows = [(1, shared), *[(2, f"{shared} {prose(30, 2)}")] * 200, (3, prose(30, 2))]
+    assert_exact(spark, [*rows, *[(None, None)] * 300], shard_bytes=2000)
+
+
 def test_overlapping_windows_join_into_maximal_repeats(spark):
     first, second = prose(30, 1), prose(13, 2)
     cut = remove_repeats(documents(spark, [first, second, f"x {first} y z {second}"]))
