@@ -153,14 +153,9 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     classes = F.array(*counts.values(), F.col("n_chars") - F.col("word_chars"), before)
 
     n_words = F.col("n_words")
-    rows = rows.withColumns(
-        {
-            "n_repeat_words": _repeated_words(F.col("tokens")).cast("long"),
-            "hits": F.transform(
-                "common", lambda word: n_words - F.size(F.array_remove("tokens", word))
-            ),
-        }
-    )
+    rows = rows.withColumn("hashes", F.transform("tokens", lambda word: F.xxhash64(word)))
+    rows = rows.withColumn("n_repeat_words", _repeated_words(F.col("hashes")).cast("long"))
+    rows = _with_hits(rows, rules.common_words)
     words = F.array_append("hits", F.aggregate("hits", n_words, lambda rest, hits: rest - hits))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return rows.select(
@@ -173,6 +168,25 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     )
 
 
+def _with_hits(rows: DataFrame, most: int) -> DataFrame:
+    """Add `hits`: how often each `common` word is among the word `hashes`.
+
+    Among sorted hashes that follows from a word's distance to both ends. Spark compiles those
+    searches, whereas it would interpret a lambda over all words for each common one.
+    """
+
+    def hits(word: Column) -> Column:
+        ends = sum(F.array_position(order, F.xxhash64(word)) for order in ("rising", "falling"))
+        return F.when(word.isNotNull(), F.pmod(-ends, F.col("n_words") + 2))
+
+    counts = F.array_compact(F.array(*(hits(F.get("common", place)) for place in range(most))))
+    return (
+        rows.withColumn("rising", F.sort_array("hashes"))
+        .withColumn("falling", F.reverse("rising"))
+        .withColumn("hits", F.when(F.col("common").isNotNull(), counts))
+    )
+
+
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     def mean(histogram: str, bins: int) -> Column:
         shares = F.array(*(F.avg(F.get(histogram, place)) for place in range(bins)))
