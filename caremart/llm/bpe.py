@@ -9,34 +9,24 @@ none is (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
 import json
 import os
 import re
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from pathlib import Path
 from struct import pack
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.batches import strings, utf8_of, with_results
+from caremart.llm.pieces import split_pieces
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The byte-level pre-tokenizer: merges never cross the pieces that this pattern cuts.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Letters and digits added after Unicode 16, which the `tokenizers` library does not know as such.
-NEWER_CHARACTERS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
-    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
-    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
-    1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
-
 # A task remembers this many encoded pieces, none longer than given, and as many token pairs.
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 500_000, 64
 
@@ -109,8 +99,22 @@ class _Memo(dict):
         return value
 
 
+class OffsetTable:
+    """Entries of different sizes, stored one after another."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self._values, self._sizes, self._starts = values, sizes, np.cumsum(sizes) - sizes
+
+    def gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some entries in a row, and where each entry's values begin and end."""
+        sizes = self._sizes.take(entries)
+        places = np.concatenate(([0], np.cumsum(sizes)))
+        shifts = np.repeat(self._starts.take(entries) - places[:-1], sizes)
+        return self._values.take(shifts + np.arange(places[-1])), places
+
+
 class Encoder:
-    """Turns text into token ids, packed as little-endian unsigned 32-bit integers."""
+    """Turns texts into token ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         tokens = vocabulary.tokens
@@ -124,40 +128,41 @@ class Encoder:
                 self._origins[result] = (rank, left, right)
                 self._pair_ranks[left, right] = rank
 
-        self._automaton = ahocorasick.Automaton()
-        for token in self._origins:
-            self._automaton.add_word(
-                tokens[token].decode("latin-1"), (token, len(tokens[token]) - 1)
-            )
+        # For each state of the automaton the longest token on the way to it, and for each token
+        # the next shorter one.
+        spelled = {tokens[token].decode("latin-1"): token for token in self._origins}
+        self._automaton, self._longest = ahocorasick.Automaton(), {"": None}
+        for spelling, token in spelled.items():
+            self._automaton.add_word(spelling, token)
+            for prefix in accumulate(spelling):
+                if prefix not in self._longest:
+                    self._longest[prefix] = spelled.get(prefix, self._longest[prefix[:-1]])
         self._automaton.make_automaton()
+        self._shorter = {token: self._longest[spelling[:-1]] for spelling, token in spelled.items()}
+        self._reach = max(self._lengths)
 
         self._compatible = _Memo(self._stay_apart)
         self._encoded = _Memo(self._encode_piece)
-        self._added = {text: pack("<I", token) for text, token in vocabulary.added.items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(
-            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
+        self._added = {text.encode(): token for text, token in vocabulary.added.items()}
+        longest_first = map(re.escape, sorted(vocabulary.added, key=len, reverse=True))
+        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text. Every distinct piece among them is encoded once."""
+        split = [self._around_added.split(text) for text in texts]
+        pieces, first_pieces = split_pieces(
+            [part for parts in split for part in parts],
+            whole=[place % 2 == 1 for parts in split for place in range(len(parts))],
         )
-        self._pieces = regex.compile(PIECES)
-        newer = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
-        self._maybe_newer = re.compile(f"[{newer[0]}-{newer[-1]}]")
-        self._older_pieces = regex.compile(
-            regex.sub(r"\\p\{.\}", rf"[\g<0>--[{newer}]]", PIECES), regex.V1
-        )
-
-    def encode(self, text: str) -> bytes:
-        # The two patterns agree on most alphabets, where the plain one is the faster.
-        pieces = (
-            self._older_pieces
-            if not text.isascii() and self._maybe_newer.search(text)
-            else self._pieces
-        )
-        return b"".join(
-            self._added.get(part) or b"".join(
-                map(self._encoded.__getitem__, pieces.findall(part, concurrent=False))
-            )
-            for part in self._around_added.split(text)
+        pieces = pieces.dictionary_encode()
+        packed = list(
+            map(self._encoded.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False))
         )
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        table = OffsetTable(np.frombuffer(b"".join(packed), "<i4"), sizes)
+        ids, places = table.gather(pieces.indices.to_numpy())
+        first_parts = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(places[first_pieces[first_parts]], ids)
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether no merge across the border of two tokens comes before those that make them.
@@ -178,23 +183,20 @@ class Encoder:
                 return True
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: bytes) -> bytes:
         """A prefix has just one compatible encoding, so no match is tried twice: linear time."""
-        data = piece.encode().decode("latin-1")
-        untried = [[] for _ in data]
-        for last, (token, reach) in self._automaton.iter(data):
-            untried[last - reach].append(token)
-
-        tokens, position, size = [], 0, len(data)
-        lengths, compatible = self._lengths, self._compatible
-        while position < size:
-            if not untried[position]:
-                position -= lengths[tokens.pop()]
-                continue
-            longest = untried[position].pop()
-            if not tokens or compatible[tokens[-1], longest]:
-                tokens.append(longest)
-                position += lengths[longest]
+        if piece in self._added:
+            return pack("<I", self._added[piece])
+        data, tokens, position = piece.decode("latin-1"), [], 0
+        lengths, compatible, walk = self._lengths, self._compatible, self._automaton.longest_prefix
+        while ahead := data[position : position + self._reach]:
+            token = self._longest[ahead[: walk(ahead)]]
+            while tokens and not compatible[tokens[-1], token]:
+                while (token := self._shorter[token]) is None:
+                    token = tokens.pop()
+                    position -= lengths[token]
+            tokens.append(token)
+            position += lengths[token]
         return pack(f"<{len(tokens)}I", *tokens)
 
 
@@ -209,31 +211,24 @@ class Codec:
         return Encoder(self._vocabulary)
 
     @cached_property
-    def _spellings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens in a row and where each begins; an empty one comes last."""
+    def _spellings(self) -> OffsetTable:
+        """The bytes of every token, and last an empty entry for unknown ids."""
         tokens = [*self._vocabulary.tokens, b""]
-        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+        sizes = np.array([len(token) for token in tokens])
+        return OffsetTable(np.frombuffer(b"".join(tokens), np.uint8), sizes)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        return [self._encoder.encode(text) for text in strings(texts)]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._encoder.encode(strings(texts))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
-        spellings, offsets = self._spellings
-        tokens = np.minimum(ids.flatten().to_numpy().view(np.uint32), len(offsets) - 2)
-        starts = offsets.take(tokens)
-        sizes = offsets[1:].take(tokens) - starts
-        places = np.concatenate(([0], np.cumsum(sizes)))
-        data = spellings.take(np.repeat(starts - places[:-1], sizes) + np.arange(places[-1]))
+        unknown = len(self._vocabulary.tokens)
+        tokens = np.minimum(ids.flatten().to_numpy().view(np.uint32), unknown)
+        data, places = self._spellings.gather(tokens)
         rows = ids.offsets.to_numpy()
         texts = np.split(data, places[rows[1:] - rows[0]])[:-1]
         return [text.tobytes().decode(errors="replace") for text in texts]
 
 
-def _unpacked(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `token_ids` of the whole `text`, and their number as `n_tokens`.
 
@@ -244,7 +239,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     codec = Codec(vocabulary)
 
     def measure(texts: pa.Array) -> dict[str, pa.Array]:
-        ids = _unpacked(codec.encode(texts))
+        ids = codec.encode(texts)
         return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
 
     return with_results(docs, utf8_of(), measure, "token_ids array<int>, n_tokens long")
@@ -269,7 +264,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     codec = Codec(vocabulary)
 
     def measure(texts: pa.Array) -> dict[str, list]:
-        packed = codec.encode(texts)
-        return {"packed_ids": packed, "decoded": codec.decode(_unpacked(packed))}
+        ids = codec.encode(texts)
+        packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
+        return {"packed_ids": packed, "decoded": codec.decode(ids)}
 
     return with_results(docs, utf8_of(), measure, "packed_ids binary, decoded string")

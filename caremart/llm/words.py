@@ -65,12 +65,12 @@ def group_starts(ordered: np.ndarray) -> np.ndarray:
 
 
 class Characters:
-    """The code points of some texts in a row, with a line break after each text."""
+    """The code points of some texts in a row, with `separator` after each text."""
 
-    def __init__(self, texts: Sequence[str]):
-        joined = "\n".join([*texts, ""])
+    def __init__(self, texts: Sequence[str], separator: str = "\n"):
+        joined = separator.join([*texts, ""])
         self.codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.intp)
-        self.bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.bounds = np.cumsum([0, *(len(text) + len(separator) for text in texts)])
         self._present = np.flatnonzero(np.bincount(self.codes))
 
     def mapped(self, rule: Callable[[str], int], dtype: type) -> np.ndarray:

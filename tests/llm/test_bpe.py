@@ -4,7 +4,6 @@ from itertools import pairwise
 from pathlib import Path
 from time import process_time
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +27,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def own(vocabulary):
     encoder = bpe.Encoder(vocabulary)
-    return lambda text: np.frombuffer(encoder.encode(text), "<u4").tolist()
+    return lambda text: encoder.encode(["'", text, "s"])[1].as_py()
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +36,7 @@ def library(folder):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-FRAGMENTS = [
-    "a", "aa", " ", "  ", "\n", "'s", "'LL", "0", "00", "=", "-", "é", "<|endoftext|>", "<|", "\x85"
-]
+FRAGMENTS = [*"a aa ' 's 'LL 'l l re 0 00 = - é <|endoftext|> <|".split(), " ", "  ", "\n", "\x85"]
 
 
 @settings(max_examples=400, deadline=None)
@@ -68,8 +65,8 @@ def test_backtracking_equals_replaying_any_merges(chance, text):
         while (left, right) in (pairs := list(pairwise(ids))):
             place = pairs.index((left, right))
             ids[place : place + 2] = [result]
-    encoded = bpe.Encoder(bpe.Vocabulary(tokens, merges, {})).encode(text)
-    assert np.frombuffer(encoded, "<u4").tolist() == ids
+    encoded = bpe.Encoder(bpe.Vocabulary(tokens, merges, {})).encode([text])
+    assert encoded.to_pylist() == [ids]
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "=", " ", "0"])

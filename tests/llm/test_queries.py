@@ -72,7 +72,7 @@ def test_digests_and_lists_have_their_stated_forms(spark, sample, tmp_path):
         (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans),
         (2, 0, 0, 0, nothing, ""),
     ]
-    ids = bpe.Encoder(bpe.Vocabulary.load()).encode(text)
+    ids = bpe.Encoder(bpe.Vocabulary.load()).encode([text]).flatten().to_numpy().tobytes()
     assert sorted_rows(queries.token_round_trip(spark, folder)) == [
         (1, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()),
         (2, 0, nothing, nothing),
