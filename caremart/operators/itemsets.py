@@ -48,10 +48,11 @@ def frequent_sets(
             .agg(F.sum("baskets").alias("baskets"))
             .where(is_frequent)
         )
-        found.append(frequent.select(F.array_append("items", F.col("item")), "baskets"))
+        found.append(frequent)
         growing = _keep_promising(growing, frequent)
 
-    sets = union_all(rows.toDF("items", "baskets") for rows in found)
+    scratch.release_all_but(*found)
+    sets = union_all(found).select(F.array_append("items", F.col("item")).alias("items"), "baskets")
     return sets.withColumn("support", F.col("baskets") / basket_count)
 
 

@@ -25,7 +25,6 @@ def maintain(
     name: str,
     apply_batch: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls `apply_batch` for each batch, in a transaction of its own.
 
@@ -47,7 +46,6 @@ def maintain(
 
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start(checkpointLocation=f"{database.root}/streams/{name}")
     )
