@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from caremart.llm.batches import text_of
 from caremart.llm.licence_templates import RESERVED, TEMPLATES
-from caremart.operators.frames import literal_rows
 from caremart.operators.joins import lookup, optional, required
 from caremart.sources.scratch import Scratch
 
@@ -81,15 +80,15 @@ def _directory() -> Column:
     return F.array_join(steps, "/")
 
 
-def _term_counts(rows: DataFrame, text: str) -> DataFrame:
-    """One row per distinct `term` of a text, with its sublinear `frequency`.
+def _term_counts(rows: DataFrame) -> DataFrame:
+    """One row per distinct `term` of a `text`, with its sublinear `frequency`.
 
     `squares` is the sum of all the text's squared frequencies. Terms are counted inside the
     row, by sorting them. Version 2.0 is version 2, and all forms of "licence" are one term.
     """
-    spelled = F.regexp_replace(F.lower(text), r"(licen)[cs](?:e[ds]?|ing)\b|(?<=\d)\.0\b", "$1")
+    spelled = F.regexp_replace(F.lower("text"), r"(licen)[cs](?:e[ds]?|ing)\b|(?<=\d)\.0\b", "$1")
     terms = F.sort_array(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
-    rows = rows.withColumn("terms", terms).drop(text)
+    rows = rows.withColumn("terms", terms).drop("text")
     firsts = F.transform(
         "terms", lambda term, at: F.when(~term.eqNullSafe(F.get("terms", at - 1)), at)
     )
@@ -109,10 +108,9 @@ def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]
     """Per `term` its `rarity` among the licences and its `postings` in unit-length templates."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may hold at most {MAX_TEMPLATE_CHARACTERS} characters")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    terms = _term_counts(
-        literal_rows(spark, numbered, "template int, licence string, text string"), "text"
-    )
+    pairs = F.posexplode(F.lit([list(template) for template in templates]))
+    rows = spark.range(1, numPartitions=1).select(pairs.alias("template", "pair"))
+    terms = _term_counts(rows.selectExpr("template", "pair[0] AS licence", "pair[1] AS text"))
     holders = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     licences = len({licence for licence, _ in templates})
     terms = terms.dropna().withColumn("rarity", 1 + F.log((1 + licences) / (1 + holders)))
@@ -136,7 +134,7 @@ def _own_licences(files: DataFrame, postings: DataFrame, min_cosine: float) -> D
     whole = F.when(_is_licence_file(), F.array("text"))
     passages = F.array_distinct(F.flatten(F.array_compact(F.array(headers, whole))))
     passages = files.select("file", F.explode_outer(passages).alias("text")).dropna(subset="text")
-    terms = _term_counts(passages.withColumn("passage", F.xxhash64("text")), "text")
+    terms = _term_counts(passages.withColumn("passage", F.xxhash64("text")))
     postings = F.broadcast(postings)
     terms = terms.join(postings, "term", "left_semi").distinct().repartition("file")
 
