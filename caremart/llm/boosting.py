@@ -24,7 +24,8 @@ class BoostedTrees:
         trees: int = 60,
         depth: int = 3,
         rate: float = 0.15,
-        min_gain: float = 4.0,
+        min_gain: float = 8.0,
+        min_leaf_rows: int = 5,
     ) -> "BoostedTrees":
         """Newton boosting of the logistic loss, with splits chosen from quantile histograms."""
         count, width = rows.shape
@@ -44,15 +45,16 @@ class BoostedTrees:
             nodes = np.zeros(count, np.intp)
             for size in 2 ** np.arange(depth):
                 places = (cells + nodes * width * BINS).ravel()
-                slope, curve = (
+                slope, curve, left = (
                     np.bincount(places, np.tile(each, width), size * width * BINS)
                     .reshape(size, width, BINS)
                     .cumsum(axis=2)
-                    for each in (slopes, curves)
+                    for each in (slopes, curves, np.ones(count))
                 )
                 whole = slope[..., -1:], curve[..., -1:]
                 right = _worth(whole[0] - slope, whole[1] - curve)
                 gains = _worth(slope, curve) + right - _worth(*whole)
+                gains[np.minimum(left, left[..., -1:] - left) < min_leaf_rows] = 0
                 # A split after the last bin sends every row left, and so leaves the node whole.
                 gains[..., -1] = min_gain
                 feature, last_bin = np.divmod(gains.reshape(size, -1).argmax(axis=1), BINS)
