@@ -26,13 +26,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     edges = scratch.keep(edges.select("a", "b"))
     for iteration in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+        both = F.explode(F.array("a", "b"))
+        ends = edges.withColumn("node", both).withColumn("choice", both)
         # Using each seed twice lets a hub that has just won take in all of its neighbours.
-        seed = F.lit(iteration // 2)
-        luckiest = F.least(
-            *(F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("a", "b"))
-        )
-        merge = scratch.keep(ends.groupBy("node").agg(F.min(luckiest)["id"].alias("component")))
+        luckiest = F.min_by("choice", F.xxhash64(F.lit(iteration // 2), "choice"))
+        merge = scratch.keep(ends.groupBy("node").agg(luckiest.alias("component")))
         merges.append(merge)
         moved = lookup(
             edges, required(merge.toDF("a", "new_a"), "a"), required(merge.toDF("b", "new_b"), "b")
