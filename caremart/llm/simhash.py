@@ -66,11 +66,12 @@ def drop_near_duplicates(
     The smallest id stays, nulls last. The rows' contents settle ties, alike in every run.
     """
     rows = _with_leaders(docs, shingle_words, max_bits, GROUP_SIZE)
-    leaders = rows.where(F.col("row") == F.col("leader")).select("row")
-    kept = docs.select(_identity().alias("row"), F.struct("*").alias("document"))
+    key = {"id_hash": F.xxhash64("row.doc_id"), "text_hash": F.col("row.text_hash")}
+    leaders = rows.where(F.col("row") == F.col("leader")).withColumns(key)
+    kept = docs.select(_identity().alias("row"), F.struct("*").alias("document")).withColumns(key)
     rest = F.to_json(F.col("document").withField("text", F.col("document.text").isNull()))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(rest))
-    kept = kept.join(leaders, "row", "left_semi").withColumn("copy", copy)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(rest))
+    kept = kept.join(leaders, list(key), "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("document.*")
 
 
@@ -110,16 +111,20 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int, group_size
     rows = with_results(docs.select("doc_id", "text"), utf8_of(), measure, "fingerprint long")
     rows = scratch.keep(rows.select(_identity().alias("row"), "fingerprint"))
     with Scratch(docs.sparkSession, "simhash-search") as spent:
-        distinct = spent.keep(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
-        links = spanning_links(distinct, spent, max_bits, group_size).distinct()
+        totals = F.min("row").alias("first"), F.count("*").alias("copies")
+        distinct = spent.keep(rows.groupBy("fingerprint").agg(*totals))
+        links = spanning_links(distinct, spent, max_bits, group_size)
         labels = connected_components(links, spent).toDF("fingerprint", "component")
-        labelled = distinct.join(labels, "fingerprint", "left")
-        labelled = spent.keep(
-            labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+        # Most rows are alone and lead themselves; only the others are followed up.
+        shared = spent.keep(
+            distinct.join(labels, "fingerprint", "left")
+            .where((F.col("copies") > 1) | F.col("component").isNotNull())
+            .withColumn("component", F.coalesce("component", "fingerprint"))
         )
-        leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-        led = lookup(labelled, optional(leaders, "component")).select("fingerprint", "leader")
-        return lookup(rows, optional(scratch.keep(led), "fingerprint"))
+        leaders = shared.groupBy("component").agg(F.min("first").alias("leader"))
+        led = lookup(shared, optional(leaders, "component")).select("fingerprint", "leader")
+        rows = lookup(rows, optional(scratch.keep(led), "fingerprint"))
+    return rows.withColumn("leader", F.coalesce("leader", "row"))
 
 
 def _bounded_groups(
@@ -130,7 +135,8 @@ def _bounded_groups(
     The bits that vary in a group are dealt to max_bits + 1 subgroups. Two close members agree
     in all the bits of at least one of them. Each split fixes more bits, so splitting ends.
     """
-    members = fingerprints.select("fingerprint", _submasks(F.lit(-1), max_bits).alias("submasks"))
+    root = fingerprints.sparkSession.sql("SELECT -1L AS varying").select(_submasks(max_bits))
+    members = fingerprints.select("fingerprint", root.scalar().alias("submasks"))
     finished = []
     while True:
         members = members.select("fingerprint", F.explode("submasks").alias("mask"))
@@ -140,7 +146,7 @@ def _bounded_groups(
             members.groupBy("mask", "pattern")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where(F.col("size") > group_size)
-            .select("mask", "pattern", _submasks(F.col("varying"), max_bits).alias("submasks"))
+            .select("mask", "pattern", _submasks(max_bits).alias("submasks"))
         )
         if crowded.isEmpty():
             return union_all([*finished, members])
@@ -149,17 +155,17 @@ def _bounded_groups(
         members = members.where(F.col("submasks").isNotNull())
 
 
-def _submasks(varying: Column, max_bits: int) -> Column:
-    """max_bits + 1 masks, each with all the shared bits and its own part of the varying ones."""
-    varying = varying.cast("long")
-    singles = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
-    free = F.filter(singles, lambda bit: varying.bitwiseAND(bit) != 0)
-
-    def submask(part: Column) -> Column:
-        own = F.filter(free, lambda _, place: place % (max_bits + 1) == part)
-        return F.aggregate(own, F.bitwise_not(varying), lambda mask, bit: mask.bitwiseOR(bit))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(max_bits)), submask)
+def _submasks(max_bits: int) -> Column:
+    """max_bits + 1 masks, each with all the shared bits and its own part of the `varying` ones."""
+    return F.expr(f"""
+        transform(sequence(0, {max_bits}), part -> aggregate(
+            filter(
+                filter(sequence(0, 63), bit -> bit_get(varying, bit) = 1),
+                (bit, place) -> place % {max_bits + 1} = part
+            ),
+            ~varying,
+            (mask, bit) -> mask | shiftleft(1L, bit)
+        ))""")
 
 
 def _link_groups(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
