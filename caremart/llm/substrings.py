@@ -23,13 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caremart.llm.batches import utf8_of
 from caremart.llm.words import covered, group_starts, runs, scramble, whole_windows, window_hashes
 
-_PARCELS = "target long, sender long, parcel binary"
+_PARCELS = "target int, sender long, parcel binary"
 _RESULT = (
     "identity long, doc_id long, text string, n_words long, n_removed long, "
     "repeats array<struct<start: long, end: long>>"
@@ -58,9 +58,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2**23)
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), utf8_of().alias("text"))
     texts = texts.withColumn("identity", F.xxhash64("doc_id", "text"))
-    sizes = texts.groupBy("identity").agg(F.sum(F.length("text") + 16).alias("size"))
-    # At most one identity per shard can fill a shard by itself.
-    filling = F.collect_list(F.when(F.col("size") > shard_bytes, F.col("identity")))
+    sizes = texts.groupBy("identity").agg(
+        F.sum(F.length("text") + 16).alias("size"), F.count("*").alias("copies")
+    )
+    # Fewer identities than there are shards can each fill one.
+    filling = F.collect_list(F.expr(f"if(copies > 1 AND size > {shard_bytes}, identity, NULL)"))
     size, crowded = sizes.agg(F.sum("size"), filling).first()
 
     # Rows that are equal in id and text would all land in one shard, so one stands in for a crowd.
@@ -73,16 +75,17 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2**23)
 
 
 def _cut_shards(texts: DataFrame, steps: "_Steps") -> DataFrame:
-    shards = texts.withColumn("shard", F.pmod("identity", F.lit(steps.buckets))).groupBy("shard")
-    probes = shards.applyInArrow(lambda shard: steps.probe(shard), _PARCELS)
-    hits = probes.groupBy("target").applyInArrow(lambda bucket: steps.look_up(bucket), _PARCELS)
-    answered = shards.cogroup(hits.groupBy("target"))
-    extended = answered.applyInArrow(lambda shard, replies: steps.extend(shard, replies), _PARCELS)
-    repeats = extended.groupBy("target").applyInArrow(
-        lambda bucket: steps.compare(bucket), _PARCELS
-    )
-    answered = shards.cogroup(repeats.groupBy("target"))
-    return answered.applyInArrow(lambda shard, replies: steps.cut(shard, replies), _RESULT)
+    def deal(rows: DataFrame, number: str = "target") -> GroupedData:
+        """One shard or bucket per task, whatever the session's number of partitions."""
+        return rows.repartitionById(steps.buckets, number).groupBy(number)
+
+    number = F.pmod("identity", F.lit(steps.buckets)).cast("int")
+    shards = deal(texts.withColumn("shard", number), "shard")
+    probes = deal(shards.applyInArrow(lambda shard: steps.probe(shard), _PARCELS))
+    hits = deal(probes.applyInArrow(lambda bucket: steps.look_up(bucket), _PARCELS))
+    extended = deal(shards.cogroup(hits).applyInArrow(lambda a, b: steps.extend(a, b), _PARCELS))
+    repeats = deal(extended.applyInArrow(lambda bucket: steps.compare(bucket), _PARCELS))
+    return shards.cogroup(repeats).applyInArrow(lambda a, b: steps.cut(a, b), _RESULT)
 
 
 class _Steps:
@@ -220,7 +223,7 @@ def _post(sender: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
         parcels.append(b"".join(chain.from_iterable(blocks)) + stream.flush())
     return pa.table(
         {
-            "target": targets[order[starts]].astype(np.int64),
+            "target": targets[order[starts]].astype(np.int32),
             "sender": np.full(len(parcels), sender, np.int64),
             "parcel": pa.array(parcels, pa.binary()),
         }
