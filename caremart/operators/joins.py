@@ -105,15 +105,11 @@ def pair_up(
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
-    grids = (scratch or Scratch(left.sparkSession, "tiles")).keep(
-        sides.dropna()
-        .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile).alias("_left"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile).alias("_right"),
-        )
-        .where(F.greatest("_left", "_right") > 1)
+    sizes = sides.dropna().groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / tile).alias("_left"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile).alias("_right"),
     )
+    grids = reusable(sizes.where(F.greatest("_left", "_right") > 1), scratch)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
