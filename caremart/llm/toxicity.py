@@ -180,9 +180,9 @@ def _explain(clues: np.ndarray, owners: np.ndarray) -> Iterator[int]:
         gains[0] = 0
         if gains.max() < MIN_SUPPORT:
             break
-        # Among equals take a whole word, or else the longest stem.
+        # A short stem also fits harmless words, so among near equals take the narrowest term.
         by_length = clues[:, [0, *range(len(STEM_LETTERS), 0, -1)]].ravel("F")
-        yield (term := by_length[gains[by_length].argmax()])
+        yield (term := by_length[np.argmax(gains[by_length] >= 0.8 * gains.max())])
         explained = (clues == term).any(axis=1)
         np.subtract.at(needed, owners[explained], 1)
         left = ~explained & (needed[owners] > 0)
