@@ -48,21 +48,39 @@ IMPLIED_ENDS = {
     "a": (_names("a"), BLOCK_TAGS),
 }
 
-# What tag names, roles and the words of classes and ids commonly mean; earlier regions win.
+# What tag names, roles and the words of classes and ids commonly mean, in English, Spanish, French
+# and German; earlier regions win.
 REGION_WORDS = {
-    "comments": "comment comments reply replies respond responses discussion disqus reactions",
-    "advert": "ad ads adv advert adverts advertisement adsense sponsor sponsored promo banner",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer",
-    "form": "form newsletter subscribe signup login search",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar",
-    "sidebar": "aside sidebar side rail widget related recommended popular trending complementary",
-    "byline": "byline author meta share sharing social tags",
-    "footer": "footer foot copyright contentinfo legal colophon",
-    "header": "header masthead topbar",
-    "article": "article main content post entry story prose",
+    "comments": """comment comments reply replies respond responses discussion disqus reactions
+        feedback comentario comentarios commentaire commentaires kommentar kommentare""",
+    "advert": """ad ads adv advert adverts advertisement advertising adsense adsbygoogle sponsor
+        sponsored promo promoted promotion banner cta outbrain taboola anuncio publicidad publicite
+        anzeige werbung""",
+    "notice": """cookie cookies consent gdpr notice notification announcement alert alertdialog
+        popup modal dialog overlay disclaimer paywall aviso hinweis""",
+    "form": "form newsletter subscribe signup login search formulario formulaire formular",
+    "menu": """nav navi navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager
+        toolbar navegacion""",
+    "sidebar": """aside sidebar side rail widget related recommended popular trending teaser
+        complementary lateral relacionados laterale seitenleiste""",
+    "byline": "byline author meta share sharing social tags autor compartir auteur partage teilen",
+    "footer": "footer foot copyright contentinfo legal colophon pied fusszeile impressum",
+    "header": "header masthead topbar cabecera entete kopfzeile",
+    "article": """article main content post entry story prose articulo contenido contenu artikel
+        beitrag inhalt""",
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 
+# The attributes that name an element's purpose.
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "data-testid")
+
+# A word may be run together with a place before it and a kind of box after it: "topnavbox".
+_COMPOUND = re.compile(
+    "(?:top|bottom|left|right|site|page|main|sub|global|user|reader)?"
+    f"({'|'.join(_REGION_OF)})"
+    "(?:area|bar|block|body|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+)
+
 # Class names such as "has-sidebar" describe the page, not the element that carries them.
 _MODIFIERS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
 _CLASS_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -203,9 +221,17 @@ class _BlockParser:
 
 
 def _region(tag: str, attributes: dict[str, str]) -> str | None:
-    names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
-    if not names:
-        return _REGION_OF.get(tag)
-    words = [tag, *_CLASS_WORDS.findall(_MODIFIERS.sub("", " ".join(names)[:200]))]
-    found = {_REGION_OF.get(word.lower()) for word in words}
+    names = [attributes[name] for name in NAMING_ATTRIBUTES if name in attributes]
+    # A longer label is a sentence about the content, whose words mean nothing here.
+    if (label := attributes.get("aria-label")) and label.count(" ") < 2:
+        names.append(label)
+    return _named_region(tag, " ".join(names)[:200]) if names else _REGION_OF.get(tag)
+
+
+def _named_region(tag: str, names: str) -> str | None:
+    words = [tag, *_CLASS_WORDS.findall(_MODIFIERS.sub("", names))]
+    found = {_REGION_OF[match[1]] for word in words if (match := _COMPOUND.fullmatch(word.lower()))}
+    if tag in ("article", "main"):
+        # Publishing systems put the author's name among an article's classes.
+        found.discard("byline")
     return next((region for region in REGION_WORDS if region in found), None)

@@ -64,6 +64,7 @@ class _Outline:
         usual = {box: kind for (box, kind), _ in reversed(weights.most_common())}
         densest = max(weights, key=weights.get, default=(None,))[0]
         marked = any("in:article" in each.names for each in self._ancestries.values())
+        branches = self._branches(densest)
 
         stage, previous = "before" if self._headline else "no", None
         for block, (box, kind) in zip(self._blocks, places):
@@ -85,6 +86,7 @@ class _Outline:
                 "bias",
                 f"tag:{tag}",
                 f"box:{box.tag}",
+                f"branch:{branches.get(block.element)}:{side == 'boilerplate'}",
                 f"nearest:{region}",
                 f"side:{side}:{marked=}:{inside=}",
                 f"lead:{self._article and 'in:lead_article' in names}",
@@ -107,6 +109,17 @@ class _Outline:
         self._prose[element] += prose
         self._firsts[element] = min(self._firsts[element], first)
 
+    def _branches(self, box: Element | None) -> dict[Element, str]:
+        """For each element below `box`, the tag of the child of `box` that leads to it.
+
+        So a cell or an inner list item is known to stand among the paragraphs, however deep.
+        """
+        branches = {}
+        for element in self._ancestries:
+            if element.parent is box or element.parent in branches:
+                branches[element] = branches.get(element.parent, element.tag)
+        return branches
+
     def _find_headline(self, elements: list[Element]) -> Block | None:
         """The first <h1> of an article; else the last, after any site name; else an <h2>."""
         regions = {None: None}

@@ -90,17 +90,52 @@ class _Page:
             return self._links() if self._chance(0.4) else self._plug()
         if draw < 0.2:
             heading = self._main(self._random.choice(("h2", "h3")), 8)
-            return f"<section>{heading}{self._main('p', 90)}</section>"
-        if draw < 0.3:
-            outer, inner = self._random.choice(
-                (("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("blockquote", "p"))
-            )
-            return f"<{outer}>{self._main(inner, 20)}{self._main(inner, 20)}</{outer}>"
-        if draw < 0.42:
-            tag = self._random.choice(("h2", "h3", "pre", "blockquote"))
-            return self._main(tag, 8 if tag.startswith("h") else 90)
+            outer = self._random.choice(("section", "section", "div"))
+            return f"<{outer}>{heading}{self._several('p', 90, 3)}</{outer}>"
+        if draw < 0.34:
+            makers = self._list, self._list, self._table, self._definitions, self._inset
+            return self._random.choice(makers)()
+        if draw < 0.46:
+            tag = self._random.choice(("h2", "h3", "h4", "h5", "pre", "blockquote"))
+            if tag.startswith("h"):
+                return self._main(tag, 8) + self._paragraph()
+            return self._main(tag, 90)
         return self._paragraph()
 
+    def _list(self, levels: int = 2) -> str:
+        def item() -> str:
+            own = self._main("span", most_words)
+            return f"<li>{own}{self._list(levels - 1) if levels and self._chance(0.12) else ''}</li>"
+
+        tag, most_words = self._random.choice(("ul", "ol")), self._random.choice((5, 20))
+        return f"<{tag}>{''.join(item() for _ in range(self._random.randint(2, 4)))}</{tag}>"
+
+    def _table(self) -> str:
+        def row(cell: str) -> str:
+            return f"<tr>{''.join(self._main(cell, most_words) for _ in range(columns))}</tr>"
+
+        columns, most_words = self._random.randint(2, 3), self._random.choice((3, 3, 20))
+        caption = self._main("caption", 8) if self._chance(0.3) else ""
+        head = row("th") if self._chance(0.7) else ""
+        body = "".join(row("td") for _ in range(self._random.randint(1, 3)))
+        if self._chance(0.5):
+            head, body = f"<thead>{head}</thead>", f"<tbody>{body}</tbody>"
+        return f"<table>{caption}{head}{body}</table>"
+
+    def _definitions(self) -> str:
+        entries = range(self._random.randint(1, 3))
+        return f"<dl>{''.join(self._main('dt', 4) + self._main('dd', 20) for _ in entries)}</dl>"
+
+    def _inset(self) -> str:
+        outer = self._random.choice(("blockquote", "details", "figure"))
+        if outer == "figure":
+            return f"<figure><img>{self._main('figcaption', 15)}</figure>"
+        summary = self._main("summary", 6) if outer == "details" else ""
+        return f"<{outer}>{summary}{self._several('p', 40, 2)}</{outer}>"
+
+    def _several(self, tag: str, most_words: int, most: int) -> str:
+        return "".join(self._main(tag, most_words) for _ in range(self._random.randint(1, most)))
+
     def _main(self, tag: str, most_words: int) -> str:
         self.main_blocks.append(text := self._text(most_words))
         first, _, rest = text.partition(" ")

@@ -40,6 +40,16 @@ LAYOUTS = {
     "bare": STORY,
 }
 
+# Parts of an article that lie deeper than its paragraphs.
+STRUCTURES = [
+    "<ul><li>Fruit<ul><li>Red apples<li>Green pears</ul><li>Bread</ul>",
+    "<table><thead><tr><th>Year<th>Rain</thead><tbody><tr><td>2030<td>41 mm</tbody></table>",
+    "<dl><dt>Cloud<dd>Water that floats.<dt>Rain<dd>Water that falls.</dl>",
+    f"<details><summary>Our method</summary><p>{OTHER}</p></details>",
+    "<figure><img src=a.png><figcaption>The river in May</figcaption></figure>",
+    f"<h4>Small print</h4><p>{OTHER}</p>",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -114,6 +124,32 @@ def test_hand_written_layouts_give_just_the_article(spark, model):
     assert texts == dict.fromkeys(LAYOUTS, f"The title\n\n{FIRST}\n\nShort.\n\n{SECOND}")
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class=c3>{}</div>"])
+def test_lists_and_tables_of_an_article_are_kept_whole(spark, model, frame):
+    stories = [f"<h1>The title</h1><p>{FIRST}</p>{each}<p>{SECOND}</p>" for each in STRUCTURES]
+    htmls = [f"<div>{LINKS}</div>{frame.format(each)}<div>&copy; Site</div>" for each in stories]
+    wanted = ["\n\n".join(block.text for block in parse(story)[0]) for story in stories]
+    assert extracted(spark, model, htmls) == wanted
+
+
+@pytest.mark.parametrize(
+    ("start_tag", "region"),
+    [
+        ("<ol class=commentlist>", "comments"),
+        ("<div id=comentarios>", "comments"),
+        ("<div class=topnavbox>", "menu"),
+        ("<div aria-label='Advertisement'>", "advert"),
+        ("<div itemprop=articleBody>", "article"),
+        ("<article class='post author-ada'>", "article"),
+        ("<div class='commentary address'>", None),
+        ("<div aria-label='Why we search the sky'>", None),
+    ],
+)
+def test_names_tell_an_elements_region(start_tag, region):
+    (block,), _ = parse(f"{start_tag}text")
+    assert block.element.region == region
+
+
 def test_blocks_of_unseen_starter_pages_are_labelled_right(spark, model):
     htmls, texts = zip(*map(starter_page, range(5000, 5200)))
     wanted, found = (
