@@ -9,10 +9,10 @@ none is (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
 import json
 import os
 import re
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -23,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.batches import strings, utf8_of, with_results
-from caremart.llm.pieces import split_pieces
+from caremart.llm.pieces import split_pieces, stretches
+from caremart.llm.words import group_starts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A task remembers this many encoded pieces, none longer than given, and as many token pairs.
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 500_000, 64
 
+# About this many characters are encoded at a time, however long a text is.
+STRETCH_CHARACTERS = 2**20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -116,8 +120,8 @@ class OffsetTable:
 class Encoder:
     """Turns texts into token ids."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        tokens = vocabulary.tokens
+    def __init__(self, vocabulary: Vocabulary, stretch: int = STRETCH_CHARACTERS):
+        tokens, self._stretch = vocabulary.tokens, stretch
         self._lengths = [len(token) for token in tokens]
         self._pair_ranks: dict[tuple[int, int], int] = {}
         # The rank of the merge that makes each token, and its halves. Single bytes come first.
@@ -148,12 +152,31 @@ class Encoder:
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of each text. Every distinct piece among them is encoded once."""
-        split = [self._around_added.split(text) for text in texts]
-        pieces, first_pieces = split_pieces(
-            [part for parts in split for part in parts],
-            whole=[place % 2 == 1 for parts in split for place in range(len(parts))],
-        )
+        """The ids of each text."""
+        split = [list(self._parts(text)) for text in texts]
+        parts = [part for each in split for part in each]
+        steps = group_starts(np.cumsum([len(part) for part, _ in parts]) // self._stretch)
+        ids, counts = [np.empty(0, "<i4")], [[0]]
+        for start, end in pairwise([*steps, len(parts)]):
+            encoded, bounds = self._encode_parts(*zip(*parts[start:end]))
+            ids.append(encoded)
+            counts.append(np.diff(bounds))
+        places = np.concatenate(counts).cumsum()[np.cumsum([0, *map(len, split)])]
+        return pa.ListArray.from_arrays(places, np.concatenate(ids))
+
+    def _parts(self, text: str) -> Iterator[tuple[str, bool]]:
+        """A text in parts that no token crosses, each with whether it is an added token."""
+        for place, part in enumerate(self._around_added.split(text)):
+            if place % 2:
+                yield part, True
+            else:
+                yield from ((stretch, False) for stretch in stretches(part, self._stretch))
+
+    def _encode_parts(
+        self, parts: Sequence[str], added: Sequence[bool]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and where each part's begin. Equal pieces are encoded once."""
+        pieces, first_pieces = split_pieces(parts, whole=added)
         pieces = pieces.dictionary_encode()
         packed = list(
             map(self._encoded.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False))
@@ -161,8 +184,7 @@ class Encoder:
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         table = OffsetTable(np.frombuffer(b"".join(packed), "<i4"), sizes)
         ids, places = table.gather(pieces.indices.to_numpy())
-        first_parts = np.cumsum([0, *map(len, split)])
-        return pa.ListArray.from_arrays(places[first_pieces[first_parts]], ids)
+        return ids, places[first_pieces]
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether no merge across the border of two tokens comes before those that make them.

@@ -5,7 +5,7 @@ It cuts many texts at once, exactly where this pattern would:
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ _NEWER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CHARAC
 _CLASSES = regex.compile(rf"[{_NEWER}]|(\p{{L}})|(\p{{N}})|(\s)|")
 _WHITE = 3
 
+# A piece ends here whatever follows: before white space, or between a letter or digit and a sign.
+_SURE_END = regex.compile(r'\S(?=\s)|[A-Za-z0-9一-鿿ぁ-ゖ](?=[,.;:+/<"、。，])')
+
+
+def stretches(text: str, length: int) -> Iterator[str]:
+    """A text cut between pieces, at the first sure place after every `length` characters."""
+    start = 0
+    while start + length < len(text) and (cut := _SURE_END.search(text, start + length)):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
 
 def split_pieces(texts: Sequence[str], whole: Sequence[bool]) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts in UTF-8, and the number of each text's first piece.

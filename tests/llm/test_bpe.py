@@ -1,5 +1,6 @@
 import json
 import os
+import tracemalloc
 from itertools import pairwise
 from pathlib import Path
 from time import process_time
@@ -30,6 +31,11 @@ def own(vocabulary):
     return lambda text: encoder.encode(["'", text, "s"])[1].as_py()
 
 
+@pytest.fixture(scope="module")
+def stepwise(vocabulary):
+    return bpe.Encoder(vocabulary, stretch=2)
+
+
 @pytest.fixture(scope="module")
 def library(folder):
     tokenizer = Tokenizer.from_file(str(folder / bpe.DEFAULT_FILE))
@@ -45,6 +51,21 @@ def test_ids_equal_those_of_the_library(own, library, text):
     assert own(text) == library(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *'\x1c,./"中の。'])).map("".join), max_size=3))
+def test_cutting_texts_into_stretches_changes_no_id(stepwise, library, texts):
+    assert stepwise.encode(texts).to_pylist() == list(map(library, texts))
+
+
+def test_a_long_text_takes_little_more_memory_than_its_ids(vocabulary):
+    encoder, text = bpe.Encoder(vocabulary, stretch=2**14), prose(2000) * 150
+    tracemalloc.start()
+    encoder.encode([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(text)
+
+
 def test_characters_of_every_block_are_split_as_the_library_splits_them(own, library):
     codes = [*range(0, 0xD800, 3), *range(0xE000, 0x40000, 17), 0x558, 0xA7CE, 0x11DE0]
     text = "".join(f"a{chr(code)}'s1{chr(code)}  " for code in codes)
