@@ -7,6 +7,7 @@ holds, and one threshold serves short and long entries alike.
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,20 +20,37 @@ BLOCK_POSTINGS = 32
 _SLACK = 1e-9
 
 
+class Collection(NamedTuple):
+    """The statistics of all entries, for an index that holds only some of them.
+
+    `holders` counts the entries with each of the index's terms, in ascending order of term.
+    """
+
+    entries: int
+    total_length: int
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Built from one (term hash, entry number) pair per occurrence of a term in an entry."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, block: int = BLOCK_POSTINGS):
+    def __init__(
+        self,
+        terms: np.ndarray,
+        entries: np.ndarray,
+        block: int = BLOCK_POSTINGS,
+        part_of: Collection | None = None,
+    ):
         self._terms, numbers = np.unique(terms, return_inverse=True)
         lengths = np.bincount(entries, minlength=1)
         postings, counts = np.unique(numbers * len(lengths) + entries, return_counts=True)
         numbers, self._entries = np.divmod(postings, len(lengths))
         holders = np.bincount(numbers)
-        rarity = np.log1p((np.count_nonzero(lengths) - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[self._entries] * np.count_nonzero(lengths) / max(1, len(terms))
-        weights = rarity[numbers] * counts * (K1 + 1) / (
-            counts + K1 * (1 - B + B * relative_length)
-        )
+        whole = part_of or Collection(np.count_nonzero(lengths), len(terms), holders)
+        rarity = np.log1p((whole.entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        relative_length = lengths[self._entries] * whole.entries / max(1, whole.total_length)
+        damping = K1 * (1 - B + B * relative_length)
+        weights = rarity[numbers] * counts * (K1 + 1) / (counts + damping)
         self._weights = weights / np.bincount(self._entries, weights)[self._entries]
 
         self._list_bounds = np.concatenate(([0], np.cumsum(holders)))

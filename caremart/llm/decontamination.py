@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents: retrieval by BM25, then a check of the overlap.
 
-The items are indexed and sent to the tasks, so documents are read once and never shuffled. Every
+The items are indexed and sent to the tasks, so documents are searched where they are read. Every
 passage of every document is a query, and every item above the threshold is verified.
 """
 
@@ -10,12 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.llm.batches import strings, text_of, utf8_of, with_results
-from caremart.llm.bm25 import Bm25Index
+from caremart.llm.bm25 import Bm25Index, Collection
 from caremart.llm.words import Characters, Words, covered, whole_windows, window_hashes
+from caremart.operators.frames import total, union_all
+from caremart.operators.joins import lookup, optional
 from caremart.sources.scratch import Scratch
 
 _LEAKS = (
@@ -72,35 +74,32 @@ def find_leaks(
     text in code points. Case, accents and punctuation play no part. Leaks are ordered by item
     id, and of equally good passages the first is reported.
 
-    One index holds about `index_bytes` of items. A larger benchmark is spread over several
-    indexes, each with its own term statistics, which the documents pass one after another.
+    One index holds about `index_bytes` of items. A larger benchmark is spread over several, and
+    the texts are read once for each; only their leaks are stored in between. Terms are weighed
+    over the whole benchmark, so the result does not depend on `index_bytes`.
 
     Null and empty texts, and all texts against an empty benchmark, have no leaks. Null parts
     of an item are empty, and a repeated item counts once. Repeated documents get equal results.
     Other columns pass through, except that one named `leaks` is replaced.
     """
-    parts = text_of("question").alias("question"), text_of("answer").alias("answer")
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
-    indexes = (size or 0) // index_bytes + 1
-
-    rows = docs.select(
-        F.struct("*").alias("row"), utf8_of().alias("text"), F.array().alias("found")
-    )
-    kept = None
-    for number in range(indexes):
-        if number:
-            # Finishing each pass before the next keeps just one index in memory at a time.
-            spent, kept = kept, Scratch(docs.sparkSession, "leaks")
-            rows = kept.keep(rows)
-            if spent:
-                spent.close()
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
-        finder = LeakFinder(share.collect(), rules)
-        rows = with_results(rows, F.col("text"), finder.measure, _LEAKS)
-        rows = rows.withColumn("found", F.concat("found", "leaks"))
-    with_leaks = F.col("row").withField("leaks", F.sort_array("found"))
-    return rows.select(with_leaks.alias("row")).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), utf8_of().alias("text"))
+    rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
+    searched, earlier = None, []
+    for finder in _finders(items, rules, index_bytes):
+        if searched is not None:
+            # Finishing each pass before the next keeps just one index in a task's memory.
+            found = searched.select("content", "leaks").where(F.size("leaks") > 0)
+            earlier.append(Scratch(docs.sparkSession, "leaks").keep(found.distinct()))
+        searched = with_results(rows, F.col("text"), finder.measure, _LEAKS)
+
+    leaks = F.col("leaks")
+    if earlier:
+        found = union_all(earlier).groupBy("content")
+        found = found.agg(F.flatten(F.collect_list("leaks")).alias("earlier"))
+        searched = lookup(searched, optional(found, "content"))
+        leaks = F.coalesce(F.concat("earlier", leaks), leaks)
+    with_leaks = F.col("row").withField("leaks", F.sort_array(leaks))
+    return searched.select(with_leaks.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -111,27 +110,73 @@ def drop_contaminated(
     return rows.where(F.size("leaks") == 0).select("document.*")
 
 
+def _finders(items: DataFrame, rules: LeakRules, index_bytes: int) -> Iterator["LeakFinder"]:
+    """At least one finder. Each holds a share of the items, weighed by the statistics of all."""
+    parts = text_of("question").alias("question"), text_of("answer").alias("answer")
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    text = F.concat_ws("\n", "question", "answer").cast("binary")
+
+    def list_terms(texts: pa.Array) -> dict[str, pa.Array]:
+        words = Words(Characters(strings(texts)))
+        terms, pieces, owners = _cut_into_pieces(words.hashes, words.bounds, rules)
+        by_piece = pa.ListArray.from_arrays(
+            pieces.searchsorted(np.arange(len(owners) + 1)), terms.view(np.int64)
+        )
+        firsts = owners.searchsorted(np.arange(len(texts) + 1))
+        return {"pieces": pa.ListArray.from_arrays(firsts, by_piece)}
+
+    with Scratch(items.sparkSession, "benchmark") as scratch:
+        cut = scratch.keep(with_results(items, text, list_terms, "pieces array<array<long>>"))
+        sizes = F.length(text) + 8, F.size("pieces"), F.size(F.flatten("pieces"))
+        n_bytes, n_pieces, n_terms = cut.agg(*map(total, sizes)).first()
+        shares = n_bytes // index_bytes + 1
+        cut = cut.withColumn("share", F.pmod(F.xxhash64(*items.columns), F.lit(shares)))
+        held = F.flatten(F.transform("pieces", F.array_distinct))
+        holders = scratch.keep(
+            cut.select("share", F.explode(held).alias("term"))
+            .groupBy("share", "term")
+            .count()
+            .withColumn("count", F.sum("count").over(Window.partitionBy("term")))
+        )
+        for share in range(shares):
+            counted = holders.where(F.col("share") == share).toArrow()
+            ascending = np.argsort(counted["term"].to_numpy().view(np.uint64))
+            benchmark = Collection(n_pieces, n_terms, counted["count"].to_numpy()[ascending])
+            own = cut.where(F.col("share") == share).select(*items.columns).collect()
+            yield LeakFinder(own, rules, benchmark)
+
+
+def _cut_into_pieces(
+    words: np.ndarray, bounds: np.ndarray, rules: LeakRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of items whose words begin at `bounds`, each term's piece, each piece's item."""
+    lengths = np.diff(bounds)
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    places = np.flatnonzero(whole_windows(owners, rules.term_words))
+    places = places[lengths[owners[places]] >= rules.min_item_words]
+    owners = owners[places]
+    terms = np.bincount(owners, minlength=len(lengths))
+    pieces = -(-terms // rules.piece_terms)
+    piece = (places - bounds[owners]) * pieces[owners] // terms[owners]
+    return (
+        window_hashes(words, rules.term_words)[places],
+        (np.cumsum(pieces) - pieces)[owners] + piece,
+        np.repeat(np.arange(len(lengths)), pieces),
+    )
+
+
 class LeakFinder:
     """The index of some items (id, question, answer), and the words to verify its hits with."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str, str]], rules: LeakRules):
+    def __init__(
+        self, items: Sequence[tuple[int | None, str, str]], rules: LeakRules, benchmark: Collection
+    ):
         self._rules = rules
         self._ids = [item_id for item_id, _, _ in items]
         words = Words(Characters([part for _, *parts in items for part in parts]))
         self._words, self._bounds = words.hashes, words.bounds
-
-        lengths, owners = np.diff(words.bounds[::2]), words.owners // 2
-        places = np.flatnonzero(whole_windows(owners, rules.term_words))
-        places = places[lengths[owners[places]] >= rules.min_item_words]
-        owners = owners[places]
-        terms = np.bincount(owners, minlength=len(items))
-        pieces = -(-terms // rules.piece_terms)
-        piece = (places - words.bounds[2 * owners]) * pieces[owners] // terms[owners]
-        self._item_of_piece = np.repeat(np.arange(len(items)), pieces)
-        self._index = Bm25Index(
-            window_hashes(words.hashes, rules.term_words)[places],
-            (np.cumsum(pieces) - pieces)[owners] + piece,
-        )
+        terms, pieces, self._item_of_piece = _cut_into_pieces(self._words, self._bounds[::2], rules)
+        self._index = Bm25Index(terms, pieces, part_of=benchmark)
 
     def measure(self, texts: pa.Array) -> dict[str, list[list[Leak]]]:
         characters = Characters(strings(texts))

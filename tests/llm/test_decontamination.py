@@ -75,9 +75,9 @@ def planted(text, at=100):
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"index_bytes": 4000}, {"rules": LeakRules(term_words=2)}], ids=[
-        "plain", "several indexes", "pairs"
-    ]
+    "options",
+    [{}, {"index_bytes": 4000}, {"rules": LeakRules(term_words=2)}],
+    ids=["plain", "several indexes", "pairs"],
 )
 def test_planted_items_are_found_and_clean_documents_left_alone(spark, items, options):
     words = f"{QUESTION} {ANSWER}".split()
@@ -97,6 +97,19 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, items, op
     assert dict(rows_of(found.select("doc_id", "leaks.item_id"))) == dict(enumerate(cases.values()))
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_split(spark, no_broadcast):
+    questions = [f"{prose(12, n % 3)} {prose(14 + 4 * (n % 7), f'own {n}')}" for n in range(24)]
+    items = literal_rows(spark, [(n, text, ANSWER) for n, text in enumerate(questions)], ITEMS)
+    texts = [*(planted(text[: len(text) * 3 // 4]) for text in questions), prose(50, "clean"), None]
+    docs = documents(spark, texts * 2).coalesce(2)
+    whole, split = (
+        dict(rows_of(find_leaks(docs, items, index_bytes=size).select("doc_id", "leaks.score")))
+        for size in (2**22, 4000)
+    )
+    assert whole == split and len(split) == 52
+    assert all(0 < max(split[number]) < 1 for number in range(24))
+
+
 def test_a_leak_tells_question_from_answer_and_where_it_stands(spark, items):
     texts = [f"🙂 é {QUESTION} {ANSWER}", planted(QUESTION), planted(prose(500, "long"))]
     both, question, long = (
