@@ -15,7 +15,12 @@ from caremart.jobs.views import namespace_for, update_catalog
 from caremart.operators import constraints
 from caremart.operators.frames import literal_rows, union_all
 from caremart.operators.merge import ACTION, INSERTED, RETAINED, UNCHANGED, UPDATED, upsert
-from caremart.plans.star import REFRESHED_FACT_COLUMNS, Star, mark_dangling, marked_initial_facts
+from caremart.plans.star import (
+    REFRESHED_FACT_COLUMNS,
+    Star,
+    marked_initial_facts,
+    marked_refresh_facts,
+)
 from caremart.schemas import DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE, Tables, TableSpec
 from caremart.session import concurrently
 from caremart.sources.database import Database, Snapshot, Transaction
@@ -33,7 +38,6 @@ STREAM_TABLES = ("doctor_charges", "streamed_changes", "quarantined_fact_changes
 SOURCE_VERSION = "source_version"
 
 CONSTRAINTS = constraints.declared(WAREHOUSE)
-_NEW_FACTS = "new_facts"
 _REFRESH_LOG_SCHEMA = (
     "run int, table_name string, incoming bigint, inserted bigint, updated bigint,"
     " unchanged bigint, quarantined bigint, rows_after bigint"
@@ -108,7 +112,7 @@ def refresh(source: Tables, warehouse: Database) -> list[MergeCounts]:
         tables.ensure(spec.name, spec.schema)
     merges = concurrently(tables.spark, [partial(refresh_dimension, spec) for spec in DIMENSIONS])
     with step(f"refresh {FACTS.name}"):
-        merges.append(_merge_facts(tables, derived[FACTS.name]))
+        merges.append(_merge_facts(tables, marked_refresh_facts(source, tables)))
 
     run = tables.counters[REFRESH_LOG] = tables.counters.get(REFRESH_LOG, 0) + 1
     log_rows = [(run, *counts) for counts in merges]
@@ -186,23 +190,20 @@ def _count_actions(merged: DataFrame) -> tuple[DataFrame, Observation]:
     return merged.observe(actions, *counts), actions
 
 
-def _merge_facts(tables: Transaction, incoming: DataFrame) -> MergeCounts:
-    """Update the stored facts, and insert or quarantine the new ones.
+def _merge_facts(tables: Transaction, marked: DataFrame) -> MergeCounts:
+    """Update the stored facts, and insert or quarantine the new ones, all in one write.
 
-    Those are set aside first, so that only their references have to be looked up.
+    A stored fact keeps its patient and doctor, and so never takes over the mark `dangling`.
     """
-    stored = tables[FACTS.name].select(FACTS.columns)
-    merged, actions = _count_actions(upsert(stored, incoming, [FACTS.key], REFRESHED_FACT_COLUMNS))
-    for name in (FACTS.name, _NEW_FACTS):
-        tables.create(name, FACTS.schema)
-    tables.append_split(FACTS.name, merged, aside=_NEW_FACTS, when=F.col(ACTION) == INSERTED)
-    quarantined = _insert_facts(tables, mark_dangling(tables[_NEW_FACTS], tables))
-    tables.drop(_NEW_FACTS)
+    stored = tables[FACTS.name].select(*FACTS.columns, F.lit(False).alias("dangling"))
+    merged, actions = _count_actions(upsert(stored, marked, [FACTS.key], REFRESHED_FACT_COLUMNS))
+    tables.create(FACTS.name, FACTS.schema)
+    quarantined = _insert_facts(tables, merged)
     return MergeCounts.of(FACTS.name, actions.get, quarantined)
 
 
 def _insert_facts(tables: Transaction, marked: DataFrame) -> int:
-    """Append new facts, holding back those marked `dangling`; returns how many were held."""
+    """Append facts, holding back those marked `dangling`; returns how many were held."""
     held = Observation()
     marked = marked.observe(held, F.count_if("dangling").alias("facts"))
     tables.create(QUARANTINE, FACTS.schema)

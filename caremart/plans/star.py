@@ -216,18 +216,25 @@ def marked_initial_facts(source: Tables, warehouse: Tables) -> DataFrame:
 
     The marks are put on patients and doctors, and reach the facts by joins made anyway.
     """
-    in_patients, in_doctors = (link.table for link in _presence(warehouse))
-    patients = (
-        source["paciente"]
-        .select("id_paciente")
-        .join(in_patients.withColumnRenamed("paciente_id", "id_paciente"), "id_paciente", "left")
-    )
-    charges = initial_charges(source).join(
-        in_doctors.withColumnRenamed("doctor_id", "id_doctor"), "id_doctor", "full"
-    )
+    in_patients, in_doctors = _presence_by_source_keys(warehouse)
+    patients = source["paciente"].select("id_paciente").join(in_patients, "id_paciente", "left")
+    charges = initial_charges(source).join(in_doctors, "id_doctor", "full")
     return _with_dangling(_initial_facts(source, patients, charges), FACTS.columns)
 
 
+def marked_refresh_facts(source: Tables, warehouse: Tables) -> DataFrame:
+    """`mark_dangling` of `refresh_facts`; here the marks come with the records and the charges."""
+    in_patients, in_doctors = _presence_by_source_keys(warehouse)
+    records = lookup(source["ficha_consulta"], optional(in_patients, "id_paciente"))
+    charges = refresh_charges(source).join(in_doctors, "id_doctor", "full")
+    return _with_dangling(as_facts(source["cita"], records, charges), FACTS.columns)
+
+
+def _presence_by_source_keys(warehouse: Tables) -> list[DataFrame]:
+    names = {"paciente_id": "id_paciente", "doctor_id": "id_doctor"}
+    return [link.table.withColumnsRenamed(names) for link in _presence(warehouse)]
+
+
 def _presence(warehouse: Tables) -> tuple[Link, Link]:
     return (
         flagged(warehouse["dim_paciente"], "paciente_id", "has_patient"),

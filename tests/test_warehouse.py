@@ -85,6 +85,21 @@ def test_a_fact_waits_in_quarantine_until_its_doctor_is_known(export, database):
     assert database.snapshot()["hechos_citas"].count() == 7
 
 
+def test_a_refresh_writes_each_fact_once(spark, export, database):
+    clinic = small_clinic()
+    warehouse.refresh(export(**{**clinic, "doctores": clinic["doctores"][:3]}), database)
+    written = spark.read.parquet(f"{database.root}/data/hechos_citas", recursiveFileLookup=True)
+    assert written.count() == len(clinic["cita"])
+
+
+def test_a_stored_fact_stays_when_its_appointment_moves_to_an_unknown_doctor(export, database):
+    clinic = small_clinic()
+    warehouse.refresh(export(**clinic), database)
+    clinic["cita"] = [(1, 20240501, None, "atendida", 999, 1), (50, 20240501, None, None, 999, 1)]
+    assert warehouse.refresh(export(**clinic), database)[-1] == ("hechos_citas", 2, 0, 1, 0, 1, 7)
+    assert [row[0] for row in rows_of(database.snapshot()[warehouse.QUARANTINE])] == [50]
+
+
 def test_a_refresh_from_tables_that_were_never_written_counts_nothing(database):
     source = database.begin()
     for spec in OPERATIONAL:
