@@ -105,7 +105,8 @@ class _Page:
     def _list(self, levels: int = 2) -> str:
         def item() -> str:
             own = self._main("span", most_words)
-            return f"<li>{own}{self._list(levels - 1) if levels and self._chance(0.12) else ''}</li>"
+            inner = self._list(levels - 1) if levels and self._chance(0.12) else ""
+            return f"<li>{own}{inner}</li>"
 
         tag, most_words = self._random.choice(("ul", "ol")), self._random.choice((5, 20))
         return f"<{tag}>{''.join(item() for _ in range(self._random.randint(2, 4)))}</{tag}>"
