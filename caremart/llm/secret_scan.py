@@ -98,6 +98,7 @@ def find_secrets(
     allowed: AllowList = AllowList(),
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES,
     mask: str = "[SECRET]",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, the spans (kind, start, end) found in `text`, and the `redacted` text.
 
@@ -105,7 +106,8 @@ def find_secrets(
     is not allowed is searched for random-looking windows in each of the `classes`; these are
     reported unless an earlier finding holds them. Spans count code points, end exclusive, and
     are ordered by start, ties as the kinds are declared. `redacted` has `mask` in place of
-    each stretch of spans, and is null if there is nothing to hide.
+    each stretch of spans, and is null if there is nothing to hide. With `whole_matches` the
+    span of an assignment starts at its keyword; still only the value is masked.
 
     Each row is scanned whole and by itself, so repeated rows get equal results. Null and empty
     texts have no spans. Other columns pass through; those named like a result are replaced.
@@ -114,8 +116,9 @@ def find_secrets(
     candidate = f"(?:{alphabets}){{{min(each.window for each in classes)},}}"
     patterns = [*(shape.pattern for shape in SHAPES), candidate]
 
-    def scan(text: str, matching: np.ndarray) -> list[Span]:
-        spans = [span for shape, on in zip(SHAPES, matching) if on for span in _shaped(text, shape)]
+    def scan(text: str, matching: np.ndarray) -> tuple[list[Span], str | None]:
+        shaped = [hit for shape, on in zip(SHAPES, matching) if on for hit in _shaped(text, shape)]
+        spans = [Span(kind, *match.span(1)) for kind, match in shaped]
         taken = bytearray(len(text))
         for _, start, end in spans:
             taken[start:end] = b"\1" * (end - start)
@@ -124,7 +127,10 @@ def find_secrets(
                 if 0 in taken[span.start : span.end]:
                     taken[span.start : span.end] = b"\1" * (span.end - span.start)
                     spans.append(span)
-        return sorted(spans, key=lambda span: span.start)
+        redacted = _masked(text, _by_start(spans), mask) if spans else None
+        if whole_matches:
+            spans[: len(shaped)] = [Span(kind, *match.span()) for kind, match in shaped]
+        return _by_start(spans), redacted
 
     def measure(texts: pa.Array) -> dict[str, list]:
         # Arrow's automata tell far sooner than Python's engine that a text has no match.
@@ -132,8 +138,7 @@ def find_secrets(
         secrets, redacted = [[]] * len(texts), [None] * len(texts)
         for row in np.flatnonzero(matching.any(axis=1)):
             text = texts[row].as_py().decode(errors="replace")
-            if spans := scan(text, matching[row]):
-                secrets[row], redacted[row] = spans, _masked(text, spans, mask)
+            secrets[row], redacted[row] = scan(text, matching[row])
         return {"secrets": secrets, "redacted": redacted}
 
     columns = "secrets array<struct<kind: string, start: long, end: long>>, redacted string"
@@ -164,10 +169,14 @@ def window_entropies(run: str, window: int) -> Iterator[float]:
             yield (terms[window] - total) / window
 
 
-def _shaped(text: str, shape: Shape) -> Iterator[Span]:
+def _by_start(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda span: span.start)
+
+
+def _shaped(text: str, shape: Shape) -> Iterator[tuple[str, re.Match]]:
     for match in re.finditer(shape.pattern, text, re.ASCII):
         if len(match[1]) >= shape.min_length:
-            yield Span(shape.kind, *match.span(1))
+            yield shape.kind, match
 
 
 def _random_looking(candidate: re.Match, classes: Iterable[CharacterClass]) -> Iterator[Span]:

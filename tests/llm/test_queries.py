@@ -67,7 +67,7 @@ def test_digests_and_lists_have_their_stated_forms(spark, sample, tmp_path):
         tmp_path,
         documents=f"FROM (VALUES (1::BIGINT, '{text}'), (2, NULL)) t(doc_id, text)",
     )
-    spans, nothing = "assign:8:40,hex:8:40", sha256().hexdigest()
+    spans, nothing = "assign:2:40,hex:8:40", sha256().hexdigest()
     assert sorted_rows(queries.secret_spans(spark, folder)) == [
         (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans),
         (2, 0, 0, 0, nothing, ""),

@@ -102,3 +102,13 @@ def test_odd_long_and_repeated_rows_are_masked_and_keep_their_columns(spark):
     assert rows_of(masked.drop("text")) == rows_of(docs.drop("text"))
     assert find_secrets(docs).first().secrets == []
     assert redact_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_whole_match_starts_at_its_keyword_and_only_its_value_is_masked(spark):
+    text, long = "🙂 PassWord': 'AKIAQRST5678QRST' token=short", prose(150_000) + " "
+    docs = documents(spark, [text, None, long + text, text])
+    found = find_secrets(docs, whole_matches=True).collect()
+    spans = [("assign", 2, 30), ("access", 14, 30)]
+    moved = [(kind, start + len(long), end + len(long)) for kind, start, end in spans]
+    assert [list(map(tuple, row.secrets)) for row in found] == [spans, [], moved, spans]
+    assert found[0].redacted == "🙂 PassWord': '[SECRET]' token=short"
