@@ -11,7 +11,7 @@ from caremart.jobs.steps import step
 from caremart.jobs.warehouse import CONSTRAINTS, STREAM_TABLES
 from caremart.operators import constraints
 from caremart.operators.frames import total, union_all
-from caremart.operators.joins import flagged, lookup, narrowed, optional, required
+from caremart.operators.joins import flagged, lookup, narrowed, optional, required, sift
 from caremart.operators.merge import unseen
 from caremart.plans.changes import ROW_KEY, logged_upserts, new_rows, of_table
 from caremart.plans.star import (
@@ -89,9 +89,10 @@ def _record_versions(
     """Append each change as a fact, noting if it is `dangling` and if its key `was_stored`."""
     if DOCTOR_CHARGES not in tables:
         tables.append(DOCTOR_CHARGES, refresh_charges(source))
-    facts = as_facts(appointments, source["ficha_consulta"], tables[DOCTOR_CHARGES])
+    records = sift(source["ficha_consulta"], appointments, "id_ficha_consulta").near
+    facts = as_facts(appointments, records, tables[DOCTOR_CHARGES])
     facts = scratch.keep(facts.select(*FACTS.columns, "cambio_id"))
-    stored = narrowed(tables[FACTS.name].select(FACTS.key), facts, FACTS.key)
+    stored = _touched(tables[FACTS.name].select(FACTS.key), facts)
     if _is_warehouse(tables):
         facts = mark_dangling(facts, tables)
     else:
@@ -99,6 +100,11 @@ def _record_versions(
     return tables.append(STREAMED_CHANGES, lookup(facts, flagged(stored, FACTS.key, "was_stored")))
 
 
+def _touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored facts that a batch of any size may concern, so that the rest aren't shuffled."""
+    return narrowed(sift(stored, batch, FACTS.key).near, batch, FACTS.key)
+
+
 def _outcomes(history: DataFrame) -> DataFrame:
     """Per key its `latest` values and, if the stream brought it, the change that `inserted` it."""
     is_own = F.bool_or(F.col("was_stored").isNull())
@@ -113,7 +119,7 @@ def _outcomes(history: DataFrame) -> DataFrame:
 def _merged(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
     stored = facts.select(FACTS.key, F.struct(*_FROZEN_COLUMNS).alias("stored"))
     frozen = F.coalesce(F.col("inserted").dropFields("cambio_id"), "stored")
-    merged = outcomes.join(narrowed(stored, outcomes, FACTS.key), FACTS.key, "left")
+    merged = outcomes.join(_touched(stored, outcomes), FACTS.key, "left")
     return (
         merged.withColumn("frozen", frozen)
         .dropna(subset="frozen")

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
+from caremart.queries import streams, streams_sql
 from caremart.schemas import EXPORTED
+from caremart.session import overridden
 from caremart.sources.export import Export
+from tests.compare import assert_matches_sql
 
 VISITS, DOCTORS, CHANGES = 40_000, 20, 6_000
 
@@ -69,6 +72,17 @@ def exchanges(rows: DataFrame) -> list[Exchange]:
     return found
 
 
+def shuffled(found: list[Exchange], *columns: str) -> list[int]:
+    """The number of rows in each shuffle that carries one of `columns`."""
+    return [it.rows for it in found if not it.is_broadcast and it.columns.intersection(columns)]
+
+
+@pytest.fixture
+def little_broadcast(spark):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "16k"):
+        yield
+
+
 @pytest.fixture(scope="module")
 def clinic(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("clinic")
@@ -96,3 +110,9 @@ def test_matching_broadcasts_neither_keys_nor_evidence(spark, clinic, moved):
     assert match_unlinked_records(Export(spark, clinic)).count() == VISITS / 200
     keyed = [it for it in moved if it.columns & {"match_key", "noted", "registered"}]
     assert keyed and not any(it.is_broadcast for it in keyed)
+
+
+def test_a_large_batch_shuffles_only_the_facts_it_concerns(spark, clinic, little_broadcast, moved):
+    facts = streams.stream_fact_upsert(spark, clinic)
+    assert CHANGES <= sum(shuffled(moved, "stored")) < 2 * CHANGES
+    assert_matches_sql(facts, streams_sql.STREAM_FACT_UPSERT, clinic)
