@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
-from caremart.queries import streams, streams_sql
+from caremart.queries import loads, loads_sql, streams, streams_sql
 from caremart.schemas import EXPORTED
 from caremart.session import overridden
 from caremart.sources.export import Export
@@ -116,3 +116,11 @@ def test_a_large_batch_shuffles_only_the_facts_it_concerns(spark, clinic, little
     facts = streams.stream_fact_upsert(spark, clinic)
     assert CHANGES <= sum(shuffled(moved, "stored")) < 2 * CHANGES
     assert_matches_sql(facts, streams_sql.STREAM_FACT_UPSERT, clinic)
+
+
+def test_marking_bookings_shuffles_no_fact_of_the_first_load(spark, clinic):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        facts = loads.book_appointments_and_refresh(spark, clinic)
+        # Without any broadcast, one shuffle is left for the dates.
+        assert sum(shuffled(exchanges(facts), "motivo")) < 1.1 * VISITS
+    assert_matches_sql(facts, loads_sql.BOOK_APPOINTMENTS_AND_REFRESH, clinic)
