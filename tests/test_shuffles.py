@@ -5,6 +5,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from caremart.jobs import warehouse
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
 from caremart.queries import loads, loads_sql, streams, streams_sql
@@ -124,3 +125,10 @@ def test_marking_bookings_shuffles_no_fact_of_the_first_load(spark, clinic):
         # Without any broadcast, one shuffle is left for the dates.
         assert sum(shuffled(exchanges(facts), "motivo")) < 1.1 * VISITS
     assert_matches_sql(facts, loads_sql.BOOK_APPOINTMENTS_AND_REFRESH, clinic)
+
+
+def test_a_load_shuffles_appointments_once(spark, clinic, database, little_broadcast, moved):
+    # Adaptive execution finds the charges small only if their stage happens to end first.
+    with overridden(spark, "spark.sql.adaptive.enabled", "false"):
+        warehouse.initial_load(Export(spark, clinic), database)
+    assert shuffled(moved, "motivo") == [VISITS]
