@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from caremart.jobs import warehouse
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
-from caremart.queries import loads, loads_sql, streams, streams_sql
+from caremart.queries import loads, loads_sql, recovery, recovery_sql, streams, streams_sql
 from caremart.schemas import EXPORTED
 from caremart.session import overridden
 from caremart.sources.export import Export
@@ -132,3 +132,9 @@ def test_a_load_shuffles_appointments_once(spark, clinic, database, little_broad
     with overridden(spark, "spark.sql.adaptive.enabled", "false"):
         warehouse.initial_load(Export(spark, clinic), database)
     assert shuffled(moved, "motivo") == [VISITS]
+
+
+def test_the_restart_drill_compares_only_facts_that_may_be_equal(spark, clinic, little_broadcast):
+    moments = recovery.warehouse_refresh_restart(spark, clinic)
+    assert sum(shuffled(exchanges(moments), "cita_id")) < VISITS / 2
+    assert_matches_sql(moments, recovery_sql.WAREHOUSE_REFRESH_RESTART, clinic)
