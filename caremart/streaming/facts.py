@@ -37,8 +37,8 @@ _FROZEN_COLUMNS = [name for name in FACTS.columns[1:] if name not in REFRESHED_F
 def seed_facts(source: Tables, live: Database) -> None:
     """Give a database without facts those of a refresh. One that has facts is left alone."""
     if FACTS.name not in live.snapshot():
-        with live.transaction() as tables:
-            tables.append(FACTS.name, refresh_facts(source))
+        with live.transaction() as tables, Scratch(live.spark, "charges") as scratch:
+            tables.append(FACTS.name, refresh_facts(source, scratch))
 
 
 def start_fact_upserts(

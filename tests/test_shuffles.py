@@ -12,7 +12,7 @@ from caremart.queries import loads, loads_sql, recovery, recovery_sql, streams,
 from caremart.schemas import EXPORTED
 from caremart.session import overridden
 from caremart.sources.export import Export
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sorted_rows
 
 VISITS, DOCTORS, CHANGES = 40_000, 20, 6_000
 
@@ -138,3 +138,14 @@ def test_the_restart_drill_compares_only_facts_that_may_be_equal(spark, clinic,
     moments = recovery.warehouse_refresh_restart(spark, clinic)
     assert sum(shuffled(exchanges(moments), "cita_id")) < VISITS / 2
     assert_matches_sql(moments, recovery_sql.WAREHOUSE_REFRESH_RESTART, clinic)
+
+
+def test_reading_large_edits_shuffles_few_other_rows(spark, database, little_broadcast):
+    tables = database.begin()
+    tables.append("notes", spark.range(200_000).selectExpr("nullif(id div 2, 1) AS key", "id"))
+    edits = spark.range(8_000).selectExpr("nullif(id * 13, 26) AS key", "-id AS id")
+    tables.put("notes", edits, ["key"], removed=spark.range(5, 500).toDF("key"))
+    assert sum(shuffled(exchanges(tables["notes"]), "id")) < 50_000
+    current = sorted_rows(tables["notes"])
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert current == sorted_rows(tables["notes"])
