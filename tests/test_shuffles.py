@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from caremart.jobs import warehouse
+from caremart.jobs.steps import StepFailed
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
 from caremart.queries import loads, loads_sql, recovery, recovery_sql, streams, streams_sql
@@ -149,3 +150,19 @@ def test_reading_large_edits_shuffles_few_other_rows(spark, database, little_bro
     current = sorted_rows(tables["notes"])
     with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert current == sorted_rows(tables["notes"])
+
+
+def test_a_refresh_shuffles_incoming_reasons_once(spark, clinic, database, no_broadcast, moved):
+    warehouse.initial_load(Export(spark, clinic), database)
+    moved.clear()
+    *_, facts = warehouse.refresh(Export(spark, clinic), database)
+    assert shuffled(moved, "motivo", "_new_motivo").count(VISITS) == 1
+    assert facts == ("hechos_citas", VISITS, 200, 35_800, 4_000, 0, VISITS)
+
+
+def test_a_large_refresh_still_refuses_a_null_key(spark, clinic, database, little_broadcast):
+    source = dict(Export(spark, clinic))
+    source["cita"] = source["cita"].replace(7, None, "id_cita")
+    with pytest.raises(StepFailed) as failure:
+        warehouse.refresh(source, database)
+    assert str(failure.value.__cause__) == "1 rows break the primary_key on hechos_citas.cita_id"
