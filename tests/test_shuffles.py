@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from caremart.jobs import warehouse
 from caremart.jobs.steps import StepFailed
+from caremart.jobs.views import REPORT_VIEWS
 from caremart.models.record_matching import match_unlinked_records
 from caremart.operators.frames import align
 from caremart.queries import loads, loads_sql, recovery, recovery_sql, streams, streams_sql
@@ -166,3 +167,10 @@ def test_a_large_refresh_still_refuses_a_null_key(spark, clinic, database, littl
     with pytest.raises(StepFailed) as failure:
         warehouse.refresh(source, database)
     assert str(failure.value.__cause__) == "1 rows break the primary_key on hechos_citas.cita_id"
+
+
+def test_the_views_shuffle_months_and_not_days(spark, clinic, database):
+    warehouse.initial_load(Export(spark, clinic), database, namespace="monthly_sums")
+    for view in REPORT_VIEWS:
+        found = exchanges(spark.table(f"monthly_sums.{view}"))
+        assert 0 < sum(shuffled(found, "doctor_id")) <= 2 * 12 * DOCTORS
