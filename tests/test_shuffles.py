@@ -39,6 +39,15 @@ _TABLES = {
         "'Ana' || id % 200 % 9 AS nombre",
         "'Paz' AS apellido",
     ),
+    "raw_appointments": (
+        30,
+        "id AS seq",
+        f"string({2 * VISITS} + id) AS id_cita",
+        "'1' AS id_paciente",
+        "'1' AS id_doctor",
+        "if(id % 2 = 0, '20240501', '2024-05-01') AS fecha",
+        "'pendiente' AS estado",
+    ),
     "cambios": (
         CHANGES,
         "id AS cambio_id",
